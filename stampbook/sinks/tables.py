@@ -8,8 +8,9 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,19 +113,47 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_folders = max_folders
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None, **notes: Any) -> None:
-        """Replace the stored rows of every key in ``rows``. Rows matching ``delete_where`` only delete."""
-        self.append(rows if delete_where is None else rows.withColumn("_deleted", delete_where), **notes)
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the stored rows of every key in ``rows``, creating the table if need be."""
+        self.append(rows, **notes)
         if len(self.current().folders) > self.max_folders:
             self.replace(self.read(), **notes)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        if "_deleted" not in schema.names:
-            schema = schema.add("_deleted", "boolean")
-        rows, *later = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
-        if later:
-            changes = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(later[::-1]))
-            newest = changes.groupBy(*self.key).agg(F.min("_age").alias("_age"))
-            standing = lookup(changes, newest, [*self.key, "_age"], "semi").drop("_age")
-            rows = lookup(rows, changes.select(*self.key).distinct(), self.key, "anti").unionByName(standing)
-        return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
+        base, *later = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
+        if not later:
+            return base
+        changes = union_all(part.withColumn("_layer", F.lit(layer)) for layer, part in enumerate(later))
+        newest = changes.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
+        if len(later) > 1:
+            changes = lookup(changes, newest, [*self.key, "_layer"], "semi")
+        return lookup(base, newest, self.key, "anti").unionByName(changes.drop("_layer"))
+
+
+class CsvTable(Table):
+    """A table for recipients outside Spark: CSV files with headers, in one folder per ``folder_column`` value.
+
+    Null is an empty field and empty text is ``""``; line breaks and outer blanks are kept as they are.
+    """
+
+    _DIALECT = {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    }
+
+    def __init__(self, location: Location, folder_column: str):
+        super().__init__(location)
+        self.folder_column = folder_column
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**self._DIALECT).partitionBy(self.folder_column).csv(folder)
+
+    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+        # By default Spark reads quoted empty text as null too; a null marker that no text equals stops that.
+        options = {**self._DIALECT, "multiLine": True, "nullValue": uuid4().hex}
+        parts = (self.spark.read.schema(schema).options(**options).csv(folder) for folder in folders)
+        return union_all(parts).select(*schema.names)
