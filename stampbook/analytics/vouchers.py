@@ -10,7 +10,7 @@ from stampbook.functions.time import month_of
 from stampbook.models.members import with_plan
 from stampbook.operators.daily import daily_totals, stack_spans
 from stampbook.operators.joins import lookup
-from stampbook.operators.ordered import sums_before
+from stampbook.operators.periods import with_period_sums
 from stampbook.operators.quantiles import percentile, upper_middle, values_at
 from stampbook.operators.rows import latest_versions
 from stampbook.settings import DEFAULTS, Settings
@@ -50,31 +50,16 @@ def count_open_vouchers(vouchers: DataFrame, cards: DataFrame, calendar: DataFra
 
 
 def spend_around_redemptions(vouchers: DataFrame, purchases: DataFrame, period: timedelta) -> DataFrame:
-    """A card's purchases in the ``period`` before each of its redemptions, and in that from it on.
-
-    Both are differences of the card's running totals, so purchases are never paired with redemptions.
-    """
-    redemption = ["loyalty_card_id", "date_redeemed"]
-    at = F.col("date_redeemed")
-    marks = F.posexplode(F.array(at - F.lit(period), at, at + F.lit(period))).alias("mark", "event_date_time")
-    measures = {"transactions": F.lit(1), "spend": F.col("spend_amount")}
-    totals = sums_before(
-        vouchers.select(*redemption).dropna().distinct().select(*redemption, marks),
+    """A card's purchases in the ``period`` before each of its redemptions, and in that from it on."""
+    totals = with_period_sums(
+        vouchers.select("loyalty_card_id", "date_redeemed").dropna().distinct(),
+        "date_redeemed",
         purchases,
-        ["loyalty_card_id"],
-        "event_date_time",
-        measures,
-    )
-    at_marks = totals.groupBy(*redemption).agg(
-        *(F.max(F.when(F.col("mark") == n, F.col(name))).alias(f"{name}{n}") for name in measures for n in range(3))
-    )
-    return at_marks.select(
-        *redemption,
-        (F.col("transactions1") - F.col("transactions0")).alias("transactions_before"),
-        (F.col("transactions2") - F.col("transactions1")).alias("transactions_after"),
-        (F.col("spend1") - F.col("spend0")).cast("decimal(28,2)").alias("spend_before"),
-        (F.col("spend2") - F.col("spend1")).cast("decimal(28,2)").alias("spend_after"),
+        keys=["loyalty_card_id"],
+        sums={"transactions": F.lit(1), "spend": F.col("spend_amount")},
+        periods={"before": (-period, timedelta()), "after": (timedelta(), period)},
     )
+    return totals.withColumns({name: F.col(name).cast("decimal(28,2)") for name in ("spend_before", "spend_after")})
 
 
 def voucher_redemption_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -105,17 +105,6 @@ def with_running(
     return informed.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
 
-def sums_before(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, Column]
-) -> DataFrame:
-    """Add to each probe the ``sums`` over the events of its key strictly before its ``time``; 0 without any."""
-    values = events.select(*keys, time, F.lit(True).alias("_is_event"), *(v.alias(f"_of_{n}") for n, v in sums.items()))
-    merged = probes.withColumn("_is_event", F.lit(False)).unionByName(values, allowMissingColumns=True)
-    amounts = {name: F.coalesce(f"_of_{name}", F.lit(0)) for name in sums}
-    running = with_running(merged, in_time_order(keys, time, "_is_event"), amounts)
-    return running.where(~F.col("_is_event")).select(*probes.columns, *sums)
-
-
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     # Without the repartition, a window would accept input that is partitioned by the key alone.
     return rows.withColumn("_slice", ordering.slice).repartition(*ordering.keys, "_slice")
