@@ -17,6 +17,11 @@ def definition(name: str) -> str:
     return expand(_text(name))
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states this job's result; estimates and learned models are tested by their accuracy instead."""
+    return any(_PACKAGE.rglob(f"{name}.sql"))
+
+
 def expand(statement: str) -> str:
     """Put the definitions that a statement uses in front of it."""
     tables = [f"{name} AS (\n{_text(name)})" for name in _needed(statement)]

@@ -139,6 +139,7 @@ class CsvTable(Table):
     _DIALECT = {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

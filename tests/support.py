@@ -1,15 +1,16 @@
 """Building source folders and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stampbook.sources import tables
@@ -26,6 +27,22 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+@contextmanager
+def options(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(source: Source, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a source's full schema. Event ids and load times are filled in; other gaps are null."""
     filled = []
@@ -35,6 +52,11 @@ def arrow_table(source: Source, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(filled, to_arrow_schema(StructType.fromDDL(source.schema)))
 
 
+def frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame whose timestamps stay zone-less."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def write_sources(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write all sources: the given rows, a calendar from 2023 to early 2024, and otherwise nothing."""
     rows.setdefault("dim_date", [{"date": date(2023, 1, 1) + timedelta(days=n)} for n in range(400)])
