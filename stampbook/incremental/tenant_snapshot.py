@@ -35,7 +35,7 @@ def refresh_tenant_snapshot(
     entry = log.note("entry", 0) + 1
     changes = own_account_changes(batch, settings.tenant_channel)
     columns = [PERSON, "event_date_time", "event_id", "event_type", "brand", F.lit(entry).alias("entry")]
-    log.append(changes.select(*columns), entry=entry)
+    log.append(changes.select(*columns).distinct(), entry=entry)
     # The corrections note the last log entry that they include, so a stop between the writes loses nothing.
     corrections.append(_corrections(log.read(), included=corrections.note("entry", 0)), entry=entry)
 

@@ -7,6 +7,7 @@ from stampbook.functions.text import fingerprint
 from stampbook.models import staging
 from stampbook.models.members import MEMBERS, with_plan
 from stampbook.operators.joins import join_within, lookup
+from stampbook.operators.rows import count_copies, repeat_rows
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 
@@ -16,7 +17,11 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
 
     An issue and a redemption share a row when card, code and owner agree and the redemption has a channel.
     Otherwise each has a row of its own, without durations; a lone redemption does not show the code.
+
+    Repeated vouchers and spans multiply the rows. A full outer join would hold all of them in one task's
+    memory, so they pass through it as counts.
     """
+    vouchers, ownership = count_copies(vouchers, "voucher_copies"), count_copies(ownership, "span_copies")
     identified = F.col("voucher_code").isNotNull() & F.col("user_id").isNotNull()
     issues = _owned_at("date_issued", vouchers, ownership, can_pair=identified)
     redemptions = _owned_at("date_redeemed", vouchers, ownership, identified & F.col("channel").isNotNull())
@@ -38,9 +43,10 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
         if_paired("time_to_redemption"),
         if_paired("days_valid_for"),
         either("days_left_on_vouchers"),
+        (F.coalesce("issue.copies", F.lit(1)) * F.coalesce("redemption.copies", F.lit(1))).alias("copies"),
     )
     described = with_plan(attributed, cards, "loyalty_plan_company", "loyalty_plan_name", "created")
-    return described.withColumnRenamed("created", "loyalty_card_created")
+    return repeat_rows(described, "copies", "copy").drop("copies", "copy").withColumnRenamed("created", "loyalty_card_created")
 
 
 def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column) -> DataFrame:
@@ -50,7 +56,8 @@ def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair:
     """
     owned = join_within(vouchers, ownership, "loyalty_card_id", moment, "valid_from", "valid_to")
     apart = F.when(~can_pair, F.struct(F.lit(moment).alias("moment"), F.col(moment).alias("at")))
-    return owned.withColumn("pairing", F.struct("loyalty_card_id", "voucher_code", "user_id", apart.alias("apart")))
+    pairing = F.struct("loyalty_card_id", "voucher_code", "user_id", apart.alias("apart"))
+    return owned.withColumns({"pairing": pairing, "copies": F.col("voucher_copies") * F.col("span_copies")})
 
 
 def mask_vouchers(attributed: DataFrame, members: DataFrame, *, masked_channel: str) -> DataFrame:

@@ -24,6 +24,11 @@ def latest_versions(rows: DataFrame, key: str = "event_id", version: str = "upda
     return rows.groupBy(key).agg(*latest).select(*rows.columns)
 
 
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with the number of its copies in column ``name``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Emit each row as often as its column ``times`` says (at least once), numbered from 1 in ``number``.
 

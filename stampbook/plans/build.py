@@ -1,6 +1,7 @@
 """Publishing a set of marts in dependency order."""
 
 import logging
+import textwrap
 from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
@@ -20,7 +21,8 @@ class BuildError(RuntimeError):
     """Some models could not be built. All marts that do not depend on them were published."""
 
     def __init__(self, failed: dict[str, Exception], skipped: list[str]):
-        super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
+        reasons = [f"{name} failed: {textwrap.shorten(str(error), 300)}" for name, error in failed.items()]
+        super().__init__("\n".join([*reasons, *(f"{name} was skipped" for name in skipped)]))
         self.failed = failed
         self.skipped = skipped
 

@@ -11,6 +11,8 @@ _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hides the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A full build compiles far more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows plan building down.
