@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stampbook.models import staging
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 
 
 def count_response_times(
@@ -39,6 +41,8 @@ API_RESPONSE_HISTOGRAM = Mart(
 )
 
 
-def api_response_histogram(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def api_response_histogram(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the tenant's API calls per day and response time."""
-    return publish(API_RESPONSE_HISTOGRAM, spark, source_dir, **options)
+    return publish(API_RESPONSE_HISTOGRAM, spark, source_dir, settings, warehouse)

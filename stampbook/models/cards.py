@@ -13,6 +13,8 @@ from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours
 from stampbook.plans.build import publish
 from stampbook.plans.model import Frames, Mart, View
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 # The auth types that make up each journey.
@@ -203,16 +205,22 @@ def card_journey_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return Frames(spark, source_dir)[CARD_JOURNEY_LOG]
 
 
-def card_daily_events(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def card_daily_events(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish each journey's requests, failures, successes and removals per day, brand and plan."""
-    return publish(CARD_DAILY_EVENTS, spark, source_dir, **options)
+    return publish(CARD_DAILY_EVENTS, spark, source_dir, settings, warehouse)
 
 
-def card_state_snapshot(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def card_state_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the number of users in each journey state per day, brand and plan."""
-    return publish(CARD_STATE_SNAPSHOT, spark, source_dir, **options)
+    return publish(CARD_STATE_SNAPSHOT, spark, source_dir, settings, warehouse)
 
 
-def card_counts_combined(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def card_counts_combined(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the daily event counts and state counts in one table."""
-    return publish(CARD_COUNTS_COMBINED, spark, source_dir, **options)
+    return publish(CARD_COUNTS_COMBINED, spark, source_dir, settings, warehouse)

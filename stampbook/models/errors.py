@@ -11,6 +11,8 @@ from stampbook.operators.ordered import in_time_order, with_neighbours
 from stampbook.operators.rows import repeat_rows
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 
 _DURATION_UNITS = {"days": DAY, "hours": HOUR, "mins": MINUTE, "seconds": SECOND, "milliseconds": MILLISECOND}
 
@@ -93,6 +95,8 @@ CARD_ERRORS = Mart(
 )
 
 
-def card_errors(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def card_errors(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every card error with whether it repeats, whether it is resolved and how long it lasts."""
-    return publish(CARD_ERRORS, spark, source_dir, **options)
+    return publish(CARD_ERRORS, spark, source_dir, settings, warehouse)

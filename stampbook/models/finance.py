@@ -10,6 +10,8 @@ from stampbook.models.members import MEMBERS, with_plan
 from stampbook.operators.joins import lookup
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 
@@ -81,16 +83,22 @@ REVENUE_SHARE_USERS = Mart(
 )
 
 
-def transactions_enriched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def transactions_enriched(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish known users' transactions with their plan's company and the user's brand."""
-    return publish(TRANSACTIONS_ENRICHED, spark, source_dir, **options)
+    return publish(TRANSACTIONS_ENRICHED, spark, source_dir, settings, warehouse)
 
 
-def revenue_share_active(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def revenue_share_active(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish each merchant's monthly active members among the tenant's users."""
-    return publish(REVENUE_SHARE_ACTIVE, spark, source_dir, **options)
+    return publish(REVENUE_SHARE_ACTIVE, spark, source_dir, settings, warehouse)
 
 
-def revenue_share_users(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def revenue_share_users(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the cards newly joined through the tenant per month and plan."""
-    return publish(REVENUE_SHARE_USERS, spark, source_dir, **options)
+    return publish(REVENUE_SHARE_USERS, spark, source_dir, settings, warehouse)

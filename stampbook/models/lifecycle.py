@@ -19,6 +19,8 @@ from stampbook.operators.lifecycle import first_and_last_of_day, last_of_day
 from stampbook.operators.rows import union_all
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 _PLAN_KEYS = ("loyalty_plan", "loyalty_plan_company")
@@ -184,26 +186,36 @@ PLAN_DAILY_REGISTRATIONS = Mart(
 )
 
 
-def user_status_change(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def user_status_change(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every user's dated lifecycle statuses."""
-    return publish(USER_STATUS_CHANGE, spark, source_dir, **options)
+    return publish(USER_STATUS_CHANGE, spark, source_dir, settings, warehouse)
 
 
-def plan_status_change(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def plan_status_change(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every user's dated lifecycle statuses within each plan."""
-    return publish(PLAN_STATUS_CHANGE, spark, source_dir, **options)
+    return publish(PLAN_STATUS_CHANGE, spark, source_dir, settings, warehouse)
 
 
-def user_status_snapshot(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def user_status_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the number of users in each status per day and brand."""
-    return publish(USER_STATUS_SNAPSHOT, spark, source_dir, **options)
+    return publish(USER_STATUS_SNAPSHOT, spark, source_dir, settings, warehouse)
 
 
-def plan_status_snapshot(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def plan_status_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the number of members in each status per day, brand and plan."""
-    return publish(PLAN_STATUS_SNAPSHOT, spark, source_dir, **options)
+    return publish(PLAN_STATUS_SNAPSHOT, spark, source_dir, settings, warehouse)
 
 
-def plan_daily_registrations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def plan_daily_registrations(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish how many members joined and left each plan per day and brand."""
-    return publish(PLAN_DAILY_REGISTRATIONS, spark, source_dir, **options)
+    return publish(PLAN_DAILY_REGISTRATIONS, spark, source_dir, settings, warehouse)

@@ -17,6 +17,7 @@ from stampbook.operators.rows import union_all
 from stampbook.plans.build import publish
 from stampbook.plans.model import Frames, Mart, View
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 
 PERSON = "external_user_ref"
 
@@ -128,16 +129,22 @@ def tenant_user_events(spark: SparkSession, source_dir: str, settings: Settings
     return Frames(spark, source_dir, settings)[TENANT_USER_EVENTS]
 
 
-def tenant_user_snapshot(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def tenant_user_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the tenant's registered and deregistered people per day and brand."""
-    return publish(TENANT_USER_SNAPSHOT, spark, source_dir, **options)
+    return publish(TENANT_USER_SNAPSHOT, spark, source_dir, settings, warehouse)
 
 
-def tenant_plan_snapshot(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def tenant_plan_snapshot(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the tenant's daily plan registrations and removals with the standing totals."""
-    return publish(TENANT_PLAN_SNAPSHOT, spark, source_dir, **options)
+    return publish(TENANT_PLAN_SNAPSHOT, spark, source_dir, settings, warehouse)
 
 
-def tenant_users_with_cards(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def tenant_users_with_cards(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the tenant's distinct people holding at least one card per day and brand."""
-    return publish(TENANT_USERS_WITH_CARDS, spark, source_dir, **options)
+    return publish(TENANT_USERS_WITH_CARDS, spark, source_dir, settings, warehouse)

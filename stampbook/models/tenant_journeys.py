@@ -15,6 +15,8 @@ from stampbook.operators.ordered import in_time_order, with_neighbours, with_run
 from stampbook.operators.rows import union_all
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart, View
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 _STEP_ORDER = ("event_date_time", "is_removal", "event_id")
@@ -164,11 +166,15 @@ ATTEMPT_FUNNEL = Mart(
 )
 
 
-def tenant_card_journeys(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def tenant_card_journeys(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the tenant's join and link journeys per day: states held, steps and distinct people."""
-    return publish(TENANT_CARD_JOURNEYS, spark, source_dir, **options)
+    return publish(TENANT_CARD_JOURNEYS, spark, source_dir, settings, warehouse)
 
 
-def attempt_funnel(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def attempt_funnel(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish how many of the tenant's users succeed or give up at each attempt to add a card."""
-    return publish(ATTEMPT_FUNNEL, spark, source_dir, **options)
+    return publish(ATTEMPT_FUNNEL, spark, source_dir, settings, warehouse)

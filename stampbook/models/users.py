@@ -8,6 +8,8 @@ from stampbook.models.members import MEMBERS
 from stampbook.operators.joins import lookup
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 
@@ -106,11 +108,15 @@ USERS_WITH_CARD_RUNNING = Mart(
 )
 
 
-def user_daily_registrations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def user_daily_registrations(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the accounts created and deleted per day and brand."""
-    return publish(USER_DAILY_REGISTRATIONS, spark, source_dir, **options)
+    return publish(USER_DAILY_REGISTRATIONS, spark, source_dir, settings, warehouse)
 
 
-def users_with_card_running(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def users_with_card_running(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish how many users start and stop holding any card, with a running total per brand."""
-    return publish(USERS_WITH_CARD_RUNNING, spark, source_dir, **options)
+    return publish(USERS_WITH_CARD_RUNNING, spark, source_dir, settings, warehouse)

@@ -10,6 +10,8 @@ from stampbook.operators.joins import join_within, lookup
 from stampbook.operators.rows import count_copies, repeat_rows
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
+from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.warehouse import Warehouse
 
 
 def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFrame) -> DataFrame:
@@ -85,11 +87,15 @@ VOUCHER_MASKED = Mart(
 )
 
 
-def voucher_attribution(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def voucher_attribution(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish vouchers with the owners of their card at issue and at redemption."""
-    return publish(VOUCHER_ATTRIBUTION, spark, source_dir, **options)
+    return publish(VOUCHER_ATTRIBUTION, spark, source_dir, settings, warehouse)
 
 
-def voucher_masked(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def voucher_masked(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish attributed vouchers without their codes and without naming the masked channel."""
-    return publish(VOUCHER_MASKED, spark, source_dir, **options)
+    return publish(VOUCHER_MASKED, spark, source_dir, settings, warehouse)
