@@ -18,10 +18,9 @@ def profile_users(
 ) -> DataFrame:
     """One row per account with its lifetime activity. Every fact is summed up per user before any join."""
     kind = F.col("event_type")
-    visits = user_events.where(kind == "REFRESH").groupBy("user_id").agg(F.count_distinct("event_id").alias("refreshes"))
-    wallets = (
-        card_adds.where(kind == "SUCCESS").groupBy("user_id").agg(F.count_distinct("loyalty_card_id").alias("cards_added"))
-    )
+    refreshes, successes = user_events.where(kind == "REFRESH"), card_adds.where(kind == "SUCCESS")
+    visits = refreshes.groupBy("user_id").agg(F.count_distinct("event_id").alias("refreshes"))
+    wallets = successes.groupBy("user_id").agg(F.count_distinct("loyalty_card_id").alias("cards_added"))
     per_merchant = purchases.groupBy("user_id", "provider_slug").agg(
         F.count("*").alias("transactions"),
         F.sum(F.when(F.col("spend_currency") == currency, F.col("spend_amount"))).alias("spend"),

@@ -32,6 +32,7 @@ def roll_up_spend(
     periods = ["financial_year", "financial_quarter"]
     groups = [*periods, "loyalty_plan_company"]
     amount = F.col("spend_amount")
+    refund = F.when(amount < 0, amount)
     dated = (
         lookup(purchases.where(F.col("spend_currency") == currency), staff_and_testers(users), "user_id", "anti")
         .withColumn("date", F.to_date("event_date_time"))
@@ -41,7 +42,7 @@ def roll_up_spend(
     per_user = (
         with_plan(dated, cards, "loyalty_plan_company")
         .groupBy(*groups, "user_id")
-        .agg(F.count("*").alias("count"), F.sum(amount).alias("net"), F.sum(F.when(amount < 0, amount)).alias("refunds"))
+        .agg(F.count("*").alias("count"), F.sum(amount).alias("net"), F.sum(refund).alias("refunds"))
     )
     level = F.lit(["company", "quarter", "year", "total"])[F.bit_count(F.grouping_id())]
     totals = per_user.rollup(*groups).agg(

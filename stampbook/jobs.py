@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stampbook.analytics import accounts, api, cards, engagement, members, plans, sketches, spend, vouchers
 from stampbook.learning import errors, forecast, lapse, recommendations, redemption, segments, unusual, voucher_effect
 from stampbook.models import calendar, staging
+from stampbook.models.cards import card_state_history
 from stampbook.privacy import erasure, export
 from stampbook.quality import data_tests, monitoring, ownership, quarantine, reconciliation
 from stampbook.streaming import api as live_api
@@ -24,6 +25,7 @@ def _by_name(*jobs: Job) -> dict[str, Job]:
 REPORTS = _by_name(
     staging.stage_sources,
     calendar.calendar_extension,
+    card_state_history,
     monitoring.column_profile,
     reconciliation.sale_total_reconciliation,
     reconciliation.spend_reconciliation,

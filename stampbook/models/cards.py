@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.models import staging
 from stampbook.models.members import MEMBERS, PLAN, with_plan
-from stampbook.operators.daily import daily_totals
+from stampbook.operators.daily import daily_totals, day_end_spans
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours
 from stampbook.plans.build import publish
@@ -24,6 +25,9 @@ LINK_AUTH_TYPES = ("AUTH", "ADD AUTH")
 # The steps of a journey, with the column suffix under which their events are counted.
 EVENT_SUFFIXES = {"REQUEST": "request_pending", "FAILED": "failed", "SUCCESS": "successful", "DELETE": "delete"}
 
+# The event types of the journey log that leave the user in a state.
+_STATE_STEPS = ("SUCCESS", "FAILED", "REQUEST", "REMOVED")
+
 
 def journey_of(auth_type: Column) -> Column:
     """JOIN or LINK; null for an auth type of neither journey."""
@@ -62,9 +66,13 @@ def log_journeys(card_adds: DataFrame, card_removals: DataFrame, known_users: Da
         .withColumn("add_journey", F.explode("journeys"))
         .withColumn("event_type", F.lit("REMOVED"))
     )
-    return adds.select(*columns).unionByName(removals.select(*columns)).distinct().transform(
-        staging.of_users, known_users
-    )
+    steps = adds.select(*columns).unionByName(removals.select(*columns)).distinct()
+    return staging.of_users(steps, known_users)
+
+
+def one_journey(journey_log: DataFrame, journey: str) -> DataFrame:
+    """The log of the JOIN or the LINK journey alone."""
+    return journey_log.where(F.col("add_journey") == journey).drop("add_journey")
 
 
 def count_daily_events(
@@ -133,11 +141,28 @@ def count_daily_states(
         .join(single_brand, "user_id")
         .withColumn("from_date", F.to_date("event_date_time"))
         .withColumn("until_date", F.date_sub(F.to_date("next_event_date_time"), 1))
-        .where(step.isin("SUCCESS", "FAILED", "REQUEST", "REMOVED"))
+        .where(step.isin(*_STATE_STEPS))
     )
     return daily_totals(states, ["brand", *PLAN], journey_states(removal="REMOVED"), calendar, today)
 
 
+def count_day_end_states(
+    journey_log: DataFrame, members: DataFrame, cards: DataFrame, calendar: DataFrame, *, today: date
+) -> DataFrame:
+    """The counts of ``count_daily_states`` without its peculiarities, so that past days keep their figures.
+
+    On every day a user is in the state of their last step so far, and counts under each of their brands.
+    """
+    spans = day_end_spans(
+        with_plan(journey_log.where(F.col("event_type").isin(*_STATE_STEPS)), cards).dropna(subset="loyalty_plan_name"),
+        keys=["add_journey", "loyalty_plan_name", "user_id"],
+        order=["event_date_time", "event_id", "event_type"],
+        carry=["event_type", "loyalty_plan_company"],
+    )
+    branded = spans.join(members, "user_id").withColumn("brand", F.explode("brands"))
+    return daily_totals(branded, ["brand", *PLAN], journey_states(removal="REMOVED"), calendar, today)
+
+
 # The columns of the combined report, each with the event or state count that it shows.
 _COMBINED_COLUMNS = {
     "requested_links": "link_request_pending",
@@ -176,6 +201,14 @@ def combine_counts(events: DataFrame, states: DataFrame) -> DataFrame:
 CARD_JOURNEY_LOG = View(
     "card_journey_log", log_journeys, (tables.CARD_ADDS, tables.CARD_REMOVALS, staging.KNOWN_USERS)
 )
+JOIN_JOURNEY_LOG = View("join_journey_log", partial(one_journey, journey="JOIN"), (CARD_JOURNEY_LOG,))
+LINK_JOURNEY_LOG = View("link_journey_log", partial(one_journey, journey="LINK"), (CARD_JOURNEY_LOG,))
+CARD_STATE_HISTORY = View(
+    "card_state_history",
+    count_day_end_states,
+    (CARD_JOURNEY_LOG, MEMBERS, staging.CARDS, staging.CALENDAR),
+    ("today",),
+)
 CARD_DAILY_EVENTS = Mart(
     "card_daily_events",
     count_daily_events,
@@ -205,6 +238,21 @@ def card_journey_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return Frames(spark, source_dir)[CARD_JOURNEY_LOG]
 
 
+def join_journey_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deduplicated steps and removals of cards with which users join a plan."""
+    return Frames(spark, source_dir)[JOIN_JOURNEY_LOG]
+
+
+def link_journey_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deduplicated steps and removals of cards that link an existing membership."""
+    return Frames(spark, source_dir)[LINK_JOURNEY_LOG]
+
+
+def card_state_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count users by the journey state that they were in at the end of each day."""
+    return Frames(spark, source_dir, settings)[CARD_STATE_HISTORY]
+
+
 def card_daily_events(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
 ) -> DataFrame:

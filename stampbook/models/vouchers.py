@@ -48,7 +48,8 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
         (F.coalesce("issue.copies", F.lit(1)) * F.coalesce("redemption.copies", F.lit(1))).alias("copies"),
     )
     described = with_plan(attributed, cards, "loyalty_plan_company", "loyalty_plan_name", "created")
-    return repeat_rows(described, "copies", "copy").drop("copies", "copy").withColumnRenamed("created", "loyalty_card_created")
+    repeated = repeat_rows(described, "copies", "copy").drop("copies", "copy")
+    return repeated.withColumnRenamed("created", "loyalty_card_created")
 
 
 def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column) -> DataFrame:

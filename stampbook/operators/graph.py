@@ -71,15 +71,15 @@ def _shared(memberships: DataFrame) -> DataFrame:
 def _label_components(shared: DataFrame, scratch: Location) -> DataFrame:
     """Give all nodes of a component the same ``label``, by randomised contraction.
 
-    In each pass, tasks contract whatever edges they hold, and every node joins the lowest-ranking root that
+    In each pass, tasks collapse whatever edges they hold, and every node joins the lowest-ranking root that
     any task found for it. Fresh random ranks shrink the graph by a constant factor per pass whatever its
     shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = shared.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     passes = []
     for seed in count():
-        contract = partial(kernels.contract_edges, seed=seed, max_edges=TASK_ROWS)
-        stars = materialize(edges.hint("rebalance").mapInPandas(contract, "node long, root long, rank long"), scratch)
+        collapse = partial(kernels.collapse_edges, seed=seed, max_edges=TASK_ROWS)
+        stars = materialize(edges.hint("rebalance").mapInPandas(collapse, "node long, root long, rank long"), scratch)
         labels = stars.groupBy("node").agg(F.min_by("root", "rank").alias("label"))
         passes.append(labels)
         ends = lookup(stars.join(labels.toDF("node", "a"), "node"), labels.toDF("root", "b"), "root")

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract_edges(batches: Iterator[pd.DataFrame], seed: int, max_edges: int) -> Iterator[pd.DataFrame]:
+def collapse_edges(batches: Iterator[pd.DataFrame], seed: int, max_edges: int) -> Iterator[pd.DataFrame]:
     """Point each ``node`` at the ``root`` of what its chunk of edges connects: the node of lowest ``rank``."""
     chunk: list[pd.DataFrame] = []
     for batch in batches:

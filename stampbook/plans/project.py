@@ -30,6 +30,8 @@ VIEWS = (
     members.USER_BRANDS,
     timeline.USER_EVENT_TIMELINE,
     cards.CARD_JOURNEY_LOG,
+    cards.JOIN_JOURNEY_LOG,
+    cards.LINK_JOURNEY_LOG,
     tenant.TENANT_USER_EVENTS,
 )
 

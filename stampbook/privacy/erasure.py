@@ -36,8 +36,13 @@ def erase_users(table: Table, users: DataFrame) -> None:
 
 
 def deleted_user_erasure(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Copy the transactions to ``retained.transactions``, erase departed users there, and return the copy."""
+    """Erase departed users from ``retained.transactions`` and return it. The source is never changed.
+
+    The first run stores that table as a copy of the transactions. Later runs do not copy them again, as that
+    would bring erased values back; append new loads to the table instead.
+    """
     table = (warehouse or Warehouse.scratch(spark)).table("retained", "transactions")
-    table.replace(tables.TRANSACTIONS.read(spark, source_dir).withColumn("erased", F.lit(False)))
+    if not table.exists():
+        table.replace(tables.TRANSACTIONS.read(spark, source_dir).withColumn("erased", F.lit(False)))
     erase_users(table, departed_users(tables.USER_EVENTS.read(spark, source_dir)))
     return table.read().select("event_id", "updated_date_time", *IDENTIFIERS, "spend_amount", "erased")

@@ -16,11 +16,12 @@ from stampbook.sources import tables
 
 def mask_transactions(purchases: DataFrame, user_events: DataFrame, users: DataFrame, channel: str) -> DataFrame:
     """The purchases of a channel's users, with a salted token for the membership number and no other ids."""
-    salts = distinct_users(signups_through(user_events, channel)).join(users.select("user_id", "salt"), "user_id", "left")
-    day = F.to_date("event_date_time")
+    own_users = distinct_users(signups_through(user_events, channel))
+    salts = own_users.join(users.select("user_id", "salt"), "user_id", "left")
+    month = F.format_string("%04d-%02d", F.year("event_date_time"), F.month("event_date_time"))
     return lookup(purchases, salts, "user_id", "inner").select(
         "event_id",
-        F.substring(day.cast("string"), 1, len("2023-04")).alias("export_month"),
+        month.alias("export_month"),
         "event_date_time",
         fingerprint("loyalty_id", salt="salt").alias("member_token"),
         "provider_slug",

@@ -1,4 +1,4 @@
--- Going through text rounds the decimal that a double stands for, not its binary value.
+-- Going through text gives the decimal that a double stands for, not its binary value.
 WITH headers AS (
     SELECT o_orderkey AS sale_id, true AS has_header,
            if(abs(o_totalprice) < 1e12, o_totalprice, NULL)::VARCHAR::DECIMAL(18, 2) AS sale_value

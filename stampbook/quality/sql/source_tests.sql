@@ -4,7 +4,8 @@ WITH sources AS (
                    'fact_loyalty_card_status_change', 'fact_transaction']) AS name
 ), results(source, test, column_name, failures) AS (
     SELECT name, 'unique', 'event_id',
-           (SELECT count(*) FROM (SELECT 1 FROM source_events WHERE source = name GROUP BY event_id HAVING count(*) > 1))
+           (SELECT count(*)
+            FROM (SELECT 1 FROM source_events WHERE source = name GROUP BY event_id HAVING count(*) > 1))
     FROM sources
     UNION ALL
     SELECT name, 'not_null', 'user_id', (SELECT count(*) FROM source_events WHERE source = name AND user_id IS NULL)

@@ -151,7 +151,9 @@ class CsvTable(Table):
         self.folder_column = folder_column
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**self._DIALECT).partitionBy(self.folder_column).csv(folder)
+        # Otherwise every task would leave a small file in every folder. A large folder is still split.
+        evenly_sized = rows.hint("rebalance", self.folder_column)
+        evenly_sized.write.options(**self._DIALECT).partitionBy(self.folder_column).csv(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         # By default Spark reads quoted empty text as null too; a null marker that no text equals stops that.

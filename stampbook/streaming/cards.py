@@ -20,17 +20,16 @@ def stream_card_current_status(spark: SparkSession, source_dir: str, **options)
     """Keep the latest status of each user's card. The state is a maximum, so arrival order cannot matter."""
     run = StreamRun(spark, source_dir, "card_current_status", **options)
     changes = run.read(tables.STATUS_CHANGES).dropna(subset=_HOLDER)
-    event = F.struct(
-        F.col("event_date_time").alias("status_time"), "event_id", F.col("to_status_id").alias("status_id"), "status_type"
-    )
+    latest = ["last.event_id", "last.status_id", "last.status_type", "last.status_time"]
     current = (
         with_status(changes, tables.STATUSES.read(spark, source_dir), "status_type")
+        .withColumnsRenamed({"event_date_time": "status_time", "to_status_id": "status_id"})
         .groupBy(*_HOLDER)
         .agg(
-            F.max(event).alias("last"),
-            F.max(F.when(F.col("status_type") == "Success", F.col("event_date_time"))).alias("last_success_time"),
+            F.max(F.struct("status_time", "event_id", "status_id", "status_type")).alias("last"),
+            F.max(F.when(F.col("status_type") == "Success", F.col("status_time"))).alias("last_success_time"),
         )
-        .select(*_HOLDER, "last.event_id", "last.status_id", "last.status_type", "last.status_time", "last_success_time")
+        .select(*_HOLDER, *latest, "last_success_time")
     )
     return run.upsert(current, key=_HOLDER)
 
@@ -60,7 +59,8 @@ def stream_request_outcomes(spark: SparkSession, source_dir: str, **options) ->
         if batch > log.note("batch", -1):
             log.append(arrived, batch=batch)
         slots = arrived.select(*_HOLDER, "slot").distinct()
-        table.upsert(_answer(lookup(from_least(log.read(), arrived, "slot"), slots, slots.columns, "semi")), batch=batch)
+        in_those_slots = lookup(from_least(log.read(), arrived, "slot"), slots, slots.columns, "semi")
+        table.upsert(_answer(in_those_slots), batch=batch)
 
     return run.merge(steps, table, apply)
 

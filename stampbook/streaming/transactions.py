@@ -1,11 +1,14 @@
 """The live table of enriched transactions. Options are those of ``StreamRun``."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.models.finance import enrich_transactions
 from stampbook.models.members import MEMBERS
 from stampbook.plans.model import Frames
 from stampbook.sinks.tables import Table
+from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
@@ -13,9 +16,14 @@ _VERSION = ("event_id", "updated_date_time")
 
 
 def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Append each version of a known user's transaction once, with its company and brand at that time."""
+    """Append each version of a known user's transaction once, with its company and brand at that time.
+
+    Finding the members takes a pass over all account and card events, so they are stored between batches
+    and found anew only when those sources have new files.
+    """
     run = StreamRun(spark, source_dir, "transactions", **options)
     table = Table(run.location)
+    scratch = work_folder(spark, "members")
     versions = (
         run.read(tables.TRANSACTIONS)
         .select(*_VERSION, "event_date_time", "user_id", "loyalty_card_id", "loyalty_plan_name", "spend_amount")
@@ -23,8 +31,17 @@ def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options
         .dropDuplicates(list(_VERSION))
     )
 
+    @lru_cache(maxsize=1)
+    def members_in(files: frozenset[str]) -> DataFrame:
+        scratch.remove()
+        return materialize(Frames(spark, source_dir)[MEMBERS], scratch)
+
     def apply(arrived: DataFrame, batch: int) -> None:
         frames = Frames(spark, source_dir)
-        table.append(enrich_transactions(arrived, frames[MEMBERS], frames[tables.CARDS], also=_VERSION), batch=batch)
+        members = members_in(frozenset(frames[MEMBERS].inputFiles()))
+        table.append(enrich_transactions(arrived, members, frames[tables.CARDS], also=_VERSION), batch=batch)
 
-    return run.merge(versions, table, apply)
+    try:
+        return run.merge(versions, table, apply)
+    finally:
+        scratch.remove()

@@ -52,7 +52,8 @@ def _quiet_spells(active_days: DataFrame, days: int) -> DataFrame:
     return (
         active_days.withColumn("days", F.sort_array("days"))
         .select("user_id", F.inline(steps))
-        .select("user_id", "last_active_date", F.date_add("last_active_date", days).alias("dormant_date"), "returned_date")
+        .withColumn("dormant_date", F.date_add("last_active_date", days))
+        .select("user_id", "last_active_date", "dormant_date", "returned_date")
         .where(F.col("returned_date").isNull() | (F.col("returned_date") > F.col("dormant_date")))
     )
 

@@ -17,6 +17,8 @@ VIEW_JOBS = [
     members.user_brands,
     timeline.user_event_timeline,
     cards.card_journey_log,
+    cards.join_journey_log,
+    cards.link_journey_log,
     tenant.tenant_user_events,
 ]
 EXACT_JOBS = [job for name, job in (jobs.REPORTS | jobs.UPKEEP | jobs.STREAMS).items() if has_definition(name)]

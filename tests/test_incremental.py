@@ -108,5 +108,6 @@ def test_snapshot_rows_are_inserted_restated_and_deleted(spark, warehouse):
         table = refresh_tenant_snapshot(warehouse, batch, number, calendar, Settings(date(2023, 1, through)))
         return [(when.day, brand, registered, last) for when, brand, registered, _, last in rows_of(table.read())]
 
-    assert apply(1, 2, ("ann", 1, "A"), ("bo", 1, "B")) == [(1, "A", 1, 1), (1, "B", 1, 1), (2, "A", 1, 1), (2, "B", 1, 1)]
-    assert apply(2, 3, ("bo", 2, "A")) == [(1, "A", 1, 1), (1, "B", 1, 1), (2, "A", 2, 2), (3, "A", 2, 2)]
+    first_day = [(1, "A", 1, 1), (1, "B", 1, 1)]
+    assert apply(1, 2, ("p1", 1, "A"), ("p2", 1, "B")) == [*first_day, (2, "A", 1, 1), (2, "B", 1, 1)]
+    assert apply(2, 3, ("p2", 2, "A")) == [*first_day, (2, "A", 2, 2), (3, "A", 2, 2)]

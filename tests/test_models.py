@@ -106,8 +106,8 @@ def test_a_removal_counts_once_per_step_and_only_the_last_state_shows(spark, sou
         fact_loyalty_card_removed=[event(3)],
     )
     combined = cards.card_counts_combined(spark, folder, settings=Settings(today=on(4)))
-    columns = ["date", "requested_joins", "successful_joins", "deleted_joins", "join_success_state", "join_deleted_state"]
-    assert rows_of(combined, *columns) == [
+    counts = ["requested_joins", "successful_joins", "deleted_joins", "join_success_state", "join_deleted_state"]
+    assert rows_of(combined, "date", *counts) == [
         (on(0), 1, 0, 0, 0, 0),
         (on(1), 0, 1, 0, 0, 0),
         (on(3), 0, 0, 2, 0, 1),

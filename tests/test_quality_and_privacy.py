@@ -8,7 +8,7 @@ import pytest
 from stampbook.definitions import definition
 from stampbook.models.staging import staged_transactions
 from stampbook.operators.rows import latest_versions
-from stampbook.privacy.erasure import deleted_user_erasure, departed_users, erase_users
+from stampbook.privacy.erasure import deleted_user_erasure, departed_users
 from stampbook.privacy.export import tenant_masked_export
 from stampbook.quality.data_tests import source_tests
 from stampbook.quality.ownership import check_owners
@@ -57,6 +57,5 @@ def test_erased_users_are_in_no_file_and_erasing_again_changes_nothing(spark, ta
     for path in Path(warehouse.root).rglob("*.parquet"):
         assert set(rows_of(pq.read_table(path), "user_id")).isdisjoint(rows_of(departed))
 
-    table = warehouse.table("retained", "transactions")
-    erase_users(table, departed)
-    assert_same(table.read().select(*erased.column_names), erased)
+    assert_same(deleted_user_erasure(spark, tangled, warehouse), erased)
+    assert warehouse.table("retained", "transactions").current().number == 3

@@ -64,7 +64,8 @@ def test_api_percentiles(spark, sources):
         size = len(times)
         assert estimate[:3] == (channel, date, size)
         for share, value in zip((0.5, 0.95, 0.99), estimate[3:]):
-            lowest, highest = max(math.floor((share - 0.005) * size), 1), min(math.ceil((share + 0.005) * size) + 1, size)
+            lowest = max(math.floor((share - 0.005) * size), 1)
+            highest = min(math.ceil((share + 0.005) * size) + 1, size)
             assert times[lowest - 1] <= value <= times[highest - 1]
 
 

@@ -71,12 +71,14 @@ def deliver_visits(folder: Path, *times: str) -> str:
             {"event_id": 100 * number + n, "user_id": 1, "event_type": "REFRESH", "event_date_time": at(time)}
             for n, time in enumerate(times)
         ]
-        pq.write_table(arrow_table(source, visits if source is tables.USER_EVENTS else []), target / f"{number}.parquet")
+        rows = arrow_table(source, visits if source is tables.USER_EVENTS else [])
+        pq.write_table(rows, target / f"{number}.parquet")
     return str(folder)
 
 
 def test_a_late_event_unites_two_sessions(spark, warehouse, tmp_path):
-    sources = deliver_visits(tmp_path / "arriving", "2023-05-01 10:00", "2023-05-01 11:00", "2023-05-01 11:30:00.000001")
+    apart = ["2023-05-01 10:00", "2023-05-01 11:00", "2023-05-01 11:30:00.000001"]
+    sources = deliver_visits(tmp_path / "arriving", *apart)
     assert rows_of(stream_user_sessions(spark, sources, warehouse=warehouse), "events") == [(1,), (1,), (1,)]
     deliver_visits(tmp_path / "arriving", "2023-05-01 10:30")
     assert rows_of(stream_user_sessions(spark, sources, warehouse=warehouse), "session_start", "events") == [

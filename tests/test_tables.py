@@ -40,7 +40,7 @@ def test_a_failed_write_leaves_the_previous_rows(spark, location):
         table.read()
     table.replace(spark.range(3), batch=1)
     with pytest.raises(Exception, match="half way"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("half way"))))
+        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 90, "half way").isNull()))
     assert rows_of(Table(location).read()) == [(0,), (1,), (2,)]
     assert Table(location).note("batch") == 1
 
