@@ -11,6 +11,8 @@ from stampbook.operators import kernels
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours
 from stampbook.operators.quantiles import percentile, values_at
+from stampbook.operators.rows import union_all
+from stampbook.operators.skew import lanes
 from stampbook.plans.model import Frames
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
@@ -69,8 +71,15 @@ def estimate_recovery(status_changes: DataFrame, statuses: DataFrame) -> DataFra
     Spark counts the moves. What remains of a plan is one number per pair of statuses, solved exactly in a task.
     """
     member = ["user_id", "loyalty_plan_id"]
-    events = status_changes.select(*member, "event_date_time", "event_id", "to_status_id").dropna().distinct()
-    linked = with_neighbours(events, in_time_order(member, "event_date_time", "event_id"), following=["to_status_id"])
+    events = status_changes.select(*member, "event_date_time", "event_id", "to_status_id").dropna()
+    linked = union_all(
+        with_neighbours(
+            lane.gather(events).distinct(),
+            in_time_order(member, "event_date_time", "event_id", hot=lane.is_hot),
+            following=["to_status_id"],
+        )
+        for lane in lanes("user_id", events)
+    )
     counted = linked.groupBy("loyalty_plan_id", "to_status_id", "next_to_status_id").count()
     moves = with_status(counted, statuses, "status_type").select(
         F.col("loyalty_plan_id").alias("chain"),

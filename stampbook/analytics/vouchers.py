@@ -13,6 +13,7 @@ from stampbook.operators.joins import lookup
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.quantiles import percentile, upper_middle, values_at
 from stampbook.operators.rows import latest_versions
+from stampbook.operators.skew import lanes
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sources import tables
 
@@ -49,15 +50,18 @@ def count_open_vouchers(vouchers: DataFrame, cards: DataFrame, calendar: DataFra
     return daily_totals(per_card, ["loyalty_plan_id"], counts, calendar, today)
 
 
-def spend_around_redemptions(vouchers: DataFrame, purchases: DataFrame, period: timedelta) -> DataFrame:
+def spend_around_redemptions(
+    vouchers: DataFrame, transactions: DataFrame, currency: str, period: timedelta
+) -> DataFrame:
     """A card's purchases in the ``period`` before each of its redemptions, and in that from it on."""
     totals = with_period_sums(
         vouchers.select("loyalty_card_id", "date_redeemed").dropna().distinct(),
         "date_redeemed",
-        purchases,
+        priced_in(latest_versions(transactions), currency),
         keys=["loyalty_card_id"],
         sums={"transactions": F.lit(1), "spend": F.col("spend_amount")},
         periods={"before": (-period, timedelta()), "after": (timedelta(), period)},
+        lanes=lanes("loyalty_card_id", vouchers, transactions),
     )
     return totals.withColumns({name: F.col(name).cast("decimal(28,2)") for name in ("spend_before", "spend_after")})
 
@@ -78,5 +82,5 @@ def voucher_spend_before_after(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, period: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """Compare a card's spend in the 30 days before and after each voucher redemption."""
-    purchases = priced_in(latest_versions(tables.TRANSACTIONS.read(spark, source_dir)), settings.currency)
-    return spend_around_redemptions(tables.VOUCHERS.read(spark, source_dir), purchases, period)
+    vouchers, transactions = (source.read(spark, source_dir) for source in (tables.VOUCHERS, tables.TRANSACTIONS))
+    return spend_around_redemptions(vouchers, transactions, settings.currency, period)

@@ -9,6 +9,7 @@ from stampbook.functions.time import MICROSECOND, instant
 from stampbook.learning.classifier import learn_probability, with_log_odds
 from stampbook.models.errors import with_status
 from stampbook.operators.periods import with_period_sums
+from stampbook.operators.skew import lanes
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -60,6 +61,7 @@ def _described_errors(status_changes: DataFrame, statuses: DataFrame) -> DataFra
             "last_week": (-RESOLUTION_PERIOD, timedelta()),
             "next_week": (MICROSECOND, RESOLUTION_PERIOD + MICROSECOND),
         },
+        lanes=lanes("user_id", status_changes),
     )
     return errors.withColumn("resolved", F.col("successes_next_week") > 0)
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.learning.classifier import learn_probability
+from stampbook.operators.rows import union_all
+from stampbook.operators.skew import lanes
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -21,19 +23,22 @@ def predict_lapses(transactions: DataFrame, user_events: DataFrame, cutoff: date
     all known by ``cutoff``.
     """
     cutoffs = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(_TRAINING_CUTOFFS + 1)]
-    histories = materialize(_histories(transactions, user_events, cutoffs))
+    day = F.to_date("event_date_time").alias("day")
+    activity = (
+        transactions.select("user_id", day, F.lit("PURCHASE").alias("event_type"))
+        .unionByName(user_events.select("user_id", day, "event_type").where(F.col("event_type") != "PURCHASE"))
+        .dropna()
+    )
+    per_lane = (_histories(lane.gather(activity), cutoffs) for lane in lanes("user_id", activity))
+    histories = materialize(union_all(per_lane))
     risk = learn_probability(histories.where(F.col("cutoff") < cutoff), _features(), "lapsed")
     return histories.where(F.col("cutoff") == cutoff).select("user_id", "days_since_last", "lapsed", risk.alias("risk"))
 
 
-def _histories(transactions: DataFrame, user_events: DataFrame, cutoffs: list[date]) -> DataFrame:
+def _histories(activity: DataFrame, cutoffs: list[date]) -> DataFrame:
     """One row per cut-off and recent purchaser: what was known of them then, and whether they ``lapsed``."""
-    day = F.to_date("event_date_time").alias("day")
     active_days = (
-        transactions.select("user_id", day, F.lit("PURCHASE").alias("event_type"))
-        .unionByName(user_events.select("user_id", day, "event_type").where(F.col("event_type") != "PURCHASE"))
-        .dropna()
-        .distinct()
+        activity.distinct()
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("age", F.datediff("cutoff", "day"))
     )

@@ -9,6 +9,7 @@ from stampbook.functions.time import instant
 from stampbook.learning.classifier import learn_probability, with_log_odds
 from stampbook.models.members import with_plan
 from stampbook.operators.periods import with_period_sums
+from stampbook.operators.skew import lanes
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -68,6 +69,7 @@ def _described_issues(vouchers: DataFrame, transactions: DataFrame) -> DataFrame
         keys=["loyalty_card_id"],
         sums={"purchases": F.col("is_purchase"), "redemptions": 1 - F.col("is_purchase")},
         periods={"before": (None, timedelta()), "lately": (-REDEMPTION_PERIOD, timedelta())},
+        lanes=lanes("loyalty_card_id", vouchers, transactions),
     )
 
 

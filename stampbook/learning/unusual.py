@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stampbook.models.members import with_plan
 from stampbook.operators.joins import lookup
-from stampbook.operators.rows import latest_versions
+from stampbook.operators.rows import latest_versions, union_all
+from stampbook.operators.skew import Lane, lanes
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -34,7 +35,8 @@ def score_purchases(purchases: DataFrame, cards: DataFrame) -> DataFrame:
             F.floor(F.hour("event_date_time") * _DAY_PARTS / 24).cast("int").alias("day_part"),
         )
     )
-    judged = _against_card(materialize(_against_store(observed)))
+    expected = _against_store(observed)
+    judged = union_all(_against_card(lane.gather(expected), lane) for lane in lanes("loyalty_card_id", observed))
     surprises = {
         "amount": F.coalesce(F.pow("amount_deviation", 2) / 2, F.lit(0.0)),
         "time": -F.log("time_chance"),
@@ -54,9 +56,10 @@ def _against_store(purchases: DataFrame) -> DataFrame:
     """Add the size, its variance and the chance of the day part that the store's other purchases suggest."""
     plan, store = ["loyalty_plan_id", "spend_currency"], ["merchant_id", "spend_currency"]
     plans = purchases.groupBy(*plan).agg(F.avg("size").alias("plan_size"), F.var_pop("size").alias("plan_variance"))
-    stores = purchases.dropna(subset="merchant_id").groupBy(*store).agg(*_habits("size"))
+    habits = [value.alias(name) for name, value in _habits("size").items()]
+    stores = purchases.dropna(subset="merchant_id").groupBy(*store).agg(*habits)
     mean, variance = _drawn_towards("size", F.col("plan_size"), F.col("plan_variance"))
-    return lookup(lookup(purchases, plans, plan), stores, store).select(
+    return lookup(lookup(purchases, materialize(plans), plan), materialize(stores), store).select(
         *purchases.columns,
         mean.alias("store_size"),
         variance.alias("store_variance"),
@@ -64,31 +67,34 @@ def _against_store(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _against_card(purchases: DataFrame) -> DataFrame:
+def _against_card(purchases: DataFrame, lane: Lane) -> DataFrame:
     """Adjust the store's expectations by how the card's other purchases departed from theirs."""
-    visit = ["loyalty_card_id", "merchant_id"]
     purchases = purchases.withColumn("excess", F.col("size") - F.col("store_size"))
-    cards = purchases.dropna(subset="loyalty_card_id").groupBy("loyalty_card_id").agg(*_habits("excess"))
-    visits = purchases.dropna(subset=visit).groupBy(*visit).agg(F.count("*").alias("visits"))
+    habits = _habits("excess")
+    counted = lane.with_aggregates(purchases, ["loyalty_card_id", "merchant_id"], {"visits": F.count("merchant_id")})
+    # Purchases without a card have nothing in common, so they have no habits.
+    known = lane.with_aggregates(counted, ["loyalty_card_id"], habits).withColumns(
+        {name: F.when(F.col("loyalty_card_id").isNotNull(), F.col(name)) for name in habits}
+    )
     mean, variance = _drawn_towards("excess", F.lit(0.0), F.col("store_variance"))
-    return lookup(lookup(purchases, cards, "loyalty_card_id"), visits, visit).withColumns(
+    return known.withColumns(
         {
             "usual_size": F.col("store_size") + mean,
             "amount_deviation": (F.col("excess") - mean) / F.sqrt(variance),
             "time_chance": _time_chance(F.col("store_time_chance")),
-            "store_chance": F.col("visits") / F.col("purchases"),
+            "store_chance": F.nullif("visits", F.lit(0)) / F.col("purchases"),
         }
     )
 
 
-def _habits(value: str) -> list[Column]:
-    return [
-        F.count("*").alias("purchases"),
-        F.count(value).alias("values"),
-        F.sum(value).alias("sum"),
-        F.sum(F.pow(value, 2)).alias("squares"),
-        F.array(*(F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS))).alias("day_parts"),
-    ]
+def _habits(value: str) -> dict[str, Column]:
+    return {
+        "purchases": F.count("*"),
+        "values": F.count(value),
+        "sum": F.sum(value),
+        "squares": F.sum(F.col(value) * F.col(value)),
+        **{f"in_part_{part}": F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)},
+    }
 
 
 def _drawn_towards(value: str, prior_mean: Column, prior_variance: Column) -> tuple[Column, Column]:
@@ -101,7 +107,7 @@ def _drawn_towards(value: str, prior_mean: Column, prior_variance: Column) -> tu
 
 
 def _time_chance(prior: Column) -> Column:
-    others_then = F.get("day_parts", "day_part") - 1
+    others_then = F.get(F.array(*(f"in_part_{part}" for part in range(_DAY_PARTS))), "day_part") - 1
     return F.coalesce((others_then + _PRIOR_PURCHASES * prior) / (F.col("purchases") - 1 + _PRIOR_PURCHASES), prior)
 
 

@@ -12,6 +12,8 @@ from stampbook.models.members import MEMBERS, PLAN, with_plan
 from stampbook.operators.daily import daily_totals, day_end_spans
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours
+from stampbook.operators.rows import union_all
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Frames, Mart, View
 from stampbook.settings import DEFAULTS, Settings
@@ -28,6 +30,9 @@ EVENT_SUFFIXES = {"REQUEST": "request_pending", "FAILED": "failed", "SUCCESS": "
 # The event types of the journey log that leave the user in a state.
 _STATE_STEPS = ("SUCCESS", "FAILED", "REQUEST", "REMOVED")
 
+# A user has one state in each journey and plan.
+_STATE_KEYS = ("user_id", "add_journey", "loyalty_plan_name")
+
 
 def journey_of(auth_type: Column) -> Column:
     """JOIN or LINK; null for an auth type of neither journey."""
@@ -55,19 +60,19 @@ def _journey_adds(card_adds: DataFrame) -> DataFrame:
     )
 
 
-def log_journeys(card_adds: DataFrame, card_removals: DataFrame, known_users: DataFrame) -> DataFrame:
-    """The distinct steps of both journeys. A removal belongs to each journey that tried to add the card."""
+def _all_steps(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
+    """The rows of the journey log as delivered: with repeats, and with users who are not known."""
     holder = ["loyalty_card_id", "channel", "user_id"]
     columns = ["add_journey", "event_id", "event_date_time", "event_type", *holder]
     adds = _journey_adds(card_adds)
-    tried = adds.dropna(subset=holder).groupBy(*holder).agg(F.collect_set("add_journey").alias("journeys"))
-    removals = (
-        lookup(card_removals, tried, holder, "inner")
-        .withColumn("add_journey", F.explode("journeys"))
-        .withColumn("event_type", F.lit("REMOVED"))
-    )
-    steps = adds.select(*columns).unionByName(removals.select(*columns)).distinct()
-    return staging.of_users(steps, known_users)
+    tried = adds.select(*holder, "add_journey").dropna().distinct()
+    removals = lookup(card_removals, tried, holder, "inner").withColumn("event_type", F.lit("REMOVED"))
+    return adds.select(*columns).unionByName(removals.select(*columns))
+
+
+def log_journeys(card_adds: DataFrame, card_removals: DataFrame, known_users: DataFrame) -> DataFrame:
+    """The distinct steps of both journeys. A removal belongs to each journey that tried to add the card."""
+    return staging.of_users(_all_steps(card_adds, card_removals).distinct(), known_users)
 
 
 def one_journey(journey_log: DataFrame, journey: str) -> DataFrame:
@@ -113,49 +118,69 @@ def count_daily_events(
 
 
 def count_daily_states(
-    journey_log: DataFrame, members: DataFrame, cards: DataFrame, calendar: DataFrame, *, today: date
+    card_adds: DataFrame,
+    card_removals: DataFrame,
+    members: DataFrame,
+    cards: DataFrame,
+    calendar: DataFrame,
+    *,
+    today: date,
 ) -> DataFrame:
-    """Users per day, brand and plan by the state in which each journey last left them.
+    """Users per day, brand and plan by the state in which each journey's log last left them.
 
     The dashboards' definition has three peculiarities, which are kept so that published figures stay put:
     only the last change of state is shown, earlier states not at all; that state ends a day early if any
     later step follows; and users with several brands never show, as the copy of a step for one brand ends
     the state of the copy before it on the spot.
     """
-    keys = ["add_journey", "loyalty_plan_name", "user_id"]
     single_brand = members.where(F.size("brands") == 1).select("user_id", F.get("brands", 0).alias("brand"))
-    steps = with_neighbours(
-        with_plan(journey_log, cards).dropna(subset="loyalty_plan_name"),
-        in_time_order(keys, "event_date_time", "event_id", "event_type"),
+
+    def last_changes(lane: Lane) -> DataFrame:
+        steps = with_plan(_all_steps(lane.keep(card_adds), lane.keep(card_removals)), cards)
+        in_plans = lane.gather(steps.dropna(subset="loyalty_plan_name"))
+        return lane.join(_last_change_of_state(in_plans, lane.is_hot), single_brand, "inner")
+
+    states = (
+        union_all(map(last_changes, lanes("user_id", card_adds, card_removals)))
+        .where(F.col("event_type").isin(*_STATE_STEPS))
+        .withColumn("from_date", F.to_date("event_date_time"))
+        .withColumn("until_date", F.date_sub(F.to_date("next_event_date_time"), 1))
+    )
+    return daily_totals(states, ["brand", *PLAN], journey_states(removal="REMOVED"), calendar, today)
+
+
+def _last_change_of_state(steps: DataFrame, hot: bool) -> DataFrame:
+    """The last step of another type than the step before it. A removal needs such a step, and no failure."""
+    linked = with_neighbours(
+        steps.drop("loyalty_card_id", "channel").distinct(),
+        in_time_order(_STATE_KEYS, "event_date_time", "event_id", "event_type", hot=hot),
         previous=["event_type"],
         following=["event_date_time"],
     )
     step, before = F.col("event_type"), F.col("previous_event_type")
     changes_state = ~step.eqNullSafe(before) & ((step != "REMOVED") | (before != "FAILED"))
     change = F.struct("event_date_time", "event_id", "event_type", "loyalty_plan_company", "next_event_date_time")
-    states = (
-        steps.where(changes_state)
-        .groupBy(*keys)
-        .agg(F.max(change).alias("last"))
-        .select(*keys, "last.*")
-        .join(single_brand, "user_id")
-        .withColumn("from_date", F.to_date("event_date_time"))
-        .withColumn("until_date", F.date_sub(F.to_date("next_event_date_time"), 1))
-        .where(step.isin(*_STATE_STEPS))
-    )
-    return daily_totals(states, ["brand", *PLAN], journey_states(removal="REMOVED"), calendar, today)
+    latest = linked.where(changes_state).groupBy(*_STATE_KEYS).agg(F.max(change).alias("last"))
+    return latest.select(*_STATE_KEYS, "last.*")
 
 
 def count_day_end_states(
-    journey_log: DataFrame, members: DataFrame, cards: DataFrame, calendar: DataFrame, *, today: date
+    card_adds: DataFrame,
+    card_removals: DataFrame,
+    members: DataFrame,
+    cards: DataFrame,
+    calendar: DataFrame,
+    *,
+    today: date,
 ) -> DataFrame:
     """The counts of ``count_daily_states`` without its peculiarities, so that past days keep their figures.
 
     On every day a user is in the state of their last step so far, and counts under each of their brands.
     """
+    steps = _all_steps(card_adds, card_removals).where(F.col("event_type").isin(*_STATE_STEPS))
     spans = day_end_spans(
-        with_plan(journey_log.where(F.col("event_type").isin(*_STATE_STEPS)), cards).dropna(subset="loyalty_plan_name"),
-        keys=["add_journey", "loyalty_plan_name", "user_id"],
+        with_plan(steps, cards).dropna(subset="loyalty_plan_name"),
+        keys=_STATE_KEYS,
         order=["event_date_time", "event_id", "event_type"],
         carry=["event_type", "loyalty_plan_company"],
     )
@@ -206,7 +231,7 @@ LINK_JOURNEY_LOG = View("link_journey_log", partial(one_journey, journey="LINK")
 CARD_STATE_HISTORY = View(
     "card_state_history",
     count_day_end_states,
-    (CARD_JOURNEY_LOG, MEMBERS, staging.CARDS, staging.CALENDAR),
+    (tables.CARD_ADDS, tables.CARD_REMOVALS, MEMBERS, staging.CARDS, staging.CALENDAR),
     ("today",),
 )
 CARD_DAILY_EVENTS = Mart(
@@ -219,7 +244,7 @@ CARD_DAILY_EVENTS = Mart(
 CARD_STATE_SNAPSHOT = Mart(
     "card_state_snapshot",
     count_daily_states,
-    (CARD_JOURNEY_LOG, MEMBERS, staging.CARDS, staging.CALENDAR),
+    (tables.CARD_ADDS, tables.CARD_REMOVALS, MEMBERS, staging.CARDS, staging.CALENDAR),
     ("today",),
     schema="dashboards_anon",
     table="lc_joins_links_snapshot",

@@ -8,7 +8,8 @@ from stampbook.models import staging
 from stampbook.models.members import MEMBERS, with_plan
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours
-from stampbook.operators.rows import repeat_rows
+from stampbook.operators.rows import count_copies, repeat_rows, union_all
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
@@ -31,14 +32,18 @@ def trace_errors(
     event follow one another in that sequence, so all but the first repeat the status and all but the last
     end at once. The sequence is worked out on distinct events, and the copies are made afterwards.
     """
-    errors = lookup(_errors_in_sequence(status_changes, statuses), members, "user_id")
-    errors = with_status(with_plan(errors, cards, "loyalty_plan_company"), statuses, "status_group", "status_rollup")
-    errors = errors.withColumn("copies", F.col("deliveries") * F.greatest(F.size("brands"), F.lit(1)))
 
+    def copies(lane: Lane) -> DataFrame:
+        errors = lane.join(_errors_in_sequence(status_changes, statuses, lane), members)
+        errors = with_plan(errors, cards, "loyalty_plan_company")
+        number = F.col("deliveries") * F.greatest(F.size("brands"), F.lit(1))
+        return repeat_rows(errors.withColumn("copies", number), "copies", "copy", lane.is_hot)
+
+    errors = union_all(map(copies, lanes("user_id", status_changes)))
     is_last_copy = F.col("copy") == F.col("copies")
     start = F.col("event_date_time")
     end = F.when(is_last_copy, F.col("next_event_date_time")).otherwise(start)
-    return repeat_rows(errors, "copies", "copy").select(
+    return with_status(errors, statuses, "status_group", "status_rollup").select(
         F.col("to_status_id").alias("status_id"),
         "status_description",
         "status_group",
@@ -58,26 +63,28 @@ def trace_errors(
     )
 
 
-def _errors_in_sequence(status_changes: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The distinct error events, each with its number of ``deliveries`` and what came before and after."""
+def _errors_in_sequence(status_changes: DataFrame, statuses: DataFrame, lane: Lane) -> DataFrame:
+    """A lane's distinct error events, each with its number of ``deliveries`` and what came before and after."""
     keys = ["user_id", "loyalty_plan_name"]
     is_error = F.col("status_type") == "Error"
-    position = F.struct("event_date_time", "event_id")
-    typed = with_status(status_changes, statuses, "status_type")
-    events = typed.groupBy(
+    typed = with_status(status_changes, statuses, "status_type").select(
         *keys,
         *("event_date_time", "event_id", "loyalty_card_id", "to_status_id", "status_type"),
         F.when(is_error, F.col("to_status")).alias("status_description"),
-    ).agg(F.count("*").alias("deliveries"))
+    )
     linked = with_neighbours(
-        events,
-        in_time_order(keys, "event_date_time", "event_id"),
+        count_copies(lane.gather(typed), "deliveries"),
+        in_time_order(keys, "event_date_time", "event_id", hot=lane.is_hot),
         previous=["to_status_id"],
         following=["event_date_time", "status_type"],
     )
-    successes = typed.where(F.col("status_type") == "Success")
-    last_successes = successes.groupBy(*keys).agg(F.max(position).alias("last_success"))
-    return lookup(linked.where(is_error), last_successes, keys).select(
+    position = F.struct("event_date_time", "event_id")
+    outcomes = lane.with_aggregates(
+        linked.where(F.col("status_type").isin("Error", "Success")),
+        keys,
+        {"last_success": F.max(F.when(~is_error, position))},
+    )
+    return outcomes.where(is_error).select(
         *keys,
         *("event_date_time", "loyalty_card_id", "to_status_id", "status_description", "deliveries"),
         *("next_event_date_time", "next_status_type"),

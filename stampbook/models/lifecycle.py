@@ -1,8 +1,8 @@
 """Who is registered, active, inactive, dormant or gone: per user, and per user within each plan.
 
 The statuses are those that the user event timeline implies. The timeline itself is never built here,
-because it repeats every visit for every earlier card registration and every event for every brand. Events
-are first reduced to a few per user and day, and only those are repeated.
+because it repeats every visit for every earlier card registration. Those repeats are only counted, and the
+events of a hot user are reduced to a few a day before they meet in one task.
 """
 
 from collections.abc import Sequence
@@ -12,24 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.models import staging, timeline
-from stampbook.models.members import MEMBERS, PLAN
+from stampbook.models.members import MEMBERS, PLAN, with_plan
 from stampbook.operators import lifecycle
 from stampbook.operators.daily import daily_totals
-from stampbook.operators.lifecycle import first_and_last_of_day, last_of_day
 from stampbook.operators.rows import union_all
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.warehouse import Warehouse
-from stampbook.sources import tables
 
 _PLAN_KEYS = ("loyalty_plan", "loyalty_plan_company")
 
 
 def track_users(
     user_events: DataFrame,
-    card_adds: DataFrame,
-    transactions: DataFrame,
+    card_changes: DataFrame,
+    purchases: DataFrame,
     members: DataFrame,
     *,
     today: date,
@@ -37,23 +36,22 @@ def track_users(
 ) -> DataFrame:
     """Each branded user's status changes, from the creation of the account to its deletion."""
     keys = ["user_id"]
-    wallets = _first_two_registrations(card_adds.where(F.col("event_type") == "SUCCESS"), keys)
-    visits = last_of_day(timeline.app_visits(user_events), keys).join(wallets, "user_id", "left")
-    events = union_all(
-        [
-            last_of_day(timeline.account_changes(user_events), keys),
-            first_and_last_of_day(transactions, keys),
-            visits.withColumn("copies", _copies_of_visit()),
-        ]
-    )
-    return lifecycle.status_changes(
-        _per_brand(events, members),
-        keys,
-        opened=timeline.ACCOUNT_OPENED,
-        closed=timeline.ACCOUNT_CLOSED,
-        today=today,
-        inactivity_days=inactivity_days,
-    )
+
+    def changes(lane: Lane) -> DataFrame:
+        activity = lane.keep(union_all([timeline.app_visits(user_events), purchases]))
+        events = _counted(union_all([timeline.account_changes(user_events, lane), activity]), keys, lane)
+        wallets = _first_two_registrations(lane.keep(card_changes), keys)
+        return lifecycle.status_changes(
+            _per_brand(_repeat_visits(events.join(wallets, "user_id", "left")), lane.keep(members)),
+            keys,
+            opened=timeline.ACCOUNT_OPENED,
+            closed=timeline.ACCOUNT_CLOSED,
+            today=today,
+            inactivity_days=inactivity_days,
+            hot=lane.is_hot,
+        )
+
+    return union_all(map(changes, lanes("user_id", user_events, purchases)))
 
 
 def track_plan_members(
@@ -61,38 +59,44 @@ def track_plan_members(
     card_changes: DataFrame,
     purchases: DataFrame,
     members: DataFrame,
+    cards: DataFrame,
     *,
     today: date,
     inactivity_days: int,
 ) -> DataFrame:
     """Each branded user's status changes in each plan. A visit counts for all plans registered before it."""
     keys = ["user_id", *PLAN]
-    card_changes, purchases = card_changes.dropna(subset=keys), purchases.dropna(subset=keys)
-    wallets = _first_two_registrations(card_changes.where(F.col("event") == timeline.CARD_REGISTERED), keys)
-    visits = (
-        last_of_day(timeline.app_visits(user_events), ["user_id"])
-        .join(wallets, "user_id")
-        .where(F.col("first_registration") < F.col("event_date_time"))
-    )
-    events = union_all(
-        [
-            last_of_day(card_changes, keys),
-            first_and_last_of_day(purchases, keys),
-            visits.withColumn("copies", _copies_of_visit()),
-        ]
-    )
-    return lifecycle.status_changes(
-        _per_brand(events, members).withColumnRenamed("loyalty_plan_name", "loyalty_plan"),
-        ["user_id", *_PLAN_KEYS],
-        opened=timeline.CARD_REGISTERED,
-        closed=timeline.CARD_REMOVED,
-        today=today,
-        inactivity_days=inactivity_days,
-    )
-
-
-def _first_two_registrations(registrations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    card_events = with_plan(union_all([card_changes, purchases]), cards).dropna(subset=keys)
+    wallets = _first_two_registrations(with_plan(card_changes, cards).dropna(subset=keys), keys)
+
+    def changes(lane: Lane) -> DataFrame:
+        visits = (
+            _counted(lane.keep(timeline.app_visits(user_events)), ["user_id"], lane)
+            .join(lane.keep(wallets), "user_id")
+            .where(F.col("first_registration") < F.col("event_date_time"))
+        )
+        events = union_all([_counted(lane.keep(card_events), keys, lane), _repeat_visits(visits)])
+        return lifecycle.status_changes(
+            _per_brand(events, lane.keep(members)).withColumnRenamed("loyalty_plan_name", "loyalty_plan"),
+            ["user_id", *_PLAN_KEYS],
+            opened=timeline.CARD_REGISTERED,
+            closed=timeline.CARD_REMOVED,
+            today=today,
+            inactivity_days=inactivity_days,
+            hot=lane.is_hot,
+        )
+
+    return union_all(map(changes, lanes("user_id", user_events, card_changes, purchases)))
+
+
+def _counted(events: DataFrame, keys: Sequence[str], lane: Lane) -> DataFrame:
+    """The events with their number of ``copies``. Afterwards no user is too large for a plain join or window."""
+    return lifecycle.decisive_events(events, keys) if lane.is_hot else events.withColumn("copies", F.lit(1))
+
+
+def _first_two_registrations(card_changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The times of each key's first and second registration. Spark applies the limit before the shuffle."""
+    registrations = card_changes.where(F.col("event") == timeline.CARD_REGISTERED)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("event_date_time"))
     first_two = registrations.withColumn("place", place).where(F.col("place") <= 2)
     return first_two.groupBy(*keys).agg(
@@ -101,14 +105,13 @@ def _first_two_registrations(registrations: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def _copies_of_visit() -> Column:
+def _repeat_visits(events: DataFrame) -> DataFrame:
     """A visit stands once per earlier registration, but statuses only tell one copy from several."""
-    repeated = F.col("second_registration") < F.col("event_date_time")
-    return F.col("copies") * F.when(repeated, 2).otherwise(1)
+    repeated = (F.col("event") == lifecycle.VISIT) & (F.col("second_registration") < F.col("event_date_time"))
+    return events.withColumn("copies", F.col("copies") * F.when(repeated, 2).otherwise(1))
 
 
 def _per_brand(events: DataFrame, members: DataFrame) -> DataFrame:
-    # No user is hot any more, so a plain join is safe, and the status windows reuse its partitioning.
     return events.join(members, "user_id").withColumn("brand", F.explode("brands"))
 
 
@@ -148,7 +151,7 @@ def count_plan_registrations(changes: DataFrame) -> DataFrame:
 USER_STATUS_CHANGE = Mart(
     "user_status_change",
     track_users,
-    (staging.USER_EVENTS, tables.CARD_ADDS, tables.TRANSACTIONS, MEMBERS),
+    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES, MEMBERS),
     ("today", "inactivity_days"),
     schema="dashboards_non_anon",
     table="user_status",
@@ -156,7 +159,7 @@ USER_STATUS_CHANGE = Mart(
 PLAN_STATUS_CHANGE = Mart(
     "plan_status_change",
     track_plan_members,
-    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES, MEMBERS),
+    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES, MEMBERS, staging.CARDS),
     ("today", "inactivity_days"),
     schema="dashboards_non_anon",
     table="user_loyalty_plan_status",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import lookup
-from stampbook.operators.rows import union_all
+from stampbook.operators.rows import row_counts
 from stampbook.plans.model import Frames, View
 from stampbook.sources import tables
 
@@ -65,18 +65,21 @@ STAGED = (
 def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offer the twelve staged sources as temporary views and report how many rows staging keeps of each."""
     frames = Frames(spark, source_dir)
-    counts = []
+    counted, lines = {}, []
     for view in STAGED:
         source, staged = view.reads[0], frames[view]
         staged.createOrReplaceTempView(view.name)
-        label = [F.lit(source.name).alias("source"), F.lit(len(staged.columns)).alias("staged_columns")]
-        counts.append(frames[source].select(*label, F.lit(False).alias("staged"), F.count("*").alias("rows")))
-        counts.append(staged.select(*label, F.lit(True).alias("staged"), F.count("*").alias("rows")))
-    return union_all(counts).groupBy("source").agg(
-        F.min_by("rows", "staged").alias("rows_read"),
-        F.max_by("rows", "staged").alias("rows_staged"),
-        F.max("staged_columns").alias("staged_columns"),
-    )
+        kept = source if staged is frames[source] else view
+        counted |= {source.name: frames[source], kept.name: staged}
+        lines.append(
+            F.struct(
+                F.lit(source.name).alias("source"),
+                F.col(source.name).alias("rows_read"),
+                F.col(kept.name).alias("rows_staged"),
+                F.lit(len(staged.columns)).alias("staged_columns"),
+            )
+        )
+    return row_counts(counted).select(F.inline(F.array(*lines)))
 
 
 def staged_user_events(spark: SparkSession, source_dir: str) -> DataFrame:

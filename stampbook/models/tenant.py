@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.models import staging
-from stampbook.models.members import PLAN
+from stampbook.models.members import PLAN, with_plan
 from stampbook.models.timeline import CARD_CHANGES, CARD_REGISTERED, CARD_REMOVED
 from stampbook.operators.daily import daily_totals, day_end_spans, on_report_days, side_by_side, stack_spans
 from stampbook.operators.rows import union_all
@@ -22,9 +22,11 @@ from stampbook.sinks.warehouse import Warehouse
 PERSON = "external_user_ref"
 
 
-def own_card_changes(card_changes: DataFrame, known_users: DataFrame, *, tenant_channel: str) -> DataFrame:
-    """The card registrations and removals that known users made through the tenant."""
-    return staging.of_users(card_changes.where(F.col("channel") == tenant_channel), known_users)
+def own_card_changes(
+    card_changes: DataFrame, known_users: DataFrame, cards: DataFrame, *, tenant_channel: str
+) -> DataFrame:
+    """The card registrations and removals that known users made through the tenant, with the card's plan."""
+    return with_plan(staging.of_users(card_changes.where(F.col("channel") == tenant_channel), known_users), cards)
 
 
 def own_account_changes(user_events: DataFrame, tenant_channel: str) -> DataFrame:
@@ -93,7 +95,11 @@ def count_people_with_cards(card_changes: DataFrame, calendar: DataFrame, *, tod
 
 
 TENANT_CARD_CHANGES = View(
-    "tenant_card_changes", own_card_changes, (CARD_CHANGES, staging.KNOWN_USERS), ("tenant_channel",), shared=True
+    "tenant_card_changes",
+    own_card_changes,
+    (CARD_CHANGES, staging.KNOWN_USERS, staging.CARDS),
+    ("tenant_channel",),
+    shared=True,
 )
 TENANT_USER_EVENTS = View(
     "tenant_user_events", log_events, (staging.USER_EVENTS, TENANT_CARD_CHANGES), ("tenant_channel",)

@@ -10,128 +10,130 @@ from stampbook.models import staging
 from stampbook.models.cards import EVENT_SUFFIXES, journey_of, journey_states, journey_steps
 from stampbook.models.members import PLAN, with_plan
 from stampbook.models.tenant import PERSON
-from stampbook.operators.daily import daily_totals, day_end_spans, on_report_days, side_by_side
+from stampbook.operators.daily import daily_totals, on_report_days, side_by_side
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
 from stampbook.operators.rows import union_all
+from stampbook.operators.skew import lanes
 from stampbook.plans.build import publish
-from stampbook.plans.model import Mart, View
+from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.warehouse import Warehouse
+from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
 _STEP_ORDER = ("event_date_time", "is_removal", "event_id")
+_GROUPS = ("brand", *PLAN)
+_FUNNEL = ("auth_type", "loyalty_plan_name")
 
+# The report's totals, each with the count that it adds up over both journeys.
+_BOTH_JOURNEYS = {
+    "registered_users": "success_state",
+    "deregistered_users": "removed_state",
+    "daily_registrations": "successful",
+    "daily_deregistrations": "delete",
+}
 
-def own_journey_steps(
+
+def report_journeys(
     card_adds: DataFrame,
     card_removals: DataFrame,
     known_users: DataFrame,
     cards: DataFrame,
+    calendar: DataFrame,
     *,
     tenant_channel: str,
+    today: date,
 ) -> DataFrame:
-    """The distinct steps that the tenant's known users took with cards of a named plan.
-
-    A removal is a step only if it comes straight after the person's success with that card, and then
-    belongs to the journey of that success.
-    """
+    """Per day, brand and named plan: the tenant's people in each state, their steps, and how many took them."""
     removals = card_removals.withColumns({"is_removal": F.lit(True), "event_type": F.lit("DELETE")})
-    steps = (
-        union_all([card_adds.withColumn("is_removal", F.lit(False)), removals])
-        .where(F.col("channel") == tenant_channel)
-        .groupBy(
-            *("event_date_time", "user_id", "brand", PERSON, "loyalty_card_id"),
-            *("is_removal", "event_type", "auth_type"),
+    delivered = union_all([card_adds.withColumn("is_removal", F.lit(False)), removals])
+    own = delivered.where(F.col("channel") == tenant_channel).drop("loyalty_plan_name")
+    in_plans = with_plan(staging.of_users(own, known_users), cards).dropna(subset="loyalty_plan_name")
+    # Having grouped by person gives all eight distinct counts in one pass. What remains is a few rows a day.
+    tallies = materialize(
+        union_all(_tally_people(lane.gather(in_plans), lane.is_hot) for lane in lanes(PERSON, own))
+        .groupBy("date", *_GROUPS, "add_journey", "event_type")
+        .agg(
+            F.sum("taken").alias("steps"),
+            F.count(F.when(F.col("taken") > 0, F.col(PERSON))).alias("people"),
+            F.sum(F.col("taken") - F.col("ended")).alias("change"),
         )
-        .agg(F.min("event_id").alias("event_id"))
     )
-    linked = with_neighbours(
-        staging.of_users(steps, known_users),
-        in_time_order([PERSON, "loyalty_card_id"], *_STEP_ORDER),
-        previous=["event_type", "auth_type"],
-    )
-    auth_type = F.when(F.col("is_removal"), F.col("previous_auth_type")).otherwise(F.col("auth_type"))
-    kept = linked.where(~F.col("is_removal") | (F.col("previous_event_type") == "SUCCESS"))
-    return (
-        with_plan(kept, cards)
-        .dropna(subset="loyalty_plan_name")
-        .select(PERSON, "brand", *PLAN, *_STEP_ORDER, "event_type", journey_of(auth_type).alias("add_journey"))
+    daily, standing = on_report_days(_daily_steps(tallies), calendar, today), _standing_states(tallies, calendar, today)
+    report = side_by_side(daily, standing, on=["date", "brand", "loyalty_plan_name"], label="loyalty_plan_company")
+    return report.select(
+        *dict.fromkeys(standing.columns + daily.columns),
+        *((F.col(f"join_{count}") + F.col(f"link_{count}")).alias(name) for name, count in _BOTH_JOURNEYS.items()),
     )
 
 
-def report_journeys(steps: DataFrame, calendar: DataFrame, *, today: date) -> DataFrame:
-    """Per day, brand and plan: people in each state, steps taken, and distinct people taking them."""
-    groups = ["brand", *PLAN]
-    states, events = journey_states(removal="DELETE"), journey_steps(EVENT_SUFFIXES)
-    spans = day_end_spans(
-        steps,
-        keys=[PERSON, "loyalty_plan_name"],
-        order=_STEP_ORDER,
-        carry=["brand", "loyalty_plan_company", "add_journey", "event_type"],
-    )
-    # Grouping by person first gives all eight distinct counts in one pass over the steps.
-    daily = (
-        steps.groupBy(F.to_date("event_date_time").alias("date"), *groups, PERSON)
-        .agg(*(F.count_if(counted).alias(name) for name, counted in events.items()))
-        .groupBy("date", *groups)
-        .agg(
-            *(F.sum(name).alias(name) for name in events),
-            *(F.count(F.when(F.col(name) > 0, F.col(PERSON))).alias(f"{name}_user") for name in events),
+def _daily_steps(tallies: DataFrame) -> DataFrame:
+    """A column of steps for each journey and event type, then one of people for each."""
+    return tallies.where(F.col("steps") > 0).groupBy("date", *_GROUPS).agg(
+        *(
+            F.sum(F.when(counted, F.col(tally)).otherwise(0)).alias(name + suffix)
+            for tally, suffix in {"steps": "", "people": "_user"}.items()
+            for name, counted in journey_steps(EVENT_SUFFIXES).items()
         )
     )
-    report = side_by_side(
-        on_report_days(daily, calendar, today),
-        daily_totals(spans, groups, states, calendar, today),
-        on=["date", "brand", "loyalty_plan_name"],
-        label="loyalty_plan_company",
+
+
+def _standing_states(tallies: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
+    """The people in each state, as the sum of all changes so far, on the days when anyone is in any state."""
+    changes = tallies.withColumns({"from_date": F.col("date"), "until_date": F.lit(None).cast("date")})
+    states = {name: F.when(counted, F.col("change")) for name, counted in journey_states(removal="DELETE").items()}
+    levels = daily_totals(changes, _GROUPS, {**states, "any_state": F.col("change")}, calendar, today)
+    return levels.where(F.col("any_state") > 0).drop("any_state")
+
+
+def _tally_people(delivered: DataFrame, hot: bool) -> DataFrame:
+    """Per person, day and kind of step: the steps ``taken``, and those whose state their next step ``ended``."""
+    ordering = in_time_order([PERSON, "loyalty_plan_name"], *_STEP_ORDER, hot=hot)
+    both_ends = F.stack(F.lit(2), "event_date_time", F.lit(True), "next_event_date_time", F.lit(False))
+    return (
+        with_neighbours(_distinct_steps(delivered, hot), ordering, following=["event_date_time"])
+        .select("*", both_ends.alias("at", "is_taken"))
+        .dropna(subset="at")
+        .groupBy(PERSON, F.to_date("at").alias("date"), *_GROUPS, "add_journey", "event_type")
+        .agg(F.count_if("is_taken").alias("taken"), F.count_if(~F.col("is_taken")).alias("ended"))
     )
-    both_journeys = {
-        "registered_users": "success_state",
-        "deregistered_users": "removed_state",
-        "daily_registrations": "successful",
-        "daily_deregistrations": "delete",
-    }
-    return report.select(
-        *("date", *groups, *states, *events),
-        *(f"{name}_user" for name in events),
-        *((F.col(f"join_{count}") + F.col(f"link_{count}")).alias(n) for n, count in both_journeys.items()),
+
+
+def _distinct_steps(delivered: DataFrame, hot: bool) -> DataFrame:
+    """Each step once, with its journey.
+
+    A removal is a step only if it comes straight after the person's success with that card, and then
+    belongs to the journey of that success.
+    """
+    steps = delivered.groupBy(
+        *(PERSON, "user_id", "brand", "loyalty_card_id", *PLAN),
+        *("event_date_time", "is_removal", "event_type", "auth_type"),
+    ).agg(F.min("event_id").alias("event_id"))
+    ordering = in_time_order(["loyalty_card_id", PERSON], *_STEP_ORDER, hot=hot)
+    auth_type = F.when(F.col("is_removal"), F.col("previous_auth_type")).otherwise(F.col("auth_type"))
+    return (
+        with_neighbours(steps, ordering, previous=["event_type", "auth_type"])
+        .where(~F.col("is_removal") | (F.col("previous_event_type") == "SUCCESS"))
+        .select(PERSON, "brand", *PLAN, *_STEP_ORDER, "event_type", journey_of(auth_type).alias("add_journey"))
     )
 
 
-def count_attempts(card_adds: DataFrame, *, tenant_channel: str, trial_plans: Sequence[str]) -> DataFrame:
+def count_attempts(
+    card_adds: DataFrame, known_users: DataFrame, *, tenant_channel: str, trial_plans: Sequence[str]
+) -> DataFrame:
     """How many runs of attempts succeed or are given up at each attempt, per auth type and plan.
 
     A run is a person's steps in a plan up to and including a success; the next step starts a new run.
     Its failures and successes are its attempts. ``total`` is the number of runs that got that far.
     """
-    funnel = ["auth_type", "loyalty_plan_name"]
-    kind, plan = F.col("event_type"), F.col("loyalty_plan_name")
-    instants = (
-        card_adds.where((F.col("channel") == tenant_channel) & plan.isNotNull() & ~plan.isin(*trial_plans))
-        .groupBy(PERSON, "loyalty_plan", *funnel, "event_date_time")
-        .agg(
-            F.count_if(kind == "SUCCESS").alias("wins"),
-            F.count_if(kind == "FAILED").alias("losses"),
-            F.bool_or(kind != "SUCCESS").alias("has_other_steps"),
-        )
-    )
-    numbered = with_running(
-        instants,
-        in_time_order([PERSON, "loyalty_plan", "auth_type"], "event_date_time"),
-        sums={"wins_so_far": F.col("wins")},
-    )
-    # A success closes its run, so other steps of the same instant already belong to the next.
-    parts = F.expr("stack(2, wins > 0, wins_so_far - 1, wins, wins, has_other_steps, wins_so_far, 0L, losses)")
-    runs = (
-        numbered.select(PERSON, *funnel, parts.alias("present", "run", "wins", "attempts"))
-        .where("present")
-        .groupBy(PERSON, *funnel, "run")
-        .agg(F.sum("attempts").alias("attempt"), F.sum("wins").alias("wins"))
-    )
-    endings = runs.groupBy("attempt", *funnel).agg(
+    plan = F.col("loyalty_plan_name")
+    own = card_adds.where((F.col("channel") == tenant_channel) & plan.isNotNull() & ~plan.isin(*trial_plans))
+    steps = staging.of_users(own, known_users)
+    runs = union_all(_runs(lane.gather(steps), lane.is_hot) for lane in lanes(PERSON, own))
+    endings = runs.groupBy("attempt", *_FUNNEL).agg(
         F.count_if(F.col("wins") == 1).alias("successes"), F.count_if(F.col("wins") == 0).alias("end_state")
     )
-    from_longest = Window.partitionBy(*funnel).orderBy(F.desc("attempt"))
+    from_longest = Window.partitionBy(*_FUNNEL).orderBy(F.desc("attempt"))
     reached = endings.withColumn("total", F.sum(F.col("successes") + F.col("end_state")).over(from_longest))
     return reached.withColumns(
         {
@@ -142,24 +144,38 @@ def count_attempts(card_adds: DataFrame, *, tenant_channel: str, trial_plans: Se
     )
 
 
-TENANT_JOURNEY_STEPS = View(
-    "tenant_journey_steps",
-    own_journey_steps,
-    (tables.CARD_ADDS, tables.CARD_REMOVALS, staging.KNOWN_USERS, staging.CARDS),
-    ("tenant_channel",),
-)
+def _runs(steps: DataFrame, hot: bool) -> DataFrame:
+    """One row per run, with its number of attempts as ``attempt`` and its ``wins``."""
+    kind = F.col("event_type")
+    instants = steps.groupBy(PERSON, "loyalty_plan", *_FUNNEL, "event_date_time").agg(
+        F.count_if(kind == "SUCCESS").alias("wins"),
+        F.count_if(kind == "FAILED").alias("losses"),
+        F.bool_or(kind != "SUCCESS").alias("has_other_steps"),
+    )
+    ordering = in_time_order([PERSON, "loyalty_plan", "auth_type"], "event_date_time", hot=hot)
+    numbered = with_running(instants, ordering, sums={"wins_so_far": F.col("wins")})
+    # A success closes its run, so other steps of the same instant already belong to the next.
+    parts = F.expr("stack(2, wins > 0, wins_so_far - 1, wins, wins, has_other_steps, wins_so_far, 0L, losses)")
+    return (
+        numbered.select(PERSON, *_FUNNEL, parts.alias("present", "run", "wins", "attempts"))
+        .where("present")
+        .groupBy(PERSON, *_FUNNEL, "run")
+        .agg(F.sum("attempts").alias("attempt"), F.sum("wins").alias("wins"))
+    )
+
+
 TENANT_CARD_JOURNEYS = Mart(
     "tenant_card_journeys",
     report_journeys,
-    (TENANT_JOURNEY_STEPS, staging.CALENDAR),
-    ("today",),
+    (tables.CARD_ADDS, tables.CARD_REMOVALS, staging.KNOWN_USERS, staging.CARDS, staging.CALENDAR),
+    ("tenant_channel", "today"),
     schema="tenant",
     table="lc_links_joins",
 )
 ATTEMPT_FUNNEL = Mart(
     "attempt_funnel",
     count_attempts,
-    (staging.CARD_ADDS,),
+    (tables.CARD_ADDS, staging.KNOWN_USERS),
     ("tenant_channel", "trial_plans"),
     schema="tenant",
     table="user_funnel",

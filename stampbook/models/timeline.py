@@ -10,6 +10,7 @@ from stampbook.operators.joins import join_within, lookup
 from stampbook.operators.lifecycle import PURCHASE, VISIT
 from stampbook.operators.ordered import in_time_order, with_neighbours
 from stampbook.operators.rows import union_all
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.model import Frames, View
 from stampbook.sources import tables
 
@@ -17,16 +18,16 @@ ACCOUNT_OPENED, ACCOUNT_CLOSED = "CREATE", "DELETE"
 CARD_REGISTERED, CARD_REMOVED = "LC_REGISTER", "LC_REMOVE"
 
 
-def account_changes(user_events: DataFrame) -> DataFrame:
-    """The creations and deletions that count.
+def account_changes(user_events: DataFrame, lane: Lane) -> DataFrame:
+    """The creations and deletions that count, of the users in a lane.
 
     A creation counts if it is the user's last account event, or if a deletion comes straight after it;
     that deletion then counts too. Any other event in between, even a visit, voids the creation.
     """
-    events = user_events.select("user_id", "event_date_time", "event_id", "event_type").distinct()
+    events = lane.gather(user_events.select("user_id", "event_date_time", "event_id", "event_type")).distinct()
     linked = with_neighbours(
         events,
-        in_time_order(["user_id"], "event_date_time", "event_id"),
+        in_time_order(["user_id"], "event_date_time", "event_id", hot=lane.is_hot),
         following=["event_type", "event_date_time"],
     )
     stands = F.coalesce(F.col("next_event_type") == "DELETED", F.lit(True))
@@ -46,24 +47,22 @@ def app_visits(user_events: DataFrame) -> DataFrame:
     return visits.select("user_id", "event_date_time", F.lit(VISIT).alias("event"))
 
 
-def card_changes(card_adds: DataFrame, card_removals: DataFrame, cards: DataFrame) -> DataFrame:
-    """Successful adds and removals of cards by any user, with the plan that the card belongs to."""
+def list_card_changes(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
+    """Successful adds and removals of cards by any user, as events."""
     kept = ["event_id", "event_date_time", "user_id", "external_user_ref", "channel", "brand", "loyalty_card_id"]
     registered = card_adds.where(F.col("event_type") == "SUCCESS")
-    changes = registered.select(*kept, F.lit(CARD_REGISTERED).alias("event")).unionByName(
+    return registered.select(*kept, F.lit(CARD_REGISTERED).alias("event")).unionByName(
         card_removals.select(*kept, F.lit(CARD_REMOVED).alias("event"))
     )
-    return with_plan(changes, cards)
 
 
-def purchases(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Every transaction row as an event, with the plan that the card belongs to."""
-    events = transactions.select("user_id", "event_date_time", "loyalty_card_id", F.lit(PURCHASE).alias("event"))
-    return with_plan(events, cards)
+def list_purchases(transactions: DataFrame) -> DataFrame:
+    """Every transaction row as an event."""
+    return transactions.select("user_id", "event_date_time", "loyalty_card_id", F.lit(PURCHASE).alias("event"))
 
 
 def unify_events(
-    user_events: DataFrame, card_changes: DataFrame, purchases: DataFrame, members: DataFrame
+    user_events: DataFrame, card_changes: DataFrame, purchases: DataFrame, members: DataFrame, cards: DataFrame
 ) -> DataFrame:
     """One row per event and brand of its user.
 
@@ -71,14 +70,15 @@ def unify_events(
     registration before it, even if the card has been removed since.
     """
     branded = members.where(F.size("brands") > 0).select("user_id")
-    registrations = staging.of_users(card_changes.where(F.col("event") == CARD_REGISTERED), branded).select(
+    registrations = with_plan(card_changes.where(F.col("event") == CARD_REGISTERED), cards).select(
         "user_id", (F.col("event_date_time") + F.lit(MICROSECOND)).alias("held_from"), *PLAN
     )
-    visits = join_within(
-        app_visits(user_events), registrations, "user_id", "event_date_time", "held_from", None, "left"
-    )
-    events = union_all([account_changes(user_events), visits, card_changes, purchases])
-    return lookup(events, members, "user_id", "inner").select(
+    events = [with_plan(union_all([card_changes, purchases]), cards)]
+    for lane in lanes("user_id", user_events, card_changes):
+        visits, held = lane.keep(app_visits(user_events)), lane.join(lane.keep(registrations), branded, "semi")
+        events.append(join_within(visits, held, "user_id", "event_date_time", "held_from", None, "left", lane.is_hot))
+        events.append(account_changes(user_events, lane))
+    return lookup(union_all(events), members, "user_id", "inner").select(
         "user_id",
         "event_date_time",
         "event",
@@ -88,10 +88,10 @@ def unify_events(
     )
 
 
-CARD_CHANGES = View("card_changes", card_changes, (tables.CARD_ADDS, tables.CARD_REMOVALS, staging.CARDS))
-PURCHASES = View("purchases", purchases, (tables.TRANSACTIONS, staging.CARDS))
+CARD_CHANGES = View("card_changes", list_card_changes, (tables.CARD_ADDS, tables.CARD_REMOVALS))
+PURCHASES = View("purchases", list_purchases, (tables.TRANSACTIONS,))
 USER_EVENT_TIMELINE = View(
-    "user_event_timeline", unify_events, (staging.USER_EVENTS, CARD_CHANGES, PURCHASES, MEMBERS)
+    "user_event_timeline", unify_events, (staging.USER_EVENTS, CARD_CHANGES, PURCHASES, MEMBERS, staging.CARDS)
 )
 
 

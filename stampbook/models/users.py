@@ -14,7 +14,7 @@ from stampbook.sources import tables
 
 
 def count_registrations(user_events: DataFrame) -> DataFrame:
-    """Accounts created and deleted per day and the event's own brand. Works on a stream as well."""
+    """Accounts created and deleted per day and the event's own brand."""
     kind = F.col("event_type")
     return (
         user_events.where(F.col("brand").isNotNull())

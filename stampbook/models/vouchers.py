@@ -7,7 +7,8 @@ from stampbook.functions.text import fingerprint
 from stampbook.models import staging
 from stampbook.models.members import MEMBERS, with_plan
 from stampbook.operators.joins import join_within, lookup
-from stampbook.operators.rows import count_copies, repeat_rows
+from stampbook.operators.rows import count_copies, repeat_rows, union_all
+from stampbook.operators.skew import lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
@@ -23,10 +24,23 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
     Repeated vouchers and spans multiply the rows. A full outer join would hold all of them in one task's
     memory, so they pass through it as counts.
     """
-    vouchers, ownership = count_copies(vouchers, "voucher_copies"), count_copies(ownership, "span_copies")
+    parts = []
+    for lane in lanes("loyalty_card_id", vouchers, ownership):
+        attributed = _pair_moments(
+            count_copies(lane.gather(vouchers), "voucher_copies"),
+            count_copies(lane.gather(ownership), "span_copies"),
+            lane.is_hot,
+        )
+        described = with_plan(attributed, lane.keep(cards), "loyalty_plan_company", "loyalty_plan_name", "created")
+        parts.append(repeat_rows(described, "copies", "copy", lane.is_hot))
+    return union_all(parts).drop("copies", "copy").withColumnRenamed("created", "loyalty_card_created")
+
+
+def _pair_moments(vouchers: DataFrame, ownership: DataFrame, hot: bool) -> DataFrame:
+    """The distinct attributed vouchers, each with its number of ``copies``."""
     identified = F.col("voucher_code").isNotNull() & F.col("user_id").isNotNull()
-    issues = _owned_at("date_issued", vouchers, ownership, can_pair=identified)
-    redemptions = _owned_at("date_redeemed", vouchers, ownership, identified & F.col("channel").isNotNull())
+    issues = _owned_at("date_issued", vouchers, ownership, identified, hot)
+    redemptions = _owned_at("date_redeemed", vouchers, ownership, identified & F.col("channel").isNotNull(), hot)
 
     def either(column: str) -> Column:
         return F.coalesce(f"issue.{column}", f"redemption.{column}").alias(column)
@@ -35,7 +49,7 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
         paired = F.col("issue.date_issued").isNotNull() & F.col("redemption.date_redeemed").isNotNull()
         return F.when(paired, either(column)).alias(column)
 
-    attributed = issues.alias("issue").join(redemptions.alias("redemption"), "pairing", "full").select(
+    return issues.alias("issue").join(redemptions.alias("redemption"), "pairing", "full").select(
         *map(either, ["loyalty_card_id", "user_id", "channel", "state", "earn_type"]),
         "issue.voucher_code",
         either("redemption_tracked"),
@@ -47,17 +61,14 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
         either("days_left_on_vouchers"),
         (F.coalesce("issue.copies", F.lit(1)) * F.coalesce("redemption.copies", F.lit(1))).alias("copies"),
     )
-    described = with_plan(attributed, cards, "loyalty_plan_company", "loyalty_plan_name", "created")
-    repeated = repeat_rows(described, "copies", "copy").drop("copies", "copy")
-    return repeated.withColumnRenamed("created", "loyalty_card_created")
 
 
-def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column) -> DataFrame:
+def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column, hot: bool) -> DataFrame:
     """One row per voucher and owner at ``moment``, with the ``pairing`` key to its other moment.
 
     Rows that cannot pair get keys that differ by moment and time, so they do not pile up in one partition.
     """
-    owned = join_within(vouchers, ownership, "loyalty_card_id", moment, "valid_from", "valid_to")
+    owned = join_within(vouchers, ownership, "loyalty_card_id", moment, "valid_from", "valid_to", hot=hot)
     apart = F.when(~can_pair, F.struct(F.lit(moment).alias("moment"), F.col(moment).alias("at")))
     pairing = F.struct("loyalty_card_id", "voucher_code", "user_id", apart.alias("apart"))
     return owned.withColumns({"pairing": pairing, "copies": F.col("voucher_copies") * F.col("span_copies")})

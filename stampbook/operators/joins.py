@@ -24,22 +24,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def join_within(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str | None, how: str = "inner"
+    points: DataFrame,
+    spans: DataFrame,
+    key: str,
+    at: str,
+    start: str,
+    end: str | None,
+    how: str = "inner",
+    hot: bool = True,
 ) -> DataFrame:
     """Pair each point with every span of its key that holds its time ``at``; both bounds are inclusive.
 
     Without an ``end`` column the spans never end. Null keys, times and bounds match nothing.
 
-    A span is copied to those days of its range on which its key has points, and the pairing runs per key
-    and day. That spreads a hot key over its days and spares its points the spans of all other days.
+    If keys may be ``hot``, a span is copied to those days of its range on which its key has points, and the
+    pairing runs per key and day. That spreads a key over its days and spares its points all other days' spans.
     """
-    dated = points.withColumn("_day", F.to_date(at))
-    days = dated.select(key, F.col("_day").alias("_span_day")).distinct()
+    holds = (F.col(key) == F.col("_span_key")) & (F.col(at) >= F.col(start))
     on_day = F.col("_span_day") >= F.to_date(start)
-    holds = F.col(at) >= F.col(start)
     if end:
-        on_day &= F.col("_span_day") <= F.to_date(end)
         holds &= F.col(at) <= F.col(end)
-    daily_spans = spans.join(days, key).where(on_day).withColumnRenamed(key, "_span_key")
-    same_day = (F.col(key) == F.col("_span_key")) & (F.col("_day") == F.col("_span_day"))
-    return dated.join(daily_spans, same_day & holds, how).drop("_day", "_span_day", "_span_key")
+        on_day &= F.col("_span_day") <= F.to_date(end)
+    if hot:
+        days = points.select(key, F.to_date(at).alias("_span_day")).distinct()
+        spans = spans.join(days, key).where(on_day)
+        holds &= F.to_date(at) == F.col("_span_day")
+    return points.join(spans.withColumnRenamed(key, "_span_key"), holds, how).drop("_span_day", "_span_key")

@@ -15,7 +15,7 @@ _AT = "event_date_time"
 
 
 def status_changes(
-    events: DataFrame, keys: Sequence[str], opened: str, closed: str, today: date, inactivity_days: int
+    events: DataFrame, keys: Sequence[str], opened: str, closed: str, today: date, inactivity_days: int, hot: bool
 ) -> DataFrame:
     """One row per change of a member's status, with how long the status and the one before it lasted.
 
@@ -26,35 +26,27 @@ def status_changes(
     visited meanwhile, else dormant. Only the statuses at a day's last instant count, and none after a
     removal until a registration on a later day.
 
-    A member's rows meet in one task. Reduce them first with ``last_of_day`` and ``first_and_last_of_day``,
-    which leaves a few rows a day and does not change the result.
+    A member's rows meet in one task, so pass those of ``hot`` members through ``decisive_events`` first.
     """
     statuses = _statuses(events, keys, opened, closed, inactivity_days).where(F.col("day") <= today)
     changes = _changes(_at_day_end(statuses, keys), keys)
-    return _with_durations(changes, keys, today)
+    return _with_durations(changes, keys, today, hot)
 
 
-def last_of_day(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the last instant of each key, event and day, with the number of events there as ``copies``.
+def decisive_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few events a day that decide a member's statuses, each with the number of its ``copies``.
 
-    Earlier events of the same kind and day can neither end the day nor start a lapse that ends one.
+    These are the last of each kind, as earlier ones can neither end the day nor start a lapse that ends one,
+    and the first purchase, which decides whether a visit follows one.
     """
-    instants = events.groupBy(*keys, "event", _AT).agg(F.count("*").alias("copies"))
+    instant = F.struct(_AT, "copies")
+    first_purchase = F.when(F.col("event") == PURCHASE, F.min(instant))
     return (
-        instants.groupBy(*keys, "event", F.to_date(_AT).alias("day"))
-        .agg(F.max(_AT).alias(_AT), F.max_by("copies", _AT).alias("copies"))
-        .drop("day")
-    )
-
-
-def first_and_last_of_day(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each key's first and last purchase of a day; the first decides whether a visit follows one."""
-    days = purchases.groupBy(*keys, F.to_date(_AT)).agg(F.array(F.min(_AT), F.max(_AT)).alias("times"))
-    return days.select(
-        *keys,
-        F.lit(PURCHASE).alias("event"),
-        F.explode(F.array_distinct("times")).alias(_AT),
-        F.lit(1).alias("copies"),
+        events.groupBy(*keys, "event", _AT)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*keys, "event", F.to_date(_AT))
+        .agg(F.array_distinct(F.array_compact(F.array(first_purchase, F.max(instant)))).alias("instants"))
+        .select(*keys, "event", F.inline("instants"))
     )
 
 
@@ -101,7 +93,9 @@ def _statuses(events: DataFrame, keys: Sequence[str], opened: str, closed: str,
 
 def _at_day_end(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
     day_end = F.max("at").over(Window.partitionBy(*keys, "day"))
-    return statuses.withColumn("day_end", day_end).where(F.col("at") == F.col("day_end"))
+    # This one sort serves all later windows too.
+    in_order = statuses.sortWithinPartitions(*keys, "day", F.desc("status"), "brand")
+    return in_order.withColumn("day_end", day_end).where(F.col("at") == F.col("day_end"))
 
 
 def _in_status_order(keys: Sequence[str]) -> WindowSpec:
@@ -127,7 +121,7 @@ def _changes(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return traced.where(~status.eqNullSafe(F.col("previous_status")) & is_member)
 
 
-def _with_durations(changes: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
+def _with_durations(changes: DataFrame, keys: Sequence[str], today: date, hot: bool) -> DataFrame:
     in_order = _in_status_order(keys)
     bounded = changes.select(
         *keys,
@@ -139,7 +133,7 @@ def _with_durations(changes: DataFrame, keys: Sequence[str], today: date) -> Dat
     # Every copy of a registration is a change of its own, ended on the same day by the next copy.
     until = F.when(F.col("copy") < F.col("copies"), F.col("day")).otherwise(F.col("next_day"))
     days_before = F.when(F.col("previous_status").isNotNull(), F.datediff("day", "previous_day"))
-    return repeat_rows(bounded, "copies", "copy").select(
+    return repeat_rows(bounded, "copies", "copy", hot).select(
         keys[0],
         F.col("day").alias("status_from_date"),
         until.alias("status_to_date"),

@@ -4,6 +4,8 @@ A window partitioned by key alone sorts all rows of a house account, or of the n
 Here a key's rows are cut into consecutive slices, normally clock hours. Slices are worked on apart, and
 only one or two rows of each meet to pass values on. A task so holds one slice of a key, or two rows per
 slice. The input is evaluated once and nothing is joined, so calls can be chained freely.
+
+Rows of keys that are known to be small (see ``skew``) need no slices and get a plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,17 +21,17 @@ from stampbook.functions.time import HOUR, ticks
 class Ordering:
     """Rows grouped by ``keys`` (nulls together) and sorted ascending by the columns ``by``.
 
-    ``slice`` must be non-null and must never decrease along that order.
+    ``slice`` must be non-null and must never decrease along that order. Without one, a key stays whole.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
-    slice: Column
+    slice: Column | None
 
 
-def in_time_order(keys: Sequence[str], time: str, *ties: str) -> Ordering:
-    """Order each key's rows by a non-null timestamp, then by the ``ties`` columns, in slices of an hour."""
-    return Ordering(keys, [time, *ties], ticks(time, HOUR))
+def in_time_order(keys: Sequence[str], time: str, *ties: str, hot: bool = True) -> Ordering:
+    """Order each key's rows by a non-null timestamp, then by ``ties``; in slices of an hour if keys may be ``hot``."""
+    return Ordering(keys, [time, *ties], ticks(time, HOUR) if hot else None)
 
 
 def with_neighbours(
@@ -39,6 +41,44 @@ def with_neighbours(
 
     No two rows of a key may tie in the ordering, so collapse repeated rows first.
     """
+    if ordering.slice is not None:
+        return _neighbours_across_slices(rows, ordering, previous, following)
+    in_order = Window.partitionBy(*ordering.keys).orderBy(*ordering.by)
+    return rows.select(
+        "*",
+        *(F.lag(column).over(in_order).alias(f"previous_{column}") for column in previous),
+        *(F.lead(column).over(in_order).alias(f"next_{column}") for column in following),
+    )
+
+
+def with_running(
+    rows: DataFrame,
+    ordering: Ordering,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add running ``sums`` and ``maxima`` up to each row, and ``totals`` over its whole key.
+
+    Rows that tie in the ordering all count for each other. Summed values must not be null.
+    """
+    maxima, totals = maxima or {}, totals or {}
+    if ordering.slice is not None:
+        return _running_across_slices(rows, ordering, sums, maxima, totals)
+    so_far = Window.partitionBy(*ordering.keys).orderBy(*ordering.by)
+    whole_key = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
+        *(F.max(value).over(so_far).alias(name) for name, value in maxima.items()),
+        *(F.sum(value).over(whole_key).alias(name) for name, value in totals.items()),
+    )
+
+
+def _neighbours_across_slices(
+    rows: DataFrame, ordering: Ordering, previous: Sequence[str], following: Sequence[str]
+) -> DataFrame:
+    """Link the rows inside each slice, then let only the slices' first and last rows meet."""
     behind, ahead = F.lag(F.struct(*previous)), F.lead(F.struct(*following))
     inside = _each_slice(ordering).orderBy(*ordering.by)
     linked = _sliced(rows, ordering).withColumns({"_behind": behind.over(inside), "_ahead": ahead.over(inside)})
@@ -58,18 +98,13 @@ def with_neighbours(
     )
 
 
-def with_running(
+def _running_across_slices(
     rows: DataFrame,
     ordering: Ordering,
     sums: Mapping[str, Column],
-    maxima: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima`` up to each row, and ``totals`` over its whole key.
-
-    Rows that tie in the ordering all count for each other. Summed values must not be null.
-    """
-    maxima, totals = maxima or {}, totals or {}
     whole_slice = _each_slice(ordering)
     so_far = whole_slice.orderBy(*ordering.by)
     per_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

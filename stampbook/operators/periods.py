@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stampbook.operators.ordered import in_time_order, with_running
 from stampbook.operators.rows import union_all
+from stampbook.operators.skew import Lane
 
 Period = tuple[timedelta | None, timedelta]
 """From the first offset, inclusive, up to but excluding the second. None reaches back without limit."""
@@ -20,11 +21,13 @@ def with_period_sums(
     keys: Sequence[str],
     sums: Mapping[str, Column],
     periods: Mapping[str, Period],
+    lanes: Sequence[Lane],
 ) -> DataFrame:
     """Add ``<sum>_<period>`` to each distinct anchor: the total over its key's events in that period around ``at``.
 
     The ends of the periods are merged into the events by ``event_date_time``, and a period's total is the
     difference of the running totals at its two ends. The work is linear however many periods overlap.
+    ``lanes`` are those of one of the ``keys``.
     """
     offsets = sorted({offset for period in periods.values() for offset in period if offset is not None})
     ends = F.posexplode(F.array(*(F.col(at) + F.lit(offset) for offset in offsets)))
@@ -35,11 +38,6 @@ def with_period_sums(
         F.lit(True).alias("_is_event"),
         *(value.alias(f"_of_{name}") for name, value in sums.items()),
     )
-    running = with_running(
-        union_all([probes, values]),
-        in_time_order(keys, "_at", "_is_event"),
-        sums={name: F.coalesce(f"_of_{name}", F.lit(0)) for name in sums},
-    )
 
     def total_at(name: str, offset: timedelta | None) -> Column:
         return F.lit(0) if offset is None else F.max(F.when(F.col("_end") == offsets.index(offset), F.col(name)))
@@ -49,4 +47,13 @@ def with_period_sums(
         for name in sums
         for period, (since, until) in periods.items()
     ]
-    return running.where(~F.col("_is_event")).groupBy(*anchors.columns).agg(*totals)
+
+    def summed(lane: Lane) -> DataFrame:
+        running = with_running(
+            lane.gather(union_all([probes, values])),
+            in_time_order(keys, "_at", "_is_event", hot=lane.is_hot),
+            sums={name: F.coalesce(f"_of_{name}", F.lit(0)) for name in sums},
+        )
+        return running.where(~F.col("_is_event")).groupBy(*anchors.columns).agg(*totals)
+
+    return union_all(map(summed, lanes))

@@ -1,9 +1,9 @@
-"""Stacking, deduplicating and repeating rows."""
+"""Stacking, counting, deduplicating and repeating rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
@@ -14,14 +14,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """A single row with each frame's number of rows under its name, all counted in one stage."""
+    tagged = union_all(rows.select(F.lit(number).alias("frame")) for number, rows in enumerate(frames.values()))
+    return tagged.select(*(F.count_if(F.col("frame") == number).alias(name) for number, name in enumerate(frames)))
+
+
 def latest_versions(rows: DataFrame, key: str = "event_id", version: str = "updated_date_time") -> DataFrame:
     """One row per key: that of its greatest version. Rows equal in key and version must be copies.
 
-    Each column is aggregated on its own, so repeats collapse before the shuffle and columns that the
-    caller goes on to ignore are never read.
+    Spark applies the limit inside each task as well, so repeats collapse before the shuffle.
     """
-    latest = [F.max_by(column, version).alias(column) for column in rows.columns if column != key]
-    return rows.groupBy(key).agg(*latest).select(*rows.columns)
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(version)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
@@ -29,12 +34,14 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, number: str, hot: bool = True) -> DataFrame:
     """Emit each row as often as its column ``times`` says (at least once), numbered from 1 in ``number``.
 
-    Jobs count the copies of a row instead of shuffling them; this turns the count back into rows. A large
-    count is dealt out to many tasks in chunks.
+    Jobs count the copies of a row instead of shuffling them; this turns the count back into rows. If the rows
+    may be those of ``hot`` keys, a large count is dealt out to many tasks in chunks.
     """
     chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+    if hot:
+        chunks = chunks.repartition(*chunks.columns)
     numbers = F.sequence("_from", F.least(F.col("_from") + (_COPIES_PER_CHUNK - 1), times))
-    return chunks.repartition(*chunks.columns).withColumn(number, F.explode(numbers)).drop("_from")
+    return chunks.withColumn(number, F.explode(numbers)).drop("_from")

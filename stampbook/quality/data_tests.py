@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stampbook.models import cards, finance, tenant, users, vouchers
 from stampbook.models.members import PLAN
 from stampbook.operators.joins import lookup
-from stampbook.operators.rows import union_all
+from stampbook.operators.rows import row_counts
 from stampbook.plans.build import build_marts
 from stampbook.plans.model import with_ancestors
 from stampbook.plans.project import inventory
@@ -61,18 +61,17 @@ def relationships(rows: DataFrame, column: str, parent: DataFrame, parent_key: s
 def run_tests(tests: Mapping[str, Sequence[DataTest]]) -> DataFrame:
     """Run the tests of several tables as one query: a row per ``table`` and test, passing ones included."""
     listed = [(table, test) for table, own in tests.items() for test in own]
-    offences = union_all(test.offenders.select(F.lit(n).alias("test")) for n, (_, test) in enumerate(listed))
+    failures = row_counts({f"test_{n}": test.offenders for n, (_, test) in enumerate(listed)})
     results = [
         F.struct(
             F.lit(table).alias("table"),
             F.lit(test.name).alias("test"),
             F.lit(", ".join(test.columns)).alias("column_name"),
-            F.count_if(F.col("test") == n).alias("failures"),
+            F.col(f"test_{n}").alias("failures"),
         )
         for n, (table, test) in enumerate(listed)
     ]
-    counted = offences.select(F.array(*results).alias("results")).select(F.inline("results"))
-    return counted.withColumn("passed", F.col("failures") == 0)
+    return failures.select(F.inline(F.array(*results))).withColumn("passed", F.col("failures") == 0)
 
 
 def source_tests(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

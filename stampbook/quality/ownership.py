@@ -8,6 +8,7 @@ from stampbook.operators.covering import with_greatest_covering
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_running
 from stampbook.operators.rows import latest_versions, union_all
+from stampbook.operators.skew import lanes
 from stampbook.sources import tables
 
 _CARD, _AT = "loyalty_card_id", "event_date_time"
@@ -15,7 +16,10 @@ _CARD, _AT = "loyalty_card_id", "event_date_time"
 
 def audit_spans(ownership: DataFrame) -> DataFrame:
     """Per card: its distinct spans, the broken ones, its owners, the most at one instant, and gaps between."""
-    spans = ownership.distinct()
+    return union_all(_audit(lane.gather(ownership).distinct(), lane.is_hot) for lane in lanes(_CARD, ownership))
+
+
+def _audit(spans: DataFrame, hot: bool) -> DataFrame:
     is_valid = F.coalesce(F.col("valid_from") <= F.col("valid_to"), F.lit(False))
     counts = spans.groupBy(_CARD).agg(
         F.count("*").alias("spans"),
@@ -23,7 +27,7 @@ def audit_spans(ownership: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_valid, F.col("user_id"))).alias("owners"),
     )
     instants = (
-        _sweep(_boundaries(spans.where(is_valid)))
+        _sweep(_boundaries(spans.where(is_valid)), hot)
         .groupBy(_CARD, _AT)
         .agg(F.sum("starts").alias("starts"), F.max("open_spans").alias("open_spans"), F.max("owners").alias("owners"))
     )
@@ -81,7 +85,7 @@ def _check_in_history(purchases: DataFrame) -> DataFrame:
 
 
 def _check_in_time_order(purchases: DataFrame, spans: DataFrame) -> DataFrame:
-    swept = _sweep(union_all([_boundaries(spans), purchases]).fillna(0, ["starts", "ends"]))
+    swept = _sweep(union_all([_boundaries(spans), purchases]).fillna(0, ["starts", "ends"]), hot=True)
     counted = swept.dropna(subset="event_id").select(
         *purchases.columns, "owners", (F.col("own_spans") > 0).alias("is_owner")
     )
@@ -99,12 +103,12 @@ def _boundaries(spans: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(instants: DataFrame) -> DataFrame:
+def _sweep(instants: DataFrame, hot: bool) -> DataFrame:
     """Add what is in force at each instant: the user's ``own_spans``, the card's ``open_spans`` and ``owners``."""
     change, own = F.col("starts") - F.col("ends"), F.col("own_spans")
-    per_user = with_running(instants, in_time_order([_CARD, "user_id"], _AT), sums={"own_spans": change})
+    per_user = with_running(instants, in_time_order([_CARD, "user_id"], _AT, hot=hot), sums={"own_spans": change})
     gained = F.when(F.col("user_id").isNotNull(), (own > 0).cast("int") - (own > change).cast("int")).otherwise(0)
-    return with_running(per_user, in_time_order([_CARD], _AT), sums={"open_spans": change, "owners": gained})
+    return with_running(per_user, in_time_order([_CARD], _AT, hot=hot), sums={"open_spans": change, "owners": gained})
 
 
 def ownership_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:

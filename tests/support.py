@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stampbook.operators.skew import HOT_KEY_ROWS
 from stampbook.sources import tables
 from stampbook.sources.reading import Source
 
 SOURCES = [source for source in vars(tables).values() if isinstance(source, Source)]
 
+# Settings under which the busiest keys of a few hundred rows are hot, and the others are not.
+WITH_HOT_KEYS = {HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)

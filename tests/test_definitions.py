@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its plain SQL definition states."""
 
+from collections.abc import Iterator
+
 import pytest
 
 from stampbook import jobs
@@ -7,7 +9,7 @@ from stampbook.definitions import definition, has_definition
 from stampbook.models import cards, members, staging, tenant, timeline
 from stampbook.plans.project import MARTS, warehouse_build
 from stampbook.sinks.warehouse import Warehouse
-from tests.support import assert_same, run_sql
+from tests.support import WITH_HOT_KEYS, assert_same, options, run_sql
 
 VIEW_JOBS = [
     staging.staged_user_events,
@@ -25,8 +27,9 @@ EXACT_JOBS = [job for name, job in (jobs.REPORTS | jobs.UPKEEP | jobs.STREAMS).i
 
 
 @pytest.fixture(scope="module", params=["tangled", "medium"])
-def sources(request) -> str:
-    return request.getfixturevalue(request.param)
+def sources(spark, request) -> Iterator[str]:
+    with options(spark, WITH_HOT_KEYS if request.param == "tangled" else {}):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -17,8 +17,9 @@ from stampbook.operators.joins import join_within
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.quantiles import percentile, upper_middle, values_at
-from stampbook.operators.rows import repeat_rows
-from tests.support import assert_same, at, frame, options, rows_of
+from stampbook.operators.rows import latest_versions, repeat_rows, union_all
+from stampbook.operators.skew import lanes
+from tests.support import WITH_HOT_KEYS, assert_same, at, frame, options, rows_of
 
 
 def some_moment(rng: random.Random) -> datetime:
@@ -49,14 +50,50 @@ def spans(spark):
     return frame(spark, pa.Table.from_pylist(rows))
 
 
-def test_neighbours_equal_those_of_a_window_over_the_whole_key(events):
+@pytest.fixture
+def both_lanes(spark, events):
+    with options(spark, WITH_HOT_KEYS):
+        return lanes("key", events)
+
+
+def test_every_row_is_in_one_lane_and_null_can_be_hot(events, both_lanes):
+    ordinary, hot = both_lanes
+    assert (ordinary.is_hot, hot.is_hot) == (False, True)
+    assert rows_of(hot.keep(events).select("key").distinct()) == [(0,), (None,)]
+    assert_same(union_all(lane.gather(events) for lane in both_lanes), events)
+
+
+def test_small_or_even_sources_have_no_hot_lane(spark, events):
+    assert [lane.is_hot for lane in lanes("key", events)] == [False]
+    with options(spark, WITH_HOT_KEYS):
+        assert [lane.is_hot for lane in lanes("id", events)] == [False]
+
+
+def test_both_lanes_join_and_aggregate_alike(events, both_lanes):
+    sizes = events.dropna(subset="key").groupBy("key").count()
+    result = union_all(
+        lane.with_aggregates(lane.join(lane.gather(events), sizes), ["key", "value"], {"last": F.max("id")})
+        for lane in both_lanes
+    )
+    last = F.max("id").over(Window.partitionBy("key", "value"))
+    assert_same(result, events.join(sizes, "key", "left").withColumn("last", last))
+
+
+def test_the_latest_version_wins_with_its_nulls(spark):
+    rows = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "only")], "id int, v int, s string")
+    assert rows_of(latest_versions(rows, "id", "v")) == [(1, 2, None), (2, 1, "only")]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_neighbours_equal_those_of_a_window_over_the_whole_key(events, hot):
     whole = Window.partitionBy("key").orderBy("event_date_time", "id")
     expected = events.withColumns({"previous_id": F.lag("id").over(whole), "next_id": F.lead("id").over(whole)})
-    ordering = in_time_order(["key"], "event_date_time", "id")
+    ordering = in_time_order(["key"], "event_date_time", "id", hot=hot)
     assert_same(with_neighbours(events, ordering, previous=["id"], following=["id"]), expected)
 
 
-def test_running_totals_equal_those_of_a_window_over_the_whole_key(events):
+@pytest.mark.parametrize("hot", [False, True])
+def test_running_totals_equal_those_of_a_window_over_the_whole_key(events, hot):
     key, value = Window.partitionBy("key"), F.col("value")
     rare = F.when(value == 3, F.col("id"))
     expected = events.withColumns(
@@ -66,15 +103,16 @@ def test_running_totals_equal_those_of_a_window_over_the_whole_key(events):
             "total": F.sum(value).over(key),
         }
     )
-    ordering = in_time_order(["key"], "event_date_time")
+    ordering = in_time_order(["key"], "event_date_time", hot=hot)
     assert_same(with_running(events, ordering, {"sum": value}, {"max": rare}, {"total": value}), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_within_equals_a_range_join(events, spans, how):
+@pytest.mark.parametrize("hot", [False, True])
+def test_join_within_equals_a_range_join(events, spans, how, hot):
     inside = (events.key == spans.key) & events.event_date_time.between(spans.start, spans.end)
     expected = events.join(spans, inside, how).drop(spans.key)
-    assert_same(join_within(events, spans, "key", "event_date_time", "start", "end", how), expected)
+    assert_same(join_within(events, spans, "key", "event_date_time", "start", "end", how, hot), expected)
 
 
 def test_greatest_covering_equals_the_maximum_over_a_range_join(events, spans):
@@ -84,10 +122,10 @@ def test_greatest_covering_equals_the_maximum_over_a_range_join(events, spans):
     assert_same(with_greatest_covering(events, spans, "key", "event_date_time", "start", "end", "worth"), expected)
 
 
-def test_period_sums_include_their_start_and_exclude_their_end(events):
+def test_period_sums_include_their_start_and_exclude_their_end(events, both_lanes):
     anchors = events.select("id", "key", F.col("event_date_time").alias("at"))
     periods = {"ever": (None, timedelta()), "near": (-HOUR, HOUR)}
-    result = with_period_sums(anchors, "at", events, ["key"], {"value": F.col("value")}, periods)
+    result = with_period_sums(anchors, "at", events, ["key"], {"value": F.col("value")}, periods, both_lanes)
     rows = rows_of(events)
     expected = [
         (
