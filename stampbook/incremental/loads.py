@@ -1,11 +1,14 @@
-"""Picking one load out of a source."""
+"""Picking one load out of a source, and telling its new events from redeliveries."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import instant
+from stampbook.sinks.tables import Table
 
 
 def load_window(rows: DataFrame, column: str, since: date | None, before: date | None) -> DataFrame:
@@ -23,3 +26,33 @@ def from_least(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     For ids and times that grow from load to load, Parquet's statistics then skip the older files unread.
     """
     return stored.where(F.col(column) >= batch.select(F.min(column)).scalar())
+
+
+@dataclass(frozen=True)
+class EventLog:
+    """Every event once, with the number of the ``entry`` that added it. Rows equal in ``identity`` must be copies.
+
+    A table derived from the log commits, with its rows, the last entry that it includes, and next time asks for the
+    events ``after`` that. So a stop between the two writes loses nothing, and a repeated load doubles nothing.
+    """
+
+    table: Table
+    identity: Sequence[str]
+    time: str = "event_date_time"
+
+    def add(self, delivered: DataFrame) -> int:
+        """Add the events that the log lacks as its next entry, and return that entry's number.
+
+        Copies collapse before the shuffle, and the log is read no further back than the load's earliest ``time``.
+        """
+        entry = self.table.note("entry", 0) + 1
+        new = delivered.distinct()
+        if self.table.exists():
+            new = new.join(from_least(self.table.read(), delivered, self.time), list(self.identity), "anti")
+        self.table.append(new.select(*delivered.columns, F.lit(entry).alias("entry")), entry=entry)
+        self.table.discard_superseded()
+        return entry
+
+    def after(self, entry: int) -> DataFrame:
+        """The events of later entries; all events for 0."""
+        return self.table.read().where(F.col("entry") > entry).drop("entry")

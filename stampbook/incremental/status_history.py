@@ -1,73 +1,84 @@
-"""From when to when each user's card held each status."""
+"""From when to when each user's card held each status.
+
+A late event can split a stored run, which takes the run's single events, so those are kept in a log beside the
+history. A load redoes only its own cards, and each only from its earliest new event on. The log is read no
+further back than the load's oldest event.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.incremental.loads import from_least
+from stampbook.incremental.loads import EventLog, from_least
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
-from stampbook.sinks.tables import KeyedTable, Table
+from stampbook.operators.rows import union_all
+from stampbook.operators.skew import Lane, lanes
+from stampbook.sinks.tables import CHANGE, INSERT, UPDATE, Table
 from stampbook.sinks.warehouse import Warehouse
 
 _HOLDER = ["user_id", "loyalty_card_id"]
+_AT = "event_date_time"
 
 
-def merge_status_history(warehouse: Warehouse, batch: DataFrame) -> KeyedTable:
+def merge_status_history(warehouse: Warehouse, batch: DataFrame) -> Table:
     """Merge a load of status changes into ``incremental.card_status_history`` and return that table.
 
-    A late event can split a stored run, which takes the run's single events, so those are kept in a log
-    beside the history. Only the cards in the load are redone, and each only from the run that its earliest
-    new event can touch. More events never make fewer runs, so no stored version has to be deleted.
+    More events never make fewer runs, so no stored version has to be deleted.
     """
-    history = KeyedTable(warehouse.location("incremental", "card_status_history"), key=[*_HOLDER, "version"])
-    arrived = batch.select(*_HOLDER, "event_date_time", "event_id", F.col("to_status_id").alias("status_id")).dropna()
-    events = _log_events(warehouse.table("incremental", "card_status_log"), arrived)
+    log, history = (warehouse.table("incremental", name) for name in ("card_status_log", "card_status_history"))
+    arrived = batch.select("event_id", *_HOLDER, _AT, F.col("to_status_id").alias("status_id")).dropna()
+    entry = EventLog(log, ["event_id"]).add(arrived)
     if history.exists():
-        restarts = _restart_points(history.read(), arrived)
-        events = lookup(events, restarts, _HOLDER, "inner").where(
-            F.col("restart").isNull() | (F.struct("event_date_time", "event_id") >= F.col("restart"))
-        )
+        runs = _redo_runs(log.read(), history.read(), included=history.note("entry"))
     else:
-        events = events.withColumn("versions_kept", F.lit(0))
-    history.upsert(_runs(events))
+        events = log.read().withColumns({"events": F.lit(1), "versions_kept": F.lit(0), "versions_stored": F.lit(0)})
+        runs = union_all(_runs(lane.gather(events), lane) for lane in lanes("user_id", events))
+    history.upsert(runs, [*_HOLDER, "version"], entry=entry)
     return history
 
 
-def _log_events(log: Table, arrived: DataFrame) -> DataFrame:
-    """Add the events that the log lacks, and return all logged events."""
-    new = arrived.distinct()
-    if log.exists():
-        new = new.join(from_least(log.read(), arrived, "event_id"), "event_id", "anti")
-    log.append(new.select(*arrived.columns))
-    return log.read()
+def _redo_runs(log: DataFrame, history: DataFrame, included: int) -> DataFrame:
+    """For each card with log entries after ``included``, its runs from the one that the earliest falls in."""
+    new = log.where(F.col("entry") > included)
+    logged = from_least(log, new, _AT).withColumns({"valid_to": F.col(_AT), "is_stored": F.col("entry") <= included})
+    pieces = union_all([logged, history.withColumnRenamed("valid_from", _AT)])
+    touched = new.groupBy(*_HOLDER).agg(F.min(_AT).alias("earliest"))
+    reopened = lookup(pieces, touched, _HOLDER, "inner").where("valid_to IS NULL OR valid_to >= earliest")
+    return union_all(_runs(_as_events(lane.gather(reopened), lane), lane) for lane in lanes("user_id", log))
 
 
-def _restart_points(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per card in the load: the first event of the last run that began before it, and the runs before that."""
-    touched = arrived.groupBy(*_HOLDER).agg(F.min("event_date_time").alias("earliest"))
-    first_event = F.struct(F.col("valid_from").alias("event_date_time"), F.col("first_event_id").alias("event_id"))
-    last_untouched = (
-        lookup(history, touched, _HOLDER, "inner")
-        .where(F.col("valid_from") < F.col("earliest"))
-        .groupBy(*_HOLDER)
-        .agg(F.max(first_event).alias("restart"), (F.max("version") - 1).alias("versions_kept"))
+def _as_events(reopened: DataFrame, lane: Lane) -> DataFrame:
+    """Of the stored runs keep the one begun before the logged events, as one event that counts for its earlier ones."""
+    is_run = F.col("version").isNotNull()
+    totals = {
+        "earlier_events": F.sum(F.when(is_run, F.col("events")).when(F.col("is_stored"), -1)),
+        "versions_kept": F.min(F.col("version") - 1),
+        "versions_stored": F.max("version"),
+    }
+    return (
+        lane.with_aggregates(reopened, _HOLDER, totals)
+        .where(~is_run | (F.col(_AT) < F.col("earliest")))
+        .withColumn("events", F.when(is_run, F.col("earlier_events")).otherwise(1))
+        .fillna(0, ["versions_kept", "versions_stored"])
     )
-    return touched.drop("earliest").join(last_untouched, _HOLDER, "left").fillna(0, "versions_kept")
 
 
-def _runs(events: DataFrame) -> DataFrame:
+def _runs(events: DataFrame, lane: Lane) -> DataFrame:
     """Collapse each card's events into runs of one status, numbered on from ``versions_kept``."""
-    ordering = in_time_order(_HOLDER, "event_date_time", "event_id")
+    ordering = in_time_order(_HOLDER, _AT, "event_id", hot=lane.is_hot)
     status = F.col("status_id")
     starts_run = ~status.eqNullSafe(F.col("previous_status_id"))
-    linked = with_neighbours(events, ordering, previous=["status_id"], following=["status_id", "event_date_time"])
+    linked = with_neighbours(events, ordering, previous=["status_id"], following=["status_id", _AT])
     numbered = with_running(linked, ordering, sums={"run": starts_run.cast("int")})
-    version = (F.col("versions_kept") + F.col("run")).cast("int")
-    valid_to = F.max(F.when(status != F.col("next_status_id"), F.col("next_event_date_time")))
-    return numbered.groupBy(*_HOLDER, version.alias("version"), "status_id").agg(
-        F.min("event_date_time").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        F.count("*").alias("events"),
-        F.max(F.when(starts_run, F.col("event_id"))).alias("first_event_id"),
+    valid_to = F.max(F.when(status != F.col("next_status_id"), F.col(f"next_{_AT}")))
+    return (
+        numbered.withColumn("version", (F.col("versions_kept") + F.col("run")).cast("int"))
+        .groupBy(*_HOLDER, "version", "status_id")
+        .agg(
+            F.min(_AT).alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+            F.sum("events").alias("events"),
+            F.when(F.col("version") > F.max("versions_stored"), INSERT).otherwise(UPDATE).alias(CHANGE),
+        )
     )

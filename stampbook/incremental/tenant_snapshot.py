@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.incremental.loads import EventLog
 from stampbook.models.tenant import PERSON, account_spans, account_states, own_account_changes
 from stampbook.operators.daily import daily_totals, stack_spans
 from stampbook.operators.joins import lookup
@@ -32,11 +33,9 @@ def refresh_tenant_snapshot(
         warehouse.table("incremental", name)
         for name in ("tenant_account_log", "tenant_count_corrections", "tenant_user_snapshot")
     )
-    entry = log.note("entry", 0) + 1
     changes = own_account_changes(batch, settings.tenant_channel)
-    columns = [PERSON, "event_date_time", "event_id", "event_type", "brand", F.lit(entry).alias("entry")]
-    log.append(changes.select(*columns).distinct(), entry=entry)
-    # The corrections note the last log entry that they include, so a stop between the writes loses nothing.
+    arrived = changes.select("event_id", "event_date_time", PERSON, "event_type", "brand")
+    entry = EventLog(log, ["event_id"]).add(arrived)
     corrections.append(_corrections(log.read(), included=corrections.note("entry", 0)), entry=entry)
 
     through = max(settings.today, date.fromisoformat(snapshot.note("through", date.min.isoformat())))

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from stampbook.incremental.loads import from_least
 from stampbook.operators.rows import latest_versions
-from stampbook.sinks.tables import KeyedTable
+from stampbook.sinks.tables import CHANGE, INSERT, UPDATE, Table
 from stampbook.sinks.warehouse import Warehouse
 
 
-def merge_transactions(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> KeyedTable:
+def merge_transactions(warehouse: Warehouse, batch: DataFrame, batch_number: int) -> Table:
     """Merge a load into ``incremental.transactions`` and return that table.
 
     A new event is inserted. A stored one is replaced only by a later version, so a replayed load cannot undo
     a correction. Each row records the batch that inserted it and the batch of its version. Of the stored
     table only three columns are read, and only the changed rows are written.
     """
-    table = KeyedTable(warehouse.location("incremental", "transactions"), key=["event_id"])
-    changes = latest_versions(batch).withColumn("first_batch", F.lit(batch_number))
+    table = warehouse.table("incremental", "transactions")
+    changes, first_batch, change = latest_versions(batch), F.lit(batch_number), F.lit(INSERT)
     if table.exists():
         stored = from_least(table.read(), batch, "event_id").select(
-            "event_id", F.col("updated_date_time").alias("stored_version"), F.col("first_batch").alias("stored_batch")
+            "event_id", F.col("updated_date_time").alias("stored_version"), "first_batch"
         )
-        changes = (
-            changes.join(stored, "event_id", "left")
-            .where(F.col("stored_version").isNull() | (F.col("updated_date_time") > F.col("stored_version")))
-            .withColumn("first_batch", F.coalesce("stored_batch", "first_batch"))
-        )
-    table.upsert(changes.select(*batch.columns, "first_batch", F.lit(batch_number).alias("last_batch")))
+        is_new = F.col("stored_version").isNull()
+        is_correction = F.col("updated_date_time") > F.col("stored_version")
+        changes = changes.join(stored, "event_id", "left").where(is_new | is_correction)
+        first_batch, change = F.coalesce("first_batch", first_batch), F.when(is_new, INSERT).otherwise(UPDATE)
+    stamps = {"first_batch": first_batch, "last_batch": F.lit(batch_number), CHANGE: change}
+    table.upsert(changes.withColumns(stamps).select(*batch.columns, *stamps), ["event_id"])
     return table

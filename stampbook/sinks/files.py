@@ -30,6 +30,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes in this file or in all files under this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def count(self, pattern: str) -> int:
         """How many entries of this folder match the glob pattern; 0 if there is no such folder."""
         file_system, path = (self / pattern)._resolve()

@@ -5,6 +5,7 @@ so a job that fails or is stopped leaves the previous content in place. A table
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stampbook.operators.joins import lookup
 from stampbook.operators.rows import union_all
 from stampbook.sinks.files import Location, OwnFolder
 
+CHANGE = "_change"
+"""An optional column of upserted rows that says what each does to the stored rows of its key."""
+
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+
 
 class MissingTableError(LookupError):
     """Nothing has been committed to the table yet."""
@@ -25,28 +30,42 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders, oldest first, its schema, and what the writer noted."""
+    """One state of a table: its folders, oldest first, its schema, the key of its upserts, and the writer's notes."""
 
     number: int
     folders: list[str]
     schema: dict[str, Any]
+    key: list[str]
     notes: dict[str, Any]
 
 
 class Table:
-    """A Parquet table that is replaced or appended to atomically."""
+    """A Parquet table that is replaced, appended to or upserted atomically.
+
+    Appends and upserts write only their own rows, so they cost as much as the batch, not as the table.
+    Once they have left more than ``max_folders`` folders, the small ones are merged.
+    """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, max_folders: int = 24):
         self.location = location
         self.spark = location.spark
+        self.max_folders = max_folders
         self._written: list[OwnFolder] = []
 
     def current(self) -> Commit | None:
-        """The latest commit, if there is one."""
-        number = (self.location / "_commits").count("*.json")
+        """The latest commit, if there is one. It is found by bisection, as a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
         return Commit(**json.loads(self._commit_file(number).read_text())) if number else None
 
     def exists(self) -> bool:
+        """Whether anything has been committed, be it no rows."""
         return self._commit_file(1).exists()
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -59,16 +78,24 @@ class Table:
         commit = self.current()
         if commit is None:
             raise MissingTableError(f"no table has been published at {self.location.path}")
-        folders = [(self.location / folder).path for folder in commit.folders]
-        return self._read_files(folders, StructType.fromJson(commit.schema))
+        rows = self._read_from(commit, first_folder=0)
+        return rows.drop(CHANGE) if commit.key else rows
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
-        self._commit(rows, keep_stored=False, notes=notes)
+        self._commit(rows, self.current(), folders_kept=0, key=[], notes=notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        self._commit(rows, keep_stored=True, notes=notes)
+        self._add(rows, key=[], notes=notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Replace all stored rows of every key in ``rows``, creating the table if need be. Nulls are equal.
+
+        A row whose ``CHANGE`` is ``DELETE`` only removes its key. ``INSERT`` promises that the key is not
+        stored yet, which spares readers the search for older rows.
+        """
+        self._add(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(UPDATE)), list(key), notes)
 
     def discard_superseded(self) -> None:
         """Remove the folders that this object wrote and that the table no longer uses.
@@ -82,18 +109,43 @@ class Table:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in live]
 
-    def _commit(self, rows: DataFrame, keep_stored: bool, notes: dict[str, Any]) -> None:
-        before = self.current() or Commit(0, [], {}, {})
+    def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any]) -> None:
+        before = self.current()
+        if before and before.key != key:
+            raise ValueError(f"the table at {self.location.path} has the key {before.key}, not {key}")
+        commit = self._commit(rows, before, len(before.folders) if before else 0, key, notes)
+        if len(commit.folders) > self.max_folders:
+            self._merge_small_folders(commit)
+
+    def _merge_small_folders(self, commit: Commit) -> None:
+        """A folder takes part only once the later ones outweigh it, so a large one is seldom rewritten."""
+        sizes = [(self.location / folder).size() for folder in commit.folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        self._commit(self._read_from(commit, first), commit, first, commit.key, commit.notes)
+
+    def _commit(
+        self, rows: DataFrame, before: Commit | None, folders_kept: int, key: list[str], notes: dict[str, Any]
+    ) -> Commit:
         folder = self.location.new_folder("data")
         self._written.append(folder)
         self._write_files(rows, folder.path)
-        kept = before.folders if keep_stored else []
-        commit = Commit(before.number + 1, [*kept, folder.name], rows.schema.jsonValue(), notes)
-        self._commit_file(commit.number).create(json.dumps(asdict(commit)))
+        number, kept = (before.number + 1, before.folders[:folders_kept]) if before else (1, [])
+        commit = Commit(number, [*kept, folder.name], rows.schema.jsonValue(), key, notes)
+        self._commit_file(number).create(json.dumps(asdict(commit)))
+        return commit
 
     def _commit_file(self, number: int) -> Location:
         return self.location / "_commits" / f"{number:010d}.json"
 
+    def _read_from(self, commit: Commit, first_folder: int) -> DataFrame:
+        folders = [(self.location / folder).path for folder in commit.folders[first_folder:]]
+        schema = StructType.fromJson(commit.schema)
+        if not commit.key:
+            return self._read_files(folders, schema)
+        rows = _overlay([self._read_files([folder], schema) for folder in folders], commit.key)
+        # Deletions are still needed as long as earlier folders may hold their keys.
+        return rows if first_folder else rows.where(F.col(CHANGE) != DELETE)
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -101,35 +153,6 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-class KeyedTable(Table):
-    """A table in which written rows replace all stored rows with the same key; nulls are equal.
-
-    An upsert writes only its own rows, so it costs as much as the batch, not as the table. Reading lays
-    the later folders over the first. Beyond ``max_folders`` they are rewritten into one.
-    """
-
-    def __init__(self, location: Location, key: Sequence[str], max_folders: int = 24):
-        super().__init__(location)
-        self.key = list(key)
-        self.max_folders = max_folders
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the stored rows of every key in ``rows``, creating the table if need be."""
-        self.append(rows, **notes)
-        if len(self.current().folders) > self.max_folders:
-            self.replace(self.read(), **notes)
-
-    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        base, *later = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
-        if not later:
-            return base
-        changes = union_all(part.withColumn("_layer", F.lit(layer)) for layer, part in enumerate(later))
-        newest = changes.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
-        if len(later) > 1:
-            changes = lookup(changes, newest, [*self.key, "_layer"], "semi")
-        return lookup(base, newest, self.key, "anti").unionByName(changes.drop("_layer"))
-
-
 class CsvTable(Table):
     """A table for recipients outside Spark: CSV files with headers, in one folder per ``folder_column`` value.
 
@@ -160,3 +183,19 @@ class CsvTable(Table):
         options = {**self._DIALECT, "multiLine": True, "nullValue": uuid4().hex}
         parts = (self.spark.read.schema(schema).options(**options).csv(folder) for folder in folders)
         return union_all(parts).select(*schema.names)
+
+
+def _overlay(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The rows of successive upserts that no later one updates or deletes."""
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
+    changed = (
+        union_all(numbered[1:])
+        .where(F.col(CHANGE) != INSERT)
+        .groupBy(*(F.col(column).alias(f"_changed_{column}") for column in key))
+        .agg(F.max("_upsert").alias("_changed_in"))
+    )
+    same_key = [F.col(column).eqNullSafe(F.col(f"_changed_{column}")) for column in key]
+    outdated = F.col("_upsert") < F.col("_changed_in")
+    return union_all(numbered).join(changed, [*same_key, outdated], "anti").drop("_upsert")

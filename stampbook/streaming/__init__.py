@@ -1,5 +1,8 @@
 """Structured Streaming jobs that follow the sources and keep a table in schema ``live`` up to date.
 
-Rows arrive weeks late and more than once, and all of them must count exactly once. So no job sets a
-watermark; state lives in RocksDB, off the heap, and a late row simply corrects the stored result.
+Rows arrive weeks late and more than once, and all of them must count exactly once. So no job sets a watermark,
+and a late row simply corrects the stored result.
+
+Without a watermark Spark never forgets state, so state is kept only per user or card, never per event. Jobs that
+must tell a redelivery from a new event look it up in the recent files of a table instead.
 """

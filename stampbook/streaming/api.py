@@ -7,23 +7,36 @@ from stampbook.settings import DEFAULTS, Settings
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
+_KEY = ["window_start", "channel"]
+
 
 def stream_api_latency_windows(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, **options
 ) -> DataFrame:
     """Keep each channel's calls and latency in one-hour windows that start every quarter of an hour."""
     run = StreamRun(spark, source_dir, "api_latency_windows", **options)
-    windows = (
-        run.read(tables.API_CALLS)
-        .select("api_id", "date_time", "channel", "response_time")
-        .dropDuplicates(["api_id"])
-        .groupBy(F.window("date_time", "1 hour", "15 minutes"), "channel")
+    calls = run.read(tables.API_CALLS).select("api_id", "date_time", "channel", "response_time")
+
+    def changed_windows(new_calls: DataFrame) -> DataFrame:
+        parts = run.with_stored(_tally_windows(new_calls, settings.slow_call_ms), _KEY)
+        sums = (F.sum(name).alias(name) for name in ("calls", "slow_calls", "timed_calls", "total_response_time"))
+        return parts.groupBy(*_KEY).agg(*sums, F.max("max_response_time").alias("max_response_time"))
+
+    windows = run.merge(calls, run.event_log(["api_id"], "date_time"), _KEY, changed_windows)
+    mean = F.try_divide("total_response_time", "timed_calls")
+    return windows.select(*_KEY, "calls", "slow_calls", mean.alias("mean_response_time"), "max_response_time")
+
+
+def _tally_windows(calls: DataFrame, slow_call_ms: int) -> DataFrame:
+    """Figures that can be added up over batches, which a mean cannot."""
+    return (
+        calls.withColumn("window", F.window("date_time", "1 hour", "15 minutes"))
+        .groupBy(F.col("window.start").alias("window_start"), "channel")
         .agg(
             F.count("*").alias("calls"),
-            F.count_if(F.col("response_time") > settings.slow_call_ms).alias("slow_calls"),
-            F.avg("response_time").alias("mean_response_time"),
+            F.count_if(F.col("response_time") > slow_call_ms).alias("slow_calls"),
+            F.count("response_time").alias("timed_calls"),
+            F.sum("response_time").alias("total_response_time"),
             F.max("response_time").alias("max_response_time"),
         )
     )
-    started = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
-    return run.upsert(started, key=["window_start", "channel"])

@@ -7,7 +7,6 @@ from stampbook.functions.time import HOUR, ticks
 from stampbook.incremental.loads import from_least
 from stampbook.models.errors import with_status
 from stampbook.operators.joins import lookup
-from stampbook.sinks.tables import KeyedTable, Table
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
@@ -42,27 +41,30 @@ def stream_request_outcomes(spark: SparkSession, source_dir: str, **options) ->
     outcome overturns a timeout or a later answer.
     """
     run = StreamRun(spark, source_dir, "request_outcomes", **options)
-    table = KeyedTable(run.location, key=["request_event_id"])
-    log = Table(run.location / "_steps")
-    is_request = F.col("event_type") == "REQUEST"
+    log = run.event_log(["event_id"])
     is_outcome = F.expr("event_type IN ('FAILED', 'SUCCESS') AND user_id IS NOT NULL AND loyalty_card_id IS NOT NULL")
-    slot = ticks("event_date_time", REQUEST_TIMEOUT)
     steps = (
         run.read(tables.CARD_ADDS)
-        .where(is_request | is_outcome)
+        .where((F.col("event_type") == "REQUEST") | is_outcome)
         .select(*_HOLDER, "event_id", "event_date_time", "event_type")
-        .dropDuplicates(["event_id"])
-        .withColumn("slot", F.explode(F.when(is_request, F.array(slot)).otherwise(F.array(slot - 1, slot))))
     )
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        if batch > log.note("batch", -1):
-            log.append(arrived, batch=batch)
-        slots = arrived.select(*_HOLDER, "slot").distinct()
-        in_those_slots = lookup(from_least(log.read(), arrived, "slot"), slots, slots.columns, "semi")
-        table.upsert(_answer(in_those_slots), batch=batch)
+    def decisions(new_steps: DataFrame) -> DataFrame:
+        filed = _in_slots(new_steps)
+        if run.table.exists():
+            slots = filed.select(*_HOLDER, "slot").distinct()
+            in_reach = new_steps.withColumn("event_date_time", F.col("event_date_time") - F.lit(2 * REQUEST_TIMEOUT))
+            recent = from_least(log.after(0), in_reach, "event_date_time")
+            filed = lookup(_in_slots(recent), slots, slots.columns, "semi")
+        return _answer(filed)
 
-    return run.merge(steps, table, apply)
+    return run.merge(steps, log, ["request_event_id"], decisions)
+
+
+def _in_slots(steps: DataFrame) -> DataFrame:
+    own = ticks("event_date_time", REQUEST_TIMEOUT)
+    slots = F.when(F.col("event_type") == "REQUEST", F.array(own)).otherwise(F.array(own - 1, own))
+    return steps.withColumn("slot", F.explode(slots))
 
 
 def _answer(steps: DataFrame) -> DataFrame:

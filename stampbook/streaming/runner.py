@@ -5,17 +5,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampbook.sinks.files import Location
-from stampbook.sinks.tables import KeyedTable, Table
+from stampbook.incremental.loads import EventLog
+from stampbook.operators.joins import lookup
+from stampbook.sinks.tables import Table
 from stampbook.sinks.warehouse import Warehouse
-from stampbook.sinks.work import work_folder
 from stampbook.sources.reading import Source
 
+Shape = Callable[[DataFrame], DataFrame]
+"""Turns the rows of one batch into the rows to store."""
+
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,6 +29,7 @@ class StreamRun:
 
     Progress is saved inside the table's folder, so a later run on the same ``warehouse`` resumes. A run ends
     once it has caught up with the sources, unless ``every`` (such as ``"1 minute"``) keeps it polling.
+    ``append``, ``upsert`` and ``merge`` each perform the run and return the table's rows.
     """
 
     def __init__(
@@ -37,58 +43,62 @@ class StreamRun:
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self.location: Location = (warehouse or Warehouse.scratch(spark)).location("live", name)
+        self.table = (warehouse or Warehouse.scratch(spark)).table("live", name)
         self.files_per_batch = files_per_batch
         self.trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def read(self, source: Source) -> DataFrame:
+        """One of the sources as a stream."""
         return source.read_stream(self.spark, self.source_dir, self.files_per_batch)
 
-    def upsert(
-        self, aggregate: DataFrame, key: Sequence[str], shape: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Store the groups of a streaming aggregate whenever they change, after ``shape``; return the table."""
-        table = KeyedTable(self.location, key)
+    def event_log(self, identity: Sequence[str], time: str = "event_date_time") -> EventLog:
+        """The log in which this job recognises redeliveries."""
+        return EventLog(Table(self.table.location / "_events"), identity, time)
 
-        def store(changed: DataFrame, batch: int) -> None:
-            table.upsert(shape(changed) if shape else changed, batch=batch)
+    def with_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows, one per key, together with the table's rows of the same keys."""
+        if not self.table.exists():
+            return rows
+        return rows.unionByName(lookup(self.table.read(), rows.select(*key), key, "semi"))
+
+    def append(self, stream: DataFrame, shape: Shape) -> DataFrame:
+        """Add each batch to the table, after ``shape``."""
+        return self._run(stream, "append", lambda rows, batch: self.table.append(shape(rows), batch=batch))
 
-        return self._run(aggregate, "update", table, store)
+    def upsert(self, aggregate: DataFrame, key: Sequence[str], shape: Shape | None = None) -> DataFrame:
+        """Store the groups of a streaming aggregate whenever they change, after ``shape``."""
+
+        def store(changed: DataFrame, batch: int) -> None:
+            self.table.upsert(shape(changed) if shape else changed, key, batch=batch)
 
-    def merge(self, rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> DataFrame:
-        """Hand each batch of new rows to ``apply``, which commits to ``table`` noting ``batch``; return the table.
+        return self._run(aggregate, "update", store)
 
-        The batch is first written out. ``apply`` may then use it several times, and its joins are planned in
-        the caller's session, whereas the stream's own has adaptive execution, and so skew handling, turned off.
-        """
+    def merge(self, events: DataFrame, log: EventLog, key: Sequence[str], changes: Shape) -> DataFrame:
+        """Hand each event to ``changes`` once, however often it arrives, and upsert the rows that this returns."""
 
         def store(arrived: DataFrame, batch: int) -> None:
-            landing = work_folder(self.spark, "batch")
-            try:
-                arrived.write.parquet(landing.path)
-                apply(self.spark.read.schema(arrived.schema).parquet(landing.path), batch)
-            finally:
-                landing.remove()
+            entry = log.add(arrived)
+            self.table.upsert(changes(log.after(self.table.note("entry", 0))), key, batch=batch, entry=entry)
 
-        return self._run(rows, "append", table, store)
+        return self._run(events, "append", store)
 
-    def _run(self, stream: DataFrame, mode: str, table: Table, store: Callable[[DataFrame, int], None]) -> DataFrame:
+    def _run(self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> DataFrame:
         def store_once(rows: DataFrame, batch: int) -> None:
-            if batch > table.note("batch", -1):
-                table.discard_superseded()
+            if batch > self.table.note("batch", -1):
+                self.table.discard_superseded()
                 store(rows, batch)
             else:
-                # The table got this batch just before a stop. It must still be computed, to rebuild the state.
+                # The table got this batch just before a stop. It must still be computed, to rebuild any state.
                 rows.write.format("noop").mode("append").save()
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(store_once).trigger(**self.trigger)
         with _default_options(self.spark, _STATE_OPTIONS):
-            query = writer.option("checkpointLocation", (self.location / "_progress").path).start()
+            query = writer.option("checkpointLocation", (self.table.location / "_progress").path).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return table.read()
+        return self.table.read()
 
 
 @contextmanager

@@ -4,10 +4,10 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampbook.incremental.loads import from_least
 from stampbook.models.finance import enrich_transactions
 from stampbook.models.members import MEMBERS
 from stampbook.plans.model import Frames
-from stampbook.sinks.tables import Table
 from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
@@ -18,17 +18,16 @@ _VERSION = ("event_id", "updated_date_time")
 def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Append each version of a known user's transaction once, with its company and brand at that time.
 
+    A redelivery is recognised in the table itself, which is read no further back than the batch's oldest version.
     Finding the members takes a pass over all account and card events, so they are stored between batches
     and found anew only when those sources have new files.
     """
     run = StreamRun(spark, source_dir, "transactions", **options)
-    table = Table(run.location)
     scratch = work_folder(spark, "members")
     versions = (
         run.read(tables.TRANSACTIONS)
         .select(*_VERSION, "event_date_time", "user_id", "loyalty_card_id", "loyalty_plan_name", "spend_amount")
         .dropna(subset="user_id")
-        .dropDuplicates(list(_VERSION))
     )
 
     @lru_cache(maxsize=1)
@@ -36,12 +35,15 @@ def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options
         scratch.remove()
         return materialize(Frames(spark, source_dir)[MEMBERS], scratch)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def enriched(arrived: DataFrame) -> DataFrame:
         frames = Frames(spark, source_dir)
         members = members_in(frozenset(frames[MEMBERS].inputFiles()))
-        table.append(enrich_transactions(arrived, members, frames[tables.CARDS], also=_VERSION), batch=batch)
+        new = arrived.distinct()
+        if run.table.exists():
+            new = new.join(from_least(run.table.read(), arrived, "updated_date_time"), list(_VERSION), "anti")
+        return enrich_transactions(new, members, frames[tables.CARDS], also=_VERSION)
 
     try:
-        return run.merge(versions, table, apply)
+        return run.append(versions, enriched)
     finally:
         scratch.remove()

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import ticks
+from stampbook.incremental.loads import from_least
 from stampbook.models.staging import distinct_users, of_users, typed_events
 from stampbook.models.timeline import app_visits
 from stampbook.models.users import count_registrations
 from stampbook.operators.rows import union_all
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.tables import KeyedTable
+from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
@@ -23,7 +24,13 @@ def stream_daily_registrations(spark: SparkSession, source_dir: str, **options)
     """Keep the accounts created and deleted per day and brand current, ignoring redeliveries."""
     run = StreamRun(spark, source_dir, "daily_registrations", **options)
     events = typed_events(run.read(tables.USER_EVENTS)).select("event_id", "event_date_time", "event_type", "brand")
-    return run.upsert(count_registrations(events.dropDuplicates(["event_id"])), key=["date", "brand"])
+    key = ["date", "brand"]
+
+    def changed_days(new_events: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("daily_registrations", "daily_deregistrations"))
+        return run.with_stored(count_registrations(new_events), key).groupBy(*key).agg(*sums)
+
+    return run.merge(events, run.event_log(["event_id"]), key, changed_days)
 
 
 def stream_dormancy_alerts(
@@ -67,10 +74,10 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, **options) -> Dat
     """Group each user's account and card events into sessions, which a pause of over half an hour ends.
 
     Spark's session windows need a watermark to emit anything, and would lose the late event that unites two
-    old sessions. So each batch is merged into the stored sessions of just the users that it mentions.
+    old sessions. So each batch is merged into the stored sessions of just the users that it mentions, reading no
+    further back than its oldest event and writing only the sessions that change.
     """
     run = StreamRun(spark, source_dir, "user_sessions", **options)
-    table = KeyedTable(run.location, key=["user_id"])
     streams = {
         "account": typed_events(run.read(tables.USER_EVENTS)),
         "add": run.read(tables.CARD_ADDS),
@@ -80,16 +87,17 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, **options) -> Dat
         union_all(rows.withColumn("source", F.lit(source)) for source, rows in streams.items())
         .select("source", "event_id", "user_id", "event_date_time", "event_type")
         .dropna(subset="user_id")
-        .dropDuplicates(["source", "event_id"])
     )
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        pieces = _session_pieces(arrived)
-        if table.exists():
-            pieces = pieces.unionByName(of_users(table.read(), distinct_users(arrived)))
-        table.upsert(_join_pieces(pieces), batch=batch)
+    def changed_sessions(arrived: DataFrame) -> DataFrame:
+        pieces = _session_pieces(arrived).withColumn("is_stored", F.lit(False))
+        if run.table.exists():
+            in_reach = arrived.select((F.col("event_date_time") - F.lit(SESSION_GAP)).alias("session_end"))
+            stored = of_users(from_least(run.table.read(), in_reach, "session_end"), distinct_users(arrived))
+            pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        return _session_changes(pieces)
 
-    return run.merge(events, table, apply)
+    return run.merge(events, run.event_log(["source", "event_id"]), ["user_id", "session_start"], changed_sessions)
 
 
 def _session_pieces(events: DataFrame) -> DataFrame:
@@ -106,17 +114,20 @@ def _session_pieces(events: DataFrame) -> DataFrame:
     return pieces.drop("slot")
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Unite pieces that overlap or lie within the gap. A user has at most two per slot, however busy."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
+def _session_changes(pieces: DataFrame) -> DataFrame:
+    """Unite pieces that overlap or lie within the gap. A user has at most two per slot, however busy.
+
+    The result is the sessions that got new events, and a deletion for each stored one that another absorbed.
+    """
+    start, is_stored = F.col("session_start"), F.col("is_stored")
+    in_order = Window.partitionBy("user_id").orderBy(start)
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("session_start") > reached + F.lit(SESSION_GAP), F.lit(True))
-    return (
-        pieces.withColumn("opened_at", F.when(opens, F.col("session_start")))
-        .withColumn("session_start", F.max("opened_at").over(in_order))
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("session_end").alias("session_end"),
-            *(F.sum(count).alias(count) for count in ("events", "refreshes", "failed_adds", "successful_adds")),
-        )
+    opens = F.coalesce(start > reached + F.lit(SESSION_GAP), F.lit(True))
+    placed = pieces.withColumn("opening", F.when(opens, start)).withColumn("opening", F.max("opening").over(in_order))
+    sessions = placed.groupBy("user_id", F.col("opening").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"),
+        *(F.sum(count).alias(count) for count in ("events", "refreshes", "failed_adds", "successful_adds")),
+        F.when(~F.bool_or(is_stored), INSERT).when(~F.bool_and(is_stored), UPDATE).alias(CHANGE),
     )
+    absorbed = placed.where(is_stored & (start > F.col("opening"))).select("user_id", start)
+    return union_all([sessions.dropna(subset=CHANGE), absorbed.withColumn(CHANGE, F.lit(DELETE))])

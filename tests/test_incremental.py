@@ -15,7 +15,7 @@ from stampbook.incremental.transactions import merge_transactions
 from stampbook.sinks.tables import Table
 from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
-from tests.support import arrow_table, assert_same, at, day, frame, rows_of, run_sql
+from tests.support import WITH_HOT_KEYS, arrow_table, assert_same, at, day, frame, options, rows_of, run_sql
 
 
 def random_batch(rows: DataFrame, number: int) -> DataFrame:
@@ -58,8 +58,9 @@ def test_status_history_equals_one_load_despite_a_stop(spark, tangled, warehouse
         merge_status_history(warehouse, random_batch(changes, 0))
         stop_before_writing(patch, "card_status_history")
         merge_status_history(warehouse, random_batch(changes, 1))
-    for number in (2, 1, 2):
-        history = merge_status_history(warehouse, random_batch(changes, number))
+    with options(spark, WITH_HOT_KEYS):
+        for number in (2, 1, 2):
+            history = merge_status_history(warehouse, random_batch(changes, number))
     assert_same(history.read(), merge_status_history(Warehouse.scratch(spark), changes).read())
 
 

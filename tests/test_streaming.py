@@ -12,6 +12,7 @@ from stampbook import Settings, jobs
 from stampbook.definitions import definition
 from stampbook.sinks.tables import Table
 from stampbook.sources import tables
+from stampbook.streaming.runner import StreamRun
 from stampbook.streaming.users import stream_dormancy_alerts, stream_user_sessions
 from tests.support import arrow_table, assert_same, at, day, rows_of, run_sql
 
@@ -28,12 +29,15 @@ def deliver(source_dir: str, folder: Path, part: int, parts: int) -> None:
 
 
 def stop_at_next_commit(monkeypatch, after: bool) -> None:
+    """Stop around the commit to the live table itself, when a job's event log already has the batch."""
     commit = Table._commit
 
     def stopping(table, *arguments, **keywords):
-        if after:
-            commit(table, *arguments, **keywords)
-        raise RuntimeError("stopped for the test")
+        is_log = table.location.name == "_events"
+        committed = commit(table, *arguments, **keywords) if after or is_log else None
+        if not is_log:
+            raise RuntimeError("stopped for the test")
+        return committed
 
     monkeypatch.setattr(Table, "_commit", stopping)
 
@@ -61,6 +65,15 @@ def test_shuffled_arrival_with_stops_around_commits(spark, tangled, warehouse, t
     assert_same(run(), run_sql(definition(name), tangled))
 
 
+def test_the_joins_of_a_batch_can_split_hot_keys(spark, small, warehouse):
+    def shape(rows):
+        assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows
+
+    run = StreamRun(spark, small, "copy", warehouse)
+    assert_same(run.append(run.read(tables.STATUSES), shape), tables.STATUSES.read(spark, small))
+
+
 def deliver_visits(folder: Path, *times: str) -> str:
     """Add a file with visits of one user, leaving the other streamed sources empty."""
     for source in STREAMED:

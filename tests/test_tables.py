@@ -1,6 +1,7 @@
 """Reading sources, and tables that change all at once or not at all."""
 
 import csv
+import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stampbook.sinks.files import Location
-from stampbook.sinks.tables import CsvTable, KeyedTable, MissingTableError, Table
+from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE, CsvTable, MissingTableError, Table
 from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.sources.reading import MissingColumnError
@@ -64,13 +65,36 @@ def test_a_second_writer_cannot_take_the_same_commit(location):
 
 
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, location):
-    table, expected, rng = KeyedTable(location, ["key"], max_folders=3), {}, random.Random(8)
+    table, expected, rng = Table(location, max_folders=3), {}, random.Random(8)
     for batch in range(6):
         groups = {key: [(key, batch)] * rng.randint(1, 2) for key in rng.sample([None, 0, 1, 2, 3, 4], 3)}
-        table.upsert(spark.createDataFrame(sum(groups.values(), []), "key int, batch int"), batch=batch)
+        table.upsert(spark.createDataFrame(sum(groups.values(), []), "key int, batch int"), ["key"], batch=batch)
         expected.update(groups)
-        assert_same(table.read(), spark.createDataFrame(sum(expected.values(), []), "key int, batch int"))
+        assert_same(Table(location).read(), spark.createDataFrame(sum(expected.values(), []), "key int, batch int"))
         assert len(table.current().folders) <= 3 and table.note("batch") == batch
+    with pytest.raises(ValueError, match="has the key"):
+        table.append(table.read())
+
+
+def test_compaction_spares_a_large_folder_and_keeps_deletions_from_it(spark, location):
+    table = Table(location, max_folders=3)
+    table.upsert(spark.range(50_000).withColumn("value", F.xxhash64("id")), ["id"])
+    (large,) = table.current().folders
+    changes = [(0, DELETE), (1, DELETE), (1, INSERT), (2, UPDATE), (-1, INSERT), (-2, INSERT), (-2, DELETE)]
+    for value, (key, change) in enumerate(changes):
+        table.upsert(frame(spark, pa.table({"id": [key], "value": [value], CHANGE: [change]})), ["id"])
+    assert table.current().folders[0] == large
+    assert rows_of(table.read().where("id < 3")) == [(-1, 4), (1, 2), (2, 3)]
+    assert table.read().count() == 50_000
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, location):
+    table = Table(location)
+    table.replace(spark.range(1))
+    first = json.loads((location / "_commits/0000000001.json").read_text())
+    for number in range(2, 20):
+        (location / f"_commits/{number:010d}.json").create(json.dumps({**first, "number": number}))
+        assert table.current().number == number
 
 
 def test_any_text_survives_csv(spark, location):
