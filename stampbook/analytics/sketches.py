@@ -1,6 +1,6 @@
 """Estimates for dashboards. Each task shuffles a few summaries of fixed size instead of its rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import month_of
@@ -11,8 +11,9 @@ from stampbook.sources import tables
 # Sketch sizes, as powers of two. The standard errors are about 0.8% and 0.6% of a count.
 _HLL_BITS = 14
 _THETA_BITS = 15
-# A percentile is off by at most the number of values over this.
-_PERCENTILE_ACCURACY = 2000
+# At this size a percentile's rank is off by less than 0.1% of the values.
+_KLL_SIZE = 3200
+_MERGE_GROUPS = 512
 
 
 def sketch_members(transactions: DataFrame) -> DataFrame:
@@ -35,25 +36,33 @@ def estimate_members(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_percentiles(api_calls: DataFrame) -> DataFrame:
-    """Latency percentiles per channel and day, and per channel overall under a null date."""
-    shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx("response_time", list(shares.values()), _PERCENTILE_ACCURACY)
+    """Latency percentiles per channel and day and, by merging the days' sketches, per channel under a null date."""
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    estimates = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).cast("double").alias(f"p{percent}")
+        for percent in (50, 95, 99)
+    )
     return (
         api_calls.dropna(subset=["channel", "response_time"])
-        .withColumn("date", F.to_date("date_time"))
+        .groupBy("channel", F.to_date("date_time").alias("date"))
+        .agg(F.count("*").alias("calls"), F.kll_sketch_agg_bigint("response_time", _KLL_SIZE).alias("sketch"))
         .groupingSets([["channel", "date"], ["channel"]], "channel", "date")
-        .agg(F.count("*").alias("calls"), *(estimates[n].cast("double").alias(name) for n, name in enumerate(shares)))
+        .agg(F.sum("calls").alias("calls"), *estimates)
     )
 
 
 def find_heavy_cards(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """Every card with at least ``share`` of its merchant's rows, and none with less than half of that."""
     # Tracking 20 / share cards keeps every count within about a tenth of the share of the truth.
-    top = F.expr(f"approx_top_k(loyalty_card_id, {int(2 / share)}, {int(20 / share)})")
+    tracked, reported = int(20 / share), int(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(loyalty_card_id, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
         transactions.dropna(subset=["provider_slug", "loyalty_card_id"])
+        .groupBy("provider_slug", _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("provider_slug")
-        .agg(F.count("*").alias("merchant_rows"), top.alias("top"))
+        .agg(F.sum("rows").alias("merchant_rows"), top.alias("top"))
         .select("provider_slug", "merchant_rows", F.inline("top").alias("loyalty_card_id", "estimated_rows"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("merchant_rows"))
         .select("provider_slug", "loyalty_card_id", "merchant_rows", "estimated_rows")
@@ -64,8 +73,10 @@ def estimate_overlap(transactions: DataFrame) -> DataFrame:
     """The shared and combined users of every pair of merchants, from one theta sketch per merchant."""
     audiences = materialize(
         transactions.dropna(subset=["provider_slug", "user_id"])
-        .groupBy("provider_slug")
+        .groupBy("provider_slug", _merge_group())
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("sketch"))
+        .groupBy("provider_slug")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
     # The report's rows are listed from the merchants' names alone; only then does each get its two sketches.
     merchants = audiences.select("provider_slug", F.row_number().over(Window.orderBy("provider_slug")).alias("place"))
@@ -88,6 +99,11 @@ def estimate_overlap(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, as one task would otherwise receive a merchant's sketch from every file."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def approx_active_members(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store monthly member sketches in ``summaries.active_members``, and estimate all periods from them."""
     table = (warehouse or Warehouse.scratch(spark)).table("summaries", "active_members")

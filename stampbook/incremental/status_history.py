@@ -15,6 +15,7 @@ from stampbook.operators.rows import union_all
 from stampbook.operators.skew import Lane, lanes
 from stampbook.sinks.tables import CHANGE, INSERT, UPDATE, Table
 from stampbook.sinks.warehouse import Warehouse
+from stampbook.sinks.work import materialize
 
 _HOLDER = ["user_id", "loyalty_card_id"]
 _AT = "event_date_time"
@@ -42,7 +43,8 @@ def _redo_runs(log: DataFrame, history: DataFrame, included: int) -> DataFrame:
     new = log.where(F.col("entry") > included)
     logged = from_least(log, new, _AT).withColumns({"valid_to": F.col(_AT), "is_stored": F.col("entry") <= included})
     pieces = union_all([logged, history.withColumnRenamed("valid_from", _AT)])
-    touched = new.groupBy(*_HOLDER).agg(F.min(_AT).alias("earliest"))
+    # Once Spark knows that a load touches few cards, it finds their pieces without shuffling all the others.
+    touched = materialize(new.groupBy(*_HOLDER).agg(F.min(_AT).alias("earliest")))
     reopened = lookup(pieces, touched, _HOLDER, "inner").where("valid_to IS NULL OR valid_to >= earliest")
     return union_all(_runs(_as_events(lane.gather(reopened), lane), lane) for lane in lanes("user_id", log))
 

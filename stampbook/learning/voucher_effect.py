@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.analytics.spend import priced_in
-from stampbook.functions.time import month_of
+from stampbook.functions.time import MICROSECOND, month_of
 from stampbook.models.members import with_plan
 from stampbook.operators.rows import latest_versions, union_all
 from stampbook.settings import DEFAULTS, Settings
@@ -50,8 +50,13 @@ def card_months(vouchers: DataFrame, purchases: DataFrame, ownership: DataFrame,
             "next_month": F.add_months("month", 1),
         }
     ).where((F.col("purchases") > 0) & ~F.col("treated_lately") & (F.col("next_month") < today.replace(day=1)))
-    spans = ownership.select(F.col("loyalty_card_id").alias("owned_card"), "valid_from", "valid_to")
-    owned_then = F.col("next_month").cast("timestamp_ntz").between(F.col("valid_from"), F.col("valid_to"))
+    # Rounding spans to the month starts that they hold leaves a card few of them, however many owners it had.
+    spans = ownership.select(
+        F.col("loyalty_card_id").alias("owned_card"),
+        F.add_months(month_of(F.col("valid_from") - F.lit(MICROSECOND)), 1).alias("first_month"),
+        month_of("valid_to").alias("last_month"),
+    ).distinct()
+    owned_then = F.col("next_month").between(F.col("first_month"), F.col("last_month"))
     return units.join(spans, (F.col("loyalty_card_id") == F.col("owned_card")) & owned_then, "semi")
 
 

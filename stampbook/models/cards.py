@@ -61,12 +61,13 @@ def _journey_adds(card_adds: DataFrame) -> DataFrame:
 
 
 def _all_steps(card_adds: DataFrame, card_removals: DataFrame) -> DataFrame:
-    """The rows of the journey log as delivered: with repeats, and with users who are not known."""
+    """The rows of the journey log with repeated adds, and with users who are not known."""
     holder = ["loyalty_card_id", "channel", "user_id"]
     columns = ["add_journey", "event_id", "event_date_time", "event_type", *holder]
     adds = _journey_adds(card_adds)
     tried = adds.select(*holder, "add_journey").dropna().distinct()
-    removals = lookup(card_removals, tried, holder, "inner").withColumn("event_type", F.lit("REMOVED"))
+    removed = card_removals.select("event_id", "event_date_time", F.lit("REMOVED").alias("event_type"), *holder)
+    removals = lookup(removed.distinct(), tried, holder, "inner")
     return adds.select(*columns).unionByName(removals.select(*columns))
 
 
@@ -134,11 +135,11 @@ def count_daily_states(
     the state of the copy before it on the spot.
     """
     single_brand = members.where(F.size("brands") == 1).select("user_id", F.get("brands", 0).alias("brand"))
+    delivered = _all_steps(card_adds, card_removals)
 
     def last_changes(lane: Lane) -> DataFrame:
-        steps = with_plan(_all_steps(lane.keep(card_adds), lane.keep(card_removals)), cards)
-        in_plans = lane.gather(steps.dropna(subset="loyalty_plan_name"))
-        return lane.join(_last_change_of_state(in_plans, lane.is_hot), single_brand, "inner")
+        steps = with_plan(lane.thin(delivered), cards).dropna(subset="loyalty_plan_name")
+        return lane.join(_last_change_of_state(lane.gather(steps), lane.is_hot), single_brand, "inner")
 
     states = (
         union_all(map(last_changes, lanes("user_id", card_adds, card_removals)))

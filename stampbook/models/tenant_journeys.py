@@ -13,7 +13,7 @@ from stampbook.models.tenant import PERSON
 from stampbook.operators.daily import daily_totals, on_report_days, side_by_side
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
 from stampbook.operators.rows import union_all
-from stampbook.operators.skew import lanes
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
@@ -21,6 +21,17 @@ from stampbook.sinks.warehouse import Warehouse
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
+# Events that agree in these columns are one step, even under different event ids.
+_STEP_IDENTITY = (
+    PERSON,
+    "user_id",
+    "brand",
+    "loyalty_card_id",
+    "event_date_time",
+    "is_removal",
+    "event_type",
+    "auth_type",
+)
 _STEP_ORDER = ("event_date_time", "is_removal", "event_id")
 _GROUPS = ("brand", *PLAN)
 _FUNNEL = ("auth_type", "loyalty_plan_name")
@@ -47,11 +58,15 @@ def report_journeys(
     """Per day, brand and named plan: the tenant's people in each state, their steps, and how many took them."""
     removals = card_removals.withColumns({"is_removal": F.lit(True), "event_type": F.lit("DELETE")})
     delivered = union_all([card_adds.withColumn("is_removal", F.lit(False)), removals])
-    own = delivered.where(F.col("channel") == tenant_channel).drop("loyalty_plan_name")
-    in_plans = with_plan(staging.of_users(own, known_users), cards).dropna(subset="loyalty_plan_name")
+    own = delivered.where(F.col("channel") == tenant_channel).select(*_STEP_IDENTITY, "event_id")
+
+    def per_person(lane: Lane) -> DataFrame:
+        in_plans = with_plan(staging.of_users(lane.thin(own), known_users), cards).dropna(subset="loyalty_plan_name")
+        return _tally_people(lane.gather(in_plans), lane.is_hot)
+
     # Having grouped by person gives all eight distinct counts in one pass. What remains is a few rows a day.
     tallies = materialize(
-        union_all(_tally_people(lane.gather(in_plans), lane.is_hot) for lane in lanes(PERSON, own))
+        union_all(map(per_person, lanes(PERSON, own)))
         .groupBy("date", *_GROUPS, "add_journey", "event_type")
         .agg(
             F.sum("taken").alias("steps"),
@@ -105,10 +120,7 @@ def _distinct_steps(delivered: DataFrame, hot: bool) -> DataFrame:
     A removal is a step only if it comes straight after the person's success with that card, and then
     belongs to the journey of that success.
     """
-    steps = delivered.groupBy(
-        *(PERSON, "user_id", "brand", "loyalty_card_id", *PLAN),
-        *("event_date_time", "is_removal", "event_type", "auth_type"),
-    ).agg(F.min("event_id").alias("event_id"))
+    steps = delivered.groupBy(*_STEP_IDENTITY, *PLAN).agg(F.min("event_id").alias("event_id"))
     ordering = in_time_order(["loyalty_card_id", PERSON], *_STEP_ORDER, hot=hot)
     auth_type = F.when(F.col("is_removal"), F.col("previous_auth_type")).otherwise(F.col("auth_type"))
     return (

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stampbook.functions.time import MICROSECOND
 from stampbook.models import staging
 from stampbook.models.members import MEMBERS, PLAN, with_plan
-from stampbook.operators.joins import join_within, lookup
+from stampbook.operators.joins import lookup
 from stampbook.operators.lifecycle import PURCHASE, VISIT
 from stampbook.operators.ordered import in_time_order, with_neighbours
+from stampbook.operators.ranges import join_within
 from stampbook.operators.rows import union_all
 from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.model import Frames, View
@@ -76,7 +77,7 @@ def unify_events(
     events = [with_plan(union_all([card_changes, purchases]), cards)]
     for lane in lanes("user_id", user_events, card_changes):
         visits, held = lane.keep(app_visits(user_events)), lane.join(lane.keep(registrations), branded, "semi")
-        events.append(join_within(visits, held, "user_id", "event_date_time", "held_from", None, "left", lane.is_hot))
+        events.append(join_within(visits, held, lane, "event_date_time", "held_from", end=None, how="left"))
         events.append(account_changes(user_events, lane))
     return lookup(union_all(events), members, "user_id", "inner").select(
         "user_id",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.text import fingerprint
 from stampbook.models import staging
-from stampbook.models.members import MEMBERS, with_plan
-from stampbook.operators.joins import join_within, lookup
+from stampbook.models.members import MEMBERS
+from stampbook.operators.joins import lookup
+from stampbook.operators.ranges import join_within
 from stampbook.operators.rows import count_copies, repeat_rows, union_all
-from stampbook.operators.skew import lanes
+from stampbook.operators.skew import Lane, lanes
 from stampbook.plans.build import publish
 from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
@@ -24,23 +25,23 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
     Repeated vouchers and spans multiply the rows. A full outer join would hold all of them in one task's
     memory, so they pass through it as counts.
     """
+    plans = cards.select("loyalty_card_id", "loyalty_plan_company", "loyalty_plan_name", "created")
     parts = []
     for lane in lanes("loyalty_card_id", vouchers, ownership):
         attributed = _pair_moments(
             count_copies(lane.gather(vouchers), "voucher_copies"),
             count_copies(lane.gather(ownership), "span_copies"),
-            lane.is_hot,
+            lane,
         )
-        described = with_plan(attributed, lane.keep(cards), "loyalty_plan_company", "loyalty_plan_name", "created")
-        parts.append(repeat_rows(described, "copies", "copy", lane.is_hot))
+        parts.append(repeat_rows(lane.join(attributed, plans), "copies", "copy", lane.is_hot))
     return union_all(parts).drop("copies", "copy").withColumnRenamed("created", "loyalty_card_created")
 
 
-def _pair_moments(vouchers: DataFrame, ownership: DataFrame, hot: bool) -> DataFrame:
+def _pair_moments(vouchers: DataFrame, ownership: DataFrame, lane: Lane) -> DataFrame:
     """The distinct attributed vouchers, each with its number of ``copies``."""
     identified = F.col("voucher_code").isNotNull() & F.col("user_id").isNotNull()
-    issues = _owned_at("date_issued", vouchers, ownership, identified, hot)
-    redemptions = _owned_at("date_redeemed", vouchers, ownership, identified & F.col("channel").isNotNull(), hot)
+    issues = _owned_at("date_issued", vouchers, ownership, identified, lane)
+    redemptions = _owned_at("date_redeemed", vouchers, ownership, identified & F.col("channel").isNotNull(), lane)
 
     def either(column: str) -> Column:
         return F.coalesce(f"issue.{column}", f"redemption.{column}").alias(column)
@@ -63,12 +64,12 @@ def _pair_moments(vouchers: DataFrame, ownership: DataFrame, hot: bool) -> DataF
     )
 
 
-def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column, hot: bool) -> DataFrame:
+def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column, lane: Lane) -> DataFrame:
     """One row per voucher and owner at ``moment``, with the ``pairing`` key to its other moment.
 
     Rows that cannot pair get keys that differ by moment and time, so they do not pile up in one partition.
     """
-    owned = join_within(vouchers, ownership, "loyalty_card_id", moment, "valid_from", "valid_to", hot=hot)
+    owned = join_within(vouchers, ownership, lane, moment, "valid_from", "valid_to")
     apart = F.when(~can_pair, F.struct(F.lit(moment).alias("moment"), F.col(moment).alias("at")))
     pairing = F.struct("loyalty_card_id", "voucher_code", "user_id", apart.alias("apart"))
     return owned.withColumns({"pairing": pairing, "copies": F.col("voucher_copies") * F.col("span_copies")})

@@ -1,7 +1,7 @@
-"""Joins for tables with hot keys.
+"""The join for facts with hot keys.
 
-None of them forces a broadcast. Spark broadcasts a side when its size is under the session's threshold
-and shuffles it otherwise.
+It forces no broadcast. Spark broadcasts a side when its size is under the session's threshold and shuffles it
+otherwise.
 """
 
 from collections.abc import Sequence
@@ -21,32 +21,3 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     aliases = {key: f"_table_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def join_within(
-    points: DataFrame,
-    spans: DataFrame,
-    key: str,
-    at: str,
-    start: str,
-    end: str | None,
-    how: str = "inner",
-    hot: bool = True,
-) -> DataFrame:
-    """Pair each point with every span of its key that holds its time ``at``; both bounds are inclusive.
-
-    Without an ``end`` column the spans never end. Null keys, times and bounds match nothing.
-
-    If keys may be ``hot``, a span is copied to those days of its range on which its key has points, and the
-    pairing runs per key and day. That spreads a key over its days and spares its points all other days' spans.
-    """
-    holds = (F.col(key) == F.col("_span_key")) & (F.col(at) >= F.col(start))
-    on_day = F.col("_span_day") >= F.to_date(start)
-    if end:
-        holds &= F.col(at) <= F.col(end)
-        on_day &= F.col("_span_day") <= F.to_date(end)
-    if hot:
-        days = points.select(key, F.to_date(at).alias("_span_day")).distinct()
-        spans = spans.join(days, key).where(on_day)
-        holds &= F.to_date(at) == F.col("_span_day")
-    return points.join(spans.withColumnRenamed(key, "_span_key"), holds, how).drop("_span_day", "_span_key")

@@ -42,6 +42,7 @@ def repeat_rows(rows: DataFrame, times: str, number: str, hot: bool = True) -> D
     """
     chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
     if hot:
-        chunks = chunks.repartition(*chunks.columns)
+        # Chunks are tiny until they are expanded, so without a fixed number Spark would merge the partitions again.
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     numbers = F.sequence("_from", F.least(F.col("_from") + (_COPIES_PER_CHUNK - 1), times))
     return chunks.withColumn(number, F.explode(numbers)).drop("_from")

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from stampbook.operators.joins import lookup
 from stampbook.operators.rows import union_all
+from stampbook.sinks.work import materialize
 
 HOT_KEY_ROWS = "spark.stampbook.hotKeyRows"
 """The session setting that says from about how many rows on a key is hot."""
 
+MOST_HOT_KEYS = 10_000
+"""Only so many of the largest keys are hot. Any other holds less than one row in this many."""
+
 _DEFAULT_HOT_KEY_ROWS = 10_000
 # A key right on the limit is expected this often in the probe, so one of twice the size is all but never missed.
 _SIGHTINGS = 100
-# Bounds the list that the plan carries. A key outside it holds less than one row in this many.
-_MOST_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,19 +42,29 @@ class Lane:
         """The rows of this lane."""
         return rows.where(self.condition)
 
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """The rows of this lane, for a job to which copies do not matter. Hot keys lose theirs before any shuffle."""
+        return self.keep(rows).distinct() if self.is_hot else self.keep(rows)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """The rows of this lane, with those of each ordinary key in one partition. Hot keys stay spread."""
         return self.keep(rows) if self.is_hot else self.keep(rows).repartition(self.key)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join this lane's rows to a ``table`` with one row per non-null key. Gathered rows do not move again."""
-        return lookup(rows, self.keep(table), self.key, how) if self.is_hot else rows.join(table, self.key, how)
+        """Join this lane's rows to a ``table`` with one row per key. Gathered rows do not move again.
+
+        The hot lane broadcasts its part of the table, which has at most ``MOST_HOT_KEYS`` rows.
+        """
+        return rows.join(F.broadcast(self.keep(table)) if self.is_hot else table, self.key, how)
 
     def with_aggregates(self, rows: DataFrame, groups: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
         """Add to each of this lane's rows the ``aggregates`` of its group. ``groups`` must include the key."""
         if self.is_hot:
-            summary = rows.groupBy(*groups).agg(*(value.alias(name) for name, value in aggregates.items()))
-            return lookup(rows, summary, groups)
+            # Spark must know the summary's size beforehand. If it switched to a broadcast only after shuffling
+            # the rows by their few keys, it would read them back in as few tasks.
+            stored = materialize(rows)
+            summary = stored.groupBy(*groups).agg(*(value.alias(name) for name, value in aggregates.items()))
+            return lookup(stored, materialize(summary), groups)
         return rows.withColumns({name: value.over(Window.partitionBy(*groups)) for name, value in aggregates.items()})
 
 
@@ -76,7 +88,7 @@ def _hot_hashes(key: str, sources: Sequence[DataFrame]) -> list[int]:
     hot_rows = int(large[0].sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     seen = union_all(large).sample(sightings / hot_rows, seed=0).groupBy("hash").count()
-    hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return sorted(row.hash for row in hottest)
 
 

@@ -85,11 +85,13 @@ def _check_in_history(purchases: DataFrame) -> DataFrame:
 
 
 def _check_in_time_order(purchases: DataFrame, spans: DataFrame) -> DataFrame:
-    swept = _sweep(union_all([_boundaries(spans), purchases]).fillna(0, ["starts", "ends"]), hot=True)
-    counted = swept.dropna(subset="event_id").select(
-        *purchases.columns, "owners", (F.col("own_spans") > 0).alias("is_owner")
+    """The greatest claim changes only where a span starts or ends, so it is found there and carried forward."""
+    boundaries = with_greatest_covering(_boundaries(spans), spans, _CARD, _AT, "valid_from", "valid_to", "claim")
+    instants = union_all([boundaries, purchases]).fillna(0, ["starts", "ends"])
+    swept = _sweep(instants, hot=True, last_boundary=F.when(F.col("event_id").isNull(), F.struct(_AT, "claim")))
+    return swept.dropna(subset="event_id").select(
+        *purchases.columns, "owners", (F.col("own_spans") > 0).alias("is_owner"), "last_boundary.claim"
     )
-    return with_greatest_covering(counted, spans, _CARD, _AT, "valid_from", "valid_to", "claim")
 
 
 def _boundaries(spans: DataFrame) -> DataFrame:
@@ -103,12 +105,16 @@ def _boundaries(spans: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(instants: DataFrame, hot: bool) -> DataFrame:
-    """Add what is in force at each instant: the user's ``own_spans``, the card's ``open_spans`` and ``owners``."""
+def _sweep(instants: DataFrame, hot: bool, **maxima: Column) -> DataFrame:
+    """Add what is in force at each instant: the user's ``own_spans``, the card's ``open_spans`` and ``owners``.
+
+    ``maxima`` are further running maxima to take over the card's instants.
+    """
     change, own = F.col("starts") - F.col("ends"), F.col("own_spans")
     per_user = with_running(instants, in_time_order([_CARD, "user_id"], _AT, hot=hot), sums={"own_spans": change})
     gained = F.when(F.col("user_id").isNotNull(), (own > 0).cast("int") - (own > change).cast("int")).otherwise(0)
-    return with_running(per_user, in_time_order([_CARD], _AT, hot=hot), sums={"open_spans": change, "owners": gained})
+    sums = {"open_spans": change, "owners": gained}
+    return with_running(per_user, in_time_order([_CARD], _AT, hot=hot), sums, maxima)
 
 
 def ownership_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:

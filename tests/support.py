@@ -91,6 +91,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     """The two have the same column names, types and rows, in any order; floats need only be close."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns == expected.sort_by(order).columns:
+        return
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
     assert actual.num_rows == expected.num_rows

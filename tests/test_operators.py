@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from stampbook.functions.time import DAY, HOUR, boundaries_crossed, hour_of
 from stampbook.operators.covering import with_greatest_covering
 from stampbook.operators.daily import daily_totals
-from stampbook.operators.joins import join_within
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.quantiles import percentile, upper_middle, values_at
+from stampbook.operators.ranges import join_within
 from stampbook.operators.rows import latest_versions, repeat_rows, union_all
 from stampbook.operators.skew import lanes
 from tests.support import WITH_HOT_KEYS, assert_same, at, frame, options, rows_of
@@ -108,11 +108,14 @@ def test_running_totals_equal_those_of_a_window_over_the_whole_key(events, hot):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot", [False, True])
-def test_join_within_equals_a_range_join(events, spans, how, hot):
+def test_join_within_equals_a_range_join(events, spans, both_lanes, how):
     inside = (events.key == spans.key) & events.event_date_time.between(spans.start, spans.end)
     expected = events.join(spans, inside, how).drop(spans.key)
-    assert_same(join_within(events, spans, "key", "event_date_time", "start", "end", how, hot), expected)
+    joined = union_all(
+        join_within(lane.keep(events), lane.keep(spans), lane, "event_date_time", "start", "end", how)
+        for lane in both_lanes
+    )
+    assert_same(joined, expected)
 
 
 def test_greatest_covering_equals_the_maximum_over_a_range_join(events, spans):
@@ -176,12 +179,11 @@ def test_values_at_equal_indexing_the_sorted_values(spark):
 
 def test_many_copies_are_numbered_once_each_and_spread_over_tasks(spark):
     counts = spark.createDataFrame([("few", 1), ("edge", 10_000), ("many", 250_001)], "name string, times long")
-    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        copies = repeat_rows(counts, "times", "number").withColumn("task", F.spark_partition_id())
-        summary = copies.groupBy("times").agg(
-            F.count("*"), F.count_distinct("number"), F.max("number"), F.count_distinct("task") > 1
-        )
-        assert rows_of(summary) == [(n, n, n, n, n > 10_000) for n in (1, 10_000, 250_001)]
+    copies = repeat_rows(counts, "times", "number").withColumn("task", F.spark_partition_id())
+    summary = copies.groupBy("times").agg(
+        F.count("*"), F.count_distinct("number"), F.max("number"), F.count_distinct("task") > 1
+    )
+    assert rows_of(summary) == [(n, n, n, n, n > 10_000) for n in (1, 10_000, 250_001)]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])

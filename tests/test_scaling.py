@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stampbook.analytics.spend import top_spenders
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
+from stampbook.operators.skew import lanes
 from stampbook.plans.model import Frames
 from stampbook.plans.project import MARTS, VIEWS
 from tests.support import options
@@ -59,6 +60,28 @@ def test_sliced_windows_spread_the_hot_key_even_if_it_arrives_in_one_partition(h
     assert largest_task_share(with_running(events, ordering, sums={"so_far": F.lit(1)})) < 0.1
 
 
+def test_the_hot_lane_stays_spread_when_its_partner_turns_out_to_be_tiny(spark, hot_events):
+    late_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.files.minPartitionNum": "16",
+    }
+    with options(spark, late_broadcasts):
+        _, hot = lanes("user_id", hot_events)
+        events, first_seen = hot.gather(hot_events), F.min("at")
+        assert largest_task_share(hot.join(events, hot_events.groupBy("user_id").agg(first_seen))) < 0.2
+        assert largest_task_share(hot.with_aggregates(events, ["user_id"], {"first_seen": first_seen})) < 0.2
+
+
+def test_ordinary_keys_are_shuffled_once_however_many_steps_follow(hot_events, capsys):
+    ordinary, _ = lanes("user_id", hot_events)
+    ordering = in_time_order(["user_id"], "at", hot=ordinary.is_hot)
+    linked = with_neighbours(ordinary.gather(hot_events).distinct(), ordering, previous=["event_id"])
+    numbered = with_running(linked, ordering, sums={"so_far": F.lit(1)})
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(numbered, capsys), re.MULTILINE)) == 1
+    assert largest_task_share(numbered) < 0.1
+
+
 @pytest.mark.parametrize("model", MARTS + VIEWS, ids=lambda model: model.name)
 def test_no_model_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, small, capsys, model):
     with options(spark, AS_IF_LARGE):
