@@ -1,5 +1,6 @@
 """Models learned from the warehouse's history.
 
-A predicting job learns only from what happened before its cut-off. It returns the outcome that really
-followed beside each prediction, so its accuracy can be read off the result.
+A predicting job learns only from what happened before its cut-off, which lies ``held_out_months`` complete
+months before today. It returns the outcome that really followed beside each prediction, so its accuracy can
+be read off the result.
 """

@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.functions.time import MICROSECOND, instant
+from stampbook.functions.time import DAY, MICROSECOND, instant
 from stampbook.learning.classifier import learn_probability, with_log_odds
 from stampbook.models.errors import with_status
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.skew import lanes
+from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -67,8 +68,8 @@ def _described_errors(status_changes: DataFrame, statuses: DataFrame) -> DataFra
 
 
 def error_resolution_model(
-    spark: SparkSession, source_dir: str, first_day: date = date(2023, 7, 1), last_day: date = date(2023, 12, 31)
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6
 ) -> DataFrame:
-    """Predict, as a card error occurs, whether it will be resolved within a week."""
-    status_changes = tables.STATUS_CHANGES.read(spark, source_dir)
-    return predict_resolutions(status_changes, tables.STATUSES.read(spark, source_dir), first_day, last_day)
+    """Predict, as a card error occurs, whether it will be resolved within a week; for errors until yesterday."""
+    status_changes, statuses = (source.read(spark, source_dir) for source in (tables.STATUS_CHANGES, tables.STATUSES))
+    return predict_resolutions(status_changes, statuses, settings.month_start(held_out_months), settings.today - DAY)

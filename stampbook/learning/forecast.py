@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators.rows import latest_versions
+from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -75,9 +76,10 @@ def _lag(decay: float) -> float:
 
 
 def merchant_volume_forecast(
-    spark: SparkSession, source_dir: str, start: date = date(2023, 12, 1), days: int = 28
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 1, days: int = 28
 ) -> DataFrame:
     """Forecast each merchant's daily purchases, beside the actual number and that of the last same weekday."""
+    start = settings.month_start(held_out_months)
     purchases = latest_versions(tables.TRANSACTIONS.read(spark, source_dir)).dropna(subset="provider_slug")
     daily = materialize(purchases.groupBy("provider_slug", F.to_date("event_date_time").alias("date")).count())
     last_same_weekday = F.date_add(F.lit(start), F.datediff("date", F.lit(start)) % 7 - 7)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stampbook.learning.classifier import learn_probability
 from stampbook.operators.rows import union_all
 from stampbook.operators.skew import lanes
+from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -78,7 +79,9 @@ def _features() -> list[Column]:
     ]
 
 
-def lapse_risk_model(spark: SparkSession, source_dir: str, cutoff: date = date(2023, 12, 1)) -> DataFrame:
-    """Predict which recent purchasers will make no purchase in the 30 days from ``cutoff``."""
-    transactions = tables.TRANSACTIONS.read(spark, source_dir)
-    return predict_lapses(transactions, tables.USER_EVENTS.read(spark, source_dir), cutoff)
+def lapse_risk_model(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 1
+) -> DataFrame:
+    """Predict which recent purchasers will make no purchase in the 30 days from the cut-off."""
+    transactions, user_events = (source.read(spark, source_dir) for source in (tables.TRANSACTIONS, tables.USER_EVENTS))
+    return predict_lapses(transactions, user_events, settings.month_start(held_out_months))

@@ -1,13 +1,12 @@
 """Which plans to suggest to each member."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.analytics.plans import member_wallets, shared_members
 from stampbook.functions.time import instant
 from stampbook.operators.joins import lookup
+from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -36,6 +35,7 @@ def _score_candidates(wallets: DataFrame, places: int) -> DataFrame:
     """
     held = wallets.select("wallet", "count", F.explode("wallet").alias("plan_a"))
     sizes = held.groupBy("plan_a").agg(F.sum("count").alias("size"))
+    # One row per plan of the catalogue, so a single task can rank them.
     popularity = sizes.select(
         F.col("plan_a").alias("plan_b"),
         (F.col("size") / wallets.select(F.sum("count")).scalar()).alias("overall_share"),
@@ -67,8 +67,8 @@ def _score_candidates(wallets: DataFrame, places: int) -> DataFrame:
 
 
 def plan_recommendations(
-    spark: SparkSession, source_dir: str, cutoff: date = date(2023, 7, 1), places: int = 3
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6, places: int = 3
 ) -> DataFrame:
-    """Recommend plans to each member, learned from what members had added before ``cutoff``."""
-    history = tables.CARD_ADDS.read(spark, source_dir).where(F.col("event_date_time") < instant(cutoff))
-    return recommend_plans(history, places)
+    """Recommend plans to each member, learned from what members had added before the cut-off."""
+    cutoff = instant(settings.month_start(held_out_months))
+    return recommend_plans(tables.CARD_ADDS.read(spark, source_dir).where(F.col("event_date_time") < cutoff), places)

@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.functions.time import instant
+from stampbook.functions.time import DAY, instant
 from stampbook.learning.classifier import learn_probability, with_log_odds
 from stampbook.models.members import with_plan
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.skew import lanes
+from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
@@ -74,8 +75,11 @@ def _described_issues(vouchers: DataFrame, transactions: DataFrame) -> DataFrame
 
 
 def voucher_redemption_model(
-    spark: SparkSession, source_dir: str, first_day: date = date(2023, 7, 1), last_day: date = date(2023, 11, 30)
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6
 ) -> DataFrame:
-    """Predict at issue whether a voucher will be redeemed within 30 days."""
-    sources = (tables.VOUCHERS, tables.CARDS, tables.TRANSACTIONS)
-    return predict_redemptions(*(source.read(spark, source_dir) for source in sources), first_day, last_day)
+    """Predict at issue whether a voucher will be redeemed within 30 days.
+
+    Vouchers of the last complete month and later are left out, as their outcome is still open.
+    """
+    sources = (source.read(spark, source_dir) for source in (tables.VOUCHERS, tables.CARDS, tables.TRANSACTIONS))
+    return predict_redemptions(*sources, settings.month_start(held_out_months), settings.month_start(1) - DAY)

@@ -30,5 +30,10 @@ class Settings:
     currency: str = "GBP"
     slow_call_ms: int = 1000
 
+    def month_start(self, months_ago: int = 0) -> date:
+        """The first day of today's month, or of the month that many before it."""
+        year, month = divmod(self.today.year * 12 + self.today.month - 1 - months_ago, 12)
+        return date(year, month + 1, 1)
+
 
 DEFAULTS = Settings()
