@@ -81,6 +81,34 @@ def count_recent_purchasers(
     return daily_totals(spans, ["provider_slug"], counts, calendar, today)
 
 
+def account_for_growth(transactions: DataFrame, today: date) -> DataFrame:
+    """Each merchant's purchasers per complete month, by whether they are new, retained or back after a gap.
+
+    ``lost_users`` bought in the month before and not in this one, so from month to month ``active_users``
+    changes by the new and returned less the lost.
+    """
+    month, this_month = F.col("report_month"), today.replace(day=1)
+    by_month = Window.partitionBy("provider_slug", "user_id").orderBy(month)
+    last, following = F.lag(month).over(by_month), F.add_months(month, 1)
+    arrival = F.when(last.isNull(), "new").when(F.add_months(last, 1) == month, "retained").otherwise("returned")
+    departure = F.when(~F.lead(month).over(by_month).eqNullSafe(following), "lost")
+    both_moves = F.stack(F.lit(2), month, "arrival", following, "departure").alias("report_month", "move")
+    moves = ("new", "retained", "returned", "lost")
+    return (
+        transactions.select("provider_slug", "user_id", month_of("event_date_time").alias("report_month"))
+        .dropna()
+        .distinct()
+        .withColumns({"arrival": arrival, "departure": departure})
+        .select("provider_slug", both_moves)
+        .where(F.col("move").isNotNull() & (month < this_month))
+        .groupBy(month, "provider_slug")
+        .agg(
+            F.count_if(F.col("move") != "lost").alias("active_users"),
+            *(F.count_if(F.col("move") == move).alias(f"{move}_users") for move in moves),
+        )
+    )
+
+
 def trace_onboarding(user_events: DataFrame, card_adds: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per sign-up month and channel, the users who go on, in this order, to request a card, add one and buy."""
     at, kind = F.col("event_date_time"), F.col("event_type")
@@ -132,6 +160,11 @@ def rolling_active_users(spark: SparkSession, source_dir: str, settings: Setting
     return count_recent_purchasers(transactions, tables.CALENDAR.read(spark, source_dir), settings.today)
 
 
+def purchaser_growth(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain the monthly change in each merchant's purchasers by those won, won back and lost."""
+    return account_for_growth(tables.TRANSACTIONS.read(spark, source_dir), settings.today)
+
+
 def onboarding_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how many new users go on to request a card, add one and make a purchase."""
     sources = (tables.USER_EVENTS, tables.CARD_ADDS, tables.TRANSACTIONS)

@@ -1,14 +1,15 @@
 """What each member is worth."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.analytics.spend import priced_in
+from stampbook.analytics.spend import priced_in, staff_and_testers
 from stampbook.functions.money import total
+from stampbook.operators.joins import lookup
 from stampbook.operators.quantiles import percentile, values_at
-from stampbook.operators.rows import latest_versions
+from stampbook.operators.rows import latest_versions, union_all
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sources import tables
 
@@ -69,6 +70,51 @@ def score_members(purchases: DataFrame, today: date) -> DataFrame:
     return members.withColumn("boundaries", boundaries).select(*members.columns, *map(score, measures))
 
 
+def compare_campaigns(
+    users: DataFrame, card_adds: DataFrame, purchases: DataFrame, today: date, period: timedelta
+) -> DataFrame:
+    """Per campaign: its customers, how many added a card or bought in their first ``period``, and their spend.
+
+    Only accounts whose period is over count, so that old and new campaigns compare fairly. Those who came
+    without a campaign are the row with a null code.
+    """
+    joined, at = F.col("date_joined"), F.col("event_date_time")
+    customers = (
+        users.join(staff_and_testers(users), "user_id", "anti")
+        .where(F.to_date(joined + F.lit(period)) <= today)
+        .select("user_id", "marketing_code_id", joined)
+    )
+    successes = card_adds.where(F.col("event_type") == "SUCCESS").select("user_id", at, F.lit(True).alias("is_add"))
+    early = (
+        lookup(union_all([successes, purchases.select("user_id", at, "spend_amount")]), customers, "user_id", "inner")
+        .where((at >= joined) & (at < joined + F.lit(period)))
+        .groupBy("user_id")
+        .agg(F.max("is_add").alias("has_added"), F.sum("spend_amount").alias("spend"))
+    )
+    return (
+        customers.join(early, "user_id", "left")
+        .groupBy("marketing_code_id")
+        .agg(
+            F.count("*").alias("users"),
+            F.count("has_added").alias("card_holders"),
+            F.count("spend").alias("purchasers"),
+            total("spend").alias("spend"),
+            (total("spend").cast("double") / F.count("*")).alias("spend_per_user"),
+        )
+    )
+
+
+def campaign_performance(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, period: timedelta = timedelta(days=90)
+) -> DataFrame:
+    """Compare marketing campaigns by what their users do in their first 90 days."""
+    users, card_adds, transactions = (
+        source.read(spark, source_dir) for source in (tables.USERS, tables.CARD_ADDS, tables.TRANSACTIONS)
+    )
+    purchases = priced_in(latest_versions(transactions), settings.currency)
+    return compare_campaigns(users, card_adds, purchases, settings.today, period)
+
+
 def user_profile(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every account one row with its internal-account flag and lifetime activity."""
     users, user_events, card_adds, transactions = (

@@ -10,7 +10,9 @@ from stampbook.functions.time import HOUR, MICROSECOND, month_of, ticks
 from stampbook.models.finance import signups_through
 from stampbook.models.members import with_plan
 from stampbook.operators.joins import lookup
-from stampbook.operators.rows import latest_versions
+from stampbook.operators.ordered import in_time_order, with_running
+from stampbook.operators.rows import latest_versions, union_all
+from stampbook.operators.skew import lanes
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sources import tables
 
@@ -94,6 +96,24 @@ def find_double_taps(purchases: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
+def find_unbacked_refunds(transactions: DataFrame) -> DataFrame:
+    """The refunds after which a card has got more back from a merchant, in that currency, than it has paid.
+
+    ``balance`` is the card's net spend there up to and including the refund's instant.
+    """
+    account = ["loyalty_card_id", "provider_slug", "spend_currency"]
+    amount = F.col("spend_amount")
+    purchases = latest_versions(transactions).select("event_id", "event_date_time", *account, amount).dropna()
+    balances = union_all(
+        with_running(
+            lane.gather(purchases), in_time_order(account, "event_date_time", hot=lane.is_hot), {"balance": amount}
+        )
+        for lane in lanes("loyalty_card_id", transactions)
+    )
+    balance = F.col("balance").cast("decimal(28,2)")
+    return balances.where((amount < 0) & (balance < 0)).withColumn("balance", balance)
+
+
 def restate_active_members(transactions: DataFrame, user_events: DataFrame, channel: str) -> DataFrame:
     """A tenant's active members per month and merchant: as loaded by the month's close, and in the end."""
     loaded = F.col("inserted_date_time")
@@ -132,6 +152,11 @@ def double_tap_suspects(spark: SparkSession, source_dir: str, within: timedelta
     return find_double_taps(latest_versions(tables.TRANSACTIONS.read(spark, source_dir)), within)
 
 
+def unbacked_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find refunds that exceed everything their card had spent with the merchant, for abuse review."""
+    return find_unbacked_refunds(tables.TRANSACTIONS.read(spark, source_dir))
+
+
 def revenue_share_restatement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the active members billable at each month's close with the final figure after late rows."""
     transactions = tables.TRANSACTIONS.read(spark, source_dir)

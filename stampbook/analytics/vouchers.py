@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.analytics.spend import priced_in
+from stampbook.functions.text import fingerprint
 from stampbook.functions.time import month_of
 from stampbook.models.members import with_plan
 from stampbook.operators.daily import daily_totals, stack_spans
@@ -66,6 +67,32 @@ def spend_around_redemptions(
     return totals.withColumns({name: F.col(name).cast("decimal(28,2)") for name in ("spend_before", "spend_after")})
 
 
+def find_irregular_redemptions(vouchers: DataFrame) -> DataFrame:
+    """The distinct redemptions made before issue, after expiry, or with a code that any card had used earlier.
+
+    Codes are secrets, so they are shown as the fingerprints that the masked voucher mart uses.
+    """
+    at = F.col("date_redeemed")
+    columns = ["loyalty_card_id", fingerprint("voucher_code").alias("voucher_code"), "date_issued", "expiry_date", at]
+    redemptions = vouchers.where(at.isNotNull()).select(*columns)
+    first_uses = redemptions.dropna(subset="voucher_code").groupBy("voucher_code").agg(F.min(at).alias("first_use"))
+    flags = {
+        "before_issue": at < F.col("date_issued"),
+        "after_expiry": at > F.col("expiry_date"),
+        "code_reused": at > F.col("first_use"),
+    }
+    return (
+        lookup(redemptions.distinct(), first_uses, "voucher_code")
+        .select(*redemptions.columns, *(flag.eqNullSafe(True).alias(name) for name, flag in flags.items()))
+        .where(F.greatest(*flags))
+    )
+
+
+def irregular_redemptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the voucher redemptions that a till should have refused."""
+    return find_irregular_redemptions(tables.VOUCHERS.read(spark, source_dir))
+
+
 def voucher_redemption_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report per plan and issue month how many vouchers are redeemed, lapse unused or remain open."""
     vouchers = tables.VOUCHERS.read(spark, source_dir)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from stampbook.incremental.loads import load_window
 from stampbook.incremental.status_history import merge_status_history
 from stampbook.incremental.tenant_snapshot import refresh_tenant_snapshot
 from stampbook.incremental.transactions import merge_transactions
-from stampbook.plans.project import rebuild_selected, warehouse_build
+from stampbook.plans.project import MARTS, rebuild_selected, select_marts, warehouse_build
+from stampbook.quality.comparison import compare_marts
 from stampbook.quality.data_tests import check_marts, source_tests
 from stampbook.session import get_session
 from stampbook.settings import DEFAULTS, Settings
@@ -30,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stampbook").setLevel(logging.INFO)
     warehouse = Warehouse(get_session(), args.warehouse, args.environment, args.use_catalog)
-    settings = Settings(args.today, args.tenant_channel, args.tenant_api_channel)
+    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     result = args.command(args, warehouse, settings)
     result.show(args.show, truncate=False)
     return int(args.command is _test and not result.where("NOT passed").isEmpty())
@@ -55,6 +57,12 @@ def _test(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) ->
     return source_tests(warehouse.spark, args.sources, warehouse)
 
 
+def _compare(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Count the rows in which published marts differ from those of another environment."""
+    marts = select_marts(args.name) if args.name else MARTS
+    return compare_marts(replace(warehouse, environment=args.baseline), warehouse, marts)
+
+
 def _load(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Merge the rows loaded in a period into an incremental table."""
 
@@ -93,17 +101,28 @@ def _call(job: jobs.Job, source_dir: str, warehouse: Warehouse, settings: Settin
     return job(warehouse.spark, source_dir, **options)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _common_options() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--sources", required=True, help="folder that holds the source tables")
     common.add_argument("--warehouse", required=True, help="folder under which tables are published")
     common.add_argument("--environment", choices=ENVIRONMENTS, default="dev")
-    common.add_argument("--today", type=date.fromisoformat, default=date.today(), help="last day to report on")
-    common.add_argument("--tenant-channel", default=DEFAULTS.tenant_channel)
-    common.add_argument("--tenant-api-channel", default=DEFAULTS.tenant_api_channel)
     common.add_argument("--use-catalog", action="store_true", help="also expose marts in Spark's catalog")
     common.add_argument("--show", type=int, default=30, help="number of result rows to print")
 
+    setting = common.add_argument_group("business settings").add_argument
+    setting("--today", type=date.fromisoformat, default=date.today(), help="last day to report on")
+    setting("--tenant-channel", default=DEFAULTS.tenant_channel, help="channel that the tenant marts describe")
+    setting("--tenant-api-channel", default=DEFAULTS.tenant_api_channel, help="the tenant's name in the API log")
+    setting("--masked-channel", default=DEFAULTS.masked_channel, help="channel that anonymised vouchers hide")
+    setting("--trial-plans", nargs="*", default=DEFAULTS.trial_plans, help="plans left out of the attempt funnel")
+    setting("--inactivity-days", type=int, default=DEFAULTS.inactivity_days, help="days until a quiet user lapses")
+    setting("--currency", default=DEFAULTS.currency, help="currency of spend reports")
+    setting("--slow-call-ms", type=int, default=DEFAULTS.slow_call_ms, help="longest API call that is not slow")
+    return common
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = _common_options()
     parser = argparse.ArgumentParser(prog="stampbook", description="Loyalty-programme analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -129,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     for restartable in (build, rebuild):
         restartable.add_argument("--build-id", help="repeat the id to finish a build that was interrupted")
 
+    compare = add("compare", _compare)
+    compare.add_argument("name", nargs="?", help="a mart or a schema; all marts if left out")
+    compare.add_argument("--baseline", choices=ENVIRONMENTS, default="prod", help="environment to compare with")
+
     add("test", _test).add_argument("subject", choices=["sources", "marts"])
     add("report", _report, jobs.REPORTS)
     add("run", _run, jobs.UPKEEP)

@@ -9,7 +9,7 @@ from stampbook.learning import errors, forecast, lapse, recommendations, redempt
 from stampbook.models import calendar, staging
 from stampbook.models.cards import card_state_history
 from stampbook.privacy import erasure, export
-from stampbook.quality import data_tests, monitoring, ownership, quarantine, reconciliation
+from stampbook.quality import consistency, data_tests, monitoring, ownership, quarantine, reconciliation
 from stampbook.streaming import api as live_api
 from stampbook.streaming import cards as live_cards
 from stampbook.streaming import transactions as live_transactions
@@ -31,15 +31,21 @@ REPORTS = _by_name(
     reconciliation.spend_reconciliation,
     ownership.ownership_history_audit,
     ownership.transaction_owner_check,
+    consistency.status_chain_audit,
+    consistency.plan_name_variants,
+    consistency.stale_accounts,
     members.user_profile,
+    members.campaign_performance,
     members.member_rfm_scores,
     engagement.lifecycle_transitions,
     engagement.cohort_retention,
     engagement.rolling_active_users,
+    engagement.purchaser_growth,
     engagement.onboarding_funnel,
     spend.financial_period_spend,
     spend.top_spenders,
     spend.double_tap_suspects,
+    spend.unbacked_refunds,
     spend.revenue_share_restatement,
     cards.error_resolution_summary,
     cards.card_survival_curve,
@@ -48,6 +54,7 @@ REPORTS = _by_name(
     vouchers.voucher_redemption_summary,
     vouchers.vouchers_outstanding_daily,
     vouchers.voucher_spend_before_after,
+    vouchers.irregular_redemptions,
     api.api_latency_percentiles,
     api.api_slow_spells,
     sketches.approx_api_percentiles,

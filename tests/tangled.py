@@ -124,7 +124,13 @@ class _Maker:
 
     def status_change(self, user: int) -> dict:
         code = self.maybe(*(code for code, _ in _STATUSES), 710, 999)
-        return {**self.card_event(user), "to_status_id": code, "to_status": self.maybe(f"status\n{code}")}
+        return {
+            **self.card_event(user),
+            "origin": self.maybe("app", "back office"),
+            "from_status_id": self.pick(None, 10, 710),
+            "to_status_id": code,
+            "to_status": self.maybe(f"status\n{code}"),
+        }
 
     def transaction(self, user: int) -> dict:
         return {
@@ -191,6 +197,9 @@ class _Maker:
         return {
             "user_id": user,
             "date_joined": self.maybe(self.moment()),
+            "last_login": self.maybe(self.moment()),
+            "is_active": self.maybe(True, False),
+            "marketing_code_id": self.pick(None, 1, 2),
             "is_staff": self.maybe(user % 19 == 5),
             "is_tester": self.maybe(user % 23 == 9),
             "is_superuser": self.maybe(user == 7),

@@ -117,6 +117,10 @@ def test_the_command_line(small, warehouse, capsys):
 
     assert run("rebuild", "tenant_user_snapshot") == 0
     assert "2023-06-30" in capsys.readouterr().out
+    assert run("rebuild", "tenant_user_snapshot", "--environment", "prod", "--tenant-channel", "BANK_C") == 0
+    capsys.readouterr()
+    assert run("compare", "tenant_user_snapshot") == 0
+    assert "false" in capsys.readouterr().out
     assert run("test", "sources") == 1
     assert run("report", "top_spenders") == 0
     assert run("run", "volume_anomalies") == 0
@@ -124,6 +128,7 @@ def test_the_command_line(small, warehouse, capsys):
     assert run("stream", "stream_daily_registrations") == 0
     assert {str(path.relative_to(warehouse.root)) for path in Path(warehouse.root).glob("*/*/*")} == {
         "dev/tenant/user_snapshot",
+        "prod/tenant/user_snapshot",
         "dev/monitoring/source_tests",
         "dev/reports/top_spenders",
         "dev/monitoring/volume_anomalies",

@@ -1,5 +1,6 @@
 """What the checking, export and erasure jobs leave in storage."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,10 @@ import pytest
 from stampbook.definitions import definition
 from stampbook.models.staging import staged_transactions
 from stampbook.operators.rows import latest_versions
+from stampbook.plans.project import MARTS
 from stampbook.privacy.erasure import deleted_user_erasure, departed_users
 from stampbook.privacy.export import tenant_masked_export
+from stampbook.quality.comparison import compare_marts
 from stampbook.quality.data_tests import source_tests
 from stampbook.quality.ownership import check_owners
 from stampbook.quality.quarantine import unknown_user_quarantine
@@ -31,6 +34,21 @@ def test_staged_and_quarantined_rows_make_up_the_source_after_a_rerun(spark, sma
     assert_same(staged_transactions(spark, tangled).union(rejected), tables.TRANSACTIONS.read(spark, tangled))
 
 
+def test_a_comparison_counts_repeats_and_nulls_and_names_changed_columns(spark, warehouse):
+    prod = replace(warehouse, environment="prod")
+    changed, same, retyped = marts = MARTS[:3]
+    before = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "id int, name string")
+    after = spark.createDataFrame([(1, None), (2, "b"), (2, "b"), (2, "b"), (3, "C")], "id int, name string")
+    for mart, rows in zip(marts, [after, before.select("name", "id"), before.selectExpr("id", "0 AS name")]):
+        prod.table(mart.schema, mart.table).replace(before)
+        warehouse.table(mart.schema, mart.table).replace(rows)
+    assert {name: tuple(found) for name, *found in rows_of(compare_marts(prod, warehouse, marts))} == {
+        changed.name: (2, 2, 3, None, False),
+        same.name: (4, 0, 0, None, True),
+        retyped.name: (4, 0, 0, "name", False),
+    }
+
+
 @pytest.mark.parametrize("short_history", [0, 2, 1000])
 def test_both_ways_of_finding_owners_agree(spark, tangled, short_history):
     purchases = latest_versions(tables.TRANSACTIONS.read(spark, tangled))
