@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import lookup
+from stampbook.sinks.work import materialize
 
 _FEWEST_EXAMPLES_PER_OUTCOME = 20
 _PRIOR_EXAMPLES = 5
@@ -16,7 +17,8 @@ _PRIOR_EXAMPLES = 5
 def with_log_odds(rows: DataFrame, training: DataFrame, category: str, label: str) -> DataFrame:
     """Add ``<category>_odds``: the label's log odds in training, drawn to even for rare and unseen values."""
     yes, no = (F.count_if(outcome) + _PRIOR_EXAMPLES for outcome in (F.col(label), ~F.col(label)))
-    odds = training.groupBy(category).agg(F.log(yes / no).alias(f"{category}_odds"))
+    # Unless Spark knows how small the odds are, it shuffles all rows into one partition per category.
+    odds = materialize(training.groupBy(category).agg(F.log(yes / no).alias(f"{category}_odds")))
     return lookup(rows, odds, category).fillna(0.0, f"{category}_odds")
 
 

@@ -64,6 +64,7 @@ TRANSACTIONS_ENRICHED = Mart(
     (tables.TRANSACTIONS, MEMBERS, staging.CARDS),
     schema="dashboards_anon",
     table="transactions",
+    sort_by=("date",),
 )
 REVENUE_SHARE_ACTIVE = Mart(
     "revenue_share_active",

@@ -58,7 +58,8 @@ def build_marts(
             if isinstance(parent, Mart):
                 frames[parent] = tables[parent].read()
         if isinstance(model, Mart):
-            tables[model].replace(frames[model], **notes)
+            rows = frames[model]
+            tables[model].replace(rows.sortWithinPartitions(*model.sort_by) if model.sort_by else rows, **notes)
             if warehouse.use_catalog:
                 warehouse.expose(model.schema, model.table)
             _log.info("published %s as %s.%s", model.name, model.schema, model.table)

@@ -28,10 +28,14 @@ class View(Model):
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Mart(Model):
-    """A model that is published as ``schema.table`` and replaced in full by every build."""
+    """A model that is published as ``schema.table`` and replaced in full by every build.
+
+    Each of its files is sorted by the ``sort_by`` columns, so that a filter on those skips most of the file.
+    """
 
     schema: str
     table: str
+    sort_by: tuple[str, ...] = ()
 
 
 def upstream(model: Source | Model) -> list[Source | Model]:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import lookup
-from stampbook.sinks.tables import Table
 from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
 IDENTIFIERS = ("user_id", "loyalty_id", "loyalty_card_id", "payment_account_id")
 
+_VERSION = ("event_id", "updated_date_time")
+
 
 def departed_users(user_events: DataFrame) -> DataFrame:
     """The users whose account was deleted and not created again."""
@@ -23,26 +24,28 @@ def departed_users(user_events: DataFrame) -> DataFrame:
     )
 
 
-def erase_users(table: Table, users: DataFrame) -> None:
-    """Blank the users' identifiers in a stored table of transactions, and mark those rows ``erased``.
-
-    The table is rewritten rather than overlaid, because the values have to leave the files.
-    """
-    marked = lookup(table.read(), users.withColumn("_erase", F.lit(True)), "user_id")
+def erase_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """The transactions with the users' identifiers blanked, and the flag ``erased`` set on those rows."""
+    marked = lookup(transactions, users.withColumn("_erase", F.lit(True)), "user_id")
     erase = F.col("_erase").isNotNull()
     blanked = {column: F.when(~erase, F.col(column)) for column in IDENTIFIERS}
-    table.replace(marked.withColumns({**blanked, "erased": F.col("erased") | erase}).drop("_erase"))
-    table.discard_superseded()
+    return marked.withColumns({**blanked, "erased": F.col("erased") | erase}).drop("_erase")
 
 
 def deleted_user_erasure(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Erase departed users from ``retained.transactions`` and return it. The source is never changed.
 
-    The first run stores that table as a copy of the transactions. Later runs do not copy them again, as that
-    would bring erased values back; append new loads to the table instead.
+    The first run stores that table as a copy of the transactions. Later runs add only the versions that it lacks,
+    so erased values never come back. It is rewritten rather than upserted, as the values have to leave the files.
     """
     table = (warehouse or Warehouse.scratch(spark)).table("retained", "transactions")
-    if not table.exists():
-        table.replace(tables.TRANSACTIONS.read(spark, source_dir).withColumn("erased", F.lit(False)))
-    erase_users(table, departed_users(tables.USER_EVENTS.read(spark, source_dir)))
-    return table.read().select("event_id", "updated_date_time", *IDENTIFIERS, "spend_amount", "erased")
+    source = tables.TRANSACTIONS.read(spark, source_dir).withColumn("erased", F.lit(False))
+    if table.exists():
+        stored = table.read()
+        retained = stored.unionByName(lookup(source, stored.select(*_VERSION).distinct(), _VERSION, "anti"))
+    else:
+        table.replace(source)
+        retained = table.read()
+    table.replace(erase_users(retained, departed_users(tables.USER_EVENTS.read(spark, source_dir))))
+    table.discard_superseded()
+    return table.read().select(*_VERSION, *IDENTIFIERS, "spend_amount", "erased")

@@ -31,6 +31,8 @@ def local_session(cores: int, memory: str = "8g", options: Mapping[str, str] | N
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # By default every sort and aggregation starts by clearing a page of up to 64 MB, which dwarfs a small task.
+        "spark.buffer.pageSize": "2m",
     }
     spark = get_session({**local, **(options or {})})
     spark.sparkContext.setLogLevel("ERROR")

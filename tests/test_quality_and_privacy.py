@@ -17,7 +17,7 @@ from stampbook.quality.data_tests import source_tests
 from stampbook.quality.ownership import check_owners
 from stampbook.quality.quarantine import unknown_user_quarantine
 from stampbook.sources import tables
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, at, rows_of, run_sql, write_sources
 
 
 def test_every_run_of_a_check_is_kept_and_passing_tests_are_listed(spark, tangled, empty, warehouse):
@@ -77,3 +77,15 @@ def test_erased_users_are_in_no_file_and_erasing_again_changes_nothing(spark, ta
 
     assert_same(deleted_user_erasure(spark, tangled, warehouse), erased)
     assert warehouse.table("retained", "transactions").current().number == 3
+
+
+def test_a_later_erasure_adds_new_loads_and_restores_nothing(spark, warehouse, tmp_path):
+    def event(month: int, kind: str | None = None) -> dict:
+        return {"user_id": 1, "event_type": kind, "event_date_time": at(f"2023-0{month}-01")}
+
+    left, returned = event(2, "DELETED"), event(3, "CREATED")
+    before = write_sources(tmp_path / "before", fact_user=[left], fact_transaction=[event(1)])
+    after = write_sources(tmp_path / "after", fact_user=[left, returned], fact_transaction=[event(1), event(4)])
+    deleted_user_erasure(spark, before, warehouse)
+    retained = deleted_user_erasure(spark, after, warehouse)
+    assert rows_of(retained, "event_id", "user_id", "erased") == [(1, None, True), (2, 1, False)]
