@@ -14,7 +14,14 @@ from stampbook.incremental.loads import load_window
 from stampbook.incremental.status_history import merge_status_history
 from stampbook.incremental.tenant_snapshot import refresh_tenant_snapshot
 from stampbook.incremental.transactions import merge_transactions
-from stampbook.plans.project import MARTS, rebuild_selected, select_marts, warehouse_build
+from stampbook.plans.project import (
+    MARTS,
+    rebuild_selected,
+    register_marts,
+    register_views,
+    select_marts,
+    warehouse_build,
+)
 from stampbook.quality.comparison import compare_marts
 from stampbook.quality.data_tests import check_marts, source_tests
 from stampbook.session import get_session
@@ -23,7 +30,7 @@ from stampbook.sinks.warehouse import ENVIRONMENTS, Warehouse
 from stampbook.sources import tables
 from stampbook.sources.reading import Source
 
-Command = Callable[[argparse.Namespace, Warehouse, Settings], DataFrame]
+Command = Callable[[argparse.Namespace, Warehouse, Settings], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -34,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(get_session(), args.warehouse, args.environment, args.use_catalog)
     settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     result = args.command(args, warehouse, settings)
-    result.show(args.show, truncate=False)
+    if result is not None:
+        result.show(args.show, truncate=False)
     return int(args.command is _test and not result.where("NOT passed").isEmpty())
 
 
@@ -63,6 +71,19 @@ def _compare(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
     return compare_marts(replace(warehouse, environment=args.baseline), warehouse, marts)
 
 
+def _sql(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Query the staged sources, the views and the published marts by their model names."""
+    register_views(warehouse.spark, args.sources, settings)
+    register_marts(warehouse)
+    return warehouse.spark.sql(args.statement)
+
+
+def _unused(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Print the folders that no table uses. They may be removed while no job is running; this removes nothing."""
+    for folder in warehouse.unused_folders():
+        print(folder.path)
+
+
 def _load(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Merge the rows loaded in a period into an incremental table."""
 
@@ -153,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--baseline", choices=ENVIRONMENTS, default="prod", help="environment to compare with")
 
     add("test", _test).add_argument("subject", choices=["sources", "marts"])
+    add("sql", _sql).add_argument("statement", help="a Spark SQL query")
+    add("unused", _unused)
     add("report", _report, jobs.REPORTS)
     add("run", _run, jobs.UPKEEP)
 

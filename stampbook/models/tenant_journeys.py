@@ -74,7 +74,8 @@ def report_journeys(
             F.sum(F.col("taken") - F.col("ended")).alias("change"),
         )
     )
-    daily, standing = on_report_days(_daily_steps(tallies), calendar, today), _standing_states(tallies, calendar, today)
+    daily = on_report_days(_daily_steps(tallies), calendar, today)
+    standing = _standing_states(tallies, calendar, today)
     report = side_by_side(daily, standing, on=["date", "brand", "loyalty_plan_name"], label="loyalty_plan_company")
     return report.select(
         *dict.fromkeys(standing.columns + daily.columns),

@@ -26,7 +26,7 @@ MOST_HOT_KEYS = 10_000
 """Only so many of the largest keys are hot. Any other holds less than one row in this many."""
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
-# A key right on the limit is expected this often in the probe, so one of twice the size is all but never missed.
+# A key right on the limit is expected this often in the sample, so one of twice the size is all but never missed.
 _SIGHTINGS = 100
 
 
@@ -81,7 +81,10 @@ def lanes(key: str, *sources: DataFrame) -> list[Lane]:
 
 
 def _hot_hashes(key: str, sources: Sequence[DataFrame]) -> list[int]:
-    """The hot values as hashes, which are eight bytes for null and for long text alike."""
+    """The hot values as hashes, which are eight bytes for null and for long text alike.
+
+    Sizes are estimated from a sample. That only picks each key's lane; the job itself sees every row.
+    """
     large = [rows.select(F.xxhash64(key).alias("hash")) for rows in sources if not _fits_one_task(rows)]
     if not large:
         return []

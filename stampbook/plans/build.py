@@ -89,7 +89,7 @@ def publish(
 def _start_run(warehouse: Warehouse, build_id: str) -> int:
     """Record one more run of this build and return its number, from 1."""
     runs = warehouse.location("_builds", build_id)
-    number = runs.count("*.started") + 1
+    number = len(runs.glob("*.started")) + 1
     (runs / f"{number}.started").create("")
     return number
 

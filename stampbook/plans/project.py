@@ -82,6 +82,14 @@ def register_views(spark: SparkSession, source_dir: str, settings: Settings = DE
         frames[view].createOrReplaceTempView(view.name)
 
 
+def register_marts(warehouse: Warehouse) -> None:
+    """Offer each published mart as a temporary view under its model's name."""
+    for mart in MARTS:
+        table = warehouse.table(mart.schema, mart.table)
+        if table.exists():
+            table.read().createOrReplaceTempView(mart.name)
+
+
 def warehouse_build(
     spark: SparkSession,
     source_dir: str,

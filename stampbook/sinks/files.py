@@ -35,10 +35,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match the glob pattern; 0 if there is no such folder."""
+    def glob(self, pattern: str) -> list["Location"]:
+        """The paths under this folder that match the pattern; none if there is no such folder."""
         file_system, path = (self / pattern)._resolve()
-        return len(file_system.globStatus(path) or ())
+        return [Location(self.spark, found.getPath().toString()) for found in file_system.globStatus(path) or ()]
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

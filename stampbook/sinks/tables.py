@@ -97,10 +97,16 @@ class Table:
         """
         self._add(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(UPDATE)), list(key), notes)
 
+    def unused_folders(self) -> list[Location]:
+        """The data folders that the latest commit does not list: of earlier states, and of unfinished writes."""
+        stored = self.location.glob("data-*")
+        commit = self.current()
+        return [folder for folder in stored if not commit or folder.name not in commit.folders]
+
     def discard_superseded(self) -> None:
         """Remove the folders that this object wrote and that the table no longer uses.
 
-        Folders of earlier runs are never touched; they are left to the storage's retention policy.
+        Folders of earlier runs are never touched; ``unused_folders`` lists them for whoever looks after the storage.
         """
         commit = self.current()
         live = set(commit.folders if commit else ())

@@ -33,11 +33,19 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse").path, environment)
 
     def location(self, schema: str, name: str) -> Location:
+        """The folder of a table."""
         return Location(self.spark, self.root) / self.environment / schema / name
 
     def table(self, schema: str, name: str) -> Table:
+        """A table, which need not exist yet."""
         return Table(self.location(schema, name))
 
+    def unused_folders(self) -> list[Location]:
+        """The folders that no table of this environment uses any more, including the event logs of streams."""
+        environment = Location(self.spark, self.root) / self.environment
+        tables = environment.glob("*/*") + environment.glob("*/*/_events")
+        return [folder for table in tables for folder in Table(table).unused_folders()]
+
     def expose(self, schema: str, name: str) -> None:
         """Point the catalog's view of a fully replaced table at its current files."""
         table = self.table(schema, name)

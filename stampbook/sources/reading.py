@@ -1,12 +1,21 @@
-"""Reading a Parquet source, as a table or as a stream, against its declared schema."""
+"""Reading a source, as a table or as a stream, against its declared schema.
 
+Jobs take the place of the sources as ``source_dir``. It is a folder that holds ``<name>.parquet``, one file or a
+folder of files, for each source. ``catalog:<database>`` instead names a database of the session's catalog, whose
+tables may be in any format that Spark has a connector for.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stampbook.sinks.files import Location
 
+_CATALOG = "catalog:"
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column that its declaration requires."""
@@ -14,7 +23,7 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """A table that another system loads as ``<name>.parquet``, one file or a folder of files.
+    """A table that another system loads.
 
     Extra columns are ignored. A missing one is an error, because Spark would silently read it as null.
     """
@@ -24,33 +33,47 @@ class Source:
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
         """The source's rows, with exactly the declared columns."""
+        if table := self._in_catalog(source_dir):
+            return self._as_declared(spark.read.table(table), table)
         location = self._locate(spark, source_dir)
-        return self._checked(spark.read.schema(self.schema).parquet(location.path), location)
+        rows = spark.read.schema(self.schema).parquet(location.path)
+        self._require(rows.columns, _stored_columns(location, location.modified()), location.path)
+        return rows
 
-    def read_stream(
-        self, spark: SparkSession, source_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The source's rows as a stream that follows newly loaded files."""
-        location = self._locate(spark, source_dir)
-        reader = spark.readStream.schema(self.schema)
+    def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The source's rows as a stream that follows new loads."""
+        reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if table := self._in_catalog(source_dir):
+            return self._as_declared(reader.table(table), table)
+        location = self._locate(spark, source_dir)
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = location.path if location.is_folder() else f"{source_dir}/{{{self.name}.parquet}}"
-        return self._checked(reader.parquet(path), location)
+        rows = reader.schema(self.schema).parquet(path)
+        self._require(rows.columns, _stored_columns(location, location.modified()), location.path)
+        return rows
+
+    def _in_catalog(self, source_dir: str) -> str | None:
+        place = str(source_dir)
+        return f"{place.removeprefix(_CATALOG)}.{self.name}" if place.startswith(_CATALOG) else None
 
     def _locate(self, spark: SparkSession, source_dir: str) -> Location:
         return Location(spark, source_dir) / f"{self.name}.parquet"
 
-    def _checked(self, rows: DataFrame, location: Location) -> DataFrame:
-        stored = _stored_columns(location, location.modified())
-        missing = [column for column in rows.columns if column not in stored]
+    def _as_declared(self, rows: DataFrame, place: str) -> DataFrame:
+        declared = StructType.fromDDL(self.schema)
+        self._require(declared.names, rows.columns, place)
+        return rows.to(declared)
+
+    def _require(self, declared: Iterable[str], stored: Iterable[str], place: str) -> None:
+        present = {column.lower() for column in stored}
+        missing = [column for column in declared if column not in present]
         if missing:
-            raise MissingColumnError(f"source {self.name} at {location.path} lacks: {', '.join(missing)}")
-        return rows
+            raise MissingColumnError(f"source {self.name} at {place} lacks: {', '.join(missing)}")
 
 
 @lru_cache(maxsize=64)
-def _stored_columns(location: Location, modified: int) -> frozenset[str]:
+def _stored_columns(location: Location, modified: int) -> tuple[str, ...]:
     """The column names in the files. ``modified`` is in the cache key so that a new load is read anew."""
-    return frozenset(column.lower() for column in location.spark.read.parquet(location.path).columns)
+    return tuple(location.spark.read.parquet(location.path).columns)

@@ -1,6 +1,7 @@
 """The live table of enriched transactions. Options are those of ``StreamRun``."""
 
 from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,8 @@ def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options
 
     def enriched(arrived: DataFrame) -> DataFrame:
         frames = Frames(spark, source_dir)
-        members = members_in(frozenset(frames[MEMBERS].inputFiles()))
+        # Sources that are not made of files give no sign of change, so they are read for every batch.
+        members = members_in(frozenset(frames[MEMBERS].inputFiles() or [uuid4().hex]))
         new = arrived.distinct()
         if run.table.exists():
             new = new.join(from_least(run.table.read(), arrived, "updated_date_time"), list(_VERSION), "anti")

@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stampbook.models.users import user_daily_registrations
 from stampbook.sinks.files import Location
 from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE, CsvTable, MissingTableError, Table
 from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.sources.reading import MissingColumnError
+from stampbook.streaming.users import stream_daily_registrations
 from tests.support import assert_same, at, frame, rows_of
 
 
@@ -35,6 +37,18 @@ def test_extra_columns_are_ignored_and_missing_ones_named(spark, tmp_path):
             read(spark, str(tmp_path / "short"))
 
 
+def test_sources_can_be_tables_of_the_catalog(spark, small):
+    spark.sql("CREATE DATABASE loaded")
+    events = tables.USER_EVENTS.read(spark, small)
+    events.toDF(*map(str.upper, events.columns)).withColumn("extra", F.lit(1)).write.saveAsTable("loaded.fact_user")
+    for job in (user_daily_registrations, stream_daily_registrations):
+        assert_same(job(spark, "catalog:loaded"), job(spark, small))
+
+    tables.STATUSES.read(spark, small).drop("code").write.saveAsTable("loaded.status_lookup", format="orc")
+    with pytest.raises(MissingColumnError, match="loaded.status_lookup lacks: code"):
+        tables.STATUSES.read(spark, "catalog:loaded")
+
+
 def test_a_failed_write_leaves_the_previous_rows(spark, location):
     table = Table(location)
     with pytest.raises(MissingTableError):
@@ -53,7 +67,9 @@ def test_only_folders_of_the_same_run_are_discarded(spark, location):
     table.replace(spark.range(2))
     table.replace(table.read().union(spark.range(1)))
     table.discard_superseded()
-    assert location.count("data-*") == 2
+    assert len(location.glob("data-*")) == 2
+    (unused,) = table.unused_folders()
+    assert unused.name in earlier.inputFiles()[0]
     assert (earlier.count(), table.read().count()) == (1, 3)
 
 
