@@ -75,7 +75,7 @@ def unify_events(
         "user_id", (F.col("event_date_time") + F.lit(MICROSECOND)).alias("held_from"), *PLAN
     )
     events = [with_plan(union_all([card_changes, purchases]), cards)]
-    for lane in lanes("user_id", user_events, card_changes):
+    for lane in lanes("user_id", user_events, card_changes, paired=True):
         visits, held = lane.keep(app_visits(user_events)), lane.join(lane.keep(registrations), branded, "semi")
         events.append(join_within(visits, held, lane, "event_date_time", "held_from", end=None, how="left"))
         events.append(account_changes(user_events, lane))

@@ -27,7 +27,7 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
     """
     plans = cards.select("loyalty_card_id", "loyalty_plan_company", "loyalty_plan_name", "created")
     parts = []
-    for lane in lanes("loyalty_card_id", vouchers, ownership):
+    for lane in lanes("loyalty_card_id", vouchers, ownership, paired=True):
         attributed = _pair_moments(
             count_copies(lane.gather(vouchers), "voucher_copies"),
             count_copies(lane.gather(ownership), "span_copies"),

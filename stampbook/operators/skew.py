@@ -26,6 +26,7 @@ MOST_HOT_KEYS = 10_000
 """Only so many of the largest keys are hot. Any other holds less than one row in this many."""
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
+_HOT_ROWS_IF_PAIRED = 2_000
 # A key right on the limit is expected this often in the sample, so one of twice the size is all but never missed.
 _SIGHTINGS = 100
 
@@ -68,29 +69,33 @@ class Lane:
         return rows.withColumns({name: value.over(Window.partitionBy(*groups)) for name, value in aggregates.items()})
 
 
-def lanes(key: str, *sources: DataFrame) -> list[Lane]:
+def lanes(key: str, *sources: DataFrame, paired: bool = False) -> list[Lane]:
     """The ordinary lane of the column ``key`` and, if the ``sources`` have any hot values, the hot lane.
 
     This runs a small job that reads the one column, so pass sources as they are read, before any join.
+    If a key's rows are to be ``paired`` with each other, far fewer of them make it hot, even in small sources.
     """
-    hashes = _hot_hashes(key, sources)
+    hot_rows = int(sources[0].sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if paired:
+        hashes = _hot_hashes(key, sources, min(hot_rows, _HOT_ROWS_IF_PAIRED))
+    else:
+        hashes = _hot_hashes(key, [rows for rows in sources if not _fits_one_task(rows)], hot_rows)
     if not hashes:
         return [Lane(key, F.lit(True), is_hot=False)]
     is_listed = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
     return [Lane(key, ~is_listed, is_hot=False), Lane(key, is_listed, is_hot=True)]
 
 
-def _hot_hashes(key: str, sources: Sequence[DataFrame]) -> list[int]:
+def _hot_hashes(key: str, sources: Sequence[DataFrame], hot_rows: int) -> list[int]:
     """The hot values as hashes, which are eight bytes for null and for long text alike.
 
     Sizes are estimated from a sample. That only picks each key's lane; the job itself sees every row.
     """
-    large = [rows.select(F.xxhash64(key).alias("hash")) for rows in sources if not _fits_one_task(rows)]
-    if not large:
+    if not sources:
         return []
-    hot_rows = int(large[0].sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    hashes = union_all(rows.select(F.xxhash64(key).alias("hash")) for rows in sources)
     sightings = min(_SIGHTINGS, hot_rows)
-    seen = union_all(large).sample(sightings / hot_rows, seed=0).groupBy("hash").count()
+    seen = hashes.sample(sightings / hot_rows, seed=0).groupBy("hash").count()
     hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return sorted(row.hash for row in hottest)
 
