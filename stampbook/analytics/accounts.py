@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from stampbook.analytics.spend import staff_and_testers
 from stampbook.operators.graph import connected_components, nearest_origins
 from stampbook.operators.rows import union_all
+from stampbook.sinks.work import materialize
 from stampbook.sources import tables
 
 
 def group_households(user_events: DataFrame, ownership: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every user's household, named by its least user; a user without links is a household of one."""
     links = _links(external_user_ref=user_events, loyalty_card_id=ownership, payment_account_id=transactions)
-    users = union_all(rows.select("user_id") for rows in (user_events, ownership, transactions)).dropna().distinct()
-    return users.join(connected_components(links), F.col("user_id") == F.col("node"), "left").select(
-        "user_id",
-        F.coalesce("component", "user_id").alias("household_id"),
+    users = links.select("node").distinct()
+    return users.join(connected_components(links.dropna()), "node", "left").select(
+        F.col("node").alias("user_id"),
+        F.coalesce("component", "node").alias("household_id"),
         F.coalesce("size", F.lit(1)).alias("household_size"),
     )
 
@@ -23,19 +24,18 @@ def group_households(user_events: DataFrame, ownership: DataFrame, transactions:
 def trace_internal_ties(users: DataFrame, ownership: DataFrame, transactions: DataFrame) -> DataFrame:
     """The users that staff and testers reach through shared cards and payment accounts, and how closely."""
     links = _links(loyalty_card_id=ownership, payment_account_id=transactions)
-    reached = nearest_origins(links, staff_and_testers(users).toDF("node"))
+    reached = nearest_origins(links.dropna(), staff_and_testers(users).toDF("node"))
     return reached.toDF("user_id", "hops", "nearest_internal_user")
 
 
 def _links(**rows_by_column: DataFrame) -> DataFrame:
-    """Distinct memberships of users in the non-empty values of each column; columns never match each other."""
-    return union_all(
-        rows.select(
-            F.col("user_id").alias("node"),
-            F.concat(F.lit(f"{kind}:"), F.nullif(F.col(column).cast("string"), F.lit(""))).alias("link"),
-        ).dropna()
-        for kind, (column, rows) in enumerate(rows_by_column.items())
-    ).distinct()
+    """Each user's distinct values of each column, stored once. Columns never match each other; empty text is null."""
+    parts = []
+    for kind, (column, rows) in enumerate(rows_by_column.items()):
+        link = F.concat(F.lit(f"{kind}:"), F.nullif(F.col(column).cast("string"), F.lit("")))
+        pairs = rows.select("user_id", column).dropna(subset="user_id").distinct()
+        parts.append(pairs.select(F.col("user_id").alias("node"), link.alias("link")))
+    return materialize(union_all(parts))
 
 
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

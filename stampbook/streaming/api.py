@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.functions.time import MINUTE
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
 _KEY = ["window_start", "channel"]
+_WINDOW_MINUTES, _SLIDE_MINUTES = 60, 15
 
 
 def stream_api_latency_windows(
@@ -28,10 +30,10 @@ def stream_api_latency_windows(
 
 
 def _tally_windows(calls: DataFrame, slow_call_ms: int) -> DataFrame:
-    """Figures that can be added up over batches, which a mean cannot."""
+    """Each quarter hour's figures, once for every window that holds it. Unlike a mean, they can be added up."""
+    starts = [F.col("window.start") - F.lit(minutes * MINUTE) for minutes in range(0, _WINDOW_MINUTES, _SLIDE_MINUTES)]
     return (
-        calls.withColumn("window", F.window("date_time", "1 hour", "15 minutes"))
-        .groupBy(F.col("window.start").alias("window_start"), "channel")
+        calls.groupBy(F.window("date_time", f"{_SLIDE_MINUTES} minutes"), "channel")
         .agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("response_time") > slow_call_ms).alias("slow_calls"),
@@ -39,4 +41,6 @@ def _tally_windows(calls: DataFrame, slow_call_ms: int) -> DataFrame:
             F.sum("response_time").alias("total_response_time"),
             F.max("response_time").alias("max_response_time"),
         )
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .drop("window")
     )

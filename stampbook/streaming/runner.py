@@ -56,7 +56,7 @@ class StreamRun:
         return EventLog(Table(self.table.location / "_events"), identity, time)
 
     def with_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows, one per key, together with the table's rows of the same keys."""
+        """The rows, of which a key has few, together with the table's rows of the same keys."""
         if not self.table.exists():
             return rows
         return rows.unionByName(lookup(self.table.read(), rows.select(*key), key, "semi"))
