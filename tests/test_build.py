@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stampbook import jobs
 from stampbook.cli import main
 from stampbook.models import staging
 from stampbook.models.users import USER_DAILY_REGISTRATIONS, user_daily_registrations
@@ -40,6 +41,14 @@ def test_every_mart_has_a_table_of_its_own():
     assert len(select_marts("tenant")) == 6
 
 
+def test_every_job_and_mart_is_documented():
+    docs = Path(__file__).parents[1] / "docs"
+    job_list, mart_guide = ((docs / name).read_text(encoding="utf-8") for name in ("jobs.md", "marts.md"))
+    marts = [mart.name for mart in MARTS]
+    assert [name for name in (*jobs.REPORTS, *jobs.UPKEEP, *jobs.STREAMS, *marts) if f"`{name}`" not in job_list] == []
+    assert [name for name in marts if f"`{name}`" not in mart_guide] == []
+
+
 def test_a_failed_mart_keeps_its_table_and_its_readers_are_skipped(small, warehouse):
     project = SmallProject()
     build_marts(project.marts, small, warehouse)

@@ -83,7 +83,7 @@ def test_ordinary_keys_are_shuffled_once_however_many_steps_follow(hot_events, c
 
 
 @pytest.mark.parametrize("model", MARTS + VIEWS, ids=lambda model: model.name)
-def test_no_model_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, small, capsys, model):
+def test_no_model_broadcasts_a_table_pairs_all_rows_or_leaves_the_jvm(spark, small, capsys, model):
     with options(spark, AS_IF_LARGE):
         plan = plan_of(Frames(spark, small)[model], capsys)
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
