@@ -48,13 +48,13 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a small new file that readers see whole or not at all."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
@@ -68,6 +68,12 @@ class Location:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,8 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,16 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return Location(spark, shared).new_folder(purpose)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
+    """A work folder that is removed when the block ends. Whatever must outlive it has to be stored elsewhere."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read from Parquet, inside ``folder`` or a new work folder.
 
