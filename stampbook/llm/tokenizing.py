@@ -25,9 +25,10 @@ MAX_FILE_BYTES = 64 << 20
 
 _REMEMBERED_CHUNKS = 690_000
 _LONGEST_REMEMBERED = 40
-# The split pattern of CLIP tokenizers, and the first UTF-8 bytes of white space beyond ASCII.
+# The split pattern of CLIP tokenizers.
 _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The first UTF-8 bytes of special tokens and of white space beyond ASCII, which change how blanks before them group.
+_UNSAFE_LEADS = (ord("<"), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def tokenizer_path(name: str) -> str:
@@ -113,7 +114,7 @@ def _cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before the last character of a run of white space, and between an ASCII letter and a comma or full stop."""
     data, bounds = flat_bytes(texts)
     opens_word = data > ord(" ")
-    for lead in _WIDE_BLANK_LEADS:
+    for lead in _UNSAFE_LEADS:
         opens_word &= data != lead
     opens_word[bounds[bounds < len(data)]] = False
     is_cut = np.zeros(len(data) + 1, bool)
@@ -135,7 +136,7 @@ def _respects_cuts(tokenizer: Tokenizer) -> bool:
     elif not (splitters and splitters[0].get("use_regex")):
         return False
     added = tokenizer.get_added_tokens_decoder().values()
-    contents = pa.array([f"{token.content}x" for token in added], pa.string())
+    contents = pa.array([f"x {token.content}x" for token in added], pa.string())
     return (
         all(step in harmless for step in normalizers)
         and all(step == clip_split or step["type"] == "ByteLevel" for step in splitters)
