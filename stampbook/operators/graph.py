@@ -6,7 +6,7 @@ of a loop is written to the shared work folder, so a lost executor costs at most
 """
 
 from functools import partial
-from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,35 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         scratch.remove()
 
 
+def component_labels(edges: DataFrame, scratch: Location, task_rows: int = TASK_ROWS) -> DataFrame:
+    """For every ``node`` of the ``edges`` between ``a`` and ``b``: its ``component``, named by the least node.
+
+    In each pass, tasks collapse whatever edges they hold, and every node joins the lowest-ranking root that
+    any task found for it. Fresh random ranks shrink the graph by a constant factor per pass whatever its
+    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The result lies in ``scratch``.
+    """
+    passes = []
+    while remaining := edges.count():
+        collapse = partial(kernels.collapse_edges, seed=len(passes), max_edges=2 * task_rows)
+        dealt = edges.repartition(ceil(remaining / task_rows))
+        stars = materialize(dealt.mapInPandas(collapse, "node long, root long, rank long"), scratch)
+        labels = stars.groupBy("node").agg(F.min_by("root", "rank").alias("label"), F.count("*").alias("roots"))
+        labels = materialize(labels, scratch)
+        passes.append(labels.drop("roots"))
+        # Only a node that several tasks saw can tie two stars together.
+        bridges = labels.where(F.col("roots") > 1).select("node", F.col("label").alias("a"))
+        if bridges.isEmpty():
+            break
+        ends = lookup(stars.join(bridges, "node"), passes[-1].toDF("root", "b"), "root")
+        edges = materialize(ends.where(F.col("a") != F.col("b")).select("a", "b").distinct(), scratch)
+    labels = passes.pop() if passes else edges.toDF("node", "label")
+    for earlier in reversed(passes):
+        merged = lookup(earlier, labels.toDF("label", "later"), "label")
+        labels = materialize(merged.select("node", F.coalesce("later", "label").alias("label")), scratch)
+    named = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return materialize(lookup(labels, named, "label").drop("label"), scratch)
+
+
 def nearest_origins(memberships: DataFrame, origins: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """For every ``node`` that the ``origins`` reach: the fewest ``hops``, and the least ``origin`` that near.
 
@@ -69,28 +98,8 @@ def _shared(memberships: DataFrame) -> DataFrame:
 
 
 def _label_components(shared: DataFrame, scratch: Location) -> DataFrame:
-    """Give all nodes of a component the same ``label``, by randomised contraction.
-
-    In each pass, tasks collapse whatever edges they hold, and every node joins the lowest-ranking root that
-    any task found for it. Fresh random ranks shrink the graph by a constant factor per pass whatever its
-    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
     edges = shared.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    passes = []
-    for seed in count():
-        collapse = partial(kernels.collapse_edges, seed=seed, max_edges=TASK_ROWS)
-        stars = materialize(edges.hint("rebalance").mapInPandas(collapse, "node long, root long, rank long"), scratch)
-        labels = stars.groupBy("node").agg(F.min_by("root", "rank").alias("label"))
-        passes.append(labels)
-        ends = lookup(stars.join(labels.toDF("node", "a"), "node"), labels.toDF("root", "b"), "root")
-        edges = materialize(ends.where(F.col("a") != F.col("b")).select("a", "b").distinct(), scratch)
-        if edges.isEmpty():
-            break
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        merged = lookup(earlier, labels.toDF("label", "later"), "label")
-        labels = materialize(merged.select("node", F.coalesce("later", "label").alias("label")), scratch)
-    return labels
+    return component_labels(materialize(edges, scratch), scratch).toDF("node", "label")
 
 
 def _parts_at_frontier(memberships: DataFrame, frontier: DataFrame, scratch: Location) -> DataFrame:
