@@ -75,6 +75,12 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.strin
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype("i4")), pa.py_buffer(data)])
 
 
+def take_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Copies of pieces of ``data``, which may overlap."""
+    whole = data.tobytes()
+    return pa.array([whole[start:end] for start, end in np.column_stack([starts, starts + sizes]).tolist()], pa.binary())
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one little-endian integer, with zeros after the end."""
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

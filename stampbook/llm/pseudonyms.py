@@ -17,7 +17,7 @@ from string import ascii_uppercase, digits, hexdigits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm.feistel import Feistel
@@ -54,12 +54,14 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] | None = No
     name. A null text stays null and, like an empty one, has no findings. Rows are independent, so repeated rows and
     nulls elsewhere pass through. Where matches overlap, the one that starts first wins, then the earlier format.
     """
-    if unknown := set(kinds or ()) - set(FORMATS):
-        raise ValueError(f"unknown kinds: {', '.join(sorted(unknown))}")
-    kernel = partial(_rewrite_texts, Feistel(key), [kind for kind in FORMATS if kinds is None or kind in kinds])
-    rewritten = map_column(kernel, "text", "text string, findings array<struct<kind: string, start: int, end: int>>")
+    rewritten = docs.withColumn("findings", _rewritten(F.col("text"), key, kinds))
     text = F.when(F.col("text").isNotNull(), F.col("findings.text"))
-    return docs.withColumn("findings", rewritten).withColumns({"text": text, "findings": F.col("findings.findings")})
+    return rewritten.withColumns({"text": text, "findings": F.col("findings.findings")})
+
+
+def pseudonymous_text(text: Column, key: bytes, kinds: Collection[str] | None = None) -> Column:
+    """Any column of text as ``pseudonymize`` rewrites it."""
+    return F.when(text.isNotNull(), _rewritten(text, key, kinds).text)
 
 
 def reidentify(docs: DataFrame, key: bytes) -> DataFrame:
@@ -72,6 +74,13 @@ def reidentify(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.withColumn("text", map_column(restore, F.struct("text", "findings"), "string"))
 
 
+def _rewritten(text: Column, key: bytes, kinds: Collection[str] | None) -> Column:
+    if unknown := set(kinds or ()) - set(FORMATS):
+        raise ValueError(f"unknown kinds: {', '.join(sorted(unknown))}")
+    kernel = partial(_rewrite_texts, Feistel(key), [kind for kind in FORMATS if kinds is None or kind in kinds])
+    return map_column(kernel, text, "text string, findings array<struct<kind: string, start: int, end: int>>")
+
+
 def _rewrite_texts(cipher: Feistel, kinds: Sequence[str], texts: pa.Array) -> pa.Array:
     split = pc.split_pattern(texts, "\n")
     lines, row = split.flatten(), pc.list_parent_indices(split).to_numpy()

@@ -1,15 +1,35 @@
 """Each operator applied, with its usual parameters, to a whole table of a corpus folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.llm import quality
 from stampbook.llm.bpe import encode_and_decode
-from stampbook.llm.corpus import BPE_TOKENIZER, END_OF_DOCUMENT, pseudonym_key, read_table
+from stampbook.llm.capture_index import build_index, find_captures
+from stampbook.llm.corpus import BPE_TOKENIZER, END_OF_DOCUMENT, PIECE_VOCABULARY, in_fold, pseudonym_key, read_table
+from stampbook.llm.decontamination import find_benchmark_items
+from stampbook.llm.language_model import fit_language_model, score_documents
+from stampbook.llm.near_duplicates import Similarity, find_near_duplicates
 from stampbook.llm.pseudonyms import pseudonymize
+from stampbook.llm.repeats import remove_repeats
 from stampbook.llm.token_store import read_tokens, with_packed_ids, write_tokens
 from stampbook.llm.tokenizing import tokenizer_path
-from stampbook.sinks.work import work_folder
+from stampbook.llm.toxicity import fit_toxicity, score_toxicity
+from stampbook.llm.warc import read_records, write_archives
+from stampbook.sinks.work import scratch_folder, work_folder
+
+
+def warc_capture_index(spark: SparkSession, corpus_dir: str, path: str | None = None) -> DataFrame:
+    """Archive and index all pages at ``path``, or in a new work folder, then look up every URL and read its records."""
+    path = path or work_folder(spark, "archive").path
+    pages = read_table(spark, corpus_dir, "pages")
+    build_index(write_archives(pages, path, captured_at=datetime.now(UTC)), path)
+    size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
+    return read_records(find_captures(pages.select("url"), path), path).select(
+        "page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", "url"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -20,6 +40,48 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on five-word shingles, and whether it is its first."""
+    return find_near_duplicates(read_table(spark, corpus_dir, "documents"), Similarity(threshold=0.85))
+
+
+def lattice_likelihood(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of the corpus."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(2, of=7)
+    with scratch_folder(spark, "word-counts") as scratch:
+        model = fit_language_model(docs.where(~held_out), tokenizer_path(PIECE_VOCABULARY), folder=scratch)
+        scores = score_documents(docs, model)
+    return scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")}).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def toxic_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its toxic passages, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, of=5)
+    model = fit_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )
+
+
+def benchmark_containment(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, the greatest share of any that it contains, and which."""
+    found = find_benchmark_items(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+    best = F.coalesce(F.array_max(F.transform("matches", lambda match: match.shared / match.size)), F.lit(0.0))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), best.alias("containment"), "matches")
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without any copy, not even the first, of a repeated string of 200 bytes."""
+    docs = read_table(spark, corpus_dir, "documents")
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return remove_repeats(docs, min_bytes=200, keep_first=False, whole_characters=False).select(
+        "doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256")
+    )
+
+
 def orc_token_store(spark: SparkSession, corpus_dir: str, path: str | None = None) -> DataFrame:
     """Store all documents' ids at ``path``, or in a new work folder, and read back each one's place and checksum."""
     path = path or work_folder(spark, "tokens").path

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from stampbook.sinks.work import work_folder
+from stampbook.llm.arrays import run_starts
+from stampbook.sinks.files import Location
+from stampbook.sinks.work import materialize, work_folder
 
 SLICE_BYTES = 1 << 20
 """About how much text a kernel sees at once. A longer text makes a slice of its own; none is ever cut."""
 
+_ROW_BYTES = 256
+_SUMMED_BYTES = 24 << 20
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = Path(__file__).parents[1]
 
 
@@ -35,12 +40,12 @@ def map_column(kernel: Callable[[pa.Array], pa.Array], column: Column | str, res
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             if pa.types.is_struct(batch.type):
-                sizes = pc.binary_length(batch.field("text"))
+                parts = (batch[rows] for rows in text_slices(batch.field("text")))
             elif pa.types.is_list(batch.type):
-                sizes = pc.list_value_length(batch := batch.fill_null([]))
+                parts = (batch[rows].fill_null([]) for rows in slices(batch.value_lengths(), SLICE_BYTES))
             else:
-                sizes = pc.binary_length(batch := batch.fill_null(""))
-            yield from (kernel(batch[rows]).cast(arrow_type) for rows in slices(sizes, SLICE_BYTES))
+                parts = (batch[rows].fill_null("") for rows in text_slices(batch))
+            yield from (kernel(part).cast(arrow_type) for part in parts)
 
     return F.arrow_udf(apply, result)(column)
 
@@ -67,10 +72,60 @@ def slices(sizes: pa.Array | np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each holds about ``limit`` bytes of a text or binary ``column``."""
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Ranges of rows with about ``SLICE_BYTES`` of text, and not too many rows however short these are."""
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES)
+
+
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into slices by their column ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of rows sorted by integer ``keys`` that cut through no group, each with the bounds of its groups."""
+
+    def starts(rows: pa.RecordBatch) -> np.ndarray:
+        return run_starts(*(rows[key].to_numpy() for key in keys))
+
+    unfinished = []
+    for batch in sliced(batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        bounds = starts(rows)
+        if len(bounds) > 1:
+            yield rows[: bounds[-1]], bounds
+        unfinished = [rows[bounds[-1] :]]
+    yield from ((rows, np.array([0, len(rows)])) for rows in unfinished)
+
+
+def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pre-aggregate: add up the other columns of rows that agree in the first, a bounded number of rows at a time."""
+
+    def add_up(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        key, *values = held[0].schema.names
+        grouped = pa.Table.from_batches(held).group_by(key, use_threads=False)
+        totals = grouped.aggregate([(name, "sum") for name in values])
+        return totals.rename_columns({f"{name}_sum": name for name in values}).select([key, *values]).to_batches()
+
+    held = []
     for batch in batches:
-        yield from (batch[rows] for rows in slices(pc.binary_length(batch[column]), limit))
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _SUMMED_BYTES:
+            yield from add_up(held)
+            held = []
+    if held:
+        yield from add_up(held)
+
+
+def store(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` into the shared folder and free the shuffle files of that step, which nothing reads again."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLE_FILES)
+    conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return materialize(rows, folder)
+    finally:
+        conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:

@@ -71,7 +71,7 @@ def write_tokens(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches):
             ids = library_encoder(definition.value)(batch["text"].fill_null(""))
             sizes = ids.value_lengths().to_numpy() + 1
             bounds = bounds_of(sizes)
