@@ -29,7 +29,7 @@ _MANIFEST = "shard int, documents long, tokens long, first_token long"
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """How the files are laid out. A stripe is the unit of parallel reading, a row group that of skipping."""
+    """A stripe is the unit of parallel reading, and a group of at least 1,000 rows the unit of skipping."""
 
     stripe_bytes: int = 16 << 20
     rows_per_group: int = 1000

@@ -11,7 +11,7 @@ lexicon learned without it.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from math import log
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -90,15 +90,18 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def p_value(self, segment: Column, n_tokens: Column) -> Column:
-        """The chance that clean text of this length has a segment as good."""
-        surprise = self.decay * segment.log_odds - F.log(self.density * n_tokens)
-        return -F.expm1(-F.exp(-F.least(surprise, F.lit(700))))
+    def rated_segments(self, scan: Column) -> Column:
+        """A document's segments, each with its ``p_value``: the chance that clean text as long has one as good."""
+
+        def rate(segment: Column, n_tokens: Column) -> Column:
+            surprise = self.decay * segment.log_odds - F.log(self.density * n_tokens)
+            return segment.withField("p_value", -F.expm1(-F.exp(-F.least(surprise, F.lit(700)))))
+
+        return F.zip_with(scan.segments, F.array_repeat(scan.n_tokens, F.size(scan.segments)), rate)
 
     def evidence(self, scan: Column) -> Column:
         """What all segments of a document say together, on the scale of the logistic curve; 0 if it has none."""
-        total = F.aggregate(scan.segments, F.lit(0.0), lambda sum_, one: sum_ - F.log(self.p_value(one, scan.n_tokens)))
-        return F.log1p(total)
+        return F.log1p(F.aggregate(self.rated_segments(scan), F.lit(0.0), lambda total, one: total - F.log(one.p_value)))
 
     def probability(self, scan: Column) -> Column:
         """The chance that a scanned document is toxic."""
@@ -136,8 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, level: float = 0.05) -
     Only ``text`` affects the score.
     """
     scan = F.col("scan")
-    rated = F.transform(scan.segments, lambda one: one.withField("p_value", model.p_value(one, scan.n_tokens)))
-    passages = F.filter(rated, lambda passage: passage.p_value <= level)
+    passages = F.filter(model.rated_segments(scan), lambda passage: passage.p_value <= level)
     scanned = docs.select("doc_id", map_column(model.lexicon.scan, "text", _SCAN).alias("scan"))
     return scanned.select("doc_id", model.probability(scan).alias("score"), passages.alias("passages"))
 
@@ -230,11 +232,16 @@ def _lexicon(terms: Mapping) -> Lexicon:
 
 
 def _fit_extreme_values(lexicon: Lexicon, clean: DataFrame) -> ToxicityModel:
-    """Maximum likelihood for the segments of clean text, with one imagined segment in case there are none."""
-    score = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment.log_odds)
-    sums = clean.select(F.sum(F.size("segments")), F.sum(score), F.sum("n_tokens")).first()
-    segments, scores, tokens = (1 + (value or 0) for value in sums)
-    return ToxicityModel(lexicon, decay=round(segments / scores, 9), density=segments / tokens)
+    """The law holds in the tail, so it is fitted to how far the better segments of clean text exceed the mean.
+
+    One imagined segment stands in where there are none. Exact log-odds would decay at the rate 1, and none is faster.
+    """
+    scores = clean.select(F.explode("segments.log_odds").alias("score"))
+    floor = round(min(scores.select(F.avg("score")).first()[0] or 0, 100), 6)
+    peaks, excess = scores.where(F.col("score") > floor).select(F.count("*"), F.sum(F.col("score") - floor)).first()
+    (tokens,) = clean.select(F.sum("n_tokens")).first()
+    decay = round(min((peaks + 1) / ((excess or 0) + 1), 1), 6)
+    return ToxicityModel(lexicon, decay, density=(peaks + 1) / ((tokens or 0) + 1) * exp(decay * floor))
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
