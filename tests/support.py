@@ -1,6 +1,7 @@
 """Building source folders and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -87,6 +88,36 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=lambda row: [(value is None, value) for value in row])
 
 
+def scans_since(spark: SparkSession, executions: int) -> list[tuple[str, int]]:
+    """The description and number of rows of every file scan that ran after so many of the session's ``executions``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    status, scans = spark._jsparkSession.sharedState().statusStore(), []
+    for execution in range(executions, executions_so_far(spark)):
+        if status.execution(execution).isEmpty():
+            continue
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", status.executionMetrics(execution).mkString("\n")))
+        nodes = status.planGraph(execution).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name().startswith(("Scan parquet", "Scan orc")):
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                scans.append((metric, node.desc(), int(values.get(metric, "0").replace(",", ""))))
+    return [(description, rows) for _, description, rows in set(scans)]
+
+
+def executions_so_far(spark: SparkSession) -> int:
+    """The number that the session's next query will get."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    status = spark._jsparkSession.sharedState().statusStore()
+    return status.executionsList().last().executionId() + 1 if status.executionsCount() else 0
+
+
+def rows_scanned(result: DataFrame, folder: str) -> int:
+    """How many rows computing ``result`` reads from the files whose path has ``folder`` in it."""
+    before = executions_so_far(result.sparkSession)
+    result.write.format("noop").mode("append").save()
+    return sum(rows for description, rows in scans_since(result.sparkSession, before) if f"/{folder}" in description)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The two have the same column names, types and rows, in any order; floats need only be close."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
