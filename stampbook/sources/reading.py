@@ -8,11 +8,13 @@ tables may be in any format that Spark has a connector for.
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stampbook.sinks.files import Location
+from stampbook.sources.footers import files_lacking
 
 _CATALOG = "catalog:"
 
@@ -25,7 +27,7 @@ class MissingColumnError(ValueError):
 class Source:
     """A table that another system loads.
 
-    Extra columns are ignored. A missing one is an error, because Spark would silently read it as null.
+    Extra columns are ignored. One that any file lacks is an error, because Spark would silently read it as null.
     """
 
     name: str
@@ -37,11 +39,15 @@ class Source:
             return self._as_declared(spark.read.table(table), table)
         location = self._locate(spark, source_dir)
         rows = spark.read.schema(self.schema).parquet(location.path)
-        self._require(rows.columns, _stored_columns(location, location.modified()), location.path)
+        sound = _sound_files(self, location.uri, None if location.is_folder() else location.modified())
+        new = sorted(set(rows.inputFiles()) - sound)
+        if lacking := files_lacking(spark, new, rows.columns):
+            raise MissingColumnError("\n".join(self._complaint(file, missing) for file, missing in lacking.items()))
+        sound.update(new)
         return rows
 
     def read_stream(self, spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The source's rows as a stream that follows new loads."""
+        """The source's rows as a stream that follows new loads. Call ``read`` before each batch to check new files."""
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -50,9 +56,7 @@ class Source:
         location = self._locate(spark, source_dir)
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = location.path if location.is_folder() else f"{source_dir}/{{{self.name}.parquet}}"
-        rows = reader.schema(self.schema).parquet(path)
-        self._require(rows.columns, _stored_columns(location, location.modified()), location.path)
-        return rows
+        return reader.schema(self.read(spark, source_dir).schema).parquet(path)
 
     def _in_catalog(self, source_dir: str) -> str | None:
         place = str(source_dir)
@@ -63,17 +67,21 @@ class Source:
 
     def _as_declared(self, rows: DataFrame, place: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
-        self._require(declared.names, rows.columns, place)
+        present = {column.lower() for column in rows.columns}
+        if missing := [column for column in declared.names if column not in present]:
+            raise MissingColumnError(self._complaint(place, missing))
         return rows.to(declared)
 
-    def _require(self, declared: Iterable[str], stored: Iterable[str], place: str) -> None:
-        present = {column.lower() for column in stored}
-        missing = [column for column in declared if column not in present]
-        if missing:
-            raise MissingColumnError(f"source {self.name} at {place} lacks: {', '.join(missing)}")
+    def _complaint(self, place: str, missing: Iterable[str]) -> str:
+        return f"source {self.name} at {place} lacks: {', '.join(missing)}"
+
+
+def lasting_place(spark: SparkSession, source_dir: str) -> str:
+    """The place of the sources in a form that means the same to any later session."""
+    return str(source_dir) if str(source_dir).startswith(_CATALOG) else unquote(Location(spark, str(source_dir)).uri)
 
 
 @lru_cache(maxsize=64)
-def _stored_columns(location: Location, modified: int) -> tuple[str, ...]:
-    """The column names in the files. ``modified`` is in the cache key so that a new load is read anew."""
-    return tuple(location.spark.read.parquet(location.path).columns)
+def _sound_files(source: Source, uri: str, modified: int | None) -> set[str]:
+    """The files already found complete. Loads in a folder never change, but a source of one file may be ``modified``."""
+    return set()
