@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stampbook.analytics.spend import staff_and_testers
 from stampbook.operators.graph import connected_components, nearest_origins
 from stampbook.operators.rows import union_all
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 
@@ -38,12 +38,14 @@ def _links(**rows_by_column: DataFrame) -> DataFrame:
     return materialize(union_all(parts))
 
 
+@leaves_only_its_result
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group accounts into households through chains of shared people, cards and payment accounts."""
     sources = (tables.USER_EVENTS, tables.OWNERSHIP, tables.TRANSACTIONS)
     return group_households(*(source.read(spark, source_dir) for source in sources))
 
 
+@leaves_only_its_result
 def internal_account_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trace which accounts are tied to staff or testers, for billing review."""
     sources = (tables.USERS, tables.OWNERSHIP, tables.TRANSACTIONS)

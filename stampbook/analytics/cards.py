@@ -15,7 +15,7 @@ from stampbook.operators.rows import union_all
 from stampbook.operators.skew import lanes
 from stampbook.plans.model import Frames
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 
@@ -96,6 +96,7 @@ def estimate_recovery(status_changes: DataFrame, statuses: DataFrame) -> DataFra
     )
 
 
+@leaves_only_its_result
 def error_resolution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise the card errors per plan and cause."""
     return summarise_errors(materialize(Frames(spark, source_dir)[CARD_ERRORS].drop("status_description")))

@@ -1,11 +1,11 @@
 """Estimates for dashboards. Each task shuffles a few summaries of fixed size instead of its rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import month_of
 from stampbook.sinks.warehouse import Warehouse
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 # Sketch sizes, as powers of two. The standard errors are about 0.8% and 0.6% of a count.
@@ -78,24 +78,13 @@ def estimate_overlap(transactions: DataFrame) -> DataFrame:
         .groupBy("provider_slug")
         .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
-    # The report's rows are listed from the merchants' names alone; only then does each get its two sketches.
-    merchants = audiences.select("provider_slug", F.row_number().over(Window.orderBy("provider_slug")).alias("place"))
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    pairs = (
-        merchants.where(F.col("place") > 1)
-        .select(F.col("provider_slug").alias("merchant_b"), earlier_places.alias("place"))
-        .join(merchants.toDF("merchant_a", "place"), "place")
-        .repartition(transactions.sparkSession.sparkContext.defaultParallelism)
-    )
-    return (
-        pairs.join(audiences.toDF("merchant_a", "a"), "merchant_a")
-        .join(audiences.toDF("merchant_b", "b"), "merchant_b")
-        .select(
-            "merchant_a",
-            "merchant_b",
-            F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared_users"),
-            F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS)).alias("combined_users"),
-        )
+    # The report asks for every pair, and there is one row per merchant on either side.
+    pairs = audiences.toDF("merchant_a", "a").join(audiences.toDF("merchant_b", "b"), F.expr("merchant_a < merchant_b"))
+    return pairs.select(
+        "merchant_a",
+        "merchant_b",
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared_users"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS)).alias("combined_users"),
     )
 
 
@@ -121,6 +110,7 @@ def approx_heavy_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_heavy_cards(tables.TRANSACTIONS.read(spark, source_dir))
 
 
+@leaves_only_its_result
 def approx_merchant_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the shared and combined audience of every pair of merchants."""
     return estimate_overlap(tables.TRANSACTIONS.read(spark, source_dir))

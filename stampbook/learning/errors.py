@@ -11,7 +11,7 @@ from stampbook.models.errors import with_status
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.skew import lanes
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 RESOLUTION_PERIOD = timedelta(weeks=1)
@@ -67,6 +67,7 @@ def _described_errors(status_changes: DataFrame, statuses: DataFrame) -> DataFra
     return errors.withColumn("resolved", F.col("successes_next_week") > 0)
 
 
+@leaves_only_its_result
 def error_resolution_model(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6
 ) -> DataFrame:

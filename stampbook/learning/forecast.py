@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stampbook.operators.rows import latest_versions
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 # The weight of a week relative to the next: fast for a merchant's level, slow for growth and weekday patterns.
@@ -75,6 +75,7 @@ def _lag(decay: float) -> float:
     return decay / (1 - decay) + 0.5
 
 
+@leaves_only_its_result
 def merchant_volume_forecast(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 1, days: int = 28
 ) -> DataFrame:

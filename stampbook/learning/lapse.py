@@ -9,7 +9,7 @@ from stampbook.learning.classifier import learn_probability
 from stampbook.operators.rows import union_all
 from stampbook.operators.skew import lanes
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 RECENT_DAYS = 90
@@ -79,6 +79,7 @@ def _features() -> list[Column]:
     ]
 
 
+@leaves_only_its_result
 def lapse_risk_model(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 1
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from stampbook.analytics.plans import member_wallets, shared_members
 from stampbook.functions.time import instant
 from stampbook.operators.joins import lookup
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 # How many imaginary members, who pick plans by popularity alone, are added to every plan.
@@ -66,6 +66,7 @@ def _score_candidates(wallets: DataFrame, places: int) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def plan_recommendations(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6, places: int = 3
 ) -> DataFrame:

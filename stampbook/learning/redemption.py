@@ -11,7 +11,7 @@ from stampbook.models.members import with_plan
 from stampbook.operators.periods import with_period_sums
 from stampbook.operators.skew import lanes
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 REDEMPTION_PERIOD = timedelta(days=30)
@@ -74,6 +74,7 @@ def _described_issues(vouchers: DataFrame, transactions: DataFrame) -> DataFrame
     )
 
 
+@leaves_only_its_result
 def voucher_redemption_model(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, held_out_months: int = 6
 ) -> DataFrame:

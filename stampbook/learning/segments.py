@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stampbook.operators.rows import latest_versions
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 _TRAITS = ("recency_days", "transactions", "merchants")
@@ -43,6 +43,7 @@ def segment_members(purchases: DataFrame, today: date, segments: int) -> DataFra
     return model.fit(distinct_points).transform(members.withColumn("features", point)).drop("features")
 
 
+@leaves_only_its_result
 def member_segments(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, segments: int = 5
 ) -> DataFrame:

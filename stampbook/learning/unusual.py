@@ -11,7 +11,7 @@ from stampbook.models.members import with_plan
 from stampbook.operators.joins import lookup
 from stampbook.operators.rows import latest_versions, union_all
 from stampbook.operators.skew import Lane, lanes
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 # How many purchases' worth of trust the layer above gets.
@@ -111,6 +111,7 @@ def _time_chance(prior: Column) -> Column:
     return F.coalesce((others_then + _PRIOR_PURCHASES * prior) / (F.col("purchases") - 1 + _PRIOR_PURCHASES), prior)
 
 
+@leaves_only_its_result
 def unusual_transaction_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each purchase by how far it departs from its card's and store's habits, for abuse review."""
     purchases = latest_versions(tables.TRANSACTIONS.read(spark, source_dir))

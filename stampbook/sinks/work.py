@@ -1,13 +1,17 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.sinks.files import Location, OwnFolder
 
+_job_folder: ContextVar[Location | None] = ContextVar("job_folder", default=None)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder under the shared folder that ``spark.checkpoint.dir`` names.
@@ -34,12 +38,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as read from Parquet, inside ``folder`` or a new work folder.
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever ``materialize`` stored in it without being given a folder."""
+    with scratch_folder(spark, "job") as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result and remove its intermediates, which may hold more about people than the result."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **keywords) -> DataFrame:
+        target = _job_folder.get() or work_folder(spark, job.__name__)
+        with temporary_intermediates(spark):
+            return materialize(job(spark, *arguments, **keywords), target)
+
+    return run
+
+
+def materialize(rows: DataFrame, folder: Location | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and return them as read from Parquet: in ``folder``, the running job's, or a new one.
 
-    This cuts the lineage, and gives the optimiser the true size when it chooses later joins.
+    This cuts the lineage, and gives the optimiser the true size when it chooses later joins. A filter on the columns
+    ``partition_by`` then reads only the files that pass it.
     """
-    spark = rows.sparkSession
+    spark, folder = rows.sparkSession, folder or _job_folder.get()
     target = folder.new_folder("rows") if folder else work_folder(spark, "rows")
-    rows.write.parquet(target.path)
+    rows.write.partitionBy(*partition_by).parquet(target.path)
     return spark.read.schema(rows.schema).parquet(target.path)

@@ -10,15 +10,17 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stampbook.learning.errors import error_resolution_model
 from stampbook.learning.forecast import merchant_volume_forecast
 from stampbook.learning.lapse import lapse_risk_model
 from stampbook.learning.recommendations import plan_recommendations
-from stampbook.learning.redemption import voucher_redemption_model
+from stampbook.learning.redemption import predict_redemptions, voucher_redemption_model
 from stampbook.learning.segments import member_segments
 from stampbook.learning.unusual import unusual_transaction_scores
 from stampbook.learning.voucher_effect import voucher_causal_effect
+from stampbook.sources import tables
 from tests.support import assert_same, at, rows_of, run_sql, write_sources
 
 LAPSES = """
@@ -134,6 +136,19 @@ def test_later_events_change_no_prediction(spark, medium, tmp_path, job, cutoff,
     np.testing.assert_allclose(earlier[learned], later[learned].reindex(earlier.index), atol=1e-6)
 
 
+def test_nothing_after_its_issue_changes_a_vouchers_prediction(spark, medium, tmp_path):
+    cutoff, key = "2023-09-01", ["loyalty_card_id", "voucher_code", "date_issued"]
+    sources = without_events_from(medium, cutoff, tmp_path / "earlier")
+    cards, transactions = (source.read(spark, sources) for source in (tables.CARDS, tables.TRANSACTIONS))
+    issued = tables.VOUCHERS.read(spark, medium).where(F.col("date_issued") < cutoff)
+    as_then = issued.withColumn("date_redeemed", F.when(F.col("date_redeemed") < cutoff, F.col("date_redeemed")))
+    blind = as_then.drop("state", "time_to_redemption", "days_left_on_vouchers")
+    earlier = predict_redemptions(blind, cards, transactions, date(2023, 7, 1), date(2023, 8, 31)).toPandas()
+    both = earlier.merge(voucher_redemption_model(spark, medium).toPandas(), on=key)
+    assert len(both) == len(earlier) and both.probability_x.nunique() > 10 and (both.redeemed_x != both.redeemed_y).any()
+    np.testing.assert_allclose(both.probability_x, both.probability_y, atol=1e-6)
+
+
 def test_risk_is_constant_with_too_little_history(spark, tmp_path):
     purchases = [{"user_id": user, "event_date_time": datetime(2023, 11, user)} for user in (1, 15, 30)]
     result = lapse_risk_model(spark, write_sources(tmp_path, fact_transaction=purchases))
