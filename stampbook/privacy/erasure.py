@@ -1,5 +1,7 @@
 """Forgetting users who deleted their account, while finance keeps the amounts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ IDENTIFIERS = ("user_id", "loyalty_id", "loyalty_card_id", "payment_account_id")
 
 _VERSION = ("event_id", "updated_date_time")
 
+_log = logging.getLogger(__name__)
+
 
 def departed_users(user_events: DataFrame) -> DataFrame:
     """The users whose account was deleted and not created again."""
@@ -37,6 +41,9 @@ def deleted_user_erasure(spark: SparkSession, source_dir: str, warehouse: Wareho
 
     The first run stores that table as a copy of the transactions. Later runs add only the versions that it lacks,
     so erased values never come back. It is rewritten rather than upserted, as the values have to leave the files.
+
+    The library never deletes what an earlier run wrote. The erasure is complete on disk only once the folders that
+    this job logs, and ``python -m stampbook unused`` prints, have been removed.
     """
     table = (warehouse or Warehouse.scratch(spark)).table("retained", "transactions")
     source = tables.TRANSACTIONS.read(spark, source_dir).withColumn("erased", F.lit(False))
@@ -48,4 +55,6 @@ def deleted_user_erasure(spark: SparkSession, source_dir: str, warehouse: Wareho
         retained = table.read()
     table.replace(erase_users(retained, departed_users(tables.USER_EVENTS.read(spark, source_dir))))
     table.discard_superseded()
+    for folder in table.unused_folders():
+        _log.warning("%s may still hold erased values and is no longer used; remove it", folder.path)
     return table.read().select(*_VERSION, *IDENTIFIERS, "spend_amount", "erased")

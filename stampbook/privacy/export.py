@@ -9,7 +9,6 @@ from stampbook.models.staging import distinct_users
 from stampbook.operators.joins import lookup
 from stampbook.operators.rows import latest_versions
 from stampbook.settings import DEFAULTS, Settings
-from stampbook.sinks.tables import CsvTable
 from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 
@@ -35,14 +34,12 @@ def tenant_masked_export(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly CSV folders of ``exports.tenant_transactions`` and return them as read back."""
-    location = (warehouse or Warehouse.scratch(spark)).location("exports", "tenant_transactions")
-    export = CsvTable(location, folder_column="export_month")
-    export.replace(
-        mask_transactions(
-            latest_versions(tables.TRANSACTIONS.read(spark, source_dir)),
-            tables.USER_EVENTS.read(spark, source_dir),
-            tables.USERS.read(spark, source_dir),
-            settings.tenant_channel,
-        )
+    masked = mask_transactions(
+        latest_versions(tables.TRANSACTIONS.read(spark, source_dir)),
+        tables.USER_EVENTS.read(spark, source_dir),
+        tables.USERS.read(spark, source_dir),
+        settings.tenant_channel,
     )
-    return export.read()
+    export = (warehouse or Warehouse.scratch(spark)).export("tenant_transactions", folder_column="export_month")
+    export.replace(masked)
+    return export.read(masked.schema)

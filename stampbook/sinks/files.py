@@ -60,6 +60,13 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, at which there must be nothing yet."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise FileExistsError(f"{self.path} cannot become {target.path}")
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Name a folder inside this one that nobody else uses."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)

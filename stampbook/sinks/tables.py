@@ -6,10 +6,9 @@ so a job that fails or is stopped leaves the previous content in place. A table
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from stampbook.operators.rows import union_all
 from stampbook.sinks.files import Location, OwnFolder
+from stampbook.sinks.layout import PART, SLOT, Layout, in_slots
 
 CHANGE = "_change"
 """An optional column of upserted rows that says what each does to the stored rows of its key."""
@@ -37,19 +37,26 @@ class Commit:
     schema: dict[str, Any]
     key: list[str]
     notes: dict[str, Any]
+    layout: dict[str, Any] | None = None
+
+    def uses(self, folder: Location) -> bool:
+        """Whether any rows of this state lie in a data folder."""
+        return any(name.partition("/")[0] == folder.name for name in self.folders)
 
 
 class Table:
     """A Parquet table that is replaced, appended to or upserted atomically.
 
     Appends and upserts write only their own rows, so they cost as much as the batch, not as the table.
-    Once they have left more than ``max_folders`` folders, the small ones are merged.
+    Before they leave more than ``max_folders`` folders, the small ones are merged. A table keeps the ``layout``
+    that it was created or last replaced with. If it is upserted, the layout may depend only on the key.
     """
 
-    def __init__(self, location: Location, max_folders: int = 24):
+    def __init__(self, location: Location, max_folders: int = 24, layout: Layout | None = None):
         self.location = location
         self.spark = location.spark
         self.max_folders = max_folders
+        self.layout = layout
         self._written: list[OwnFolder] = []
 
     def current(self) -> Commit | None:
@@ -75,11 +82,33 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        commit = self.current()
-        if commit is None:
-            raise MissingTableError(f"no table has been published at {self.location.path}")
-        rows = self._read_from(commit, first_folder=0)
-        return rows.drop(CHANGE) if commit.key else rows
+        return self._read_from(self._latest(), 0, self._read_files).drop(CHANGE)
+
+    def read_near(self, rows: DataFrame, onwards: bool = False) -> DataFrame:
+        """At least the stored rows that share a slot of the layout with any of ``rows``; without a layout, all rows.
+
+        With ``onwards``, the same slots of all later parts are read too.
+        """
+        commit = self._latest()
+        if not commit.layout:
+            return self.read()
+        layout, paths = Layout(**commit.layout), [(self.location / folder).path for folder in commit.folders]
+        parts = {path: _parts_in(Location(self.spark, path)) for path in paths}
+        slots = layout.slots_of(rows)
+        if onwards:
+            slots = layout.continued(slots, set().union(*parts.values()))
+        wanted = {slot // layout.slots_per_part for slot in slots}
+
+        def read_slots(folders: list[str], schema: StructType) -> DataFrame:
+            own = [f"{folder}/{PART}={part}" for folder in folders for part in sorted(parts[folder] & wanted)]
+            return self._read_files(own, StructType([*schema]).add(SLOT, "long")).where(in_slots(slots)).drop(SLOT)
+
+        return self._read_from(commit, 0, read_slots).drop(CHANGE)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows of the latest append, for which no older file is opened."""
+        commit = self._latest()
+        return self._read_from(commit, len(commit.folders) - 1, self._read_files)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
@@ -92,8 +121,8 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Replace all stored rows of every key in ``rows``, creating the table if need be. Nulls are equal.
 
-        A row whose ``CHANGE`` is ``DELETE`` only removes its key. ``INSERT`` promises that the key is not
-        stored yet, which spares readers the search for older rows.
+        A row whose ``CHANGE`` is ``DELETE`` only removes its key. ``INSERT`` leaves any stored rows of the
+        key in place, which spares readers the search for them.
         """
         self._add(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(UPDATE)), list(key), notes)
 
@@ -101,7 +130,7 @@ class Table:
         """The data folders that the latest commit does not list: of earlier states, and of unfinished writes."""
         stored = self.location.glob("data-*")
         commit = self.current()
-        return [folder for folder in stored if not commit or folder.name not in commit.folders]
+        return [folder for folder in stored if not commit or not commit.uses(folder)]
 
     def discard_superseded(self) -> None:
         """Remove the folders that this object wrote and that the table no longer uses.
@@ -109,86 +138,72 @@ class Table:
         Folders of earlier runs are never touched; ``unused_folders`` lists them for whoever looks after the storage.
         """
         commit = self.current()
-        live = set(commit.folders if commit else ())
+        live = [folder for folder in self._written if commit and commit.uses(folder)]
         for folder in self._written:
-            if folder.name not in live:
+            if folder not in live:
                 folder.remove()
-        self._written = [folder for folder in self._written if folder.name in live]
+        self._written = live
+
+    def _latest(self) -> Commit:
+        commit = self.current()
+        if commit is None:
+            raise MissingTableError(f"no table has been published at {self.location.path}")
+        return commit
 
     def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any]) -> None:
         before = self.current()
         if before and before.key != key:
             raise ValueError(f"the table at {self.location.path} has the key {before.key}, not {key}")
-        commit = self._commit(rows, before, len(before.folders) if before else 0, key, notes)
-        if len(commit.folders) > self.max_folders:
-            self._merge_small_folders(commit)
+        if before and len(before.folders) >= self.max_folders:
+            before = self._merge_small_folders(before)
+        self._commit(rows, before, len(before.folders) if before else 0, key, notes)
 
-    def _merge_small_folders(self, commit: Commit) -> None:
+    def _merge_small_folders(self, commit: Commit) -> Commit:
         """A folder takes part only once the later ones outweigh it, so a large one is seldom rewritten."""
         sizes = [(self.location / folder).size() for folder in commit.folders]
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        self._commit(self._read_from(commit, first), commit, first, commit.key, commit.notes)
+        return self._commit(self._read_from(commit, first, self._read_files), commit, first, commit.key, commit.notes)
 
     def _commit(
         self, rows: DataFrame, before: Commit | None, folders_kept: int, key: list[str], notes: dict[str, Any]
     ) -> Commit:
+        layout = (before.layout and Layout(**before.layout)) if folders_kept else self.layout
+        folder = self._store(layout.arrange(rows) if layout else rows)
+        number, kept = (before.number + 1, before.folders[:folders_kept]) if before else (1, [])
+        commit = Commit(number, [*kept, folder.name], rows.schema.jsonValue(), key, notes, layout and asdict(layout))
+        self._record(commit)
+        return commit
+
+    def _store(self, rows: DataFrame) -> OwnFolder:
         folder = self.location.new_folder("data")
         self._written.append(folder)
         self._write_files(rows, folder.path)
-        number, kept = (before.number + 1, before.folders[:folders_kept]) if before else (1, [])
-        commit = Commit(number, [*kept, folder.name], rows.schema.jsonValue(), key, notes)
-        self._commit_file(number).create(json.dumps(asdict(commit)))
-        return commit
+        return folder
+
+    def _record(self, commit: Commit) -> None:
+        self._commit_file(commit.number).create(json.dumps(asdict(commit)))
 
     def _commit_file(self, number: int) -> Location:
         return self.location / "_commits" / f"{number:010d}.json"
 
-    def _read_from(self, commit: Commit, first_folder: int) -> DataFrame:
+    def _read_from(self, commit: Commit, first_folder: int, read: Callable[..., DataFrame]) -> DataFrame:
         folders = [(self.location / folder).path for folder in commit.folders[first_folder:]]
         schema = StructType.fromJson(commit.schema)
         if not commit.key:
-            return self._read_files(folders, schema)
-        rows = _overlay([self._read_files([folder], schema) for folder in folders], commit.key)
+            return read(folders, schema)
+        rows = _overlay([read([folder], schema) for folder in folders], commit.key)
         # Deletions are still needed as long as earlier folders may hold their keys.
         return rows if first_folder else rows.where(F.col(CHANGE) != DELETE)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*({PART} & set(rows.columns))).parquet(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-class CsvTable(Table):
-    """A table for recipients outside Spark: CSV files with headers, in one folder per ``folder_column`` value.
 
-    Null is an empty field and empty text is ``""``; line breaks and outer blanks are kept as they are.
-    """
-
-    _DIALECT = {
-        "header": True,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-
-    def __init__(self, location: Location, folder_column: str):
-        super().__init__(location)
-        self.folder_column = folder_column
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        # Otherwise every task would leave a small file in every folder. A large folder is still split.
-        evenly_sized = rows.hint("rebalance", self.folder_column)
-        evenly_sized.write.options(**self._DIALECT).partitionBy(self.folder_column).csv(folder)
-
-    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        # By default Spark reads quoted empty text as null too; a null marker that no text equals stops that.
-        options = {**self._DIALECT, "multiLine": True, "nullValue": uuid4().hex}
-        parts = (self.spark.read.schema(schema).options(**options).csv(folder) for folder in folders)
-        return union_all(parts).select(*schema.names)
+def _parts_in(folder: Location) -> set[int]:
+    return {int(part.name.removeprefix(f"{PART}=")) for part in folder.glob(f"{PART}=*")}
 
 
 def _overlay(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

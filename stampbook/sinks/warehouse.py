@@ -1,10 +1,14 @@
 """The published tables of one environment."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from stampbook.sinks.exports import CsvExport
 from stampbook.sinks.files import Location
+from stampbook.sinks.layout import PART, Layout
+from stampbook.sinks.monthly import MonthlyTable
 from stampbook.sinks.tables import Table
 from stampbook.sinks.work import work_folder
 
@@ -36,23 +40,37 @@ class Warehouse:
         """The folder of a table."""
         return Location(self.spark, self.root) / self.environment / schema / name
 
-    def table(self, schema: str, name: str) -> Table:
-        """A table, which need not exist yet."""
-        return Table(self.location(schema, name))
+    def table(self, schema: str, name: str, layout: Layout | None = None) -> Table:
+        """A table, which need not exist yet. Only its writer needs to name the ``layout``."""
+        return Table(self.location(schema, name), layout=layout)
+
+    def monthly_table(self, schema: str, name: str) -> MonthlyTable:
+        """A table that is stored by month, as every mart with a ``date`` is."""
+        return MonthlyTable(self.location(schema, name))
+
+    def export(self, name: str, folder_column: str) -> CsvExport:
+        """A delivery of CSV files in the schema ``exports``."""
+        return CsvExport(self.location("exports", name), self.location("export_history", name), folder_column)
 
     def unused_folders(self) -> list[Location]:
-        """The folders that no table of this environment uses any more, including the event logs of streams."""
+        """The folders that no table of this environment uses any more, including event logs and earlier exports."""
         environment = Location(self.spark, self.root) / self.environment
         tables = environment.glob("*/*") + environment.glob("*/*/_events")
         return [folder for table in tables for folder in Table(table).unused_folders()]
 
     def expose(self, schema: str, name: str) -> None:
-        """Point the catalog's view of a fully replaced table at its current files."""
+        """Point the catalog's view of a mart at its current files."""
         table = self.table(schema, name)
-        (folder,) = table.current().folders
-        database = f"{self.environment}_{schema}"
+        months = defaultdict(list)
+        for folder, _, month in (path.partition(f"/{PART}=") for path in table.current().folders):
+            months[folder] += [f"'{month}'"] if month else []
+        fields = table.read().schema
+        parts = [
+            f"SELECT {', '.join(f'`{field.name}`' for field in fields)} FROM parquet.`{(table.location / folder).path}`"
+            + (f" WHERE {PART} IN ({', '.join(own)})" if own else "")
+            for folder, own in months.items()
+        ]
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+        query, database = " UNION ALL ".join(parts) or f"SELECT {nulls} LIMIT 0", f"{self.environment}_{schema}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
-            f"SELECT * FROM parquet.`{(table.location / folder).path}`"
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
