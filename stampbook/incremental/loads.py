@@ -12,7 +12,11 @@ from stampbook.sinks.tables import Table
 
 
 def load_window(rows: DataFrame, column: str, since: date | None, before: date | None) -> DataFrame:
-    """The rows whose load time ``column`` lies from ``since`` up to but excluding ``before``; None is open."""
+    """The rows whose load time ``column`` lies from ``since`` up to but excluding ``before``; None is open.
+
+    Spark pushes no filter on a zone-less timestamp down to Parquet, so this scans all of ``rows``. Where loads arrive
+    as files or partitions of their own, pass just those to a merge instead.
+    """
     if since is not None:
         rows = rows.where(F.col(column) >= instant(since))
     if before is not None:
@@ -20,14 +24,6 @@ def load_window(rows: DataFrame, column: str, since: date | None, before: date |
     return rows
 
 
-def from_least(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows that are not below the batch's least ``column``.
-
-    For ids and times that grow from load to load, Parquet's statistics then skip the older files unread.
-    """
-    return stored.where(F.col(column) >= batch.select(F.min(column)).scalar())
-
-
 @dataclass(frozen=True)
 class EventLog:
     """Every event once, with the number of the ``entry`` that added it. Rows equal in ``identity`` must be copies.
@@ -38,21 +34,22 @@ class EventLog:
 
     table: Table
     identity: Sequence[str]
-    time: str = "event_date_time"
 
     def add(self, delivered: DataFrame) -> int:
         """Add the events that the log lacks as its next entry, and return that entry's number.
 
-        Copies collapse before the shuffle, and the log is read no further back than the load's earliest ``time``.
+        Copies collapse before the shuffle, and of the log only the slots of its layout that the load touches are read.
         """
         entry = self.table.note("entry", 0) + 1
         new = delivered.distinct()
         if self.table.exists():
-            new = new.join(from_least(self.table.read(), delivered, self.time), list(self.identity), "anti")
+            new = new.join(self.table.read_near(delivered), list(self.identity), "anti")
         self.table.append(new.select(*delivered.columns, F.lit(entry).alias("entry")), entry=entry)
         self.table.discard_superseded()
         return entry
 
     def after(self, entry: int) -> DataFrame:
         """The events of later entries; all events for 0."""
-        return self.table.read().where(F.col("entry") > entry).drop("entry")
+        is_one_behind = self.table.note("entry") == entry + 1
+        logged = self.table.read_last_write() if is_one_behind else self.table.read()
+        return logged.where(F.col("entry") > entry).drop("entry")

@@ -1,21 +1,22 @@
 """From when to when each user's card held each status.
 
 A late event can split a stored run, which takes the run's single events, so those are kept in a log beside the
-history. A load redoes only its own cards, and each only from its earliest new event on. The log is read no
-further back than the load's oldest event.
+history. A load redoes only its own cards, and each only from its earliest new event on. Of both tables it reads
+only its users' hash buckets, and of the log each bucket only from that bucket's earliest new event on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.incremental.loads import EventLog, from_least
+from stampbook.incremental.loads import EventLog
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
 from stampbook.operators.rows import union_all
 from stampbook.operators.skew import Lane, lanes
+from stampbook.sinks.layout import Layout
 from stampbook.sinks.tables import CHANGE, INSERT, UPDATE, Table
 from stampbook.sinks.warehouse import Warehouse
-from stampbook.sinks.work import materialize
+from stampbook.sinks.work import materialize, temporary_intermediates
 
 _HOLDER = ["user_id", "loyalty_card_id"]
 _AT = "event_date_time"
@@ -26,27 +27,33 @@ def merge_status_history(warehouse: Warehouse, batch: DataFrame) -> Table:
 
     More events never make fewer runs, so no stored version has to be deleted.
     """
-    log, history = (warehouse.table("incremental", name) for name in ("card_status_log", "card_status_history"))
-    arrived = batch.select("event_id", *_HOLDER, _AT, F.col("to_status_id").alias("status_id")).dropna()
-    entry = EventLog(log, ["event_id"]).add(arrived)
-    if history.exists():
-        runs = _redo_runs(log.read(), history.read(), included=history.note("entry"))
-    else:
-        events = log.read().withColumns({"events": F.lit(1), "versions_kept": F.lit(0), "versions_stored": F.lit(0)})
-        runs = union_all(_runs(lane.gather(events), lane) for lane in lanes("user_id", events))
-    history.upsert(runs, [*_HOLDER, "version"], entry=entry)
+    logged = warehouse.table("incremental", "card_status_log", Layout.by_period_and_key(_AT, "user_id"))
+    history = warehouse.table("incremental", "card_status_history", Layout.by_key("user_id"))
+    log = EventLog(logged, ["event_id"])
+    entry = log.add(batch.select("event_id", *_HOLDER, _AT, F.col("to_status_id").alias("status_id")).dropna())
+    with temporary_intermediates(warehouse.spark):
+        runs = _redo_runs(log, history) if history.exists() else _first_runs(logged.read())
+        history.upsert(runs, [*_HOLDER, "version"], entry=entry)
     return history
 
 
-def _redo_runs(log: DataFrame, history: DataFrame, included: int) -> DataFrame:
-    """For each card with log entries after ``included``, its runs from the one that the earliest falls in."""
-    new = log.where(F.col("entry") > included)
-    logged = from_least(log, new, _AT).withColumns({"valid_to": F.col(_AT), "is_stored": F.col("entry") <= included})
-    pieces = union_all([logged, history.withColumnRenamed("valid_from", _AT)])
+def _first_runs(log: DataFrame) -> DataFrame:
+    events = log.withColumns({"events": F.lit(1), "versions_kept": F.lit(0), "versions_stored": F.lit(0)})
+    return union_all(_runs(lane.gather(events), lane) for lane in lanes("user_id", events))
+
+
+def _redo_runs(log: EventLog, history: Table) -> DataFrame:
+    """For each card with log entries that the history lacks, its runs from the one that the earliest falls in."""
+    included = history.note("entry")
+    new = log.after(included)
+    logged = log.table.read_near(new, onwards=True)
+    events = logged.withColumns({"valid_to": F.col(_AT), "is_stored": F.col("entry") <= included})
+    pieces = union_all([events, history.read_near(new).withColumnRenamed("valid_from", _AT)])
     # Once Spark knows that a load touches few cards, it finds their pieces without shuffling all the others.
     touched = materialize(new.groupBy(*_HOLDER).agg(F.min(_AT).alias("earliest")))
     reopened = lookup(pieces, touched, _HOLDER, "inner").where("valid_to IS NULL OR valid_to >= earliest")
-    return union_all(_runs(_as_events(lane.gather(reopened), lane), lane) for lane in lanes("user_id", log))
+    reopened = materialize(reopened)
+    return union_all(_runs(_as_events(lane.gather(reopened), lane), lane) for lane in lanes("user_id", reopened))
 
 
 def _as_events(reopened: DataFrame, lane: Lane) -> DataFrame:

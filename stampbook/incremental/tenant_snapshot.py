@@ -2,7 +2,8 @@
 
 Three tables take part, each derived from the one before: a log of the tenant's account changes, the
 corrections that each load makes to the daily counts, and the snapshot. Only the people in a load are
-worked through again; everybody else is already summed up in the earlier corrections.
+worked through again, and only their hash buckets of the log are read; everybody else is already summed up
+in the earlier corrections.
 """
 
 from datetime import date
@@ -15,6 +16,7 @@ from stampbook.models.tenant import PERSON, account_spans, account_states, own_a
 from stampbook.operators.daily import daily_totals, stack_spans
 from stampbook.operators.joins import lookup
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.layout import Layout
 from stampbook.sinks.tables import Table
 from stampbook.sinks.warehouse import Warehouse
 
@@ -29,14 +31,13 @@ def refresh_tenant_snapshot(
     The snapshot runs through ``settings.today``, or as far as it already did. New days are inserted, restated
     rows updated and vanished rows deleted; ``last_changed_batch`` tells which load last touched a row.
     """
-    log, corrections, snapshot = (
-        warehouse.table("incremental", name)
-        for name in ("tenant_account_log", "tenant_count_corrections", "tenant_user_snapshot")
-    )
+    log = EventLog(warehouse.table("incremental", "tenant_account_log", Layout.by_key(PERSON)), ["event_id"])
+    corrections = warehouse.table("incremental", "tenant_count_corrections")
+    snapshot = warehouse.table("incremental", "tenant_user_snapshot")
     changes = own_account_changes(batch, settings.tenant_channel)
     arrived = changes.select("event_id", "event_date_time", PERSON, "event_type", "brand")
-    entry = EventLog(log, ["event_id"]).add(arrived)
-    corrections.append(_corrections(log.read(), included=corrections.note("entry", 0)), entry=entry)
+    entry = log.add(arrived)
+    corrections.append(_corrections(log, included=corrections.note("entry", 0)), entry=entry)
 
     through = max(settings.today, date.fromisoformat(snapshot.note("through", date.min.isoformat())))
     counts = daily_totals(corrections.read(), ["brand"], {name: F.col(name) for name in _COUNTS}, calendar, through)
@@ -49,10 +50,10 @@ def refresh_tenant_snapshot(
     return snapshot
 
 
-def _corrections(log: DataFrame, included: int) -> DataFrame:
+def _corrections(log: EventLog, included: int) -> DataFrame:
     """Per brand and span of days: what the people with entries after ``included`` count now, less before."""
-    touched = log.where(F.col("entry") > included).select(PERSON).distinct()
-    changes = lookup(log, touched, PERSON, "semi")
+    touched = log.after(included).select(PERSON).distinct()
+    changes = lookup(log.table.read_near(touched), touched, PERSON, "semi")
     now = account_spans(changes).withColumn("sign", F.lit(1))
     before = account_spans(changes.where(F.col("entry") <= included)).withColumn("sign", F.lit(-1))
     signed = {name: F.when(state, F.col("sign")) for name, state in account_states().items()}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.incremental.loads import from_least
 from stampbook.operators.rows import latest_versions
+from stampbook.sinks.layout import Layout
 from stampbook.sinks.tables import CHANGE, INSERT, UPDATE, Table
 from stampbook.sinks.warehouse import Warehouse
 
@@ -14,12 +14,12 @@ def merge_transactions(warehouse: Warehouse, batch: DataFrame, batch_number: int
 
     A new event is inserted. A stored one is replaced only by a later version, so a replayed load cannot undo
     a correction. Each row records the batch that inserted it and the batch of its version. Of the stored
-    table only three columns are read, and only the changed rows are written.
+    table only three columns of the load's ranges of ids are read, and only the changed rows are written.
     """
-    table = warehouse.table("incremental", "transactions")
+    table = warehouse.table("incremental", "transactions", Layout.by_id("event_id"))
     changes, first_batch, change = latest_versions(batch), F.lit(batch_number), F.lit(INSERT)
     if table.exists():
-        stored = from_least(table.read(), batch, "event_id").select(
+        stored = table.read_near(batch).select(
             "event_id", F.col("updated_date_time").alias("stored_version"), "first_batch"
         )
         is_new = F.col("stored_version").isNull()

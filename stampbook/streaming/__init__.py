@@ -4,5 +4,5 @@ Rows arrive weeks late and more than once, and all of them must count exactly on
 and a late row simply corrects the stored result.
 
 Without a watermark Spark never forgets state, so state is kept only per user or card, never per event. Jobs that
-must tell a redelivery from a new event look it up in the recent files of a table instead.
+must tell a redelivery from a new event look it up in a table instead, of which they read only the event's day.
 """

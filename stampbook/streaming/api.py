@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.time import MINUTE
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.layout import Layout
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
@@ -16,7 +17,7 @@ def stream_api_latency_windows(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, **options
 ) -> DataFrame:
     """Keep each channel's calls and latency in one-hour windows that start every quarter of an hour."""
-    run = StreamRun(spark, source_dir, "api_latency_windows", **options)
+    run = StreamRun(spark, source_dir, "api_latency_windows", layout=Layout.by_day("window_start"), **options)
     calls = run.read(tables.API_CALLS).select("api_id", "date_time", "channel", "response_time")
 
     def changed_windows(new_calls: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import HOUR, ticks
-from stampbook.incremental.loads import from_least
 from stampbook.models.errors import with_status
 from stampbook.operators.joins import lookup
 from stampbook.sources import tables
@@ -53,9 +52,9 @@ def stream_request_outcomes(spark: SparkSession, source_dir: str, **options) ->
         filed = _in_slots(new_steps)
         if run.table.exists():
             slots = filed.select(*_HOLDER, "slot").distinct()
-            in_reach = new_steps.withColumn("event_date_time", F.col("event_date_time") - F.lit(2 * REQUEST_TIMEOUT))
-            recent = from_least(log.after(0), in_reach, "event_date_time")
-            filed = lookup(_in_slots(recent), slots, slots.columns, "semi")
+            around = F.array(*(F.col("event_date_time") + F.lit(step * REQUEST_TIMEOUT) for step in (-1, 0, 1)))
+            nearby = log.table.read_near(new_steps.select(F.explode(around).alias("event_date_time")))
+            filed = lookup(_in_slots(nearby), slots, slots.columns, "semi")
         return _answer(filed)
 
     return run.merge(steps, log, ["request_event_id"], decisions)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.incremental.loads import EventLog
 from stampbook.operators.joins import lookup
+from stampbook.sinks.layout import Layout
 from stampbook.sinks.tables import Table
 from stampbook.sinks.warehouse import Warehouse
+from stampbook.sinks.work import materialize, temporary_intermediates
 from stampbook.sources.reading import Source
 
 Shape = Callable[[DataFrame], DataFrame]
@@ -29,7 +31,8 @@ class StreamRun:
 
     Progress is saved inside the table's folder, so a later run on the same ``warehouse`` resumes. A run ends
     once it has caught up with the sources, unless ``every`` (such as ``"1 minute"``) keeps it polling.
-    ``append``, ``upsert`` and ``merge`` each perform the run and return the table's rows.
+    ``append``, ``upsert`` and ``merge`` each perform the run and return the table's rows. A new file that lacks a
+    column stops the run before any of its rows are stored.
     """
 
     def __init__(
@@ -40,26 +43,30 @@ class StreamRun:
         warehouse: Warehouse | None = None,
         files_per_batch: int | None = None,
         every: str | None = None,
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self.table = (warehouse or Warehouse.scratch(spark)).table("live", name)
+        self.table = (warehouse or Warehouse.scratch(spark)).table("live", name, layout)
         self.files_per_batch = files_per_batch
         self.trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._sources: list[Source] = []
 
     def read(self, source: Source) -> DataFrame:
         """One of the sources as a stream."""
+        self._sources.append(source)
         return source.read_stream(self.spark, self.source_dir, self.files_per_batch)
 
     def event_log(self, identity: Sequence[str], time: str = "event_date_time") -> EventLog:
-        """The log in which this job recognises redeliveries."""
-        return EventLog(Table(self.table.location / "_events"), identity, time)
+        """The log in which this job recognises redeliveries, stored by the day of ``time``."""
+        return EventLog(Table(self.table.location / "_events", layout=Layout.by_day(time)), identity)
 
     def with_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows, of which a key has few, together with the table's rows of the same keys."""
         if not self.table.exists():
             return rows
-        return rows.unionByName(lookup(self.table.read(), rows.select(*key), key, "semi"))
+        rows = materialize(rows)
+        return rows.unionByName(lookup(self.table.read_near(rows), rows.select(*key), key, "semi"))
 
     def append(self, stream: DataFrame, shape: Shape) -> DataFrame:
         """Add each batch to the table, after ``shape``."""
@@ -84,9 +91,12 @@ class StreamRun:
 
     def _run(self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> DataFrame:
         def store_once(rows: DataFrame, batch: int) -> None:
+            for source in self._sources:
+                source.read(self.spark, self.source_dir)
             if batch > self.table.note("batch", -1):
                 self.table.discard_superseded()
-                store(rows, batch)
+                with temporary_intermediates(self.spark):
+                    store(rows, batch)
             else:
                 # The table got this batch just before a stop. It must still be computed, to rebuild any state.
                 rows.write.format("noop").mode("append").save()
@@ -98,6 +108,8 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.table.exists():  # The sources have no files yet.
+            store(self.spark.createDataFrame([], stream.schema), -1)
         return self.table.read()
 
 

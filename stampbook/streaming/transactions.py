@@ -5,10 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampbook.incremental.loads import from_least
 from stampbook.models.finance import enrich_transactions
 from stampbook.models.members import MEMBERS
 from stampbook.plans.model import Frames
+from stampbook.sinks.layout import Layout
 from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
@@ -19,11 +19,11 @@ _VERSION = ("event_id", "updated_date_time")
 def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Append each version of a known user's transaction once, with its company and brand at that time.
 
-    A redelivery is recognised in the table itself, which is read no further back than the batch's oldest version.
+    A redelivery is recognised in the table itself, of which only the days of the batch's versions are read.
     Finding the members takes a pass over all account and card events, so they are stored between batches
     and found anew only when those sources have new files.
     """
-    run = StreamRun(spark, source_dir, "transactions", **options)
+    run = StreamRun(spark, source_dir, "transactions", layout=Layout.by_day("updated_date_time"), **options)
     scratch = work_folder(spark, "members")
     versions = (
         run.read(tables.TRANSACTIONS)
@@ -42,7 +42,7 @@ def stream_transactions_enriched(spark: SparkSession, source_dir: str, **options
         members = members_in(frozenset(frames[MEMBERS].inputFiles() or [uuid4().hex]))
         new = arrived.distinct()
         if run.table.exists():
-            new = new.join(from_least(run.table.read(), arrived, "updated_date_time"), list(_VERSION), "anti")
+            new = new.join(run.table.read_near(arrived), list(_VERSION), "anti")
         return enrich_transactions(new, members, frames[tables.CARDS], also=_VERSION)
 
     try:

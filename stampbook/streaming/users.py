@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import ticks
-from stampbook.incremental.loads import from_least
 from stampbook.models.staging import distinct_users, of_users, typed_events
 from stampbook.models.timeline import app_visits
 from stampbook.models.users import count_registrations
 from stampbook.operators.rows import union_all
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.layout import Layout, day_number
 from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE
 from stampbook.sources import tables
 from stampbook.streaming.runner import StreamRun
 
 SESSION_GAP = timedelta(minutes=30)
 
+_SESSION = ["user_id", "session_start", "session_end"]
+# Sessions are stored by the day they start, but those that last longer than this share a slot that is always read.
+_LONG_SESSION = "INTERVAL 12 HOURS"
+_BY_START = Layout(f"if(session_end > session_start + {_LONG_SESSION}, NULL, {day_number('session_start')})", 32)
+
 
 def stream_daily_registrations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep the accounts created and deleted per day and brand current, ignoring redeliveries."""
-    run = StreamRun(spark, source_dir, "daily_registrations", **options)
+    run = StreamRun(spark, source_dir, "daily_registrations", layout=Layout.by_day("date", 366), **options)
     events = typed_events(run.read(tables.USER_EVENTS)).select("event_id", "event_date_time", "event_type", "brand")
     key = ["date", "brand"]
 
@@ -74,10 +79,10 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, **options) -> Dat
     """Group each user's account and card events into sessions, which a pause of over half an hour ends.
 
     Spark's session windows need a watermark to emit anything, and would lose the late event that unites two
-    old sessions. So each batch is merged into the stored sessions of just the users that it mentions, reading no
-    further back than its oldest event and writing only the sessions that change.
+    old sessions. So each batch is merged into the stored sessions of just the users that it mentions, reading only
+    the days around its events and writing only the sessions that change.
     """
-    run = StreamRun(spark, source_dir, "user_sessions", **options)
+    run = StreamRun(spark, source_dir, "user_sessions", layout=_BY_START, **options)
     streams = {
         "account": typed_events(run.read(tables.USER_EVENTS)),
         "add": run.read(tables.CARD_ADDS),
@@ -92,12 +97,18 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, **options) -> Dat
     def changed_sessions(arrived: DataFrame) -> DataFrame:
         pieces = _session_pieces(arrived).withColumn("is_stored", F.lit(False))
         if run.table.exists():
-            in_reach = arrived.select((F.col("event_date_time") - F.lit(SESSION_GAP)).alias("session_end"))
-            stored = of_users(from_least(run.table.read(), in_reach, "session_end"), distinct_users(arrived))
+            stored = of_users(run.table.read_near(_starts_in_reach(arrived)), distinct_users(arrived))
             pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
         return _session_changes(pieces)
 
-    return run.merge(events, run.event_log(["source", "event_id"]), ["user_id", "session_start"], changed_sessions)
+    return run.merge(events, run.event_log(["source", "event_id"]), _SESSION, changed_sessions)
+
+
+def _starts_in_reach(events: DataFrame) -> DataFrame:
+    """The earliest and latest start of a short session that each event can join, and null for the long ones."""
+    at, gap = F.col("event_date_time"), F.lit(SESSION_GAP)
+    starts = F.array(at - gap - F.expr(_LONG_SESSION), at + gap, F.lit(None))
+    return events.select(F.explode(starts).alias("session_start")).withColumn("session_end", F.col("session_start"))
 
 
 def _session_pieces(events: DataFrame) -> DataFrame:
@@ -117,7 +128,7 @@ def _session_pieces(events: DataFrame) -> DataFrame:
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """Unite pieces that overlap or lie within the gap. A user has at most two per slot, however busy.
 
-    The result is the sessions that got new events, and a deletion for each stored one that another absorbed.
+    The result is the sessions that got new events, and a deletion for each stored one whose bounds have changed.
     """
     start, is_stored = F.col("session_start"), F.col("is_stored")
     in_order = Window.partitionBy("user_id").orderBy(start)
@@ -129,5 +140,7 @@ def _session_changes(pieces: DataFrame) -> DataFrame:
         *(F.sum(count).alias(count) for count in ("events", "refreshes", "failed_adds", "successful_adds")),
         F.when(~F.bool_or(is_stored), INSERT).when(~F.bool_and(is_stored), UPDATE).alias(CHANGE),
     )
-    absorbed = placed.where(is_stored & (start > F.col("opening"))).select("user_id", start)
+    closed = placed.withColumn("closing", F.max("session_end").over(Window.partitionBy("user_id", "opening")))
+    has_grown = (start > F.col("opening")) | (F.col("session_end") < F.col("closing"))
+    absorbed = closed.where(is_stored & has_grown).select(*_SESSION)
     return union_all([sessions.dropna(subset=CHANGE), absorbed.withColumn(CHANGE, F.lit(DELETE))])

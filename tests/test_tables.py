@@ -3,22 +3,28 @@
 import csv
 import json
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from stampbook.models.staging import stage_sources
 from stampbook.models.users import user_daily_registrations
+from stampbook.plans.project import warehouse_build
+from stampbook.sinks.exports import CsvExport
 from stampbook.sinks.files import Location
-from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE, CsvTable, MissingTableError, Table
+from stampbook.sinks.tables import CHANGE, DELETE, INSERT, UPDATE, MissingTableError, Table
 from stampbook.sinks.work import materialize, work_folder
 from stampbook.sources import tables
 from stampbook.sources.reading import MissingColumnError
+from stampbook.streaming.runner import StreamRun
 from stampbook.streaming.users import stream_daily_registrations
-from tests.support import assert_same, at, frame, rows_of
+from tests.support import SOURCES, arrow_table, assert_same, at, frame, rows_of
 
 
 @pytest.fixture
@@ -37,6 +43,39 @@ def test_extra_columns_are_ignored_and_missing_ones_named(spark, tmp_path):
             read(spark, str(tmp_path / "short"))
 
 
+def test_a_column_that_only_a_later_file_lacks_stops_staging_builds_and_streams(spark, warehouse, tmp_path):
+    for source in SOURCES:
+        (tmp_path / f"{source.name}.parquet").mkdir()
+    signup = {"user_id": 1, "event_type": "CREATED", "event_date_time": at("2023-01-01")}
+    events, loads = arrow_table(tables.USER_EVENTS, [signup]), tmp_path / "fact_user.parquet"
+    pq.write_table(events, loads / "first.parquet")
+
+    def deliver_a_short_file(rows):
+        pq.write_table(events.drop("event_type"), loads / "second.parquet")
+        return rows
+
+    run = StreamRun(spark, str(tmp_path), "copy", warehouse, every="1 second")
+    complaint = "second.parquet lacks: event_type"
+    with pytest.raises(StreamingQueryException, match=complaint):
+        run.append(run.read(tables.USER_EVENTS), deliver_a_short_file)
+    assert rows_of(run.table.read(), "event_type") == [("CREATED",)]
+    for job in (stage_sources, partial(warehouse_build, warehouse=warehouse)):
+        with pytest.raises(MissingColumnError, match=complaint):
+            job(spark, str(tmp_path))
+    assert [path.name for path in Path(warehouse.root).glob("dev/*")] == ["live"]
+
+
+def test_files_in_a_store_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+    statuses, loads = arrow_table(tables.STATUSES, [{"code": 1}]), tmp_path / "status_lookup.parquet"
+    loads.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./in", tmp_path.as_uri())
+    pq.write_table(statuses, loads / "first load.parquet")
+    assert tables.STATUSES.read(spark, "viewfs://mounted/in").count() == 1
+    pq.write_table(statuses.drop("code"), loads / "second.parquet")
+    with pytest.raises(MissingColumnError, match="second.parquet lacks: code"):
+        tables.STATUSES.read(spark, "viewfs://mounted/in")
+
+
 def test_sources_can_be_tables_of_the_catalog(spark, small):
     spark.sql("CREATE DATABASE loaded")
     events = tables.USER_EVENTS.read(spark, small)
@@ -127,12 +166,12 @@ def test_any_text_survives_csv(spark, location):
             "last": texts[::-1],
         }
     )
-    table = CsvTable(location, folder_column="month")
-    table.replace(frame(spark, rows))
-    assert_same(table.read(), rows)
+    export = CsvExport(location / "current", location / "history", folder_column="month")
+    export.replace(frame(spark, rows))
+    assert_same(export.read(frame(spark, rows).schema), rows)
 
     read_elsewhere = {}
-    for path in Path(location.path).glob("data-*/month=2023-03/*.csv"):
+    for path in Path(location.path).glob("current/month=2023-03/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             read_elsewhere.update({int(row["id"]): row["middle"] for row in csv.DictReader(file)})
     assert read_elsewhere == {number: text or "" for number, text in enumerate(texts)}
