@@ -241,6 +241,7 @@ CARD_DAILY_EVENTS = Mart(
     (tables.CARD_ADDS, tables.CARD_REMOVALS, MEMBERS, staging.CARDS),
     schema="dashboards_anon",
     table="lc_joins_links",
+    control="join_successful",
 )
 CARD_STATE_SNAPSHOT = Mart(
     "card_state_snapshot",

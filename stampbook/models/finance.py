@@ -64,7 +64,7 @@ TRANSACTIONS_ENRICHED = Mart(
     (tables.TRANSACTIONS, MEMBERS, staging.CARDS),
     schema="dashboards_anon",
     table="transactions",
-    sort_by=("date",),
+    control="spend_amount",
 )
 REVENUE_SHARE_ACTIVE = Mart(
     "revenue_share_active",

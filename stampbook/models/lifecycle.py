@@ -3,10 +3,14 @@
 The statuses are those that the user event timeline implies. The timeline itself is never built here,
 because it repeats every visit for every earlier card registration. Those repeats are only counted, and the
 events of a hot user are reduced to a few a day before they meet in one task.
+
+Both lifecycles start from one narrow table of activity. A build reads the facts and finds the hot users once to
+store it, split by lane and kind, so that every later scan reads only the rows that it uses.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,33 +20,37 @@ from stampbook.models.members import MEMBERS, PLAN, with_plan
 from stampbook.operators import lifecycle
 from stampbook.operators.daily import daily_totals
 from stampbook.operators.rows import union_all
-from stampbook.operators.skew import Lane, lanes
+from stampbook.operators.skew import Lane, mark_lanes, marked_lanes
 from stampbook.plans.build import publish
-from stampbook.plans.model import Mart
+from stampbook.plans.model import Mart, View
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.warehouse import Warehouse
 
 _PLAN_KEYS = ("loyalty_plan", "loyalty_plan_company")
 
 
-def track_users(
-    user_events: DataFrame,
-    card_changes: DataFrame,
-    purchases: DataFrame,
-    members: DataFrame,
-    *,
-    today: date,
-    inactivity_days: int,
-) -> DataFrame:
+def gather_activity(user_events: DataFrame, card_changes: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What the lifecycles need of every event, with its ``kind`` and whether its user ``is_hot``."""
+    card_event = ["user_id", "event_date_time", "event", "loyalty_card_id"]
+    kinds = {
+        "account": user_events.select("user_id", "event_date_time", "event_id", "event_type"),
+        "card": card_changes.select(*card_event),
+        "purchase": purchases.select(*card_event),
+    }
+    return mark_lanes("user_id", union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
+
+
+def track_users(activity: DataFrame, members: DataFrame, *, today: date, inactivity_days: int) -> DataFrame:
     """Each branded user's status changes, from the creation of the account to its deletion."""
     keys = ["user_id"]
 
-    def changes(lane: Lane) -> DataFrame:
-        activity = lane.keep(union_all([timeline.app_visits(user_events), purchases]))
-        events = _counted(union_all([timeline.account_changes(user_events, lane), activity]), keys, lane)
-        wallets = _first_two_registrations(lane.keep(card_changes), keys)
+    def changes(lane: Lane, own: DataFrame) -> DataFrame:
+        accounts, purchases = _of_kind(own, "account"), _of_kind(own, "purchase")
+        parts = [timeline.account_changes(accounts, lane), timeline.app_visits(accounts), purchases]
+        events = _counted(union_all(parts).select("user_id", "event", "event_date_time"), keys, lane)
+        wallets = _first_two_registrations(_of_kind(own, "card"), keys)
         return lifecycle.status_changes(
-            _per_brand(_repeat_visits(events.join(wallets, "user_id", "left")), lane.keep(members)),
+            _per_brand(_repeat_visits(events.join(wallets, "user_id", "left")), members),
             keys,
             opened=timeline.ACCOUNT_OPENED,
             closed=timeline.ACCOUNT_CLOSED,
@@ -51,33 +59,26 @@ def track_users(
             hot=lane.is_hot,
         )
 
-    return union_all(map(changes, lanes("user_id", user_events, purchases)))
+    return union_all(starmap(changes, marked_lanes("user_id", activity)))
 
 
 def track_plan_members(
-    user_events: DataFrame,
-    card_changes: DataFrame,
-    purchases: DataFrame,
-    members: DataFrame,
-    cards: DataFrame,
-    *,
-    today: date,
-    inactivity_days: int,
+    activity: DataFrame, members: DataFrame, cards: DataFrame, *, today: date, inactivity_days: int
 ) -> DataFrame:
     """Each branded user's status changes in each plan. A visit counts for all plans registered before it."""
     keys = ["user_id", *PLAN]
-    card_events = with_plan(union_all([card_changes, purchases]), cards).dropna(subset=keys)
-    wallets = _first_two_registrations(with_plan(card_changes, cards).dropna(subset=keys), keys)
 
-    def changes(lane: Lane) -> DataFrame:
+    def changes(lane: Lane, own: DataFrame) -> DataFrame:
+        card_events = with_plan(_of_kind(own, "card", "purchase"), cards).dropna(subset=keys)
+        wallets = _first_two_registrations(with_plan(_of_kind(own, "card"), cards).dropna(subset=keys), keys)
         visits = (
-            _counted(lane.keep(timeline.app_visits(user_events)), ["user_id"], lane)
-            .join(lane.keep(wallets), "user_id")
+            _counted(timeline.app_visits(_of_kind(own, "account")), ["user_id"], lane)
+            .join(wallets, "user_id")
             .where(F.col("first_registration") < F.col("event_date_time"))
         )
-        events = union_all([_counted(lane.keep(card_events), keys, lane), _repeat_visits(visits)])
+        events = union_all([_counted(card_events, keys, lane), _repeat_visits(visits)])
         return lifecycle.status_changes(
-            _per_brand(events, lane.keep(members)).withColumnRenamed("loyalty_plan_name", "loyalty_plan"),
+            _per_brand(events, members).withColumnRenamed("loyalty_plan_name", "loyalty_plan"),
             ["user_id", *_PLAN_KEYS],
             opened=timeline.CARD_REGISTERED,
             closed=timeline.CARD_REMOVED,
@@ -86,7 +87,11 @@ def track_plan_members(
             hot=lane.is_hot,
         )
 
-    return union_all(map(changes, lanes("user_id", user_events, card_changes, purchases)))
+    return union_all(starmap(changes, marked_lanes("user_id", activity)))
+
+
+def _of_kind(activity: DataFrame, *kinds: str) -> DataFrame:
+    return activity.where(F.col("kind").isin(*kinds)).drop("kind", "is_hot")
 
 
 def _counted(events: DataFrame, keys: Sequence[str], lane: Lane) -> DataFrame:
@@ -148,10 +153,16 @@ def count_plan_registrations(changes: DataFrame) -> DataFrame:
     )
 
 
+ACTIVITY = View(
+    "activity",
+    gather_activity,
+    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES),
+    split_by=("is_hot", "kind"),
+)
 USER_STATUS_CHANGE = Mart(
     "user_status_change",
     track_users,
-    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES, MEMBERS),
+    (ACTIVITY, MEMBERS),
     ("today", "inactivity_days"),
     schema="dashboards_non_anon",
     table="user_status",
@@ -159,7 +170,7 @@ USER_STATUS_CHANGE = Mart(
 PLAN_STATUS_CHANGE = Mart(
     "plan_status_change",
     track_plan_members,
-    (staging.USER_EVENTS, timeline.CARD_CHANGES, timeline.PURCHASES, MEMBERS, staging.CARDS),
+    (ACTIVITY, MEMBERS, staging.CARDS),
     ("today", "inactivity_days"),
     schema="dashboards_non_anon",
     table="user_loyalty_plan_status",

@@ -111,6 +111,7 @@ TENANT_USER_SNAPSHOT = Mart(
     ("tenant_channel", "today"),
     schema="tenant",
     table="user_snapshot",
+    control="registered_users",
 )
 TENANT_PLAN_SNAPSHOT = Mart(
     "tenant_plan_snapshot",

@@ -15,6 +15,8 @@ from stampbook.plans.model import Mart
 from stampbook.settings import DEFAULTS, Settings
 from stampbook.sinks.warehouse import Warehouse
 
+_SALTS_PER_TASK = 8
+
 
 def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFrame) -> DataFrame:
     """Credit each voucher's issue and its redemption to whoever owned the card at that moment.
@@ -28,7 +30,7 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
     plans = cards.select("loyalty_card_id", "loyalty_plan_company", "loyalty_plan_name", "created")
     parts = []
     for lane in lanes("loyalty_card_id", vouchers, ownership, paired=True):
-        attributed = _pair_moments(
+        attributed = pair_moments(
             count_copies(lane.gather(vouchers), "voucher_copies"),
             count_copies(lane.gather(ownership), "span_copies"),
             lane,
@@ -37,7 +39,7 @@ def attribute_vouchers(vouchers: DataFrame, ownership: DataFrame, cards: DataFra
     return union_all(parts).drop("copies", "copy").withColumnRenamed("created", "loyalty_card_created")
 
 
-def _pair_moments(vouchers: DataFrame, ownership: DataFrame, lane: Lane) -> DataFrame:
+def pair_moments(vouchers: DataFrame, ownership: DataFrame, lane: Lane) -> DataFrame:
     """The distinct attributed vouchers, each with its number of ``copies``."""
     identified = F.col("voucher_code").isNotNull() & F.col("user_id").isNotNull()
     issues = _owned_at("date_issued", vouchers, ownership, identified, lane)
@@ -50,6 +52,8 @@ def _pair_moments(vouchers: DataFrame, ownership: DataFrame, lane: Lane) -> Data
         paired = F.col("issue.date_issued").isNotNull() & F.col("redemption.date_redeemed").isNotNull()
         return F.when(paired, either(column)).alias(column)
 
+    if lane.is_hot:
+        issues, redemptions = _salted(issues, redemptions)
     return issues.alias("issue").join(redemptions.alias("redemption"), "pairing", "full").select(
         *map(either, ["loyalty_card_id", "user_id", "channel", "state", "earn_type"]),
         "issue.voucher_code",
@@ -64,6 +68,26 @@ def _pair_moments(vouchers: DataFrame, ownership: DataFrame, lane: Lane) -> Data
     )
 
 
+def _salted(issues: DataFrame, redemptions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread each ``pairing`` over many tasks, which adaptive execution cannot do for a full outer join.
+
+    Issues are dealt out by their hash. A redemption is copied to just the salts that its key's issues have, so every
+    copy finds a partner, and one without any issue stays a single row.
+    """
+    tasks = int(issues.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def own_salt(rows: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*rows.columns), _SALTS_PER_TASK * tasks)
+
+    dealt = issues.withColumn("salt", own_salt(issues))
+    in_use = dealt.groupBy("pairing").agg(F.collect_set("salt").alias("salts"))
+    salts = F.coalesce("salts", F.array(own_salt(redemptions)))
+    copied = lookup(redemptions, in_use, "pairing").withColumn("salt", F.explode(salts))
+    # The sides are small until they are paired, so without a fixed number Spark would merge the partitions again.
+    salted = (rows.withColumn("pairing", F.col("pairing").withField("salt", F.col("salt"))) for rows in (dealt, copied))
+    return tuple(rows.repartition(tasks, "pairing") for rows in salted)
+
+
 def _owned_at(moment: str, vouchers: DataFrame, ownership: DataFrame, can_pair: Column, lane: Lane) -> DataFrame:
     """One row per voucher and owner at ``moment``, with the ``pairing`` key to its other moment.
 

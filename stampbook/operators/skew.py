@@ -73,35 +73,37 @@ def lanes(key: str, *sources: DataFrame, paired: bool = False) -> list[Lane]:
     """The ordinary lane of the column ``key`` and, if the ``sources`` have any hot values, the hot lane.
 
     This runs a small job that reads the one column, so pass sources as they are read, before any join.
-    If a key's rows are to be ``paired`` with each other, far fewer of them make it hot, even in small sources.
+    If a key's rows are to be ``paired`` with each other, far fewer of them make it hot.
     """
     hot_rows = int(sources[0].sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    if paired:
-        hashes = _hot_hashes(key, sources, min(hot_rows, _HOT_ROWS_IF_PAIRED))
-    else:
-        hashes = _hot_hashes(key, [rows for rows in sources if not _fits_one_task(rows)], hot_rows)
+    hashes = _hot_hashes(key, sources, min(hot_rows, _HOT_ROWS_IF_PAIRED) if paired else hot_rows)
     if not hashes:
         return [Lane(key, F.lit(True), is_hot=False)]
     is_listed = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
     return [Lane(key, ~is_listed, is_hot=False), Lane(key, is_listed, is_hot=True)]
 
 
+def mark_lanes(key: str, rows: DataFrame) -> DataFrame:
+    """The rows with ``is_hot``. Stored in one folder per value of it, each lane reads only its own files."""
+    return rows.withColumn("is_hot", ~lanes(key, rows)[0].condition)
+
+
+def marked_lanes(key: str, rows: DataFrame) -> list[tuple[Lane, DataFrame]]:
+    """The lanes that ``mark_lanes`` found, each with its rows.
+
+    Such a lane no longer knows its keys: ``keep`` passes whatever it is given, so ``join`` is not for use with it.
+    """
+    parts = [(Lane(key, F.lit(True), is_hot), rows.where(F.col("is_hot") == is_hot)) for is_hot in (False, True)]
+    return [(lane, own) for lane, own in parts if not (lane.is_hot and own.isEmpty())]
+
+
 def _hot_hashes(key: str, sources: Sequence[DataFrame], hot_rows: int) -> list[int]:
     """The hot values as hashes, which are eight bytes for null and for long text alike.
 
     Sizes are estimated from a sample. That only picks each key's lane; the job itself sees every row.
     """
-    if not sources:
-        return []
     hashes = union_all(rows.select(F.xxhash64(key).alias("hash")) for rows in sources)
     sightings = min(_SIGHTINGS, hot_rows)
     seen = hashes.sample(sightings / hot_rows, seed=0).groupBy("hash").count()
     hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return sorted(row.hash for row in hottest)
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the frame reads is so small that the session would broadcast it whole."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

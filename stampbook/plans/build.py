@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.plans.model import Frames, Mart, Model, View, upstream, with_ancestors
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.monthly import Months
 from stampbook.sinks.warehouse import Warehouse
-from stampbook.sinks.work import materialize, work_folder
+from stampbook.sinks.work import materialize, temporary_intermediates, work_folder
 
 _log = logging.getLogger(__name__)
 
@@ -34,11 +35,13 @@ def build_marts(
     settings: Settings = DEFAULTS,
     *,
     build_id: str | None = None,
+    months: Months | None = None,
     threads: int = 6,
 ) -> list[Mart]:
     """Replace the tables of ``marts``, up to ``threads`` at a time, and return those that were written.
 
-    A mart reads other marts from their published tables, whether or not they are part of this build.
+    A mart reads other marts from their published tables, whether or not they are part of this build. With ``months``,
+    only those are replaced, and a mart without a ``date`` fails.
 
     A ``build_id`` makes the build restartable. It is committed together with each table, so a later call
     with the same id knows which marts are finished and builds only the rest.
@@ -57,14 +60,12 @@ def build_marts(
         for parent in upstream(model):
             if isinstance(parent, Mart):
                 frames[parent] = tables[parent].read()
-        if isinstance(model, Mart):
-            rows = frames[model]
-            tables[model].replace(rows.sortWithinPartitions(*model.sort_by) if model.sort_by else rows, **notes)
-            if warehouse.use_catalog:
-                warehouse.expose(model.schema, model.table)
-            _log.info("published %s as %s.%s", model.name, model.schema, model.table)
-        else:
-            frames[model] = materialize(frames[model], scratch)
+        if isinstance(model, View):
+            frames[model] = materialize(frames[model], scratch, model.split_by)
+            return
+        with temporary_intermediates(spark):
+            _write_mart(model, frames[model], warehouse, months, notes)
+        _log.info("published %s as %s.%s", model.name, model.schema, model.table)
 
     try:
         _run_in_order(spark, [*_shared_views(pending), *pending], store, threads)
@@ -86,6 +87,17 @@ def publish(
     return warehouse.table(mart.schema, mart.table).read()
 
 
+def _write_mart(mart: Mart, rows: DataFrame, warehouse: Warehouse, months: Months | None, notes: dict) -> None:
+    if months:
+        warehouse.monthly_table(mart.schema, mart.table).backfill(rows, months)
+    elif "date" in rows.columns:
+        warehouse.monthly_table(mart.schema, mart.table).replace(rows, **notes)
+    else:
+        warehouse.table(mart.schema, mart.table).replace(rows, **notes)
+    if warehouse.use_catalog:
+        warehouse.expose(mart.schema, mart.table)
+
+
 def _start_run(warehouse: Warehouse, build_id: str) -> int:
     """Record one more run of this build and return its number, from 1."""
     runs = warehouse.location("_builds", build_id)
@@ -96,7 +108,7 @@ def _start_run(warehouse: Warehouse, build_id: str) -> int:
 
 def _shared_views(marts: Sequence[Mart]) -> list[View]:
     readers = Counter(node for mart in marts for node in _inlined(mart))
-    return [view for view, count in readers.items() if view.shared and count > 1]
+    return [view for view, count in readers.items() if view.split_by or (view.shared and count > 1)]
 
 
 def _inlined(model: Model) -> list[View]:

@@ -21,21 +21,25 @@ class Model:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class View(Model):
-    """A model that is not published. A build stores a ``shared`` view once if several marts read it."""
+    """A model that is not published. A build stores a ``shared`` view once if several marts read it.
+
+    A view whose readers each take it apart by the columns ``split_by`` is always stored, in one folder per part.
+    """
 
     shared: bool = False
+    split_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Mart(Model):
     """A model that is published as ``schema.table`` and replaced in full by every build.
 
-    Each of its files is sorted by the ``sort_by`` columns, so that a filter on those skips most of the file.
+    If it has a ``date``, it is stored by month. A backfill reports each month's sum of the ``control`` column.
     """
 
     schema: str
     table: str
-    sort_by: tuple[str, ...] = ()
+    control: str | None = None
 
 
 def upstream(model: Source | Model) -> list[Source | Model]:

@@ -132,11 +132,11 @@ def test_the_command_line(small, warehouse, capsys):
     assert "false" in capsys.readouterr().out
     assert run("sql", "SELECT max(year_quarter) FROM tenant_user_snapshot JOIN stg_dim_date USING (date)") == 0
     assert "2023-Q2" in capsys.readouterr().out
-    (first_folder,) = warehouse.table("tenant", "user_snapshot").current().folders
+    (first_folder,) = warehouse.location("tenant", "user_snapshot").glob("data-*")
     assert run("rebuild", "tenant_user_snapshot") == 0
     capsys.readouterr()
     assert run("unused") == 0
-    assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == [first_folder]
+    assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == [first_folder.name]
     assert run("test", "sources") == 1
     assert run("report", "top_spenders") == 0
     assert run("run", "volume_anomalies") == 0

@@ -6,8 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stampbook.analytics.accounts import linked_accounts
 from stampbook.definitions import definition
+from stampbook.learning.unusual import unusual_transaction_scores
 from stampbook.models.staging import staged_transactions
+from stampbook.models.tenant_journeys import tenant_card_journeys
 from stampbook.operators.rows import latest_versions
 from stampbook.plans.project import MARTS
 from stampbook.privacy.erasure import deleted_user_erasure, departed_users
@@ -17,7 +20,7 @@ from stampbook.quality.data_tests import source_tests
 from stampbook.quality.ownership import check_owners
 from stampbook.quality.quarantine import unknown_user_quarantine
 from stampbook.sources import tables
-from tests.support import assert_same, at, rows_of, run_sql, write_sources
+from tests.support import WITH_HOT_KEYS, assert_same, at, options, rows_of, run_sql, write_sources
 
 
 def test_every_run_of_a_check_is_kept_and_passing_tests_are_listed(spark, tangled, empty, warehouse):
@@ -65,7 +68,12 @@ def test_a_rerun_replaces_the_export_and_no_file_names_a_member(spark, tangled,
             "event_id,event_date_time,member_token,provider_slug,loyalty_plan_name,spend_amount,spend_currency\n"
         )
         assert "member-" not in text and "salt" not in text
+    tenant_masked_export(spark, tangled, warehouse=warehouse)
+    export = Path(warehouse.location("exports", "tenant_transactions").path)
+    assert sorted(path.parent for path in export.parent.rglob("*.csv")) == sorted(path.parent for path in files)
+    assert {path.parent.parent for path in files} == {export} and len(warehouse.unused_folders()) == 1
     assert tenant_masked_export(spark, empty, warehouse=warehouse).isEmpty()
+    assert not list(export.rglob("*.csv"))
 
 
 def test_erased_users_are_in_no_file_and_erasing_again_changes_nothing(spark, tangled, warehouse):
@@ -89,3 +97,22 @@ def test_a_later_erasure_adds_new_loads_and_restores_nothing(spark, warehouse, t
     deleted_user_erasure(spark, before, warehouse)
     retained = deleted_user_erasure(spark, after, warehouse)
     assert rows_of(retained, "event_id", "user_id", "erased") == [(1, None, True), (2, 1, False)]
+
+
+def test_a_later_erasure_names_every_folder_that_still_holds_the_user(spark, warehouse, tmp_path, caplog):
+    purchase = {"user_id": 1, "event_date_time": at("2023-01-01")}
+    for name, events in {"before": [], "after": [{**purchase, "event_type": "DELETED"}]}.items():
+        sources = write_sources(tmp_path / name, fact_user=events, fact_transaction=[purchase])
+        deleted_user_erasure(spark, sources, warehouse)
+    files = Path(warehouse.root).rglob("*.parquet")
+    (holder,) = {path.parent.name for path in files if (1,) in rows_of(pq.read_table(path), "user_id")}
+    assert [folder.name for folder in warehouse.unused_folders()] == [holder] and holder in caplog.text
+
+
+@pytest.mark.parametrize("job", [unusual_transaction_scores, linked_accounts, tenant_card_journeys])
+def test_a_job_leaves_only_the_files_that_its_result_reads(spark, tangled, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    with options(spark, WITH_HOT_KEYS):
+        result = job(spark, tangled)
+    assert {f"file://{path}" for path in set(shared.rglob("*.parquet")) - before} == set(result.inputFiles())

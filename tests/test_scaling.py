@@ -1,18 +1,24 @@
 """Properties of the physical plans that results on small data cannot show."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.analytics.spend import top_spenders
+from stampbook.models.lifecycle import PLAN_STATUS_CHANGE, USER_STATUS_CHANGE
+from stampbook.models.vouchers import pair_moments
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
+from stampbook.operators.rows import count_copies
 from stampbook.operators.skew import lanes
+from stampbook.plans.build import build_marts
 from stampbook.plans.model import Frames
 from stampbook.plans.project import MARTS, VIEWS
-from tests.support import options
+from stampbook.sources import tables
+from tests.support import WITH_HOT_KEYS, arrow_table, at, executions_so_far, frame, options, scans_since
 
 # Sizes at which a few hundred thousand rows are planned the way terabytes would be.
 AS_IF_LARGE = {
@@ -92,3 +98,26 @@ def test_no_model_broadcasts_a_table_pairs_all_rows_or_leaves_the_jvm(spark, sma
 def test_latest_versions_read_only_the_columns_in_use(spark, small, capsys):
     plan = plan_of(top_spenders(spark, small), capsys)
     assert "spend_amount" in plan and "settlement_key" not in plan
+
+
+def test_the_vouchers_of_one_card_code_and_owner_are_paired_in_many_tasks(spark):
+    voucher = {"loyalty_card_id": 1, "voucher_code": "reused", "date_issued": at("2023-01-01")}
+    rows = [{**voucher, "date_redeemed": at("2023-01-02"), "days_valid_for": n} for n in range(600)]
+    span = {"loyalty_card_id": 1, "user_id": 1, "channel": "A", "valid_from": datetime.min, "valid_to": datetime.max}
+    vouchers = count_copies(frame(spark, arrow_table(tables.VOUCHERS, rows)), "voucher_copies")
+    ownership = count_copies(frame(spark, arrow_table(tables.OWNERSHIP, [span])), "span_copies")
+    with options(spark, {**WITH_HOT_KEYS, "spark.sql.shuffle.partitions": "16"}):
+        paired = pair_moments(vouchers, ownership, lanes("loyalty_card_id", vouchers, paired=True)[1])
+        assert paired.count() == 600 * 600 and largest_task_share(paired) < 0.2
+
+
+def test_a_build_of_both_lifecycles_reads_the_transactions_twice_however_many_lanes(spark, tangled, warehouse):
+    before = executions_so_far(spark)
+    with options(spark, WITH_HOT_KEYS):
+        build_marts([USER_STATUS_CHANGE, PLAN_STATUS_CHANGE], tangled, warehouse)
+    scans = [description for description, _ in scans_since(spark, before)]
+    # Once for the one column that tells the hot users, and once to store the activity. The members take one more.
+    assert [sum(f"/{source.name}." in scan for scan in scans) for source in tables.EVENT_SOURCES] == [3, 3, 2, 0, 2]
+    of_activity = [scan for scan in scans if "is_hot" in scan and "user_id" in scan]
+    filters = [re.search(r"PartitionFilters: \[.*?\]", scan)[0] for scan in of_activity]
+    assert all("kind" in one for one in filters) and {"NOT is_hot" in one for one in filters} == {True, False}
