@@ -15,21 +15,19 @@ from stampbook.operators import kernels
 from stampbook.operators.joins import lookup
 from stampbook.operators.rows import union_all
 from stampbook.sinks.files import Location
-from stampbook.sinks.work import materialize, work_folder
+from stampbook.sinks.work import materialize, scratch_folder
 
 TASK_ROWS = 2_000_000
 """About the most edges or memberships that one task holds in memory."""
 
+_REACHED = "node long, hops int, origin long"
 
-def connected_components(memberships: DataFrame) -> DataFrame:
+
+def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """For every ``node`` that shares a link: its ``component``, named by the least node, and that one's ``size``."""
-    scratch = work_folder(memberships.sparkSession, "components")
-    try:
-        labels = materialize(_label_components(_shared(memberships), scratch), scratch)
-        named = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return materialize(lookup(labels, named, "label").drop("label"))
-    finally:
-        scratch.remove()
+    with scratch_folder(memberships.sparkSession, "components") as scratch:
+        labels = _label_components(_shared(memberships), scratch, task_rows)
+        return materialize(lookup(labels, labels.groupBy("component").agg(F.count("*").alias("size")), "component"))
 
 
 def component_labels(edges: DataFrame, scratch: Location, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -66,29 +64,16 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame, task_rows: int =
 
     One Spark job per hop would be hopeless on long chains, and one task per component on large ones. So
     components of up to ``task_rows`` memberships are searched inside tasks, to any depth. In larger ones
-    the frontier advances by joins, consuming the graph until what is left falls into small components.
+    the frontier advances by joins with the memberships, which are stored once; a hop writes only what it reaches.
     """
-    scratch = work_folder(memberships.sparkSession, "reach")
-    frontier = origins.select("node", F.col("node").alias("origin"))
-    found, hops = [frontier.withColumn("hops", F.lit(0))], 0
-    try:
-        while True:
-            parts = _parts_at_frontier(memberships, frontier, scratch)
-            is_small = F.col("rows") <= task_rows
-            small_rows, large_rows = parts.select(F.count_if(is_small), F.count_if(~is_small)).first()
-            found.append(_search_in_tasks(parts.where(is_small), hops, batches=2 * small_rows // task_rows))
-            if not large_rows:
-                return materialize(union_all(found).select("node", "hops", "origin"))
-            memberships = parts.where(~is_small).select("node", "link")
-            # Splitting costs several hops' worth of work, so it is tried less and less often.
-            for _ in range(max(hops, 4)):
-                frontier, memberships = _advance(frontier, memberships, scratch)
-                hops += 1
-                found.append(frontier.withColumn("hops", F.lit(hops)))
-                if frontier.isEmpty():
-                    break
-    finally:
-        scratch.remove()
+    starts = origins.select("node", F.col("node").alias("origin"))
+    with scratch_folder(memberships.sparkSession, "reach") as scratch:
+        parts = _parts_with_origins(memberships, starts, scratch)
+        is_small = F.col("rows") <= task_rows
+        small, large = parts.where(is_small), parts.where(~is_small)
+        searched = _search_in_tasks(small, batches=2 * small.count() // task_rows)
+        found = [starts.withColumn("hops", F.lit(0)), searched, _search_by_joins(large, scratch)]
+        return materialize(union_all(found).select("node", "hops", "origin"))
 
 
 def _shared(memberships: DataFrame) -> DataFrame:
@@ -97,37 +82,44 @@ def _shared(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, links.where(F.col("members") > 1).drop("members"), "link", "inner")
 
 
-def _label_components(shared: DataFrame, scratch: Location) -> DataFrame:
+def _label_components(shared: DataFrame, scratch: Location, task_rows: int = TASK_ROWS) -> DataFrame:
     edges = shared.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return component_labels(materialize(edges, scratch), scratch).toDF("node", "label")
+    return component_labels(materialize(edges, scratch), scratch, task_rows)
 
 
-def _parts_at_frontier(memberships: DataFrame, frontier: DataFrame, scratch: Location) -> DataFrame:
-    """The memberships of components that touch the frontier, with their component's ``label`` and ``rows``."""
+def _parts_with_origins(memberships: DataFrame, starts: DataFrame, scratch: Location) -> DataFrame:
+    """The memberships of components that hold an origin, with their ``component`` and its number of ``rows``."""
     shared = materialize(_shared(memberships), scratch)
-    nodes = _label_components(shared, scratch).join(frontier, "node", "left")
-    placed = lookup(shared.drop("hub"), nodes, "node")
-    parts = placed.groupBy("label").agg(F.count("*").alias("rows"), F.count("origin").alias("starts"))
-    return materialize(lookup(placed, parts.where(F.col("starts") > 0), "label", "inner"), scratch)
+    placed = lookup(shared.drop("hub"), _label_components(shared, scratch).join(starts, "node", "left"), "node")
+    parts = placed.groupBy("component").agg(F.count("*").alias("rows"), F.count("origin").alias("starts"))
+    return materialize(lookup(placed, parts.where(F.col("starts") > 0), "component", "inner"), scratch)
 
 
-def _search_in_tasks(parts: DataFrame, hops: int, batches: int) -> DataFrame:
+def _search_in_tasks(parts: DataFrame, batches: int) -> DataFrame:
     batches = max(batches, parts.sparkSession.sparkContext.defaultParallelism)
     # Pandas would turn a bigint column with nulls into floats, so a flag stands for the missing origins.
     packed = parts.select(
-        F.pmod(F.xxhash64("label"), batches).alias("batch"),
+        F.pmod(F.xxhash64("component"), batches).alias("batch"),
         "node",
         "link",
         F.col("origin").isNotNull().alias("on_frontier"),
         F.coalesce("origin", "node").alias("origin"),
     )
-    searched = packed.groupBy("batch").applyInPandas(kernels.search_outwards, "node long, hops int, origin long")
-    return searched.withColumn("hops", F.col("hops") + hops)
-
-
-def _advance(frontier: DataFrame, memberships: DataFrame, scratch: Location) -> tuple[DataFrame, DataFrame]:
-    """One hop: the next frontier, and the memberships of the nodes and links that are not used up."""
-    crossed = lookup(memberships, frontier, "node", "inner").groupBy("link").agg(F.min("origin").alias("origin"))
-    ahead = materialize(lookup(lookup(memberships, frontier, "node", "anti"), crossed, "link"), scratch)
-    reached = ahead.dropna(subset="origin").groupBy("node").agg(F.min("origin").alias("origin"))
-    return materialize(reached, scratch), ahead.where(F.col("origin").isNull()).drop("origin")
+    return packed.groupBy("batch").applyInPandas(kernels.search_outwards, _REACHED)
+
+
+def _search_by_joins(parts: DataFrame, scratch: Location) -> DataFrame:
+    """Breadth-first search. A neighbour of the frontier is new unless it lies in the frontier or the layer before."""
+    memberships, layers = parts.select("node", "link"), scratch.new_folder("layers")
+    behind = frontier = parts.dropna(subset="origin").select("node", "origin").distinct()
+    hops = 0
+    while not frontier.isEmpty():
+        hops += 1
+        crossed = lookup(memberships, frontier, "node", "inner").groupBy("link").agg(F.min("origin").alias("origin"))
+        # Stored, a small frontier's few links have a known size, and the memberships are not shuffled to meet them.
+        touched = lookup(memberships, materialize(crossed, scratch), "link", "inner")
+        new = touched.join(frontier.select("node").union(behind.select("node")), "node", "anti")
+        reached = new.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+        behind, frontier = frontier, materialize(reached, layers).drop("hops")
+    spark = parts.sparkSession
+    return spark.read.schema(_REACHED).parquet(f"{layers.path}/*") if hops else spark.createDataFrame([], _REACHED)

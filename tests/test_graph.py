@@ -3,11 +3,14 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from stampbook.analytics.cards import status_recovery_odds
+from stampbook.operators import graph
 from stampbook.operators.graph import connected_components, nearest_origins
-from tests.support import options, rows_of, run_sql
+from stampbook.sinks.work import materialize
+from tests.support import rows_of, run_sql
 
 # Ids that a double cannot hold, so that any detour through floats shows.
 BIG = 2**60
@@ -42,15 +45,14 @@ def search(memberships: list[tuple[int, str]], origins: list[int]) -> dict[int,
     return found
 
 
-@pytest.mark.parametrize("merge_small_tasks", ["true", "false"])
-def test_components(spark, memberships, merge_small_tasks):
+@pytest.mark.parametrize("task_rows", [10_000, 200], ids=["in one pass", "by contraction"])
+def test_components(spark, memberships, task_rows):
     expected = {}
     for node, _ in memberships:
         if node not in expected:
             component = search(memberships, [node])
             expected.update({member: (member, min(component), len(component)) for member in component})
-    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_tasks}):
-        result = connected_components(spark.createDataFrame(memberships, "node long, link string"))
+    result = connected_components(spark.createDataFrame(memberships, "node long, link string"), task_rows)
     assert rows_of(result) == sorted(row for row in expected.values() if row[2] > 1)
 
 
@@ -67,6 +69,20 @@ def test_nearest_origins(spark, memberships, task_rows):
     assert rows_of(result) == sorted((node, *route) for node, route in search(memberships, origins).items())
 
 
+def test_a_hop_along_a_long_chain_writes_only_its_frontier(spark, monkeypatch):
+    def counting(rows, *place):
+        stored = materialize(rows, *place)
+        written.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
+        return stored
+
+    written, length = [], 25
+    monkeypatch.setattr(graph, "materialize", counting)
+    chain = spark.range(length).selectExpr("id AS node", "explode(array(string(id), string(id + 1))) AS link")
+    result = nearest_origins(chain, spark.range(1).toDF("node"), task_rows=10)
+    assert rows_of(result) == [(node, node, 0) for node in range(length)]
+    assert max(written[-2 * length - 1 : -1]) == 2
+
+
 def test_an_empty_graph(spark):
     nothing = spark.createDataFrame([], "node long, link string")
     assert connected_components(nothing).isEmpty()
