@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.time import month_of
-from stampbook.models.lifecycle import PLAN_STATUS_CHANGE
+from stampbook.models.lifecycle import ACTIVITY, PLAN_STATUS_CHANGE
 from stampbook.operators.daily import daily_totals
 from stampbook.operators.joins import lookup
-from stampbook.operators.rows import union_all
+from stampbook.operators.rows import latest_versions, union_all
 from stampbook.plans.model import Frames
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.work import leaves_only_its_result, materialize
 from stampbook.sources import tables
 
 
@@ -81,11 +82,11 @@ def count_recent_purchasers(
     return daily_totals(spans, ["provider_slug"], counts, calendar, today)
 
 
-def account_for_growth(transactions: DataFrame, today: date) -> DataFrame:
+def account_for_growth(purchases: DataFrame, today: date) -> DataFrame:
     """Each merchant's purchasers per complete month, by whether they are new, retained or back after a gap.
 
     ``lost_users`` bought in the month before and not in this one, so from month to month ``active_users``
-    changes by the new and returned less the lost.
+    changes by the new and returned less the lost. Only a positive amount is a purchase: a refund wins nobody.
     """
     month, this_month = F.col("report_month"), today.replace(day=1)
     by_month = Window.partitionBy("provider_slug", "user_id").orderBy(month)
@@ -95,7 +96,8 @@ def account_for_growth(transactions: DataFrame, today: date) -> DataFrame:
     both_moves = F.stack(F.lit(2), month, "arrival", following, "departure").alias("report_month", "move")
     moves = ("new", "retained", "returned", "lost")
     return (
-        transactions.select("provider_slug", "user_id", month_of("event_date_time").alias("report_month"))
+        purchases.where(F.col("spend_amount") > 0)
+        .select("provider_slug", "user_id", month_of("event_date_time").alias("report_month"))
         .dropna()
         .distinct()
         .withColumns({"arrival": arrival, "departure": departure})
@@ -143,9 +145,12 @@ def trace_onboarding(user_events: DataFrame, card_adds: DataFrame, transactions:
     )
 
 
+@leaves_only_its_result
 def lifecycle_transitions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per month and plan how members move between statuses, and how long they stayed before moving."""
-    return summarise_transitions(Frames(spark, source_dir, settings)[PLAN_STATUS_CHANGE])
+    frames = Frames(spark, source_dir, settings)
+    frames[ACTIVITY] = materialize(frames[ACTIVITY], partition_by=ACTIVITY.split_by)
+    return summarise_transitions(frames[PLAN_STATUS_CHANGE])
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,7 +167,7 @@ def rolling_active_users(spark: SparkSession, source_dir: str, settings: Setting
 
 def purchaser_growth(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain the monthly change in each merchant's purchasers by those won, won back and lost."""
-    return account_for_growth(tables.TRANSACTIONS.read(spark, source_dir), settings.today)
+    return account_for_growth(latest_versions(tables.TRANSACTIONS.read(spark, source_dir)), settings.today)
 
 
 def onboarding_funnel(spark: SparkSession, source_dir: str) -> DataFrame:

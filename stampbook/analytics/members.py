@@ -76,7 +76,8 @@ def compare_campaigns(
     """Per campaign: its customers, how many added a card or bought in their first ``period``, and their spend.
 
     Only accounts whose period is over count, so that old and new campaigns compare fairly. Those who came
-    without a campaign are the row with a null code.
+    without a campaign are the row with a null code. Refunds lower the spend, but only a positive amount makes a
+    purchaser.
     """
     joined, at = F.col("date_joined"), F.col("event_date_time")
     customers = (
@@ -89,7 +90,11 @@ def compare_campaigns(
         lookup(union_all([successes, purchases.select("user_id", at, "spend_amount")]), customers, "user_id", "inner")
         .where((at >= joined) & (at < joined + F.lit(period)))
         .groupBy("user_id")
-        .agg(F.max("is_add").alias("has_added"), F.sum("spend_amount").alias("spend"))
+        .agg(
+            F.max("is_add").alias("has_added"),
+            F.bool_or(F.col("spend_amount") > 0).alias("has_bought"),
+            F.sum("spend_amount").alias("spend"),
+        )
     )
     return (
         customers.join(early, "user_id", "left")
@@ -97,7 +102,7 @@ def compare_campaigns(
         .agg(
             F.count("*").alias("users"),
             F.count("has_added").alias("card_holders"),
-            F.count("spend").alias("purchasers"),
+            F.count_if("has_bought").alias("purchasers"),
             total("spend").alias("spend"),
             (total("spend").cast("double") / F.count("*")).alias("spend_per_user"),
         )

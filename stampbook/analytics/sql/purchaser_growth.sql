@@ -1,6 +1,7 @@
+-- uses: purchases
 WITH shoppers AS (
     SELECT provider_slug, user_id, list(DISTINCT date_trunc('month', event_date_time)::TIMESTAMP) AS months
-    FROM fact_transaction WHERE provider_slug IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
+    FROM purchases WHERE spend_amount > 0 AND provider_slug IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
 ), followed AS (
     SELECT provider_slug, month, month = list_min(months) AS is_first, list_contains(months, month) AS buys,
            list_contains(months, month - INTERVAL 1 MONTH) AS bought

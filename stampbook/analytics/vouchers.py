@@ -70,16 +70,22 @@ def spend_around_redemptions(
 def find_irregular_redemptions(vouchers: DataFrame) -> DataFrame:
     """The distinct redemptions made before issue, after expiry, or with a code that any card had used earlier.
 
+    If several cards first use a code in the same instant, all of them count as reusing it.
     Codes are secrets, so they are shown as the fingerprints that the masked voucher mart uses.
     """
     at = F.col("date_redeemed")
     columns = ["loyalty_card_id", fingerprint("voucher_code").alias("voucher_code"), "date_issued", "expiry_date", at]
     redemptions = vouchers.where(at.isNotNull()).select(*columns)
-    first_uses = redemptions.dropna(subset="voucher_code").groupBy("voucher_code").agg(F.min(at).alias("first_use"))
+    uses = redemptions.dropna(subset="voucher_code").groupBy("voucher_code", at)
+    first_uses = (
+        uses.agg((F.min("loyalty_card_id") < F.max("loyalty_card_id")).alias("is_shared"))
+        .groupBy("voucher_code")
+        .agg(F.min(at).alias("first_use"), F.min_by("is_shared", at).alias("first_is_shared"))
+    )
     flags = {
         "before_issue": at < F.col("date_issued"),
         "after_expiry": at > F.col("expiry_date"),
-        "code_reused": at > F.col("first_use"),
+        "code_reused": (at > F.col("first_use")) | F.col("first_is_shared"),
     }
     return (
         lookup(redemptions.distinct(), first_uses, "voucher_code")
