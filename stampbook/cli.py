@@ -10,10 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from stampbook import jobs
+from stampbook.incremental.late_users import GATED_SOURCES, stage_load, staging_status
 from stampbook.incremental.loads import load_window
 from stampbook.incremental.status_history import merge_status_history
 from stampbook.incremental.tenant_snapshot import refresh_tenant_snapshot
 from stampbook.incremental.transactions import merge_transactions
+from stampbook.plans.backfill import backfill_marts
 from stampbook.plans.project import (
     MARTS,
     rebuild_selected,
@@ -22,11 +24,14 @@ from stampbook.plans.project import (
     select_marts,
     warehouse_build,
 )
+from stampbook.plans.views import describe_views, open_views, publish_views
 from stampbook.quality.comparison import compare_marts
 from stampbook.quality.data_tests import check_marts, source_tests
 from stampbook.session import get_session
 from stampbook.settings import DEFAULTS, Settings
+from stampbook.sinks.monthly import Months
 from stampbook.sinks.warehouse import ENVIRONMENTS, Warehouse
+from stampbook.sinks.work import temporary_intermediates
 from stampbook.sources import tables
 from stampbook.sources.reading import Source
 
@@ -58,6 +63,18 @@ def _rebuild(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
     return rebuild_selected(args.name, args.sources, warehouse, settings, **options)
 
 
+def _backfill(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Rebuild some months of marts that have a date, and leave their other months alone."""
+    marts = list(dict.fromkeys(mart for name in args.names for mart in select_marts(name)))
+    return backfill_marts(marts, Months(args.first, args.last), args.sources, warehouse, settings)
+
+
+def _views(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Publish the staging and transformation models as views that later sessions can open."""
+    publish_views(args.sources, warehouse, settings)
+    return describe_views(open_views(warehouse))
+
+
 def _test(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Test the sources or the published marts."""
     if args.subject == "marts":
@@ -92,6 +109,9 @@ def _load(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) ->
 
     if args.table == "transactions":
         return merge_transactions(warehouse, batch(tables.TRANSACTIONS, "updated_date_time"), args.batch).read()
+    if args.table == "staging":
+        stage_load(warehouse, {source: batch(source) for source in (tables.USER_EVENTS, *GATED_SOURCES)}, args.batch)
+        return staging_status(warehouse)
     if args.table == "status-history":
         return merge_status_history(warehouse, batch(tables.STATUS_CHANGES)).read()
     calendar = tables.CALENDAR.read(warehouse.spark, args.sources)
@@ -101,7 +121,8 @@ def _load(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) ->
 def _report(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Run a report or model and store its result in schema reports."""
     table = warehouse.table("reports", args.name)
-    table.replace(_call(jobs.REPORTS[args.name], args.sources, warehouse, settings))
+    with temporary_intermediates(warehouse.spark):
+        table.replace(_call(jobs.REPORTS[args.name], args.sources, warehouse, settings))
     return table.read()
 
 
@@ -122,6 +143,10 @@ def _call(job: jobs.Job, source_dir: str, warehouse: Warehouse, settings: Settin
     return job(warehouse.spark, source_dir, **options)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _common_options() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--sources", required=True, help="folder that holds the source tables")
@@ -169,18 +194,24 @@ def _parser() -> argparse.ArgumentParser:
     for restartable in (build, rebuild):
         restartable.add_argument("--build-id", help="repeat the id to finish a build that was interrupted")
 
+    backfill = add("backfill", _backfill)
+    backfill.add_argument("names", nargs="+", metavar="name", help="a mart with a date column")
+    backfill.add_argument("--first", type=_month, required=True, help="first month to rebuild, such as 2023-11")
+    backfill.add_argument("--last", type=_month, default=date.max, help="last month to rebuild; all later if left out")
+
     compare = add("compare", _compare)
     compare.add_argument("name", nargs="?", help="a mart or a schema; all marts if left out")
     compare.add_argument("--baseline", choices=ENVIRONMENTS, default="prod", help="environment to compare with")
 
     add("test", _test).add_argument("subject", choices=["sources", "marts"])
     add("sql", _sql).add_argument("statement", help="a Spark SQL query")
+    add("views", _views)
     add("unused", _unused)
     add("report", _report, jobs.REPORTS)
     add("run", _run, jobs.UPKEEP)
 
     load = add("load", _load)
-    load.add_argument("table", choices=["transactions", "status-history", "tenant-snapshot"])
+    load.add_argument("table", choices=["staging", "transactions", "status-history", "tenant-snapshot"])
     load.add_argument("--batch", type=int, required=True, help="number to record with the changed rows")
     load.add_argument("--since", type=datetime.fromisoformat, help="first load time to include")
     load.add_argument("--before", type=datetime.fromisoformat, help="first load time to leave out")
