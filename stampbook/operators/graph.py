@@ -35,7 +35,8 @@ def component_labels(edges: DataFrame, scratch: Location, task_rows: int = TASK_
 
     In each pass, tasks collapse whatever edges they hold, and every node joins the lowest-ranking root that
     any task found for it. Fresh random ranks shrink the graph by a constant factor per pass whatever its
-    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The result lies in ``scratch``.
+    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The ``edges`` should be stored, as they are read twice. The result lies in ``scratch``.
     """
     passes = []
     while remaining := edges.count():
@@ -45,11 +46,10 @@ def component_labels(edges: DataFrame, scratch: Location, task_rows: int = TASK_
         labels = stars.groupBy("node").agg(F.min_by("root", "rank").alias("label"), F.count("*").alias("roots"))
         labels = materialize(labels, scratch)
         passes.append(labels.drop("roots"))
-        # Only a node that several tasks saw can tie two stars together.
-        bridges = labels.where(F.col("roots") > 1).select("node", F.col("label").alias("a"))
-        if bridges.isEmpty():
+        # Unless several tasks saw the same node, every star is a whole component.
+        if labels.where(F.col("roots") > 1).isEmpty():
             break
-        ends = lookup(stars.join(bridges, "node"), passes[-1].toDF("root", "b"), "root")
+        ends = lookup(stars.join(passes[-1].toDF("node", "a"), "node"), passes[-1].toDF("root", "b"), "root")
         edges = materialize(ends.where(F.col("a") != F.col("b")).select("a", "b").distinct(), scratch)
     labels = passes.pop() if passes else edges.toDF("node", "label")
     for earlier in reversed(passes):
