@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents: fast similarity sketches, banding, and exact verification.
 
-Only band keys and the texts of candidates are shuffled, and no list of pairs is ever made:
+The corpus is shuffled once, to pick out the candidates' texts, and no list of pairs is ever made:
 
 1. Documents with equal shingle sets are represented by the first of them.
 2. The members of a band's bucket gather around its *hub*, the member with the fewest shingles.
@@ -32,8 +32,9 @@ from stampbook.sinks.files import Location
 from stampbook.sinks.work import scratch_folder
 
 _SKETCH = "n_shingles long, digest_a long, digest_b long, buckets array<long>"
+_TILE = ["hub", "row", "column"]
 # However short its texts are, a block has about this many at most, which bounds a task's matrix of overlaps.
-_BLOCK_DOCUMENTS = 512
+_BLOCK_DOCUMENTS = 200
 _MATRIX_CELLS = 1 << 22
 
 
@@ -80,11 +81,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         distinct = lookup(comparable, copies.drop("b"), ["doc_id", "digest_a"], "anti")
 
         followers = store(_with_blocks(_followers(distinct), ["hub"], similarity), scratch)
-        links = store(_verify(_neighbouring_blocks(followers), texts, similarity), scratch)
+        candidates = store(texts.join(_neighbouring_blocks(followers).hint("shuffle_hash"), "doc_id"), scratch)
+        links = store(_verify(candidates.select("doc_id", "text", F.inline("tiles")), similarity), scratch)
         labels = component_labels(links.union(copies.select("doc_id", "b")), scratch)
         crowds = followers.where("blocks > 1")
         if not crowds.isEmpty():
-            labels = _settle_crowds(crowds, labels, texts, similarity, scratch)
+            crowded = candidates.where("is_crowded").select("doc_id", "text")
+            labels = _settle_crowds(crowds, labels, crowded, similarity, scratch)
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), labels)
         return store(grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -122,10 +125,13 @@ def _blocks_for(counted: Column, similarity: Similarity) -> Column:
 
 
 def _neighbouring_blocks(followers: DataFrame) -> DataFrame:
-    """Tiles of each block with the next one and with the hub."""
+    """For each document its ``tiles``: those of its blocks with the next ones and with their hubs."""
     own_and_next = F.array_distinct(F.array("block", (F.col("block") + 1) % F.col("blocks")))
     tiles = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_and_next)
-    return followers.select("doc_id", "hub", F.lit(0).alias("row"), F.explode(tiles).alias("column"))
+    placed = followers.withColumn("column", F.explode(tiles)).withColumn("row", F.lit(0))
+    return placed.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*_TILE)).alias("tiles"), F.bool_or(F.col("blocks") > 1).alias("is_crowded")
+    )
 
 
 def _settle_crowds(
@@ -139,7 +145,8 @@ def _settle_crowds(
     parts = members.groupBy("hub", "component_id").count()
     cores = parts.groupBy("hub").agg(F.max(F.struct("count", "component_id")).component_id.alias("core"))
     placed = lookup(members, cores, "hub").withColumn("outside", F.col("component_id") != F.col("core"))
-    links = store(_verify(_outsiders_against_all(store(placed, scratch), similarity), texts, similarity), scratch)
+    tiles = _outsiders_against_all(store(placed, scratch), similarity)
+    links = store(_verify(texts.join(tiles, "doc_id"), similarity), scratch)
     ends = _with_component(_with_component(links, labels, "a").withColumnRenamed("component_id", "other"), labels, "b")
     merges = store(ends.where("component_id != other").select("component_id", "other").toDF("a", "b"), scratch)
     return labels if merges.isEmpty() else component_labels(merges.union(labels), scratch)
@@ -170,18 +177,16 @@ def _outsiders_against_all(members: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``a``, ``b`` that connect whatever the exact links within each tile connect."""
-    tile = ["hub", "row", "column"]
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges ``a``, ``b`` that connect whatever the exact links between the texts of each tile connect."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, tile):
+        for batch, bounds in whole_groups(batches, _TILE):
             ids = batch["doc_id"].to_numpy()
             roots = ids[_link_within(batch["text"], bounds, similarity)]
             yield pa.record_batch({"a": ids[ids != roots], "b": roots[ids != roots]})
 
-    filled = texts.join(tiles.hint("shuffle_hash"), "doc_id")
-    return map_batches(link_tiles, filled.repartition(*tile).sortWithinPartitions(*tile), "a long, b long")
+    return map_batches(link_tiles, tiles.repartition(*_TILE).sortWithinPartitions(*_TILE), "a long, b long")
 
 
 def _with_component(rows: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
