@@ -77,8 +77,8 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.strin
 
 def take_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """Copies of pieces of ``data``, which may overlap."""
-    whole = data.tobytes()
-    return pa.array([whole[start:end] for start, end in np.column_stack([starts, starts + sizes]).tolist()], pa.binary())
+    whole, spans = data.tobytes(), np.column_stack([starts, starts + sizes]).tolist()
+    return pa.array([whole[start:end] for start, end in spans], pa.binary())
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:

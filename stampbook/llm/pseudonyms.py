@@ -237,7 +237,7 @@ FORMATS = {
         partial(_permute_characters, tweak="access key", kept=4),
     ),
     "secret": Format(
-        re.compile(r"""(?ai:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?(?P<value>[\w+/-]{8,})"""),
+        re.compile(r"""(?ai:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?(?P<value>[\w+/-]{8,1024})"""),
         lambda value: bool(_digits_of(value)),
         _permute_secret,
     ),

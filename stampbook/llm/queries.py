@@ -28,7 +28,7 @@ def warc_capture_index(spark: SparkSession, corpus_dir: str, path: str | None =
     build_index(write_archives(pages, path, captured_at=datetime.now(UTC)), path)
     size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
     return read_records(find_captures(pages.select("url"), path), path).select(
-        "page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", "url"
+        "page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to"
     )
 
 

@@ -39,7 +39,7 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, depth: int, width: int) ->
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and how many each shares with the last."""
+    """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and what each shares with the last."""
     prefixes = sliding_window_view(data, depth)[starts]
     keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(prefixes)])
     order = pc.sort_indices(keys).to_numpy().view(np.int64)

@@ -101,7 +101,8 @@ class ToxicityModel:
 
     def evidence(self, scan: Column) -> Column:
         """What all segments of a document say together, on the scale of the logistic curve; 0 if it has none."""
-        return F.log1p(F.aggregate(self.rated_segments(scan), F.lit(0.0), lambda total, one: total - F.log(one.p_value)))
+        p_values = self.rated_segments(scan).p_value
+        return F.log1p(F.aggregate(p_values, F.lit(0.0), lambda total, p_value: total - F.log(p_value)))
 
     def probability(self, scan: Column) -> Column:
         """The chance that a scanned document is toxic."""
@@ -150,9 +151,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int, scratch: Location) -> DataFrame:
-    """Labelled texts with a ``fold``. Those with the same least shingle count once, or copies would outvote the rest."""
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    sample = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(most)
+    """Labelled texts with a ``fold``. Those with the same least shingle count once, lest copies outvote the rest."""
+    usable = labels.dropna(subset=["doc_id", "toxic"])
+    verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(most)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = store(labelled.withColumn("family", map_column(_least_shingle, "text", "long")), scratch)
     texts = texts.withColumn("row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))

@@ -52,8 +52,8 @@ def write_archives(
 
     Of the pages with the same payload of ``revisit_bytes`` or more, that with the largest id is the response and the
     others revisit it. A file is closed once it has ``file_bytes``. A null html is an empty payload. A null url is
-    written as ``about:blank``, and characters that no URL may hold are percent-encoded. Every row gets a record, repeated
-    ones too, and rows with a null or the largest id are responses. Other columns are ignored.
+    written as ``about:blank``, and characters that no URL may hold are percent-encoded. Every row gets a record,
+    repeated ones too, and rows with a null or the largest id are responses. Other columns are ignored.
     """
     spark, folder = pages.sparkSession, Location(pages.sparkSession, path)
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -15,7 +15,8 @@ from stampbook.llm.tokenizing import tokenizer_path
 from tests.llm.support import documents, odd_rows, words_of
 from tests.support import rows_of
 
-CHANCES = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.15, b"ab": 0.2, b"aba": 0.05, b"\xc3": 0.1, b"\xa9": 0.05, b"b a": 0.05}
+CHANCES = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.15, b"ab": 0.2, b"aba": 0.05}
+CHANCES |= {b"\xc3": 0.1, b"\xa9": 0.05, b"b a": 0.05}
 
 
 @pytest.fixture(scope="module")

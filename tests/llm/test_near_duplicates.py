@@ -47,7 +47,8 @@ def test_chains_copies_and_the_exact_threshold(spark):
     base, other = prose(1, 200), prose(2, 104).split()
     chain = [edited(base, range(10, 10 + 20 * steps, 10)) for steps in (3, 0, 2, 1)]
     on_and_under = [" ".join(other), " ".join(other[:89]), " ".join(other[-88:])]
-    texts = [*chain, *on_and_under, base.upper().replace(" ", "\n\t"), "a b", "A  b", "b a", "É", "é", None, None, "", " "]
+    texts = [*chain, *on_and_under, base.upper().replace(" ", "\n\t")]
+    texts += ["a b", "A  b", "b a", "É", "é", None, None, "", " "]
     found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85)))
     assert found == grouped_by_hand(texts, 85)
     assert [row[2] for row in found] == [0, 0, 0, 0, 4, 4, 6, 0, 8, 8, 10, 11, 12, 13, 14, 15, 16]
@@ -62,6 +63,15 @@ def test_crowds_far_larger_than_a_block_lose_no_link(spark):
     assert rows_of(found) == grouped_by_hand(texts, 80)
 
 
+def test_links_that_neither_a_hub_nor_a_neighbouring_block_reveals(spark):
+    """All texts are made of the same few passages, so linked ones meet only in buckets full of others."""
+    draw, passages = random.Random(1), [prose(200 + number, 40) for number in range(24)]
+    choices = [draw.sample(passages, 13) for _ in range(50)]
+    texts = [" ".join(own) for chosen in choices for own in (chosen[1:], chosen[:-1])]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(band_rows=1, block_shingles=1000))
+    assert rows_of(found) == grouped_by_hand(texts, 80) and found.where("kept").count() <= 50
+
+
 def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     rows = [*odd_rows(), (60, prose(-2, 60)), (None, prose(-2, 60))]
     expected = [row for row in dict.fromkeys(rows) if row[0] != 60]

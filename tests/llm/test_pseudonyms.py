@@ -30,7 +30,10 @@ VALUES = [
     ("email", "zoë.42@mail.example.com"),
     ("access_key", "AKIA" + "EXAMPLE0" * 2),
 ]
-LOOK_ALIKES = "Version 2.0, 1.2.3.4.5, 256.1.1.1, 2023-02-29, 000-12-3456, GB00WEST12345698765432, 4111111111112, token: whatever"
+LOOK_ALIKES = (
+    "Version 2.0, 1.2.3.4.5, 256.1.1.1, 2023-02-29, 000-12-3456, "
+    "GB00WEST12345698765432, 4111111111112, token: whatever"
+)
 
 
 def digits_of(text: str) -> str:

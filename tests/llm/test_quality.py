@@ -69,8 +69,10 @@ def test_verdicts_with_their_reasons(ledger):
 
 def test_an_ablation_tells_rules_that_decide_from_rules_that_only_agree(ledger):
     counts = {rule: tuple(figures) for rule, *figures in rows_of(ablate(ledger))}
-    assert list(sorted(STANDARD.rules)) == list(counts)
-    assert (counts["too_few_words"], counts["duplicate_lines"], counts["long_words"]) == ((1, 1, 3), (1, 0, 2), (0, 0, 2))
+    assert list(counts) == sorted(STANDARD.rules)
+    assert counts["too_few_words"] == (1, 1, 3)
+    assert counts["duplicate_lines"] == (1, 0, 2)
+    assert counts["long_words"] == (0, 0, 2)
 
 
 def test_policies_are_compared(ledger):

@@ -68,7 +68,8 @@ def test_odd_rows_and_whole_characters(spark):
     rows = [*odd_rows(), (70, f"é{shared}é"), (71, f"©{shared}è"), (None, shared)]
     found = rows_of(remove_repeats(documents(spark, rows)), "doc_id", "n_removed", "kept")
     assert len(found) == len(rows)
-    assert [row for row in found if row[1]] == [(6, 2999, b"x"), (71, len(shared), "©è".encode()), (None, len(shared), b"")]
+    shortened = [row for row in found if row[1]]
+    assert shortened == [(6, 2999, b"x"), (71, len(shared), "©è".encode()), (None, len(shared), b"")]
 
 
 def test_no_rows(spark):
