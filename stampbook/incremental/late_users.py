@@ -44,13 +44,14 @@ def stage_load(warehouse: Warehouse, load: Mapping[Source, DataFrame], number: i
 
 
 def staging_status(warehouse: Warehouse) -> DataFrame:
-    """Every loaded row with its ``source``, the load that brought it and, unless it is held, the load that staged it."""
+    """Every loaded row with its ``source``, the load that brought it and, unless it is held, that which staged it."""
     parts = (
         table.read().withColumn("source", F.lit(source.name))
         for source in GATED_SOURCES
         for table in (warehouse.table("staged", source.name), _held(warehouse, source))
     )
-    return union_all(parts).select("source", "event_id", "updated_date_time", "user_id", "arrived_batch", "staged_batch")
+    copied = ["event_id", "updated_date_time", "user_id"]
+    return union_all(parts).select("source", *copied, "arrived_batch", "staged_batch")
 
 
 def _held(warehouse: Warehouse, source: Source) -> Table:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SLOT, PART = "_slot", "_part"
 
 # A filter of more ranges would cost more than it saves, so the closest are merged, which only reads a little more.
-_MOST_RANGES = 128
+_MOST_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -74,4 +74,5 @@ def in_slots(slots: Sequence[int]) -> Column:
     gaps = [place for place in range(1, len(slots)) if slots[place] > slots[place - 1] + 1]
     widest = sorted(gaps, key=lambda place: slots[place - 1] - slots[place])[: _MOST_RANGES - 1]
     bounds = pairwise([0, *sorted(widest), len(slots)]) if slots else []
-    return F.expr(" OR ".join(f"{SLOT} BETWEEN {slots[first]} AND {slots[end - 1]}" for first, end in bounds) or "false")
+    ranges = (f"{SLOT} >= {slots[first]}L AND {SLOT} <= {slots[end - 1]}L" for first, end in bounds)
+    return F.expr(" OR ".join(ranges) or "false")

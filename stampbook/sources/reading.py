@@ -83,5 +83,5 @@ def lasting_place(spark: SparkSession, source_dir: str) -> str:
 
 @lru_cache(maxsize=64)
 def _sound_files(source: Source, uri: str, modified: int | None) -> set[str]:
-    """The files already found complete. Loads in a folder never change, but a source of one file may be ``modified``."""
+    """The files known to be whole. Loads in a folder never change, but a source of one file may be ``modified``."""
     return set()

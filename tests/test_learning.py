@@ -145,7 +145,8 @@ def test_nothing_after_its_issue_changes_a_vouchers_prediction(spark, medium, tm
     blind = as_then.drop("state", "time_to_redemption", "days_left_on_vouchers")
     earlier = predict_redemptions(blind, cards, transactions, date(2023, 7, 1), date(2023, 8, 31)).toPandas()
     both = earlier.merge(voucher_redemption_model(spark, medium).toPandas(), on=key)
-    assert len(both) == len(earlier) and both.probability_x.nunique() > 10 and (both.redeemed_x != both.redeemed_y).any()
+    assert len(both) == len(earlier) and both.probability_x.nunique() > 10
+    assert (both.redeemed_x != both.redeemed_y).any()
     np.testing.assert_allclose(both.probability_x, both.probability_y, atol=1e-6)
 
 

@@ -62,9 +62,9 @@ def test_a_log_reads_only_the_touched_days_also_after_compaction(spark, warehous
 
 
 def test_too_many_ranges_are_merged_without_losing_a_slot(spark):
-    slots = [n * n for n in range(300)]
+    slots = [cluster * 4000 + 2 * n for cluster in range(20) for n in range(50)]
     kept = {slot for (slot,) in rows_of(spark.range(100_000).toDF(SLOT).where(in_slots(slots)))}
-    assert set(slots) <= kept and len(kept) < 35_000
+    assert set(slots) <= kept and len(kept) < 2 * len(slots)
 
 
 @pytest.mark.parametrize(
@@ -93,7 +93,9 @@ def test_streams(spark, warehouse, tmp_path, name):
     assert 0 < largest_scan(warehouse, lambda: deliver_and_run("load", LOAD)) < 0.3 * len(HISTORY)
 
 
-@pytest.mark.parametrize("source", [tables.TRANSACTIONS, tables.STATUS_CHANGES, tables.USER_EVENTS], ids=lambda s: s.name)
+@pytest.mark.parametrize(
+    "source", [tables.TRANSACTIONS, tables.STATUS_CHANGES, tables.USER_EVENTS], ids=lambda source: source.name
+)
 def test_merges(spark, warehouse, source):
     def merge(events: list[dict]) -> Table:
         batch = frame(spark, rows_for(source, events))

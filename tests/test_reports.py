@@ -136,9 +136,13 @@ def test_a_refund_is_unbacked_only_below_zero(spark, sources):
 
 
 def test_irregular_redemptions_include_one_code_on_two_cards_at_once(spark, sources):
-    uses = [(1, "a", 1), (2, "b", 5), (2, "b", 5), (3, "c", 0.999), (4, "d", 5.001), (5, "a", 2), (6, "e", 3), (7, "e", 3)]
+    uses = [(1, "a", 1), (2, "b", 5), (2, "b", 5), (3, "c", 0.999), (4, "d", 5.001)]
+    uses += [(5, "a", 2), (6, "e", 3), (7, "e", 3)]
     valid = {"date_issued": moment(1), "expiry_date": moment(5)}
-    rows = [valid | {"loyalty_card_id": card, "voucher_code": code, "date_redeemed": moment(n)} for card, code, n in uses]
+    rows = [
+        valid | {"loyalty_card_id": card, "voucher_code": code, "date_redeemed": moment(days)}
+        for card, code, days in uses
+    ]
     found = vouchers.irregular_redemptions(spark, sources(fact_voucher=rows))
     assert rows_of(found, "loyalty_card_id", "before_issue", "after_expiry", "code_reused") == [
         (3, True, False, False),
@@ -176,9 +180,10 @@ def test_a_purchaser_leaves_the_rolling_week_after_seven_days(spark, sources):
 
 
 def test_cohorts_and_the_order_of_onboarding_steps(spark, sources):
+    adds = [event(0, "REQUEST"), event(0, "SUCCESS"), event(2, "REQUEST", 2), event(1, "SUCCESS", 2)]
     folder = sources(
         fact_user=[event(0, "CREATED", user) for user in (1, 2)],
-        fact_loyalty_card_add=[event(0, "REQUEST"), event(0, "SUCCESS"), event(2, "REQUEST", 2), event(1, "SUCCESS", 2)],
+        fact_loyalty_card_add=adds,
         fact_transaction=[purchase(31), purchase(3, 2), purchase(40, 2)],
     )
     retention = engagement.cohort_retention(spark, folder, Settings(day("2023-04-30")))
@@ -211,8 +216,8 @@ def test_the_overlap_of_two_plans(spark, sources):
 def test_a_slow_spell_needs_more_than_half_of_an_hours_calls(spark, sources):
     timings = [(23, 1001), (24, 5000), (25, 1001), (25, 1000)]
     calls = [
-        {"api_id": n, "channel": "API_A", "path": "/cards/12?x=1", "date_time": moment(hour / 24), "response_time": time}
-        for n, (hour, time) in enumerate(timings)
+        {"api_id": n, "channel": "API_A", "path": "/cards/12?x=1", "date_time": moment(hour / 24), "response_time": ms}
+        for n, (hour, ms) in enumerate(timings)
     ]
     folder = sources(fact_api_response_time=calls)
     assert rows_of(api.api_slow_spells(spark, folder)) == [("API_A", moment(23 / 24), moment(25 / 24), 2, 2, 2, 5000)]
