@@ -237,9 +237,11 @@ def _fit_extreme_values(lexicon: Lexicon, clean: DataFrame) -> ToxicityModel:
     """The law holds in the tail, so it is fitted to how far the better segments of clean text exceed the mean.
 
     One imagined segment stands in where there are none. Exact log-odds would decay at the rate 1, and none is faster.
+    No segment counts for more than two of the strongest term, or one mislabelled text would flatten the whole tail.
     """
-    scores = clean.select(F.explode("segments.log_odds").alias("score"))
-    floor = round(min(scores.select(F.avg("score")).first()[0] or 0, 100), 6)
+    ceiling = F.lit(2 * max(lexicon.log_odds.values(), default=1.0))
+    scores = clean.select(F.explode("segments.log_odds").alias("own")).select(F.least("own", ceiling).alias("score"))
+    floor = round(scores.select(F.avg("score")).first()[0] or 0, 6)
     peaks, excess = scores.where(F.col("score") > floor).select(F.count("*"), F.sum(F.col("score") - floor)).first()
     (tokens,) = clean.select(F.sum("n_tokens")).first()
     decay = round(min((peaks + 1) / ((excess or 0) + 1), 1), 6)

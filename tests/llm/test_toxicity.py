@@ -64,6 +64,13 @@ def test_dropping_leaves_clean_and_odd_rows_as_they_are(spark, model):
     assert rows_of(drop_toxic(docs, model)) == rows_of(documents(spark, odd_rows()))
 
 
+def test_one_mislabelled_text_does_not_blunt_the_model(spark):
+    texts = [f"{harmless(n, 60)} {'snork blarg' if n < 30 else ''}" for n in range(120)] + ["snork " * 500]
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 30) AS toxic"))
+    assert rows_of(drop_toxic(docs, model), "doc_id") == [(number,) for number in range(30, 120)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     empty = documents(spark, [])
     model = fit_toxicity(empty, empty.selectExpr("doc_id", "1 AS toxic"))
