@@ -65,6 +65,7 @@ TRANSACTIONS_ENRICHED = Mart(
     schema="dashboards_anon",
     table="transactions",
     control="spend_amount",
+    summary=False,
 )
 REVENUE_SHARE_ACTIVE = Mart(
     "revenue_share_active",

@@ -88,10 +88,11 @@ def publish(
 
 
 def _write_mart(mart: Mart, rows: DataFrame, warehouse: Warehouse, months: Months | None, notes: dict) -> None:
+    by_month = warehouse.monthly_table(mart.schema, mart.table, mart.summary)
     if months:
-        warehouse.monthly_table(mart.schema, mart.table).backfill(rows, months)
+        by_month.backfill(rows, months)
     elif "date" in rows.columns:
-        warehouse.monthly_table(mart.schema, mart.table).replace(rows, **notes)
+        by_month.replace(rows, **notes)
     else:
         warehouse.table(mart.schema, mart.table).replace(rows, **notes)
     if warehouse.use_catalog:

@@ -35,11 +35,13 @@ class Mart(Model):
     """A model that is published as ``schema.table`` and replaced in full by every build.
 
     If it has a ``date``, it is stored by month. A backfill reports each month's sum of the ``control`` column.
+    A dated mart that grows with the facts is no ``summary``, and has its months split over tasks.
     """
 
     schema: str
     table: str
     control: str | None = None
+    summary: bool = True
 
 
 def upstream(model: Source | Model) -> list[Source | Model]:

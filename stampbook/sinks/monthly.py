@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stampbook.sinks.files import Location
 from stampbook.sinks.layout import PART
 from stampbook.sinks.tables import Commit, Table
 
@@ -31,7 +32,14 @@ class Months:
 
 
 class MonthlyTable(Table):
-    """A table whose commits list one folder for each month, so that a month can change while the others stay."""
+    """A table whose commits list one folder for each month, so that a month can change while the others stay.
+
+    Each month of a ``summary``, whose size does not grow with the facts, is one file. Other months may be many.
+    """
+
+    def __init__(self, location: Location, summary: bool = False):
+        super().__init__(location)
+        self.summary = summary
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the content of all months."""
@@ -58,8 +66,11 @@ class MonthlyTable(Table):
 
     def _commit_months(self, rows: DataFrame, before: Commit | None, kept: list[str], notes: dict[str, Any]) -> None:
         month = F.coalesce(F.substring(F.col("date").cast("string"), 1, 7), F.lit(_UNDATED))
-        # Without the shuffle every task would leave a small file in every month. A large month is still split.
-        folder = self._store(rows.withColumn(PART, month).hint("rebalance", PART).sortWithinPartitions(PART, "date"))
+        dated, tasks = rows.withColumn(PART, month), self.spark.sparkContext.defaultParallelism
+        # Without a shuffle every task would leave a small file in every month. Rebalancing splits a large month,
+        # but would have a single task write all the small ones in turn.
+        dealt = dated.repartition(tasks, PART) if self.summary else dated.hint("rebalance", PART)
+        folder = self._store(dealt.sortWithinPartitions(PART, "date"))
         new = sorted(f"{folder.name}/{part.name}" for part in folder.glob(f"{PART}=*"))
         number = before.number + 1 if before else 1
         written = {month: before.notes["written"][month] for month in map(self._month_of, kept)}

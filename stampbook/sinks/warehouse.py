@@ -44,9 +44,9 @@ class Warehouse:
         """A table, which need not exist yet. Only its writer needs to name the ``layout``."""
         return Table(self.location(schema, name), layout=layout)
 
-    def monthly_table(self, schema: str, name: str) -> MonthlyTable:
+    def monthly_table(self, schema: str, name: str, summary: bool = False) -> MonthlyTable:
         """A table that is stored by month, as every mart with a ``date`` is."""
-        return MonthlyTable(self.location(schema, name))
+        return MonthlyTable(self.location(schema, name), summary)
 
     def export(self, name: str, folder_column: str) -> CsvExport:
         """A delivery of CSV files in the schema ``exports``."""
