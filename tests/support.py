@@ -104,6 +104,13 @@ def scans_since(spark: SparkSession, executions: int) -> list[tuple[str, int]]:
     return [(description, rows) for _, description, rows in set(scans)]
 
 
+def plans_since(spark: SparkSession, executions: int) -> list[str]:
+    """The physical plan of every query that ran after so many of the session's ``executions``."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    found = map(status.execution, range(executions, executions_so_far(spark)))
+    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
 def executions_so_far(spark: SparkSession) -> int:
     """The number that the session's next query will get."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

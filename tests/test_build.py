@@ -151,3 +151,11 @@ def test_the_command_line(small, warehouse, capsys):
         "dev/incremental/transactions",
         "dev/live/daily_registrations",
     }
+
+
+def test_the_commands_for_late_data(empty, warehouse, capsys):
+    where = ["--sources", empty, "--warehouse", warehouse.root]
+    assert main(["backfill", "user_daily_registrations", "--first", "2023-11", *where]) == 0
+    assert main(["load", "staging", "--batch", "1", *where]) == 0
+    assert main(["views", *where]) == 0
+    assert "lc_links_create_delete" in capsys.readouterr().out

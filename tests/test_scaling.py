@@ -18,7 +18,17 @@ from stampbook.plans.build import build_marts
 from stampbook.plans.model import Frames
 from stampbook.plans.project import MARTS, VIEWS
 from stampbook.sources import tables
-from tests.support import WITH_HOT_KEYS, arrow_table, at, executions_so_far, frame, options, scans_since
+from tests.support import (
+    SOURCES,
+    WITH_HOT_KEYS,
+    arrow_table,
+    at,
+    executions_so_far,
+    frame,
+    options,
+    plans_since,
+    scans_since,
+)
 
 # Sizes at which a few hundred thousand rows are planned the way terabytes would be.
 AS_IF_LARGE = {
@@ -90,9 +100,13 @@ def test_ordinary_keys_are_shuffled_once_however_many_steps_follow(hot_events, c
 
 @pytest.mark.parametrize("model", MARTS + VIEWS, ids=lambda model: model.name)
 def test_no_model_broadcasts_a_table_pairs_all_rows_or_leaves_the_jvm(spark, small, capsys, model):
+    frames = Frames(spark, small)
+    for source in SOURCES:
+        frames[source] = source.read(spark, small)
+    before = executions_so_far(spark)
     with options(spark, AS_IF_LARGE):
-        plan = plan_of(Frames(spark, small)[model], capsys)
-    assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
+        plans = [plan_of(frames[model], capsys), *plans_since(spark, before)]
+    assert not re.search("Broadcast|Cartesian|Python|Pandas|Arrow", "".join(plans))
 
 
 def test_latest_versions_read_only_the_columns_in_use(spark, small, capsys):
