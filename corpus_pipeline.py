@@ -16,7 +16,7 @@ from stampbook.llm.pseudonyms import pseudonymous_text
 from stampbook.llm.tasks import store
 from stampbook.llm.tokenizing import tokenizer_path
 from stampbook.llm.toxicity import drop_toxic, fit_toxicity
-from stampbook.sinks.work import scratch_folder
+from stampbook.sinks.work import scratch_folder, temporary_intermediates
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark, "pipeline") as scratch:
         for name, stage in STAGES[:-1]:
             folder = scratch.new_folder(name)
-            docs = store(stage(spark, docs, sf_dir), folder)
+            with temporary_intermediates(spark):
+                docs = store(stage(spark, docs, sf_dir), folder)
             if previous:
                 previous.remove()
             previous = folder
