@@ -140,8 +140,8 @@ def test_nothing_after_its_issue_changes_a_vouchers_prediction(spark, medium, tm
     cutoff, key = "2023-09-01", ["loyalty_card_id", "voucher_code", "date_issued"]
     sources = without_events_from(medium, cutoff, tmp_path / "earlier")
     cards, transactions = (source.read(spark, sources) for source in (tables.CARDS, tables.TRANSACTIONS))
-    issued = tables.VOUCHERS.read(spark, medium).where(F.col("date_issued") < cutoff)
-    as_then = issued.withColumn("date_redeemed", F.when(F.col("date_redeemed") < cutoff, F.col("date_redeemed")))
+    known = tables.VOUCHERS.read(spark, medium).where(F.least("date_issued", "date_redeemed") < cutoff)
+    as_then = known.withColumn("date_redeemed", F.when(F.col("date_redeemed") < cutoff, F.col("date_redeemed")))
     blind = as_then.drop("state", "time_to_redemption", "days_left_on_vouchers")
     earlier = predict_redemptions(blind, cards, transactions, date(2023, 7, 1), date(2023, 8, 31)).toPandas()
     both = earlier.merge(voucher_redemption_model(spark, medium).toPandas(), on=key)
