@@ -40,7 +40,7 @@ class Source:
         location = self._locate(spark, source_dir)
         rows = spark.read.schema(self.schema).parquet(location.path)
         sound = _sound_files(self, location.uri, None if location.is_folder() else location.modified())
-        new = sorted(set(rows.inputFiles()) - sound)
+        new = sorted(_files_of(rows) - sound)
         if lacking := files_lacking(spark, new, rows.columns):
             raise MissingColumnError("\n".join(self._complaint(file, missing) for file, missing in lacking.items()))
         sound.update(new)
@@ -81,6 +81,11 @@ def lasting_place(spark: SparkSession, source_dir: str) -> str:
     return str(source_dir) if str(source_dir).startswith(_CATALOG) else unquote(Location(spark, str(source_dir)).uri)
 
 
+def _files_of(rows: DataFrame) -> set[str]:
+    """Like ``inputFiles``, but in one call to the JVM instead of one for every file."""
+    return set(getattr(rows.sparkSession._jvm, "java.lang.String").join("\n", rows._jdf.inputFiles()).splitlines())
+
+
 @lru_cache(maxsize=64)
 def _sound_files(source: Source, uri: str, modified: int | None) -> set[str]:
     """The files known to be whole. Loads in a folder never change, but a source of one file may be ``modified``."""
