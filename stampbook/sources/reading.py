@@ -83,7 +83,8 @@ def lasting_place(spark: SparkSession, source_dir: str) -> str:
 
 def _files_of(rows: DataFrame) -> set[str]:
     """Like ``inputFiles``, but in one call to the JVM instead of one for every file."""
-    return set(getattr(rows.sparkSession._jvm, "java.lang.String").join("\n", rows._jdf.inputFiles()).splitlines())
+    files = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    return set(files.mkString("\n").splitlines())
 
 
 @lru_cache(maxsize=64)
