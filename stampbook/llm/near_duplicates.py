@@ -4,11 +4,12 @@ The corpus is shuffled once, to pick out the candidates' texts, and no list of p
 
 1. Documents with equal shingle sets are represented by the first of them.
 2. The members of a band's bucket gather around its *hub*, the member with the fewest shingles.
-3. A hub's followers are cut into blocks of bounded size. A task compares the hub and one or two blocks on their full
+3. A hub's followers are cut into blocks of bounded size. A task compares a *tile* of one or two blocks on their full
    sets, and returns only a spanning forest of the links. For all but crowded hubs that settles every candidate.
-4. In a crowd, most members are linked by now or cannot be. What remains are the *outsiders*: those outside its
-   largest component that share enough shingles with other components. Their blocks meet all others, so no
-   candidate is ever given up. Only this step can take more than linear time, and it is spread over tasks.
+4. Every tile of a crowd also holds its hub and its most typical member, so most members are linked by now or cannot
+   be. What remains are the *outsiders*: those outside its largest component that share enough shingles with other
+   components. Their blocks meet all others, so no candidate is ever given up. Only this step can take more than
+   linear time, and it is spread over tasks.
 """
 
 from collections.abc import Iterator
@@ -80,8 +81,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         copies = store(copies.where("doc_id != b").select("doc_id", "digest_a", "b"), scratch)
         distinct = lookup(comparable, copies.drop("b"), ["doc_id", "digest_a"], "anti")
 
-        followers = store(_with_blocks(_followers(distinct), ["hub"], similarity), scratch)
-        candidates = store(texts.join(_neighbouring_blocks(followers).hint("shuffle_hash"), "doc_id"), scratch)
+        followers = store(_with_blocks(_followers(distinct), similarity), scratch)
+        placed = texts.join(_neighbouring_blocks(followers).hint("shuffle_hash"), "doc_id")
+        candidates = store(placed.distinct(), scratch)
         links = store(_verify(candidates.select("doc_id", "text", F.inline("tiles")), similarity), scratch)
         labels = component_labels(links.union(copies.select("doc_id", "b")), scratch)
         crowds = followers.where("blocks > 1")
@@ -96,26 +98,42 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """``docs`` with only the least id of each group. Of rows with the same id and text, one stays; null ids all do."""
     rows_of_id = find_near_duplicates(docs, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     special = store(rows_of_id.where("NOT kept OR count > 1"))
-    single = lookup(docs, special.select("doc_id"), "doc_id", "anti")
-    repeated = special.where("kept").select("doc_id")
+    same_id = docs["doc_id"] == special["doc_id"]
+    single, repeated = docs.join(special, same_id, "anti"), special.where("kept")
     if repeated.isEmpty():
         return single
-    return single.unionByName(lookup(docs, repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(docs.join(repeated, same_id, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _followers(sketches: DataFrame) -> DataFrame:
-    """Each document that shares a bucket, once for every ``hub`` that it has. A hub follows itself."""
+    """Each document that shares a bucket, once for every ``hub`` that it has. A hub follows itself.
+
+    ``company`` sums the sizes of the document's buckets. Of a text's variants, those closest to it have the most.
+    """
     members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     # A text made of little but a common passage is the likeliest link for all that contain the passage.
-    shortness = F.shiftleft("n_shingles", 32) + F.pmod(F.xxhash64("doc_id"), 1 << 32)
-    buckets = members.groupBy("bucket").agg(F.min_by("doc_id", shortness).alias("hub"), F.count("*").alias("size"))
-    return lookup(members, buckets.where("size > 1"), "bucket", "inner").select("hub", "doc_id", "n_shingles").distinct()
+    hub = F.min_by("doc_id", _without_ties("n_shingles"))
+    buckets = members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("size")).where("size > 1")
+    return (
+        lookup(members, buckets, "bucket", "inner")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.sum("size").alias("company"), F.collect_set("hub").alias("hub"))
+        .withColumn("hub", F.explode("hub"))
+    )
 
 
-def _with_blocks(members: DataFrame, group: list[str], similarity: Similarity) -> DataFrame:
-    """Deal the members of each ``group`` into ``blocks`` of bounded size; ``block`` is each member's own."""
-    sizes = members.groupBy(*group).agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
-    return lookup(members, sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id", "hub"), F.col("blocks")))
+def _without_ties(count: str) -> Column:
+    return F.shiftleft(count, 22) + F.pmod(F.xxhash64("doc_id"), 1 << 22)
+
+
+def _with_blocks(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each hub's followers into ``blocks`` of bounded size; ``block`` is each one's own."""
+    hubs = followers.groupBy("hub").agg(
+        _blocks_for(F.lit(True), similarity).alias("blocks"),
+        F.max_by("doc_id", _without_ties("company")).alias("typical"),
+        F.min("n_shingles").alias("shortest"),
+    )
+    return lookup(followers, hubs, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id", "hub"), F.col("blocks")))
 
 
 def _blocks_for(counted: Column, similarity: Similarity) -> Column:
@@ -125,9 +143,10 @@ def _blocks_for(counted: Column, similarity: Similarity) -> Column:
 
 
 def _neighbouring_blocks(followers: DataFrame) -> DataFrame:
-    """For each document its ``tiles``: those of its blocks with the next ones and with their hubs."""
+    """For each document its ``tiles``: those of its blocks, or all of a crowd that it leads."""
     own_and_next = F.array_distinct(F.array("block", (F.col("block") + 1) % F.col("blocks")))
-    tiles = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_and_next)
+    leads = F.col("doc_id").isin(F.col("hub"), F.col("typical"))
+    tiles = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_and_next)
     placed = followers.withColumn("column", F.explode(tiles)).withColumn("row", F.lit(0))
     return placed.groupBy("doc_id").agg(
         F.collect_list(F.struct(*_TILE)).alias("tiles"), F.bool_or(F.col("blocks") > 1).alias("is_crowded")
@@ -138,29 +157,31 @@ def _settle_crowds(
     crowds: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Location
 ) -> DataFrame:
     """The ``labels`` after every outsider of a crowd has met all its other members."""
-    # Hubs of one component mostly have the same followers, so their crowds are taken together.
-    merged = _with_component(crowds, labels, "hub").select(F.col("component_id").alias("hub"), "doc_id", "n_shingles")
-    members = store(_with_component(merged.distinct(), labels), scratch)
-    members = store(members.join(_linkable(members, texts, similarity, scratch), "doc_id", "semi"), scratch)
-    parts = members.groupBy("hub", "component_id").count()
+    members = crowds.join(_count_foreign(_with_component(texts, labels), similarity, scratch), "doc_id")
+    # At best, a text of another component has all these shingles and is as short as the crowd allows.
+    least_union = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("foreign"), F.lit(0))
+    linkable = members.where(similarity.is_met(F.col("foreign"), least_union))
+    linkable = store(linkable.select("hub", "doc_id", "n_shingles", "component_id"), scratch)
+    # Crowds with the same core mostly have the same members, so they are taken together under its name.
+    parts = linkable.groupBy("hub", "component_id").count()
     cores = parts.groupBy("hub").agg(F.max(F.struct("count", "component_id")).component_id.alias("core"))
-    placed = lookup(members, cores, "hub").withColumn("outside", F.col("component_id") != F.col("core"))
-    tiles = _outsiders_against_all(store(placed, scratch), similarity)
+    outside = (F.col("component_id") != F.col("core")).alias("outside")
+    merged = lookup(linkable, cores, "hub").select(F.col("core").alias("hub"), "doc_id", "n_shingles", outside)
+    tiles = _outsiders_against_all(merged.distinct(), similarity)
     links = store(_verify(texts.join(tiles, "doc_id"), similarity), scratch)
     ends = _with_component(_with_component(links, labels, "a").withColumnRenamed("component_id", "other"), labels, "b")
     merges = store(ends.where("component_id != other").select("component_id", "other").toDF("a", "b"), scratch)
     return labels if merges.isEmpty() else component_labels(merges.union(labels), scratch)
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
-    """The ids of the members that have enough shingles in common with other components for a link to be possible."""
-    sizes = members.groupBy("doc_id", "component_id").agg(F.min("n_shingles").alias("n_shingles"))
+def _count_foreign(texts: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
+    """For each document that has any: how many of its shingles are ``foreign``, that is, in other components too."""
     sets = map_column(partial(_shingle_sets, similarity.width), "text", "array<long>")
-    hashed = texts.join(store(sizes, scratch), "doc_id").withColumn("shingle", sets).drop("text")
-    shingles = store(hashed, scratch).withColumn("shingle", F.explode("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    shared = lookup(shingles, spread.where("is_shared"), "shingle", "semi").groupBy("doc_id", "n_shingles").count()
-    return shared.where(similarity.is_met(F.col("count"), F.col("n_shingles"))).select("doc_id")
+    hashed = store(texts.select("doc_id", "component_id", sets.alias("shingle")), scratch)
+    shingles = hashed.withColumn("shingle", F.explode("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_foreign"))
+    foreign = lookup(shingles, spread.where("is_foreign"), "shingle", "semi")
+    return foreign.groupBy("doc_id", "component_id").agg(F.count("*").alias("foreign"))
 
 
 def _outsiders_against_all(members: DataFrame, similarity: Similarity) -> DataFrame:
