@@ -149,7 +149,7 @@ class Codec:
         text_steps = load_tokenizer(json.dumps(described | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = text_steps.normalizer, text_steps.pre_tokenizer
         self._decoder = text_steps.decoder
-        self.encode = ChunkEncoder(text_steps, lambda chunks: map(self._encode_chunk, chunks))
+        self.encode = ChunkEncoder(text_steps, lambda chunks: map(self._encode_chunk, chunks), capacity=340_000)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's text: its tokens put through the file's decoder or, without one, joined by blanks."""

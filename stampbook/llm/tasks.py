@@ -24,7 +24,8 @@ SLICE_BYTES = 1 << 20
 """About how much text a kernel sees at once. A longer text makes a slice of its own; none is ever cut."""
 
 _ROW_BYTES = 256
-_SUMMED_BYTES = 24 << 20
+_SUMMED_BYTES = 12 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = Path(__file__).parents[1]
 
@@ -34,10 +35,11 @@ def map_column(kernel: Callable[[pa.Array], pa.Array], column: Column | str, res
 
     That holds texts or lists, for which null counts as empty, or structs with a ``text``.
     """
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _free_memory()
         for batch in batches:
             if pa.types.is_struct(batch.type):
                 parts = (batch[rows] for rows in text_slices(batch.field("text")))
@@ -54,10 +56,11 @@ def map_batches(
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], rows: DataFrame, result: str
 ) -> DataFrame:
     """The rows that ``kernel`` makes of each partition's batches. They are cast to the ``result`` schema."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _free_memory()
         return (made.select(schema.names).cast(schema) for made in kernel(batches) if len(made))
 
     return rows.mapInArrow(apply, result)
@@ -133,6 +136,18 @@ def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], names=list(fields))
 
 
+def _free_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the peak memory of every kernel that they ever ran."""
+    pa.default_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: the JVM and the worker each hold several copies of one."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Send the library's source to the executors once, so that they need not have it installed."""

@@ -23,7 +23,6 @@ from stampbook.llm.words import is_between, is_blank, number_values
 MAX_FILE_BYTES = 64 << 20
 """The largest tokenizer file that is sent to every executor."""
 
-_REMEMBERED_CHUNKS = 690_000
 _LONGEST_REMEMBERED = 40
 # The split pattern of CLIP tokenizers.
 _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -62,11 +61,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class ChunkEncoder:
     """Turns texts into lists of ids, calling ``encode`` only for the chunks that it does not remember.
 
-    For a tokenizer that is not known to respect the cuts, each whole text is one chunk.
+    For a tokenizer that is not known to respect the cuts, each whole text is one chunk. Each of the ``capacity``
+    remembered chunks takes about 120 bytes for as long as the worker lives.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int):
+        self._encode, self._capacity = encode, capacity
         self._may_cut = _respects_cuts(tokenizer)
         self._known: dict[str, bytes] = {}
 
@@ -82,7 +82,7 @@ class ChunkEncoder:
         packed = list(map(self._known.get, chunks))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         # The later a chunk was first seen the rarer it tends to be, so the newest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _REMEMBERED_CHUNKS)):
+        for _ in range(min(len(self._known), len(self._known) + len(missing) - self._capacity)):
             self._known.popitem()
         for place, ids in zip(missing, self._encode([chunks[place] for place in missing]), strict=True):
             packed[place] = pack(f"<{len(ids)}i", *ids)
@@ -101,7 +101,7 @@ def library_encoder(definition: str) -> ChunkEncoder:
             for encoding in tokenizer.encode_batch_fast(chunks[first : first + 1024], add_special_tokens=False):
                 yield encoding.ids
 
-    return ChunkEncoder(tokenizer, encode)
+    return ChunkEncoder(tokenizer, encode, capacity=690_000)
 
 
 def pack_ids(ids: pa.ListArray) -> pa.BinaryArray:
