@@ -12,7 +12,7 @@ many MinHashes as that requires. Every candidate is then verified on the full se
 The corpus is only scanned: the index goes to the documents, in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
@@ -27,7 +27,6 @@ from stampbook.llm.arrays import bounds_of, distinct_within, owners, ranges, see
 from stampbook.llm.sketching import bands_needed
 from stampbook.llm.tasks import SLICE_BYTES, map_column, slices, store, text_slices
 from stampbook.llm.words import Words
-from stampbook.sinks.files import OwnFolder
 from stampbook.sinks.work import work_folder
 
 _MATCHES = "array<struct<item_id: long, shared: long, size: long>>"
@@ -66,46 +65,48 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, containment: Contain
     Repeated items count once, and an item's id may be null. Document rows are independent of each other, so repeated
     rows and null ids pass through. Other columns are ignored.
     """
-    rows, held = docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches")), []
-    for index, is_last in _indexed_blocks(items, containment):
-        rows = rows.withColumn("matches", F.concat("matches", _matches(index)))
-        rows = rows if is_last else _hold(rows, index, held)
-    return rows.select("doc_id", F.sort_array("matches").alias("matches"))
+
+    def add(rows: DataFrame, matches: Column) -> DataFrame:
+        return rows.withColumn("matches", F.concat("matches", matches))
+
+    unmatched = docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches"))
+    matched = _block_by_block(unmatched, items, containment, add)
+    return matched.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    held = []
-    for index, is_last in _indexed_blocks(items, containment):
-        docs = docs.where(F.size(_matches(index)) == 0)
-        docs = docs if is_last else _hold(docs, index, held)
-    return docs
+    return _block_by_block(docs, items, containment, lambda rows, matches: rows.where(F.size(matches) == 0))
 
 
-def _indexed_blocks(items: DataFrame, containment: Containment) -> Iterator[tuple[Broadcast, bool]]:
+def _block_by_block(
+    rows: DataFrame, items: DataFrame, containment: Containment, apply: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """The ``rows`` after ``apply`` has been given their matches in each block of the items.
+
+    Every pass but the last is stored, so that its index and the pass before it can go before the next is indexed.
+    """
+    spark, stored = rows.sparkSession, None
     distinct = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     (size,) = distinct.select(F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)).first()
     blocks = ceil((size or 0) / containment.block_bytes)
     for block in range(blocks):
-        own = distinct.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = ItemIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), containment)
-        yield items.sparkSession.sparkContext.broadcast(index), block == blocks - 1
+        ids, texts = distinct.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow().columns
+        index = spark.sparkContext.broadcast(ItemIndex(ids.to_pylist(), texts.combine_chunks(), containment))
+        rows = apply(rows, _matches(index))
+        if block < blocks - 1:
+            earlier, stored = stored, work_folder(spark, "decontamination")
+            rows = store(rows, stored)
+            index.destroy()
+            if earlier:
+                earlier.remove()
+    return rows
 
 
 def _matches(index: Broadcast) -> Column:
     return map_column(lambda texts: index.value.search(texts), "text", _MATCHES)
 
 
-def _hold(rows: DataFrame, index: Broadcast, held: list[OwnFolder]) -> DataFrame:
-    """Store a pass, so that its index and the pass before it can go before the next block is indexed."""
-    held.append(work_folder(rows.sparkSession, "decontamination"))
-    rows = store(rows, held[-1])
-    index.destroy()
-    if len(held) > 1:
-        held.pop(0).remove()
-    return rows
-
-
 class _Partition:
     """The MinHashes of items whose sizes differ by less than a factor of two, sorted for lookup."""
 
