@@ -81,7 +81,7 @@ def deliver_visits(folder: Path, *times: str) -> str:
         target.mkdir(parents=True, exist_ok=True)
         number = len(list(target.iterdir()))
         visits = [
-            {"event_id": 100 * number + n, "user_id": 1, "event_type": "REFRESH", "event_date_time": at(time)}
+            {"event_id": 1000 * number + n, "user_id": 1, "event_type": "REFRESH", "event_date_time": at(time)}
             for n, time in enumerate(times)
         ]
         rows = arrow_table(source, visits if source is tables.USER_EVENTS else [])
@@ -100,6 +100,18 @@ def test_a_late_event_unites_two_sessions(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_session_is_found_whichever_day_it_began(spark, warehouse, tmp_path):
+    three_days = [f"2023-05-0{1 + n // 48} {n % 48 // 2:02d}:{n % 2 * 30:02d}" for n in range(144)]
+    sources = deliver_visits(tmp_path / "arriving", *three_days, "2023-07-01 23:50", "2023-09-02 00:10")
+    stream_user_sessions(spark, sources, warehouse=warehouse)
+    deliver_visits(tmp_path / "arriving", "2023-05-03 23:45", "2023-07-02 00:20", "2023-09-01 23:40")
+    assert rows_of(stream_user_sessions(spark, sources, warehouse=warehouse), "session_end", "events") == [
+        (at("2023-05-03 23:45"), 145),
+        (at("2023-07-02 00:20"), 2),
+        (at("2023-09-02 00:10"), 2),
+    ]
+
+
 def test_alerts_fall_due_with_time_and_vanish_when_disproved(spark, warehouse, tmp_path):
     def alerts(today: str) -> list[tuple]:
         result = stream_dormancy_alerts(spark, str(tmp_path / "arriving"), Settings(day(today)), warehouse=warehouse)
