@@ -29,8 +29,8 @@ from stampbook.operators.rows import union_all
 from stampbook.sinks.files import Location
 from stampbook.sinks.work import scratch_folder
 
-BUCKET_BYTES = 32 << 20
-"""About the most that the sort keys of one bucket take: its suffixes times the minimum length."""
+BUCKET_BYTES = 1 << 16
+"""About the most text in one bucket. Its sort keys take up to the minimum length times as much."""
 
 # A document's place in the corpus: its id, with null last, and then the hash of its text.
 _DOCUMENT = ["rank", "digest"]
@@ -65,7 +65,7 @@ def remove_repeats(
     segments, verdicts = texts.select(*_DOCUMENT, F.lit(0).alias("offset"), "text"), []
     with scratch_folder(docs.sparkSession, "repeats") as scratch:
         for width in chain([min_bytes // 5, min_bytes * 4 // 5], repeat(min_bytes)):
-            pieces = _candidate_pieces(segments, min_bytes, max(width, 1), max(bucket_bytes // min_bytes, 2), scratch)
+            pieces = _candidate_pieces(segments, min_bytes, max(width, 1), max(bucket_bytes, 2 * min_bytes), scratch)
             buckets = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
             verdicts.append(store(map_batches(partial(_judge_buckets, min_bytes), buckets, _VERDICTS), scratch))
             segments = verdicts[-1].where(_is("unsettled")).select(*_SEGMENT, "text")
@@ -85,10 +85,10 @@ def _beside(texts: DataFrame, notes: DataFrame, on: list[str], how: str = "inner
     return texts.join(notes.hint("shuffle_hash"), on, how)
 
 
-def _candidate_pieces(segments: DataFrame, depth: int, width: int, bucket_size: int, scratch: Location) -> DataFrame:
+def _candidate_pieces(segments: DataFrame, depth: int, width: int, bucket_bytes: int, scratch: Location) -> DataFrame:
     """The bytes of each run of suffixes whose anchor occurs again, with the ``part`` of the anchor's bucket."""
     runs = store(map_batches(partial(_find_runs, depth, width), segments, _RUNS), scratch)
-    parts = F.ceil(F.sum("suffixes") / bucket_size)
+    parts = F.ceil(F.sum(F.col("suffixes") + (depth - 1)) / bucket_bytes)
     buckets = runs.groupBy("anchor").agg(parts.alias("parts"), F.sum("places").alias("found")).where("found > 1")
     part = F.pmod(F.xxhash64(*_SEGMENT, "start"), F.col("parts"))
     run = F.struct("anchor", part.alias("part"), (F.col("parts") > 1).alias("is_split"), "start", "suffixes")
@@ -117,7 +117,7 @@ def _cut_pieces(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _judge_buckets(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of ``later`` copies, of their first ``source``, and, with their bytes, of ``unsettled`` suffixes."""
-    for pieces, _ in whole_groups(batches, ["anchor", "part"]):
+    for pieces, _ in whole_groups(batches, ["anchor", "part"], 2 * BUCKET_BYTES):
         data, bounds = flat_bytes(pieces["text"])
         counts = np.diff(bounds) - depth + 1
         starts, piece = ranges(bounds[:-1], counts), owners(bounds_of(counts))
@@ -152,6 +152,7 @@ def _cut_out(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Itera
             row, starts, ends = (column[starts < ends] for column in (row, starts, ends))
         firsts = np.searchsorted(row, np.arange(len(bounds)))
         removed = bounds_of(ends - starts)[firsts]
+        spans = struct_of(start=starts - bounds[row], end=ends - bounds[row])
         gaps = np.append(0, ends)
         left, _ = flat_bytes(take_bytes(data, gaps, np.append(starts, len(data)) - gaps))
         yield pa.record_batch(
@@ -159,7 +160,7 @@ def _cut_out(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Itera
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(bounds),
                 "n_removed": np.diff(removed),
-                "spans": pa.ListArray.from_arrays(firsts, struct_of(start=starts - bounds[row], end=ends - bounds[row])),
+                "spans": pa.ListArray.from_arrays(firsts, spans),
                 "kept": cut_bytes(left, bounds - removed, pa.binary()),
             }
         )

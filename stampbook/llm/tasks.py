@@ -75,24 +75,26 @@ def slices(sizes: pa.Array | np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows with about ``SLICE_BYTES`` of text, and not too many rows however short these are."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES)
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows with about ``limit`` bytes of text, and not too many rows however short these are."""
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut into slices by their column ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of rows sorted by integer ``keys`` that cut through no group, each with the bounds of its groups."""
 
     def starts(rows: pa.RecordBatch) -> np.ndarray:
         return run_starts(*(rows[key].to_numpy() for key in keys))
 
     unfinished = []
-    for batch in sliced(batches):
+    for batch in sliced(batches, limit):
         rows = pa.concat_batches([*unfinished, batch])
         bounds = starts(rows)
         if len(bounds) > 1:
