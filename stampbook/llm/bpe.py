@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from stampbook.llm.arrays import bounds_of
 from stampbook.llm.tasks import map_column, struct_of
-from stampbook.llm.tokenizing import ChunkEncoder, broadcast_tokenizer, load_tokenizer, pack_ids
+from stampbook.llm.tokenizing import ChunkEncoder, broadcast_tokenizer, id_bytes, load_tokenizer, pack_ids
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # A character that carries the end-of-word suffix is a symbol of its own, spelled in a private-use plane.
@@ -149,7 +149,9 @@ class Codec:
         text_steps = load_tokenizer(json.dumps(described | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = text_steps.normalizer, text_steps.pre_tokenizer
         self._decoder = text_steps.decoder
-        self.encode = ChunkEncoder(text_steps, lambda chunks: map(self._encode_chunk, chunks), capacity=340_000)
+        self.encode = ChunkEncoder(
+            text_steps, lambda chunks: map(id_bytes, map(self._encode_chunk, chunks)), capacity=340_000
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's text: its tokens put through the file's decoder or, without one, joined by blanks."""

@@ -6,13 +6,15 @@ Tokenizers of the GPT-2 and CLIP families never let a token cross certain places
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -24,8 +26,12 @@ MAX_FILE_BYTES = 64 << 20
 """The largest tokenizer file that is sent to every executor."""
 
 _LONGEST_REMEMBERED = 40
+_CHUNKS_PER_CALL = 256
+# Latin, Greek and Cyrillic end here. None of their letters is ever composed with the letter before it.
+_END_OF_ALPHABETS = 0x530
 # The split pattern of CLIP tokenizers.
 _CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_SPLIT = {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True}
 # The first UTF-8 bytes of special tokens and of white space beyond ASCII, which change how blanks before them group.
 _UNSAFE_LEADS = (ord("<"), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -61,11 +67,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class ChunkEncoder:
     """Turns texts into lists of ids, calling ``encode`` only for the chunks that it does not remember.
 
-    For a tokenizer that is not known to respect the cuts, each whole text is one chunk. Each of the ``capacity``
-    remembered chunks takes about 120 bytes for as long as the worker lives.
+    ``encode`` gives each chunk's ids as ``id_bytes`` does. For a tokenizer that is not known to respect the cuts, each
+    whole text is one chunk. Each of the ``capacity`` remembered chunks takes about 120 bytes while the worker lives.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[bytes]], capacity: int):
         self._encode, self._capacity = encode, capacity
         self._may_cut = _respects_cuts(tokenizer)
         self._known: dict[str, bytes] = {}
@@ -85,31 +91,95 @@ class ChunkEncoder:
         for _ in range(min(len(self._known), len(self._known) + len(missing) - self._capacity)):
             self._known.popitem()
         for place, ids in zip(missing, self._encode([chunks[place] for place in missing]), strict=True):
-            packed[place] = pack(f"<{len(ids)}i", *ids)
+            packed[place] = ids
             if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self._known[chunks[place]] = packed[place]
+                self._known[chunks[place]] = ids
         return packed
 
 
+class _PlainWords:
+    """Hands chunks that are one word of letters straight to the model of a tokenizer of the CLIP family.
+
+    The library spends most of its time on a word before the model sees it, normalising and splitting. A plain word is
+    never split and is normalised letter by letter, so the library is asked once how it spells each letter. Many words
+    then share a call, and their ids are told apart by the tokens that end a word. Other families have no plain words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._spellings: dict[int, str] = {}
+        suffix, vocabulary = _word_end(tokenizer), self._model.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+                normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+                words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+                if normal.isalpha() and len(words) == 1 and words[0][-1] + suffix in vocabulary:
+                    self._spellings[ord(letter)] = words[0]
+
+    def accepts(self, chunks: list[str]) -> np.ndarray:
+        """Which chunks are a plain word, after at most one character of white space."""
+        if not self._spellings:
+            return np.zeros(len(chunks), bool)
+        letters = "".join(map(chr, self._spellings))
+        return np.asarray(pc.match_substring_regex(pa.array(chunks, pa.string()), rf"^[\t-\r ]?[{letters}]+$"))
+
+    def encode(self, chunks: list[str]) -> list[bytes]:
+        """The ids of accepted chunks."""
+        words, flat = " ".join(chunks).translate(self._spellings).split(), []
+        for part in _in_calls(words):
+            flat += self._model.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(flat, np.int32)
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return pack_ids(pa.ListArray.from_arrays(bounds, ids)).to_numpy(zero_copy_only=False).tolist()
+
+
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> ChunkEncoder:
     """This worker's encoder that has the ``tokenizers`` library do the work, adding no special tokens."""
     tokenizer = load_tokenizer(definition)
+    plain_words = _PlainWords(tokenizer)
+
+    def through_all_steps(chunks: list[str]) -> Iterator[bytes]:
+        for part in _in_calls(chunks):
+            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield id_bytes(encoding.ids)
 
-    def encode(chunks: list[str]) -> Iterable[list[int]]:
-        for first in range(0, len(chunks), 1024):
-            for encoding in tokenizer.encode_batch_fast(chunks[first : first + 1024], add_special_tokens=False):
-                yield encoding.ids
+    def encode(chunks: list[str]) -> list[bytes]:
+        is_plain = plain_words.accepts(chunks)
+        plain = iter(plain_words.encode(list(compress(chunks, is_plain.tolist()))))
+        others = through_all_steps(list(compress(chunks, (~is_plain).tolist())))
+        return [next(plain if accepted else others) for accepted in is_plain.tolist()]
 
     return ChunkEncoder(tokenizer, encode, capacity=690_000)
 
 
+def id_bytes(ids: Sequence[int]) -> bytes:
+    """One list of ids as little-endian 32-bit integers."""
+    return pack(f"<{len(ids)}i", *ids)
+
+
 def pack_ids(ids: pa.ListArray) -> pa.BinaryArray:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     data = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
     return cut_bytes(data, 4 * bounds_of(ids.value_lengths().to_numpy()), pa.binary())
 
 
+def _in_calls(chunks: list[str]) -> Iterator[list[str]]:
+    return (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
+
+
+def _word_end(tokenizer: Tokenizer) -> str | None:
+    """The suffix of a word's last token, if every run of letters reaches the model whole and gets one."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or tokenizer.model.continuing_subword_prefix or tokenizer.model.ignore_merges:
+        return None
+    keeps_words = _respects_cuts(tokenizer) and _steps(tokenizer.pre_tokenizer, "pretokenizers")[0] == _CLIP_SPLIT
+    marks = [suffix, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+    return suffix if keeps_words and all("<" in mark for mark in marks) else None
+
+
 def _cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before the last character of a run of white space, and between an ASCII letter and a comma or full stop."""
     data, bounds = flat_bytes(texts)
@@ -129,9 +199,8 @@ def _respects_cuts(tokenizer: Tokenizer) -> bool:
     """Whether the ids of a text are always those of its chunks, one after the other."""
     normalizers = _steps(tokenizer.normalizer, "normalizers")
     splitters = _steps(tokenizer.pre_tokenizer, "pretokenizers")
-    clip_split = {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True}
     harmless = [{"type": "NFC"}, {"type": "Lowercase"}]
-    if splitters[:1] == [clip_split]:
+    if splitters[:1] == [_CLIP_SPLIT]:
         harmless.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
     elif not (splitters and splitters[0].get("use_regex")):
         return False
@@ -139,7 +208,7 @@ def _respects_cuts(tokenizer: Tokenizer) -> bool:
     contents = pa.array([f"x {token.content}x" for token in added], pa.string())
     return (
         all(step in harmless for step in normalizers)
-        and all(step == clip_split or step["type"] == "ByteLevel" for step in splitters)
+        and all(step == _CLIP_SPLIT or step["type"] == "ByteLevel" for step in splitters)
         and not any(step.get("add_prefix_space") for step in splitters)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and len(_cut_chunks(contents)[0]) == len(contents)

@@ -67,6 +67,18 @@ def test_ids_and_decoded_texts_are_those_of_the_library(name, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(own, skip_special_tokens=False) for own in expected]
 
 
+def test_words_with_any_character_of_the_alphabets_get_the_ids_of_the_library():
+    definition, library, _ = loaded(WORD_BPE)
+    texts = [f"{own} A{own}\n{own}e ΣΟ{own}{own}Σ" for own in map(chr, range(0x600))] + ["", "long" * 5000]
+    assert library_encoder(definition)(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word():
+    library, text = Tokenizer.from_str(loaded(WORD_BPE)[0]), "an unzzqxed word"
+    library.add_tokens(["zzqx"])
+    assert library_encoder(library.to_str())(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_a_tokenizer_that_adds_a_prefix_is_given_whole_texts():
     described = json.loads(loaded(BYTE_BPE)[0])
     described["pre_tokenizer"]["add_prefix_space"] = True
