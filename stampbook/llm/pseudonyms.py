@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
+from ipaddress import IPv6Address
 from string import ascii_uppercase, digits, hexdigits
 
 import numpy as np
@@ -40,6 +41,22 @@ class Format:
     is_valid: Callable[[str], bool]
     permute: Callable[[Feistel, str], str]
 
+    def spans(self, line: str) -> Iterator[tuple[int, int]]:
+        """Where the valid values are.
+
+        A value written in groups is easily matched together with a neighbour, such as a year before a card number.
+        So an invalid match is tried again without its last groups, and hides no value that begins inside it.
+        """
+        position = 0
+        while match := self.pattern.search(line, position):
+            position = match.start("value") + 1
+            while match and not self.is_valid(match["value"]):
+                last_blank = line.rfind(" ", *match.span("value"))
+                match = self.pattern.match(line, match.start(), last_blank) if last_blank > 0 else None
+            if match:
+                yield match.span("value")
+                position = match.end()
+
     def pseudonym(self, cipher: Feistel, value: str) -> str:
         """The next valid value on the permutation's cycle through ``value``."""
         while not self.is_valid(value := self.permute(cipher, value)):
@@ -95,11 +112,10 @@ def _rewrite_texts(cipher: Feistel, kinds: Sequence[str], texts: pa.Array) -> pa
 
 
 def _find(line: str, kinds: Sequence[str], position: int) -> Iterator[dict]:
-    matches = [(kind, match) for kind in kinds for match in FORMATS[kind].pattern.finditer(line)]
+    values = [(start, end, kind) for kind in kinds for start, end in FORMATS[kind].spans(line)]
     reached = 0
-    for kind, match in sorted(matches, key=lambda found: found[1].start("value")):
-        start, end = match.span("value")
-        if start >= reached and FORMATS[kind].is_valid(match["value"]):
+    for start, end, kind in sorted(values, key=lambda value: value[0]):
+        if start >= reached:
             reached = end
             yield {"kind": kind, "start": position + start, "end": position + end}
 
@@ -180,6 +196,20 @@ def _permute_address(cipher: Feistel, value: str) -> str:
     return ".".join(cipher.permute_symbols(octets, [_OCTETS[len(octet)] for octet in octets], "ipv4"))
 
 
+def _is_ipv6(value: str) -> bool:
+    """A scoped name in code, such as ``face::add``, parses as an address too, but has no digit."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return False
+    return bool(_digits_of(value))
+
+
+def _permute_ipv6(cipher: Feistel, value: str) -> str:
+    alphabets = [character if character == ":" else hexdigits[:16] for character in value]
+    return "".join(cipher.permute_symbols(value, alphabets, "ipv6"))
+
+
 def _date_format(pattern: str, layout: str) -> Format:
     """Dates from 1900 to 2099 whose digits come in the order of ``layout``. A day has one pseudonym in all layouts."""
 
@@ -242,7 +272,7 @@ FORMATS = {
         _permute_secret,
     ),
     "iban": Format(
-        _alone(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
+        _alone(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"),
         lambda value: "02" <= value[2:4] <= "98" and _iban_remainder(value) == 1,
         _permute_iban,
     ),
@@ -267,6 +297,8 @@ FORMATS = {
         lambda value: all(octet in _OCTETS[len(octet)] for octet in value.split(".")),
         _permute_address,
     ),
+    # In lower case, as RFC 5952 has addresses written.
+    "ipv6": Format(_alone(r"[0-9a-f]{4}:(?:[0-9a-f]{0,4}:){1,6}[0-9a-f]{1,4}"), _is_ipv6, _permute_ipv6),
     "date": _date_format(r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}", "%Y%m%d"),
     "date_month_first": _date_format(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m%d%Y"),
     "date_day_first": _date_format(r"[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/|-[0-9]{2}-)[0-9]{4}", "%d%m%Y"),

@@ -19,11 +19,14 @@ VALUES = [
     ("card", "3782-822463-10005"),
     ("account_number", "4111111111111112"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
     ("ssn", "123-45-6789"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202-555-0143"),
     ("phone", "+44 20 7946 0958"),
     ("ipv4", "192.0.2.17"),
+    ("ipv6", "2001:db8::8a2e:370:7334"),
+    ("ipv6", "2001:0db8:0000:0000:0000:8a2e:0370:7334"),
     ("date", "1984-02-29"),
     ("date_month_first", "02/29/1984"),
     ("date_day_first", "29.02.1984"),
@@ -32,7 +35,7 @@ VALUES = [
 ]
 LOOK_ALIKES = (
     "Version 2.0, 1.2.3.4.5, 256.1.1.1, 2023-02-29, 000-12-3456, "
-    "GB00WEST12345698765432, 4111111111112, token: whatever"
+    "GB00WEST12345698765432, 4111111111112, token: whatever, face::add, rows[1::2], 2024:10:30"
 )
 
 
@@ -86,6 +89,15 @@ def test_one_value_in_different_spellings_stays_linked(pseudonyms):
     assert (pseudonyms["02/29/1984"], pseudonyms["29.02.1984"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_a_neighbouring_group_neither_hides_a_value_nor_changes_its_pseudonym(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    frames = ["{card}", "{iban}", "paid in 2024 {card}", "{iban} 12 times", "{iban} ONLY", "{iban} {iban}"]
+    rows = [(number, frame.format(card=card, iban=iban)) for number, frame in enumerate(frames)]
+    texts = [text for _, text in rows_of(pseudonymize(documents(spark, rows), KEY), "doc_id", "text")]
+    assert texts[0] != card and texts[1] != iban
+    assert texts == [frame.format(card=texts[0], iban=texts[1]) for frame in frames]
+
+
 def test_texts_without_valid_values_are_left_alone(spark):
     docs = documents(spark, [*odd_rows(), (99, LOOK_ALIKES)])
     result = pseudonymize(docs, KEY)
