@@ -225,3 +225,47 @@ def test_a_slow_spell_needs_more_than_half_of_an_hours_calls(spark, sources):
         ("/cards/{id}", 1, 1001, 1001),
         ("/cards/{id}", 3, 1001, 5000),
     ]
+
+
+def test_subtotals_count_a_user_once_and_leave_out_staff_and_other_currencies(spark, sources):
+    purchases = [purchase(0), purchase(1, amount=-4), purchase(0, user=2), purchase(0, spend_currency="gbp")]
+    folder = sources(
+        dim_date=[{"date": on(n), "financial_year": 2022, "financial_quarter": 3 + n} for n in (0, 1)],
+        dim_user=[{"user_id": 2, "is_staff": True}],
+        fact_transaction=purchases,
+    )
+    assert rows_of(spend.financial_period_spend(spark, folder)) == [
+        ("company", 2022, 3, "Cafe", 1, 1, 10, 0),
+        ("company", 2022, 4, "Cafe", 1, 1, -4, -4),
+        ("quarter", 2022, 3, None, 1, 1, 10, 0),
+        ("quarter", 2022, 4, None, 1, 1, -4, -4),
+        ("total", None, None, None, 2, 1, 6, -4),
+        ("year", 2022, None, None, 2, 1, 6, -4),
+    ]
+
+
+def test_a_member_is_late_if_the_purchase_or_the_signup_misses_the_close(spark, sources):
+    close = at("2023-02-01")
+    loads = {1: (close - TICK, close - TICK), 2: (moment(0), close), 3: (close, moment(0))}
+    folder = sources(
+        fact_user=[event(0, "CREATED", user, inserted_date_time=loaded) for user, (loaded, _) in loads.items()],
+        fact_transaction=[
+            purchase(0, user, loyalty_id=str(user), inserted_date_time=loaded) for user, (_, loaded) in loads.items()
+        ],
+    )
+    assert rows_of(spend.revenue_share_restatement(spark, folder)) == [(on(0), "shop", 1, 3, 2)]
+
+
+def test_a_percentile_is_an_observed_time_and_a_repeated_call_counts_once(spark, sources):
+    call = {"date_time": moment(0), "method": "GET", "path": "/cards", "channel": "API_A"}
+    calls = [call | {"api_id": n, "response_time": 10 * n} for n in [*range(1, 21), 20, 20]]
+    found = api.api_latency_percentiles(spark, sources(fact_api_response_time=calls))
+    assert rows_of(found, "calls", "p50", "p95", "p99") == [(20, 100, 190, 200)]
+
+
+def test_a_voucher_lapses_on_its_expiry_day_and_a_future_redemption_does_not_count(spark, sources):
+    fates = [(moment(1), 20), (moment(4), 20), (None, 10), (None, 11), (moment(11), 20)]
+    issued = {"loyalty_card_id": 1, "earn_type": "stamps", "date_issued": moment(0)}
+    rows = [issued | {"date_redeemed": redeemed, "expiry_date": moment(expiry)} for redeemed, expiry in fates]
+    summary = vouchers.voucher_redemption_summary(spark, sources(fact_voucher=rows), Settings(on(10)))
+    assert rows_of(summary) == [(on(0), 1, "stamps", 5, 2, 1, 2, 0.4, 2.5)]
