@@ -18,12 +18,15 @@ _LONGEST_RUN = 1 << 11
 _COMPARED_AT_ONCE = 1 << 11
 
 
-def anchor_runs(data: np.ndarray, bounds: np.ndarray, depth: int, width: int) -> dict[str, np.ndarray]:
+def anchor_runs(
+    data: np.ndarray, bounds: np.ndarray, depth: int, width: int, longest: int = _LONGEST_RUN
+) -> dict[str, np.ndarray]:
     """Cut the suffixes of at least ``depth`` bytes, of the texts between ``bounds``, into runs with the same anchor.
 
     A suffix's anchor is the ``width``-byte string of least hash within its first ``depth`` bytes, so suffixes that
     agree that far have the same. A run has its ``anchor``'s hash, its text's ``row``, its ``start`` in that text, its
-    number of ``suffixes``, and the ``places`` at which they find the anchor: several only in periodic text.
+    number of ``suffixes``, and the ``places`` at which they find the anchor: several only in periodic text, where
+    a new run begins about every ``longest`` suffixes.
     """
     changes, anchors = _anchor_changes(data, depth, width)
     ends = np.maximum(bounds[1:] - depth + 1, bounds[:-1])
@@ -33,11 +36,17 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, depth: int, width: int) ->
     row = np.searchsorted(bounds, starts, "right") - 1
     starts, sizes, row = (column[starts < ends[row]] for column in (starts, sizes, row))
     anchor, starts = anchors[np.searchsorted(changes, starts, "right") - 1], starts - bounds[row]
-    firsts = run_starts(anchor, row, starts // _LONGEST_RUN)
+    firsts = run_starts(anchor, row, starts // longest)
     merged = {"suffixes": np.add.reduceat(sizes, firsts), "places": np.diff(firsts, append=len(starts))}
     return {"anchor": anchor[firsts].view(np.int64), "row": row[firsts], "start": starts[firsts]} | merged
 
 
+def prefix_hashes(data: np.ndarray, depth: int) -> np.ndarray:
+    """A hash of the first ``depth`` bytes of each suffix of ``data`` that has so many."""
+    firsts = range(0, len(data) - depth + 1, _BLOCK)
+    return np.concatenate([_rolling_hashes(data[first : first + _BLOCK + depth - 1], depth) for first in firsts])
+
+
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and what each shares with the last."""
     prefixes = sliding_window_view(data, depth)[starts]
@@ -78,12 +87,10 @@ def _previous_smaller(positions: np.ndarray, shared: np.ndarray, shortest: int)
 
 def _anchor_changes(data: np.ndarray, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``data`` that find their anchor at another place than the one before, and those anchors."""
-    powers, inverses, numbers = _tables()
+    *_, numbers = _tables()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for first in range(0, len(data) - depth + 1, _BLOCK):
-        block = data[first : first + _BLOCK + depth - 1]
-        sums = np.cumulative_sum(block * powers[: len(block)], include_initial=True)
-        hashes = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width]
+        hashes = _rolling_hashes(data[first : first + _BLOCK + depth - 1], width)
         ranked = (hashes >> 48).astype(np.uint32) << 16 | numbers[: len(hashes)]
         least = _sliding_minima(ranked, depth - width + 1)
         changes = run_starts(least)
@@ -94,6 +101,12 @@ def _anchor_changes(data: np.ndarray, depth: int, width: int) -> tuple[np.ndarra
     return changes[firsts], anchors[firsts]
 
 
+def _rolling_hashes(block: np.ndarray, width: int) -> np.ndarray:
+    powers, inverses, _ = _tables()
+    sums = np.cumulative_sum(block * powers[: len(block)], include_initial=True)
+    return (sums[width:] - sums[:-width]) * inverses[: len(sums) - width]
+
+
 def _sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
     covered = 1
     while covered < window:

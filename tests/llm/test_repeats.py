@@ -6,12 +6,16 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stampbook.llm import repeats
+from stampbook.llm.arrays import flat_bytes
 from stampbook.llm.repeats import remove_repeats
 from stampbook.llm.suffixes import previous_factors, sort_suffixes
+from stampbook.llm.tasks import map_batches
 from tests.llm.support import ODD_TEXTS, documents, edited, odd_rows, prose
 from tests.support import rows_of
 
@@ -63,6 +67,49 @@ def test_buckets_far_larger_than_a_task_lose_nothing(spark, keep_first):
     assert rows_of(found) == removed_by_hand(texts, 24, keep_first)
 
 
+@given(st.lists(st.text("ab", min_size=1, max_size=30), min_size=1, max_size=4), st.integers(1, 40), st.randoms())
+@settings(deadline=None)
+def test_equal_runs_and_periodic_text_get_the_verdicts_of_single_suffixes(phrases, depth, draw):
+    texts = ["".join(draw.choice(phrases) * draw.randint(1, 9) for _ in range(3)).ljust(depth) for _ in range(4)]
+    windows = [text[start : start + depth] for text in texts for start in range(len(text) - depth + 1)]
+    is_later, is_source = repeats._match_suffixes(*flat_bytes(pa.array(texts)), depth, draw.randint(1, depth))
+    assert is_later.tolist() == [windows.index(window) < number for number, window in enumerate(windows)]
+    assert (is_later | is_source).tolist() == [windows.count(window) > 1 for window in windows]
+
+
+def test_equal_hashes_make_no_copy(monkeypatch):
+    monkeypatch.setattr(repeats, "prefix_hashes", lambda data, depth: np.zeros(len(data), np.uint64))
+    passage = prose(5, 100)[:200]
+    is_later, is_source = repeats._match_suffixes(*flat_bytes(pa.array([f"<{passage}>", f"[{passage}]"])), 200, 40)
+    assert np.flatnonzero(is_later).tolist() == [4] and np.flatnonzero(is_source).tolist() == [1]
+
+
+def test_copied_passages_travel_about_once_and_are_not_sorted_copy_by_copy(spark, monkeypatch):
+    sent, ordered = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_sort(data, starts, depth):
+        ordered.add(len(starts))
+        return sort_suffixes(data, starts, depth)
+
+    def counting_map(kernel, rows, result):
+        def counted(batches):
+            with pytest.MonkeyPatch.context() as in_task:
+                in_task.setattr(repeats, "sort_suffixes", counting_sort)
+                for made in kernel(batches):
+                    sent.add(len(flat_bytes(made["text"])[0]) if "text" in made.schema.names else 0)
+                    yield made
+
+        return map_batches(counted, rows, result)
+
+    monkeypatch.setattr(repeats, "map_batches", counting_map)
+    texts = [f"{prose(-n, 5)} {prose(100 + n % 2, 2000)} {prose(200 + n, 5)}" for n in range(12)]
+    found = remove_repeats(documents(spark, enumerate(texts)))
+    assert rows_of(found) == removed_by_hand(texts, 200, keep_first=True)
+    size = sum(map(len, texts))
+    assert 0 < ordered.value < 0.1 * size
+    assert sent.value < 1.5 * size
+
+
 def test_odd_rows_and_whole_characters(spark):
     shared = prose(4, 60)
     rows = [*odd_rows(), (70, f"é{shared}é"), (71, f"©{shared}è"), (None, shared)]
