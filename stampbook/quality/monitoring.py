@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from stampbook.functions.time import DAY, MICROSECOND, SECOND, month_of, ticks
 from stampbook.operators.rows import union_all
@@ -64,32 +64,28 @@ def flag_unusual_days(events: DataFrame, today: date, baseline_days: int = 14, d
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Nulls, distinct values and greatest text length of every column per load month, in a single scan."""
-    # Each value goes in a slot of its own type, which spares turning every cell into text.
-    slots = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
-    cells = [
-        F.struct(
-            F.lit(number).alias("column"),
-            *(
-                (F.col(field.name) if field.dataType == slot else F.lit(None).cast(slot)).alias(f"slot{n}")
-                for n, slot in enumerate(slots)
-            ),
-            F.col(field.name).isNull().alias("is_null"),
-        )
-        for number, field in enumerate(rows.schema)
-    ]
-    values = rows.select(month_of("inserted_date_time").alias("load_month"), F.inline(F.array(*cells)))
-    return (
-        values.groupBy(*values.columns)
-        .count()
-        .groupBy("load_month", F.lit(rows.columns)[F.col("column")].alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
-            F.max(F.length("slot0")).alias("max_length"),
-        )
+    """Nulls, distinct values and greatest text length of every column per load month.
+
+    Each column is scanned and counted on its own, so a task holds the distinct values of one column, not of all.
+    That suits columnar files; store ``rows`` first if they are costly to compute.
+    """
+    return union_all(_profile_column(rows, field) for field in rows.schema)
+
+
+def _profile_column(rows: DataFrame, field: StructField) -> DataFrame:
+    # Were all parts of the union partitioned by the column load_month, one task would run all their last aggregations.
+    month = F.unix_date(month_of("inserted_date_time"))
+    values = rows.groupBy(month.alias("month"), F.col(field.name).alias("value")).count()
+    length = F.length("value") if field.dataType == StringType() else F.lit(None).cast("int")
+    totals = values.groupBy("month").agg(
+        F.date_from_unix_date("month").alias("load_month"),
+        F.lit(field.name).alias("column_name"),
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(length).alias("max_length"),
     )
+    return totals.drop("month")
 
 
 def _all_events(spark: SparkSession, source_dir: str) -> DataFrame:

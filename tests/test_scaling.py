@@ -17,6 +17,7 @@ from stampbook.operators.skew import lanes
 from stampbook.plans.build import build_marts
 from stampbook.plans.model import Frames
 from stampbook.plans.project import MARTS, VIEWS
+from stampbook.quality.monitoring import column_profile
 from stampbook.sources import tables
 from tests.support import (
     SOURCES,
@@ -114,6 +115,15 @@ def test_latest_versions_read_only_the_columns_in_use(spark, small, capsys):
     assert "spend_amount" in plan and "settlement_key" not in plan
 
 
+def test_no_task_of_a_profile_holds_the_values_of_several_columns(spark, tangled, capsys):
+    profile = column_profile(spark, tangled)
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(profile, capsys))
+    wanted = [sorted({column, "inserted_date_time"}) for column in tables.TRANSACTIONS.read(spark, tangled).columns]
+    assert sorted(sorted(re.findall(r"(\w+):", schema)) for schema in schemas) == sorted(wanted)
+    finished = profile.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.task, row.column_name) for row in finished}) == len({row.task for row in finished})
+
+
 def test_the_vouchers_of_one_card_code_and_owner_are_paired_in_many_tasks(spark):
     voucher = {"loyalty_card_id": 1, "voucher_code": "reused", "date_issued": at("2023-01-01")}
     rows = [{**voucher, "date_redeemed": at("2023-01-02"), "days_valid_for": n} for n in range(600)]
