late_user_release: read each load once to stage or hold its rows

Symptom: Staging a load scanned each source three times and joined and shuffled its full rows twice, once for the staged table and once for the held one.
Evidence: On 2.2 million source rows the query read 21,130,281 rows in 112 scans and 167 stages, shuffled 315 MB and took 555 CPU seconds a GB.
Fix: One join marks each row and one unsorted write parts staged from waiting rows. Released users come from what was just staged, and a list of known users that is smaller than the load is read whole instead of scanning the load for its slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 570 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2069 -> 1687 s, shuffle 12.31 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 26.24 -> 13.48 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 661 -> 613 s, shuffle 0.24 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.50 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -37,7 +37,9 @@ def stage_load(warehouse: Warehouse, load: Mapping[Source, DataFrame], number: i
     known = warehouse.table("staged", "known_users", _BY_USER)
     if known.note("batch", 0) < number:
         users = distinct_users(typed_events(load[tables.USER_EVENTS])).dropna()
-        known.append(users.join(known.read_near(users), "user_id", "anti") if known.exists() else users, batch=number)
+        if known.exists():
+            users = users.join(known.read_near(users, whole_if_smaller=True), "user_id", "anti")
+        known.append(users, batch=number)
     for source in GATED_SOURCES:
         arrived = load[source].withColumn("arrived_batch", F.lit(number))
         _pass_or_hold(arrived, known, warehouse.table("staged", source.name), _held(warehouse, source), number)
@@ -60,11 +62,19 @@ def _held(warehouse: Warehouse, source: Source) -> Table:
 
 def _pass_or_hold(arrived: DataFrame, known: Table, staged: Table, held: Table, number: int) -> None:
     """Rows are staged before they leave the held table, so a stop between the two writes loses none."""
-    users, newcomers = known.read_near(arrived), known.read_last_write()
+    users, newcomers = known.read_near(arrived, whole_if_smaller=True), known.read_last_write()
+    if staged.note("batch", 0) >= number:
+        _hold(lookup(arrived, users, "user_id", "anti"), staged, held, number)
+        return
     released = of_users(held.read_near(newcomers), newcomers) if held.exists() else arrived.limit(0)
-    if staged.note("batch", 0) < number:
-        passed = of_users(arrived, users).unionByName(released)
-        staged.append(passed.withColumn("staged_batch", F.lit(number)), batch=number)
-    waiting = lookup(arrived, users, "user_id", "anti").withColumn(CHANGE, F.lit(INSERT))
+    staged_now = {"staged_batch": F.lit(number)}
+    judged = lookup(arrived, users.withColumns(staged_now), "user_id").unionByName(released.withColumns(staged_now))
+    with staged.append_where(judged, F.col("staged_batch").isNotNull(), batch=number) as waiting:
+        _hold(waiting.drop("staged_batch"), staged, held, number)
+
+
+def _hold(waiting: DataFrame, staged: Table, held: Table, number: int) -> None:
+    """Add the ``waiting`` rows to the held table, and take out the users whose earlier rows this load has staged."""
+    released = staged.read_last_write().where(F.col("arrived_batch") < number) if held.exists() else waiting.limit(0)
     leaving = distinct_users(released).withColumn(CHANGE, F.lit(DELETE))
-    held.upsert(union_all([waiting, leaving]), ["user_id"], batch=number)
+    held.upsert(union_all([waiting.withColumn(CHANGE, F.lit(INSERT)), leaving]), ["user_id"], batch=number)

@@ -6,11 +6,12 @@ so a job that fails or is stopped leaves the previous content in place. A table
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,13 +85,14 @@ class Table:
         """The rows as of now; later writes do not change the returned frame."""
         return self._read_from(self._latest(), 0, self._read_files).drop(CHANGE)
 
-    def read_near(self, rows: DataFrame, onwards: bool = False) -> DataFrame:
+    def read_near(self, rows: DataFrame, onwards: bool = False, whole_if_smaller: bool = False) -> DataFrame:
         """At least the stored rows that share a slot of the layout with any of ``rows``; without a layout, all rows.
 
-        With ``onwards``, the same slots of all later parts are read too.
+        With ``onwards``, the same slots of all later parts are read too. Finding the slots takes a pass over ``rows``,
+        which ``whole_if_smaller`` spares if the table has fewer bytes than Spark expects them to have.
         """
         commit = self._latest()
-        if not commit.layout:
+        if not commit.layout or (whole_if_smaller and sum(self._folder_sizes(commit)) < _expected_size(rows)):
             return self.read()
         layout, paths = Layout(**commit.layout), [(self.location / folder).path for folder in commit.folders]
         parts = {path: _parts_in(Location(self.spark, path)) for path in paths}
@@ -118,6 +120,27 @@ class Table:
         """Add ``rows`` to the table, creating it if need be."""
         self._add(rows, key=[], notes=notes)
 
+    @contextmanager
+    def append_where(self, rows: DataFrame, condition: Column, **notes: Any) -> Iterator[DataFrame]:
+        """Append the ``rows`` that meet ``condition``, and offer all others until the block ends.
+
+        One pass writes both kinds, so ``rows`` are computed once. The table must have no layout.
+        """
+        before = self._ready_to_add(key=[])
+        if before.layout if before else self.layout:
+            raise ValueError(f"the table at {self.location.path} has a layout; filter the rows and append them")
+        with _parts_written_unsorted(self.spark, parts=2):
+            folder = self._store(rows.withColumn(PART, F.when(condition, 1).otherwise(0)))
+        others, aside = folder / f"{PART}=0", self.location.new_folder("data")
+        try:
+            if others.exists():
+                others.move_to(aside)
+            number, kept = (before.number + 1, before.folders) if before else (1, [])
+            self._record(Commit(number, [*kept, folder.name], rows.schema.jsonValue(), [], notes))
+            yield self._read_files([aside.path] if aside.exists() else [], rows.schema)
+        finally:
+            aside.remove()
+
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Replace all stored rows of every key in ``rows``, creating the table if need be. Nulls are equal.
 
@@ -151,16 +174,24 @@ class Table:
         return commit
 
     def _add(self, rows: DataFrame, key: list[str], notes: dict[str, Any]) -> None:
+        before = self._ready_to_add(key)
+        self._commit(rows, before, len(before.folders) if before else 0, key, notes)
+
+    def _ready_to_add(self, key: list[str]) -> Commit | None:
+        """The commit to build on: it has this key, and room for one more folder."""
         before = self.current()
         if before and before.key != key:
             raise ValueError(f"the table at {self.location.path} has the key {before.key}, not {key}")
         if before and len(before.folders) >= self.max_folders:
             before = self._merge_small_folders(before)
-        self._commit(rows, before, len(before.folders) if before else 0, key, notes)
+        return before
+
+    def _folder_sizes(self, commit: Commit) -> list[int]:
+        return [(self.location / folder).size() for folder in commit.folders]
 
     def _merge_small_folders(self, commit: Commit) -> Commit:
         """A folder takes part only once the later ones outweigh it, so a large one is seldom rewritten."""
-        sizes = [(self.location / folder).size() for folder in commit.folders]
+        sizes = self._folder_sizes(commit)
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
         return self._commit(self._read_from(commit, first, self._read_files), commit, first, commit.key, commit.notes)
 
@@ -202,6 +233,24 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
+@contextmanager
+def _parts_written_unsorted(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Let a task keep one file open for each of a few parts. It would otherwise sort all its rows by part first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    # A task falls back to sorting as soon as it reaches the limit.
+    spark.conf.set(setting, parts + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _expected_size(rows: DataFrame) -> int:
+    """The optimiser's estimate in bytes, for which no job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _parts_in(folder: Location) -> set[int]:
     return {int(part.name.removeprefix(f"{PART}=")) for part in folder.glob(f"{PART}=*")}
 

@@ -18,7 +18,18 @@ from stampbook.sinks.monthly import Months
 from stampbook.sinks.tables import MissingTableError, Table
 from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
-from tests.support import arrow_table, assert_same, at, day, frame, rows_of, write_sources
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    day,
+    executions_so_far,
+    frame,
+    plans_since,
+    rows_of,
+    scans_since,
+    write_sources,
+)
 
 SIGNUP = {"user_id": 1, "event_type": "CREATED", "event_date_time": at("2023-01-01"), "channel": "BANK_C", "brand": "A"}
 
@@ -102,3 +113,28 @@ def test_rows_wait_for_their_user_despite_stops_and_repeats(spark, warehouse, mo
         *[(2, 1, 2), (2, 1, 2), (2, 2, 2)],
         *[(3, 1, None), (3, 2, None), (None, 1, None)],
     ]
+
+
+def test_a_load_is_read_once_and_split_without_a_sort_whatever_its_nulls_and_repeats(spark, warehouse, tmp_path):
+    def load(number: int, known: list[int | None], buyers: list[int | None]) -> None:
+        visits = [{"user_id": user, "event_type": "REFRESH"} for user in known] * 5000
+        bought = [{"user_id": user, "event_id": 1} for user in buyers]
+        sources = write_sources(tmp_path / f"load{number}", fact_user=visits, fact_transaction=bought)
+        stage_load(warehouse, {one: one.read(spark, sources) for one in (tables.USER_EVENTS, *GATED_SOURCES)}, number)
+
+    load(1, known=[1, None], buyers=[2, 2, 3, None])
+    before = executions_so_far(spark)
+    load(2, known=[1, 2, None], buyers=[1, 1, 2, 3, None, None])
+    scans = [description for description, _ in scans_since(spark, before)]
+    assert [sum(f"/{source.name}." in scan for scan in scans) for source in tables.EVENT_SOURCES] == [1, 1, 1, 0, 1]
+    (split,) = [plan for plan in plans_since(spark, before) if "/fact_transaction.parquet]" in plan]
+    assert "Sort" not in split
+    assert rows_of(staging_status(warehouse), "user_id", "arrived_batch", "staged_batch") == [
+        *[(1, 2, 2), (1, 2, 2)],
+        *[(2, 1, 2), (2, 1, 2), (2, 2, 2)],
+        *[(3, 1, None), (3, 2, None), (None, 1, None), (None, 2, None), (None, 2, None)],
+    ]
+    columns = [*arrow_table(tables.TRANSACTIONS, []).column_names, "arrived_batch"]
+    staged, held = (warehouse.table(schema, "fact_transaction").read() for schema in ("staged", "held"))
+    assert (staged.columns, staged.count(), held.columns, held.count()) == ([*columns, "staged_batch"], 5, columns, 5)
+    assert warehouse.unused_folders() == []

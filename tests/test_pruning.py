@@ -61,6 +61,15 @@ def test_a_log_reads_only_the_touched_days_also_after_compaction(spark, warehous
     assert rows_scanned(log.after(7), "log") == 1
 
 
+def test_only_a_table_smaller_than_the_load_is_read_whole(spark, warehouse):
+    table = warehouse.table("logs", "ids", Layout.by_key("id"))
+    table.append(spark.range(1000))
+    assert rows_of(table.read_near(spark.range(7, 8), whole_if_smaller=True)) == [(7,)]
+    before = executions_so_far(spark)
+    whole = table.read_near(spark.range(10**6), whole_if_smaller=True)
+    assert executions_so_far(spark) == before and whole.count() == 1000
+
+
 def test_too_many_ranges_are_merged_without_losing_a_slot(spark):
     slots = [cluster * 4000 + 2 * n for cluster in range(20) for n in range(50)]
     kept = {slot for (slot,) in rows_of(spark.range(100_000).toDF(SLOT).where(in_slots(slots)))}
