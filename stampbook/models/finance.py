@@ -70,7 +70,7 @@ TRANSACTIONS_ENRICHED = Mart(
 REVENUE_SHARE_ACTIVE = Mart(
     "revenue_share_active",
     count_active_members,
-    (tables.TRANSACTIONS, staging.USER_EVENTS),
+    (tables.TRANSACTIONS, staging.CREATIONS_AND_DELETIONS),
     ("tenant_channel",),
     schema="finance",
     table="revenue_share_active",
@@ -78,7 +78,7 @@ REVENUE_SHARE_ACTIVE = Mart(
 REVENUE_SHARE_USERS = Mart(
     "revenue_share_users",
     count_joined_cards,
-    (staging.CARD_ADDS,),
+    (staging.KNOWN_SUCCESSFUL_ADDS,),
     ("tenant_channel",),
     schema="finance",
     table="revenue_share_users",

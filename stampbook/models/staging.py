@@ -12,6 +12,8 @@ from stampbook.operators.rows import row_counts
 from stampbook.plans.model import Frames, View
 from stampbook.sources import tables
 
+_ADD_DETAILS = ("is_most_recent", "origin", "email_domain", "inserted_date_time", "updated_date_time")
+
 
 def typed_events(user_events: DataFrame) -> DataFrame:
     """The account events that have a type."""
@@ -28,6 +30,22 @@ def of_users(facts: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(facts, users, "user_id", "semi")
 
 
+def creations_and_deletions(user_events: DataFrame) -> DataFrame:
+    """The few account events that open or close an account, with the columns that marts use."""
+    kept = ["event_id", "event_date_time", "event_type", "user_id", "external_user_ref", "channel", "brand"]
+    return user_events.where(F.col("event_type").isin("CREATED", "DELETED")).select(*kept)
+
+
+def successful_adds(card_adds: DataFrame) -> DataFrame:
+    """The adds, by any user, that put a card into a wallet, with the columns that marts use."""
+    return card_adds.where(F.col("event_type") == "SUCCESS").drop(*_ADD_DETAILS)
+
+
+def tenant_adds(card_adds: DataFrame, *, tenant_channel: str) -> DataFrame:
+    """The adds, by any user, that went through the tenant, with the columns that marts use."""
+    return card_adds.where(F.col("channel") == tenant_channel).drop(*_ADD_DETAILS)
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -46,6 +64,12 @@ USERS = View("stg_dim_user", _unchanged, (tables.USERS,))
 CALENDAR = View("stg_dim_date", _unchanged, (tables.CALENDAR,))
 STATUSES = View("stg_status_lookup", _unchanged, (tables.STATUSES,))
 
+# Parts of a source that several marts need. A build picks each out once, so that they do not all scan the source.
+CREATIONS_AND_DELETIONS = View("creations_and_deletions", creations_and_deletions, (USER_EVENTS,), shared=True)
+SUCCESSFUL_ADDS = View("successful_adds", successful_adds, (tables.CARD_ADDS,), shared=True)
+TENANT_ADDS = View("tenant_adds", tenant_adds, (tables.CARD_ADDS,), ("tenant_channel",), shared=True)
+KNOWN_SUCCESSFUL_ADDS = View("known_successful_adds", of_users, (SUCCESSFUL_ADDS, KNOWN_USERS))
+
 STAGED = (
     USER_EVENTS,
     CARD_ADDS,

@@ -107,7 +107,7 @@ TENANT_USER_EVENTS = View(
 TENANT_USER_SNAPSHOT = Mart(
     "tenant_user_snapshot",
     count_people,
-    (staging.USER_EVENTS, staging.CALENDAR),
+    (staging.CREATIONS_AND_DELETIONS, staging.CALENDAR),
     ("tenant_channel", "today"),
     schema="tenant",
     table="user_snapshot",

@@ -180,7 +180,7 @@ def _runs(steps: DataFrame, hot: bool) -> DataFrame:
 TENANT_CARD_JOURNEYS = Mart(
     "tenant_card_journeys",
     report_journeys,
-    (tables.CARD_ADDS, tables.CARD_REMOVALS, staging.KNOWN_USERS, staging.CARDS, staging.CALENDAR),
+    (staging.TENANT_ADDS, tables.CARD_REMOVALS, staging.KNOWN_USERS, staging.CARDS, staging.CALENDAR),
     ("tenant_channel", "today"),
     schema="tenant",
     table="lc_links_joins",
@@ -188,7 +188,7 @@ TENANT_CARD_JOURNEYS = Mart(
 ATTEMPT_FUNNEL = Mart(
     "attempt_funnel",
     count_attempts,
-    (tables.CARD_ADDS, staging.KNOWN_USERS),
+    (staging.TENANT_ADDS, staging.KNOWN_USERS),
     ("tenant_channel", "trial_plans"),
     schema="tenant",
     table="user_funnel",

@@ -89,7 +89,7 @@ def unify_events(
     )
 
 
-CARD_CHANGES = View("card_changes", list_card_changes, (tables.CARD_ADDS, tables.CARD_REMOVALS))
+CARD_CHANGES = View("card_changes", list_card_changes, (staging.SUCCESSFUL_ADDS, tables.CARD_REMOVALS))
 PURCHASES = View("purchases", list_purchases, (tables.TRANSACTIONS,))
 USER_EVENT_TIMELINE = View(
     "user_event_timeline", unify_events, (staging.USER_EVENTS, CARD_CHANGES, PURCHASES, MEMBERS, staging.CARDS)

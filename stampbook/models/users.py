@@ -102,7 +102,7 @@ USER_DAILY_REGISTRATIONS = Mart(
 USERS_WITH_CARD_RUNNING = Mart(
     "users_with_card_running",
     count_card_holders,
-    (staging.USER_EVENTS, tables.CARD_ADDS, tables.CARD_REMOVALS, MEMBERS, staging.CALENDAR),
+    (staging.CREATIONS_AND_DELETIONS, staging.SUCCESSFUL_ADDS, tables.CARD_REMOVALS, MEMBERS, staging.CALENDAR),
     schema="dashboards_anon",
     table="user_with_lc",
 )

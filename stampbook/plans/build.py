@@ -2,7 +2,6 @@
 
 import logging
 import textwrap
-from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
@@ -108,14 +107,22 @@ def _start_run(warehouse: Warehouse, build_id: str) -> int:
 
 
 def _shared_views(marts: Sequence[Mart]) -> list[View]:
-    readers = Counter(node for mart in marts for node in _inlined(mart))
-    return [view for view, count in readers.items() if view.split_by or (view.shared and count > 1)]
-
-
-def _inlined(model: Model) -> list[View]:
-    """The views that become part of a model's own query, unlike those behind another mart's table."""
-    parents = [parent for parent in model.reads if isinstance(parent, View)]
-    return list(dict.fromkeys(view for parent in parents for view in (*_inlined(parent), parent)))
+    """The views to store. One that is stored counts as a single reader of its own views, however many marts read it."""
+    stored: list[View] = []
+    for view in reversed(dict.fromkeys(node for mart in marts for node in _inlined(mart))):
+        readers = sum(view in _inlined(model, stored) for model in (*marts, *stored))
+        if view.split_by or (view.shared and readers > 1):
+            stored.insert(0, view)
+    return stored
+
+
+def _inlined(model: Model, stored: Sequence[View] = ()) -> list[View]:
+    """The views that a model's own query reads, unlike those behind another mart's table or a ``stored`` view."""
+    views = []
+    for parent in model.reads:
+        if isinstance(parent, View):
+            views += [parent] if parent in stored else [*_inlined(parent, stored), parent]
+    return list(dict.fromkeys(views))
 
 
 def _run_in_order(

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.analytics.spend import top_spenders
+from stampbook.definitions import definition
+from stampbook.models.finance import REVENUE_SHARE_ACTIVE, REVENUE_SHARE_USERS
 from stampbook.models.lifecycle import PLAN_STATUS_CHANGE, USER_STATUS_CHANGE
+from stampbook.models.tenant import TENANT_USER_SNAPSHOT
+from stampbook.models.tenant_journeys import ATTEMPT_FUNNEL, TENANT_CARD_JOURNEYS
+from stampbook.models.users import USERS_WITH_CARD_RUNNING
 from stampbook.models.vouchers import pair_moments
 from stampbook.operators.joins import lookup
 from stampbook.operators.ordered import in_time_order, with_neighbours, with_running
@@ -23,11 +28,13 @@ from tests.support import (
     SOURCES,
     WITH_HOT_KEYS,
     arrow_table,
+    assert_same,
     at,
     executions_so_far,
     frame,
     options,
     plans_since,
+    run_sql,
     scans_since,
 )
 
@@ -145,3 +152,17 @@ def test_a_build_of_both_lifecycles_reads_the_transactions_twice_however_many_la
     of_activity = [scan for scan in scans if "is_hot" in scan and "user_id" in scan]
     filters = [re.search(r"PartitionFilters: \[.*?\]", scan)[0] for scan in of_activity]
     assert all("kind" in one for one in filters) and {"NOT is_hot" in one for one in filters} == {True, False}
+
+
+def test_marts_share_the_parts_of_a_source_and_keep_their_rows_despite_nulls_and_repeats(spark, tangled, warehouse):
+    marts = [TENANT_USER_SNAPSHOT, TENANT_CARD_JOURNEYS, ATTEMPT_FUNNEL]
+    marts += [USERS_WITH_CARD_RUNNING, REVENUE_SHARE_ACTIVE, REVENUE_SHARE_USERS]
+    before = executions_so_far(spark)
+    build_marts(marts, tangled, warehouse)
+    scans = [description for description, _ in scans_since(spark, before)]
+    # Once for the members, once for the known users, and once for the creations and deletions.
+    assert sum(f"/{tables.USER_EVENTS.name}." in scan for scan in scans) == 3
+    # Once for the members, once for the successes, and once for the tenant's adds.
+    assert sum(f"/{tables.CARD_ADDS.name}." in scan for scan in scans) == 3
+    for mart in marts:
+        assert_same(warehouse.table(mart.schema, mart.table).read(), run_sql(definition(mart.name), tangled))
