@@ -138,21 +138,29 @@ def inventory(warehouse: Warehouse, marts: Iterable[Mart] = MARTS) -> DataFrame:
         "model string, schema_name string, table_name string, published_in_run int, "
         "row_count bigint, first_date date, last_date date"
     )
-    entries = []
+    labels, contents = [], []
     for mart in marts:
         table = warehouse.table(mart.schema, mart.table)
         if table.exists():
             rows = table.read()
             day = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
-            entries.append(
-                rows.select(
+            contents.append(rows.select(F.lit(len(labels)).alias("place"), day.alias("day")))
+            labels.append(
+                F.struct(
                     F.lit(mart.name).alias("model"),
                     F.lit(mart.schema).alias("schema_name"),
                     F.lit(mart.table).alias("table_name"),
                     F.lit(table.note("run", 1)).alias("published_in_run"),
-                    F.count("*").alias("row_count"),
-                    F.min(day).alias("first_date"),
-                    F.max(day).alias("last_date"),
                 )
             )
-    return union_all(entries) if entries else warehouse.spark.createDataFrame([], schema)
+    if not labels:
+        return warehouse.spark.createDataFrame([], schema)
+    # One aggregate sums up all tables in a single stage. Each figure is a list with an entry for every table.
+    in_table = [F.col("place") == place for place in range(len(labels))]
+    figures = union_all(contents).select(
+        F.array(*map(F.count_if, in_table)).alias("row_count"),
+        F.array(*(F.min(F.when(own, F.col("day"))) for own in in_table)).alias("first_date"),
+        F.array(*(F.max(F.when(own, F.col("day"))) for own in in_table)).alias("last_date"),
+    )
+    listed = figures.select("*", F.posexplode(F.array(*labels)).alias("place", "label"))
+    return listed.select("label.*", *(F.col(name)[F.col("place")].alias(name) for name in figures.columns))

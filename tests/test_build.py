@@ -1,5 +1,6 @@
 """Building the warehouse: selection, environments, failures and restarts."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from stampbook.plans.model import Mart
 from stampbook.plans.project import MARTS, VIEWS, inventory, rebuild_selected, select_marts, warehouse_build
 from stampbook.sinks.tables import MissingTableError
 from stampbook.sinks.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import day, rows_of
 
 
 class SmallProject:
@@ -79,6 +80,21 @@ def test_a_restart_builds_only_what_is_missing(spark, small, warehouse):
     assert build_marts(project.marts, small, warehouse, build_id="tuesday") == project.marts
 
 
+def test_the_inventory_counts_all_tables_in_one_shuffle_be_they_empty_or_undated(spark, warehouse, capsys):
+    first, last = day("2023-01-05"), day("2023-03-01")
+    contents = {"repeats": [last, first, first, None], "empty": [], "undated": [None]}
+    for name, days in contents.items():
+        warehouse.table("trial", name).replace(spark.createDataFrame([(one,) for one in days], "date date"))
+    listed = inventory(warehouse, [Mart(name, None, (), schema="trial", table=name) for name in (*contents, "unbuilt")])
+    listed.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+    assert [tuple(row) for row in listed.collect()] == [
+        ("repeats", "trial", "repeats", 1, 4, first, last),
+        ("empty", "trial", "empty", 1, 0, None, None),
+        ("undated", "trial", "undated", 1, 1, None, None),
+    ]
+
+
 def test_a_selection_leaves_other_tables_alone(spark, small, warehouse):
     user_daily_registrations(spark, small, warehouse=warehouse)
     with pytest.raises(BuildError) as raised:
