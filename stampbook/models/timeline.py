@@ -70,7 +70,9 @@ def unify_events(
     A visit shows interest in every plan in the wallet, so a branded user's visit is repeated for each card
     registration before it, even if the card has been removed since.
     """
-    branded = members.where(F.size("brands") > 0).select("user_id")
+    # Unbranded users get a null id, which matches nothing. Joined on their own id, the members would be gathered a
+    # second time, without the null user.
+    branded = members.select(F.when(F.size("brands") > 0, F.col("user_id")).alias("user_id")).dropna()
     registrations = with_plan(card_changes.where(F.col("event") == CARD_REGISTERED), cards).select(
         "user_id", (F.col("event_date_time") + F.lit(MICROSECOND)).alias("held_from"), *PLAN
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stampbook import Settings
+from stampbook.definitions import definition
 from stampbook.incremental.late_users import GATED_SOURCES, stage_load, staging_status
 from stampbook.models.finance import TRANSACTIONS_ENRICHED
 from stampbook.plans.backfill import backfill_marts
@@ -19,14 +20,17 @@ from stampbook.sinks.tables import MissingTableError, Table
 from stampbook.sinks.warehouse import Warehouse
 from stampbook.sources import tables
 from tests.support import (
+    WITH_HOT_KEYS,
     arrow_table,
     assert_same,
     at,
     day,
     executions_so_far,
     frame,
+    options,
     plans_since,
     rows_of,
+    run_sql,
     scans_since,
     write_sources,
 )
@@ -86,6 +90,17 @@ def test_views_follow_new_loads_in_a_later_session_and_can_be_replaced(spark, wa
     assert not list(Path(warehouse.root).rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(("settings", "lanes"), [({}, 1), (WITH_HOT_KEYS, 2)])
+def test_the_timeline_gathers_members_once_despite_nulls_and_repeats(spark, warehouse, tangled, settings, lanes):
+    publish_views(tangled, warehouse)
+    with options(spark, settings):
+        timeline = read_view(warehouse, "dashboards_transformation", "user_event_timeline")
+        before = executions_so_far(spark)
+        assert_same(timeline, run_sql(definition("user_event_timeline"), tangled))
+    # Once for the members, once for the card changes, and once for the registrations of each lane.
+    assert sum(f"/{tables.CARD_ADDS.name}." in scan for scan, _ in scans_since(spark, before)) == 2 + lanes
+
+
 def test_rows_wait_for_their_user_despite_stops_and_repeats(spark, warehouse, monkeypatch):
     def load(number: int, known: list[int], buyers: list[int | None]) -> None:
         rows = {source: [] for source in GATED_SOURCES}
